@@ -11,7 +11,7 @@ UNITS = 10_000
 
 def in_units(value: str) -> str:
     """A measure as a whole number of ten-thousandths."""
-    return f"CAST({value} * {UNITS} AS BIGINT)"
+    return f"CAST({value} * {UNITS}L AS BIGINT)"
 
 
 def total_in_units(value: str) -> str:

@@ -4,6 +4,7 @@ Each function takes a column name (or any SQL expression) and returns SQL text.
 Column lets DataFrames (``selectExpr``, ``F.expr``) and stored catalog views share one definition.
 """
 
+import re
 from decimal import Decimal
 
 # The export's conventions: what decorates a price, the fixed exchange rate and the category separator.
@@ -11,39 +12,35 @@ RUPEE_SYMBOLS = "₹,"
 DOLLARS_PER_RUPEE = Decimal("0.01")
 LEVEL_SEPARATOR = "|"
 
-# Spark's casts also take non-ASCII digits and outer control characters, so text must match these first.
-_DECIMAL_TEXT = r"^ *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++) *+\z"
-_INTEGER_TEXT = r"^ *+[+-]?+[0-9]++ *+\z"
-
 
 def sql_text(value: str) -> str:
     """``value`` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _without(text: str, symbols: str) -> str:
+def _number(column: str, sql_type: str, symbols: str = "") -> str:
+    """The text, with ``symbols`` removed, cast to a number; null if that fails."""
+    text = column
     for symbol in symbols:
         text = f"replace({text}, {sql_text(symbol)}, '')"
-    return text
-
-
-def _number(text: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
+    # The cast alone would also take exponents, non-ASCII digits and outer tabs or line breaks.
+    plain = sql_text(f"^[-+. 0-9{re.escape(symbols)}]*+\\z")
+    return f"CASE WHEN {column} RLIKE {plain} THEN try_cast({text} AS {sql_type}) END"
 
 
 def parse_money(column: str, symbols: str = RUPEE_SYMBOLS) -> str:
     """``'₹1,24,500'`` becomes 124500.00; unreadable or too large becomes null."""
-    return _number(_without(column, symbols), _DECIMAL_TEXT, "DECIMAL(10,2)")
+    return _number(column, "DECIMAL(10,2)", symbols)
 
 
 def parse_percent(column: str) -> str:
     """``'64%'`` becomes 0.64; unreadable or too large becomes null."""
-    return f"CAST({_number(_without(column, '%'), _DECIMAL_TEXT, 'DECIMAL(5,2)')} * 0.01BD AS DOUBLE)"
+    return f"CAST({_number(column, 'DECIMAL(5,2)', '%')} * 0.01BD AS DOUBLE)"
 
 
 def try_parse_rating(column: str) -> str:
     """``'4.3'`` becomes 4.30; unreadable becomes null."""
-    return _number(column, _DECIMAL_TEXT, "DECIMAL(10,2)")
+    return _number(column, "DECIMAL(10,2)")
 
 
 def parse_rating(column: str) -> str:
@@ -53,7 +50,7 @@ def parse_rating(column: str) -> str:
 
 def try_parse_count(column: str) -> str:
     """``'12,345'`` becomes 12345; anything but a 32-bit whole number becomes null."""
-    return _number(_without(column, ","), _INTEGER_TEXT, "INT")
+    return _number(column, "INT", ",")
 
 
 def parse_count(column: str) -> str:

@@ -64,7 +64,8 @@ def _finish(edges: DataFrame) -> DataFrame:
             for a, b in zip(frame["a"], frame["b"], strict=True):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+        if parent:
+            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
 
     node_type = edges.schema["a"].dataType.simpleString()
     return edges.coalesce(1).mapInPandas(unite, f"node {node_type}, component {node_type}")

@@ -24,11 +24,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(hot) if count else None
 
 
-def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys match each other, as they do in a grouping."""
+def join_on(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_keys: bool = True
+) -> DataFrame:
+    """An equi-join in which null keys match each other, as in a grouping, unless ``null_keys`` is off."""
     aliases = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    same_key = " AND ".join(f"{key} {'<=>' if null_keys else '='} {alias}" for key, alias in aliases.items())
+    return rows.join(lookup.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,13 +61,14 @@ class Lookup:
         text_bytes = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in texts)
         row_bytes = F.expr(f"{16 * len(table.columns)}L{text_bytes}")
         self.keys = list(keys)
-        self.table, (size,) = checkpoint_measured(table, F.sum(row_bytes))
+        null_keys = F.expr(f"count_if({' IS NULL OR '.join(keys)} IS NULL)")
+        self.table, (size, self._null_keys) = checkpoint_measured(table, F.sum(row_bytes), null_keys)
         self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the lookup's columns; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
-            return join_on(rows, F.broadcast(self.table), self.keys, how)
+            return join_on(rows, F.broadcast(self.table), self.keys, how, null_keys=self._null_keys > 0)
         return join_salted(rows, self.table, self.keys, how)
 
 

@@ -65,12 +65,12 @@ def frequent_listings(raw: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
         .agg(F.count("*").alias("records"), F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("records").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     return (
-        merged.where("total_rows > 0")
-        .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= total_rows")
         .selectExpr("item AS product_id", "count AS approx_rows", "total_rows")
     )

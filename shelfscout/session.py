@@ -10,13 +10,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Otherwise a stream that runs for months would leave the small checkpoints of every batch behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. The library works with any other session too."""
-    builder = SparkSession.builder.appName("shelfscout").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("shelfscout")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -126,7 +126,9 @@ class Warehouse:
         """Make the catalog show this warehouse. Views come after the tables they read, and go before them."""
         namespaces = {layer: f"{self.env}_{layer}" for layer in LAYERS}
         for namespace in reversed(namespaces.values()):
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(f'{self.root}/{namespace}')}")
+            # Dropping a namespace removes its location, so that is not where the tables lie.
+            location = sql_text(f"{self.root}/_namespaces/{namespace}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
             for entry in self.spark.sql(f"SHOW TABLES IN {namespace}").collect():
                 name = f"{namespace}.{entry.tableName}"
                 owner = None if entry.isTemporary else self._owner(name)
