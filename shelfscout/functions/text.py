@@ -28,18 +28,20 @@ def contains_term(columns: list[str], term: Column) -> Column:
 
 def ascii_words(column: str) -> Column:
     """The distinct runs of ASCII letters and digits, lower-cased, as an array."""
-    spaced = F.lower(F.regexp_replace(column, "[^A-Za-z0-9]+", " "))
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+    runs = F.regexp_extract_all(column, F.lit("[A-Za-z0-9]++"), 0)
+    return F.array_distinct(F.transform(runs, F.lower))
 
 
 def prose_words(column: str) -> Column:
     """The lower-cased words of a text in any script, in order, without markup tags and entities."""
-    return F.array_remove(F.split(F.lower(column), r"(?:<[^<>]*+>|&#?\w++;|[^\p{L}\p{M}\p{N}])++"), "")
+    word_or_markup = r"([a-z0-9\p{L}\p{M}\p{N}]++)|<[^<>]*+>|&#?\w++;"
+    return F.array_remove(F.regexp_extract_all(F.lower(column), F.lit(word_or_markup), 1), "")
 
 
 def name_key(column: str) -> Column:
     """A title lower-cased, with its spacing normalised, for exact matching."""
-    return F.trim(F.regexp_replace(F.lower(column), "[ \t\r\n]+", " "))
+    # A single space is left unmatched, which spares most titles any replacing.
+    return F.trim(F.regexp_replace(F.lower(column), "[ \t\r\n]{2,}|[\t\r\n]", " "))
 
 
 def format_dollars(column: str) -> Column:

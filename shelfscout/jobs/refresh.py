@@ -26,6 +26,10 @@ from shelfscout.sources.warehouse import Relation, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# From this size on, the dimension and the fact table are bucketed, so that the report joins them without
+# a shuffle. Below it, buckets would only make many tiny files.
+MIN_RAW_BYTES_FOR_BUCKETS = 128 * 2**20
+
 _STAR = {DIMENSION: marts.dim_products, FACT: marts.fct_product_metrics}
 
 
@@ -126,7 +130,7 @@ class _Build:
             self._build_star(star)
         if REPORT in models and self._is_due(REPORT):
             products = marts.join_star(self._warehouse.table(FACT), self._warehouse.table(DIMENSION))
-            self._publish({REPORT: self._warehouse.folder(REPORT).draft(product_quadrants(products))})
+            self._publish({REPORT: self._warehouse.draft(REPORT, product_quadrants(products))})
         return [self._outcomes[relation] for relation in (RAW, *MODELS) if relation in self._outcomes]
 
     def record(self, outcome: Outcome) -> None:
@@ -170,7 +174,8 @@ class _Build:
     def _build_star(self, models: list[Relation]) -> None:
         read_once = len(models) == 1 and "staged" not in vars(self)
         staged = self._warehouse.table(STAGING) if read_once else self.staged.read()
-        writes = [partial(self._warehouse.folder(model).draft, _STAR[model](staged)) for model in models]
+        bucket_by = "product_id" if self._warehouse.size(RAW) >= MIN_RAW_BYTES_FOR_BUCKETS else None
+        writes = [partial(self._warehouse.draft, model, _STAR[model](staged), bucket_by) for model in models]
         self._publish(dict(zip(models, run_together(self._spark, *writes), strict=True)))
 
     def _publish(self, drafts: Mapping[Relation, Draft]) -> None:

@@ -41,10 +41,10 @@ class TextModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, dimensions: int = DIMENSIONS) -> Self:
-        """Learn from the array column ``words``. A word that only one text has relates nothing and is left out."""
+        """Learn from ``words``, joined by spaces. A word that only one text has relates nothing and is left out."""
         texts = texts.select("words")
-        spread = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-        known = spread.where("count > 1").orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
+        spread = texts.select(F.explode(F.array_distinct(F.split("words", " "))).alias("word")).groupBy("word").count()
+        known = spread.where("count > 1 AND word <> ''").orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
         vocabulary = known["word"].combine_chunks()
         rarity = np.log((texts.count() + 1) / known["count"].to_numpy()).astype(np.float32)
 
@@ -69,8 +69,7 @@ class TextModel:
 def product_texts(raw: DataFrame) -> DataFrame:
     """(product_id, product_name, words) from each product's best row. Title words count twice."""
     products = stage_products(raw, keep=["about_product"]).where("product_id IS NOT NULL")
-    title, description = (F.coalesce(prose_words(name), F.array()) for name in ("product_name", "about_product"))
-    words = F.concat(F.flatten(F.array_repeat(title, 2)), description)
+    words = F.concat_ws(" ", F.array_repeat(F.concat_ws(" ", prose_words("product_name")), 2), prose_words("about_product"))
     return materialize(products.select("product_id", "product_name", words.alias("words")), "texts")
 
 
@@ -88,6 +87,6 @@ def search_by_text(raw: DataFrame, queries: DataFrame, count: int = 10) -> DataF
     def vectors(rows: DataFrame) -> DataFrame:
         return model.embed(rows).where(is_usable("embedding", DIMENSIONS)).withColumnRenamed("embedding", "vector")
 
-    asked = queries.select(F.col("query_id").alias("id"), F.coalesce(prose_words("query_text"), F.array()).alias("words"))
+    asked = queries.select(F.col("query_id").alias("id"), F.concat_ws(" ", prose_words("query_text")).alias("words"))
     found = exact_neighbours(vectors(texts.withColumnRenamed("product_id", "id")), vectors(asked), count)
     return found.selectExpr("query_id", "rank AS result_rank", "id AS product_id", "product_name", "similarity")

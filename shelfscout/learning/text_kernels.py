@@ -11,14 +11,15 @@ _TEXTS_PER_BLOCK = 256
 
 def _blocks(texts: pa.Array, vocabulary: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each few texts: which words they use, and their unit-length TF-IDF rows over just those words."""
+    split = pc.split_pattern(texts, " ")
+    words = pc.index_in(split.flatten(), vocabulary).fill_null(-1).to_numpy()
+    rows, words = pc.list_parent_indices(split).to_numpy()[words >= 0], words[words >= 0]
     for start in range(0, len(texts), _TEXTS_PER_BLOCK):
-        block = texts[start : start + _TEXTS_PER_BLOCK]
-        words = pc.index_in(block.flatten(), vocabulary).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(block)), pc.list_value_length(block).to_numpy())[words >= 0]
-        used, columns = np.unique(words[words >= 0], return_inverse=True)
-        counts = np.bincount(rows * len(used) + columns, minlength=len(block) * len(used))
-        weights = np.sqrt(counts.reshape(len(block), len(used)), dtype=np.float32) * rarity[used]
-        yield used, _unit_rows(weights)
+        height = min(_TEXTS_PER_BLOCK, len(texts) - start)
+        block = slice(*np.searchsorted(rows, [start, start + height]))
+        used, columns = np.unique(words[block], return_inverse=True)
+        counts = np.bincount((rows[block] - start) * len(used) + columns, minlength=height * len(used))
+        yield used, _unit_rows(np.sqrt(counts.reshape(height, len(used)), dtype=np.float32) * rarity[used])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

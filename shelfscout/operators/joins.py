@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfscout.session import shuffle_partitions
 from shelfscout.sources.scratch import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -38,7 +39,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how)
-    hot = hot.withColumn("_salts", F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    hot = hot.withColumn("_salts", F.lit(shuffle_partitions(rows.sparkSession)))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:

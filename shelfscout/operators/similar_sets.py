@@ -7,6 +7,7 @@ such *path* of words names a bucket, and only sets in one bucket are compared. A
 not capped but divided by one more shared word, so the result is exact.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 
@@ -27,51 +28,68 @@ SETS_PER_SHARE = 1024
 def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """(id_a, id_b, similarity) for all items (id, words) at or above the threshold, with ``id_a < id_b``.
 
-    ``words`` is an array of distinct words. Items without words match nothing.
+    ``words`` is an array of distinct words without spaces. Items without words match nothing.
     """
-    digest = F.unhex(F.substring(F.sha2(F.to_json(F.sort_array("words")), 256), 1, 32))
-    members = materialize(items.where(F.size("words") > 0).withColumn("set", digest), "word-sets")
-    # Items with the same words are compared once, as one set.
-    sets = members.groupBy("set").agg(F.first("words").alias("words"), F.count("*").alias("items"))
-    sets = materialize(_with_ranked_words(sets, _common_words(members)), "ranked-sets")
-
-    copies = sets.where("items > 1").selectExpr("set AS set_a", "set AS set_b", "1D AS similarity")
-    pairs = materialize(_verified(_candidates(sets, threshold), sets, threshold).union(copies), "set-pairs")
-    with_a = members.selectExpr("id AS a", "set AS set_a").join(pairs, "set_a").repartition("a")
-    with_b = join_salted(with_a, members.selectExpr("id AS b", "set AS set_b"), ["set_b"])
-    return with_b.where("set_a <> set_b OR a < b").selectExpr(
-        "least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity"
-    )
-
-
-def _common_words(members: DataFrame) -> DataFrame:
-    counts = members.select(F.explode("words").alias("word")).groupBy("word").count()
-    return counts.where(F.col("count") > RARE_WORD_SETS)
-
-
-def _with_ranked_words(sets: DataFrame, common: DataFrame) -> DataFrame:
-    """Add ``codes``, the words as numbers from rare to common, and ``bits``, a 64-bit outline of the set."""
-    words = join_lookup(sets.select("set", "items", F.explode("words").alias("word")), common, ["word"], "left")
-    rarity = "CAST(4 * log2(coalesce(count, 1)) AS BIGINT)"
-    return words.groupBy("set", "items").agg(
-        F.collect_list("word").alias("words"),
-        F.expr(f"sort_array(collect_list(shiftleft({rarity}, 55) + shiftrightunsigned(xxhash64(word), 9))) AS codes"),
-        F.expr("bit_or(shiftleft(1L, pmod(hash(word), 64))) AS bits"),
+    # Items with the same words form one set, which is named by a digest and searched for once.
+    spelled = items.select("id", F.array_join(F.sort_array("words"), " ").alias("words"))
+    digest = F.unhex(F.substring(F.sha2("words", 256), 1, 32))
+    members = materialize(spelled.withColumn("set", digest), "word-sets").where("words <> ''")
+    sets = materialize(_ranked_sets(members), "ranked-sets")
+
+    copies = sets.where("items > 1").selectExpr("set AS set_a", "set AS set_b")
+    candidates = materialize(_candidates(sets, threshold).union(copies), "set-pairs")
+    a, b = (members.selectExpr(f"id AS {side}", f"set AS set_{side}", f"words AS words_{side}") for side in "ab")
+    pairs = join_salted(a.join(candidates, "set_a").repartition("a"), b, ["set_b"]).where("set_a <> set_b OR a < b")
+    return _verified(pairs, threshold).selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
+
+
+def _ranked_sets(members: DataFrame) -> DataFrame:
+    """Each set's ``codes``, its words as numbers from rare to common, and ``bits``, a 64-bit outline of them."""
+
+    def each_word(rows: DataFrame) -> DataFrame:
+        words = rows.withColumn("word", F.explode(F.split("words", " ")))
+        return words.withColumn("word", F.xxhash64("word")).drop("words")
+
+    common = each_word(members).groupBy("word").count().where(F.col("count") > RARE_WORD_SETS)
+    sets = members.groupBy("set", "words").agg(F.count("*").alias("items"))
+    # How common a word is goes into the top bits of its code, and its hash fills the rest.
+    commonness = F.expr("bigint(4 * log2(coalesce(count, 1)))")
+    code = F.shiftleft(commonness, 55) + F.shiftrightunsigned("word", 9)
+    return (
+        join_lookup(each_word(sets), common, ["word"], "left")
+        .groupBy("set", "items")
+        .agg(
+            F.sort_array(F.collect_list(code)).alias("codes"),
+            F.expr("bit_or(shiftleft(1L, int(word & 63))) AS bits"),
+        )
     )
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (set_a, set_b) that include all similar pairs, and few others."""
-    shared, total = threshold.numerator, threshold.denominator
-    # How many of its words a set may lack in a similar set: as either partner, and as the shorter one.
+    shorter, longer = (reduce(DataFrame.union, side) for side in zip(*_buckets(sets, threshold), strict=True))
+    # Similar sets share at least this part of the sum of their sizes, and differ in at most this part.
+    overlap, difference = threshold / (1 + threshold), (1 - threshold) / (1 + threshold)
+    could_be_similar = f"""
+        (a.size < b.size OR a.size = b.size AND a.set < b.set)
+        AND bit_count(a.bits ^ b.bits) * {difference.denominator} <= (a.size + b.size) * {difference.numerator}
+        AND least(a.size - a.skipped, b.size - b.skipped) * {overlap.denominator}
+            >= (a.size + b.size) * {overlap.numerator}"""
+    pairs = shorter.alias("a").join(longer.alias("b"), ["path", "share"]).where(could_be_similar)
+    return pairs.selectExpr("a.set AS set_a", "b.set AS set_b").distinct()
+
+
+def _buckets(sets: DataFrame, threshold: Fraction) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each length of path, the entries to compare there: as the shorter set of a pair, and as the longer."""
+    # The part of its words that a set may lack in a similar set: as either partner, and as the shorter one.
+    spare, spare_as_shorter = 1 - threshold, (1 - threshold) / (1 + threshold)
     entries = sets.selectExpr("set", "codes", "bits", "size(codes) AS size").selectExpr(
         "*",
-        f"CAST(size * {total - shared} div {total} AS INT) AS spare",
-        f"CAST(size * {total - shared} div {total + shared} AS INT) AS spare_as_shorter",
+        f"int(size * {spare.numerator} div {spare.denominator}) AS spare",
+        f"int(size * {spare_as_shorter.numerator} div {spare_as_shorter.denominator}) AS spare_as_shorter",
         "0 AS skipped",
         "0L AS path",
     )
-    shorter, longer = [], []
     for depth in range(1, MAX_PATH_WORDS + 1):
         skips = F.expr(f"explode(sequence(skipped, least(spare, size - {depth})))")
         longer_path = F.expr(f"xxhash64(path, codes[skipped + {depth - 1}])")
@@ -79,46 +97,31 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         is_shorter = F.col("skipped") <= F.col("spare_as_shorter")
         # A shorter set whose path is as long as the overlap it needs can't wait for a further word.
         is_complete = is_shorter & F.expr(f"least(size - spare_as_shorter, {MAX_PATH_WORDS}) <= {depth}")
-        crowded = Lookup(
-            entries.groupBy("path")
-            .agg(
-                F.count("*").alias("sets"),
-                F.bool_or(is_complete).alias("compare_now"),
-                F.bool_or(is_shorter & ~is_complete).alias("divide"),
-            )
-            .where(F.col("sets") > MAX_BUCKET_SETS),
-            ["path"],
+        buckets = entries.groupBy("path").agg(
+            F.count("*").alias("sets"),
+            F.bool_or(is_complete).alias("compare_now"),
+            F.bool_or(is_shorter & ~is_complete).alias("divide"),
         )
+        crowded = Lookup(buckets.where(F.col("sets") > MAX_BUCKET_SETS), ["path"])
         marked = crowded.join(entries, "left")
+
         shares = F.expr(f"coalesce(sets, 0) div {SETS_PER_SHARE} + 1")
+        every_share, own_share = F.explode(F.sequence(F.lit(0), shares - 1)), F.pmod(F.xxhash64("set"), shares)
         columns = ["path", "set", "bits", "size", "skipped"]
-        shorter.append(
-            marked.where(is_shorter & (F.col("sets").isNull() | is_complete)).select(
-                *columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
-            )
-        )
-        longer.append(
-            marked.where("sets IS NULL OR compare_now").select(*columns, F.pmod(F.xxhash64("set"), shares).alias("share"))
+        is_roomy = F.col("sets").isNull()
+        yield (
+            marked.where(is_shorter & (is_roomy | is_complete)).select(*columns, every_share.alias("share")),
+            marked.where(is_roomy | F.col("compare_now")).select(*columns, own_share.alias("share")),
         )
         if crowded.table.where("divide").isEmpty():
-            break
+            return
         entries = marked.where(f"divide AND size - skipped > {depth}").select(entries.columns)
 
-    a, b = (reduce(DataFrame.union, side).alias(name) for side, name in ((shorter, "a"), (longer, "b")))
-    could_be_similar = f"""
-        (a.size < b.size OR a.size = b.size AND a.set < b.set)
-        AND bit_count(a.bits ^ b.bits) * {total + shared} <= (a.size + b.size) * {total - shared}
-        AND least(a.size - a.skipped, b.size - b.skipped) * {total + shared} >= (a.size + b.size) * {shared}"""
-    return a.join(b, ["path", "share"]).where(could_be_similar).selectExpr("a.set AS set_a", "b.set AS set_b").distinct()
-
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates whose words really are similar enough."""
-    for side in ("a", "b"):
-        candidates = candidates.join(sets.selectExpr(f"set AS set_{side}", f"words AS words_{side}"), f"set_{side}")
-    return (
-        candidates.withColumn("shared", F.size(F.array_intersect("words_a", "words_b")))
-        .withColumn("either", F.size("words_a") + F.size("words_b") - F.col("shared"))
-        .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
-        .selectExpr("set_a", "set_b", "shared / either AS similarity")
-    )
+def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose words really are similar enough, with their ``similarity``."""
+    words_a, words_b = F.split("words_a", " "), F.split("words_b", " ")
+    shared = F.size(F.array_intersect(words_a, words_b))
+    counted = pairs.withColumns({"shared": shared, "either": F.size(words_a) + F.size(words_b) - shared})
+    similar = counted.where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
+    return similar.withColumn("similarity", F.col("shared") / F.col("either"))

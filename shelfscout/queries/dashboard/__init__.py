@@ -50,13 +50,13 @@ def business_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's snipes and gems in the categories that start with 'Home'."""
-    return dashboard.filter_products(inputs.report(spark, data_dir), category="Home%", flag="P%")
+    category = "Home%"
+    return dashboard.filter_products(inputs.report(spark, data_dir, category=category), category, flag="P%")
 
 
 def business_action_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share chart for the category 'Sound&Vision': its products per flag, largest first."""
-    chosen = dashboard.filter_products(inputs.report(spark, data_dir, names=False), category="Sound&Vision")
-    return dashboard.business_action_flag_share(chosen)
+    return dashboard.business_action_flag_share(inputs.report(spark, data_dir, names=False, category="Sound&Vision"))
 
 
 def actionable_sourcing_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout.functions.text import MATCH_ALL, matches_pattern
 from shelfscout.jobs.relations import RAW
 from shelfscout.plans.marts import dollar_products
 from shelfscout.plans.report import product_quadrants
@@ -26,18 +27,21 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_products(raw_listings(spark, data_dir))
 
 
-def products(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
+def products(spark: SparkSession, data_dir: str, names: bool = True, category: str = MATCH_ALL) -> DataFrame:
     """The products that enter the report, computed once for plans that read them several times.
 
     Titles make up most of these rows; with ``names=False`` they are left null and so cost nothing to store.
     """
-    rows = dollar_products(staged(spark, data_dir))
+    rows = dollar_products(staged(spark, data_dir)).where(matches_pattern(F.col("primary_category"), category))
     return materialize(rows if names else rows.withColumn("product_name", F.lit(None).cast("string")), "products")
 
 
-def report(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
-    """The product report, straight from staging."""
-    return product_quadrants(products(spark, data_dir, names))
+def report(spark: SparkSession, data_dir: str, names: bool = True, category: str = MATCH_ALL) -> DataFrame:
+    """The product report, straight from staging.
+
+    A product's row depends on its own category alone, so only those that match ``category`` are built.
+    """
+    return product_quadrants(products(spark, data_dir, names, category))
 
 
 def warehouse_over_listings(spark: SparkSession, data_dir: str) -> Warehouse:

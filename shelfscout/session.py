@@ -26,6 +26,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.session import ship_with_tasks
 from shelfscout.sources import csv_pieces
-from shelfscout.sources.files import Folder
+from shelfscout.sources.files import KEEP_OLD_FILES, Folder
 from shelfscout.sources.scratch import checkpoint_measured
 from shelfscout.sources.tables import LISTING_COLUMNS
 
@@ -67,9 +67,11 @@ def list_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`list_exports` as a stream of the files that arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", EXPORT_PATTERN)
-    # By default Spark would pass over a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").load(folder).drop("content")
+    # Spark looks up a batch's files with one task each. A session of its own lets it use one per core.
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**KEEP_OLD_FILES)
+    return reader.option("pathGlobFilter", EXPORT_PATTERN).load(folder).drop("content")
 
 
 class ExportFiles:

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Without this option, a file stream passes over files that are a week older than the newest it has seen.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder, named by a path or URI. Schemeless paths lie on the cluster's default file system."""

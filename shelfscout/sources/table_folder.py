@@ -9,7 +9,7 @@ renames, as Structured Streaming's checkpoints do, and one writer per table at a
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +26,12 @@ _own_versions: dict[str, OwnFolder] = {}
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of any table."""
+    """Rows that are written but not yet part of any table. Its ``facts`` are recorded when it is published."""
 
     spark: SparkSession
     folder: OwnFolder
     schema: StructType
+    facts: dict[str, Any] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder.uri)
@@ -86,8 +87,8 @@ class TableFolder:
     def read_latest(self) -> DataFrame:
         return self.read([self.version(number) for number in self.numbers()[-1:]])
 
-    def empty_draft(self, schema: StructType) -> Draft:
-        draft = self._new_draft(schema)
+    def empty_draft(self, schema: StructType, **facts) -> Draft:
+        draft = self._new_draft(schema, **facts)
         draft.folder.create()
         return draft
 
@@ -120,8 +121,8 @@ class TableFolder:
             draft.folder.remove()
             return self.version(number)
         number = max(numbers, default=0) + 1 if number is None else number
-        version = Version(number, self._uri_of(number), draft.schema, facts)
-        draft.folder.write_text(_RECORD, json.dumps({"schema": draft.schema.jsonValue(), "facts": facts}))
+        version = Version(number, self._uri_of(number), draft.schema, draft.facts | facts)
+        draft.folder.write_text(_RECORD, json.dumps({"schema": draft.schema.jsonValue(), "facts": version.facts}))
         draft.folder.rename(version.uri)
         _own_versions[version.uri] = draft.folder
         self._seen[number] = version
@@ -143,8 +144,8 @@ class TableFolder:
             if older < number and (folder := _own_versions.pop(self._uri_of(older), None)):
                 folder.remove()
 
-    def _new_draft(self, schema: StructType) -> Draft:
-        return Draft(self.spark, OwnFolder(self.spark, f"{self.uri}/_drafts", "draft"), schema.toNullable())
+    def _new_draft(self, schema: StructType, **facts) -> Draft:
+        return Draft(self.spark, OwnFolder(self.spark, f"{self.uri}/_drafts", "draft"), schema.toNullable(), facts)
 
     def _uri_of(self, number: int) -> str:
         return f"{self.uri}/v{number:06d}"

@@ -5,7 +5,9 @@ replaced by publishing a new version and then repointing its catalog entry, so r
 the old rows or the new ones, and any session can reopen the warehouse from its root alone.
 """
 
+import hashlib
 import re
+import uuid
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple, Self
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscout.functions.parsing import sql_text
+from shelfscout.session import shuffle_partitions
 from shelfscout.sources.files import Folder
 from shelfscout.sources.scratch import is_scratch, scratch_folder
 from shelfscout.sources.table_folder import Draft, TableFolder, Version
@@ -21,6 +24,7 @@ ENVIRONMENTS = ("dev", "prod")
 LAYERS = ("raw", "staging", "marts")
 
 _OWNER_PREFIX = "shelfscout warehouse at "
+_MAX_BUCKETS = 100_000
 
 
 class Relation(NamedTuple):
@@ -74,9 +78,30 @@ class Warehouse:
         frames = {key: self.table(relation) for key, relation in tables.items()}
         return self.spark.sql(statement, args=dict(values or {}), **frames)
 
+    def size(self, relation: Relation) -> int:
+        """The bytes that a table's rows take up."""
+        version = self.current(relation)
+        return Folder(self.spark, version.facts.get("linked", version.uri)).size() if version else 0
+
+    def draft(self, relation: Relation, df: DataFrame, bucket_by: str | None = None) -> Draft:
+        """Write a table's next rows out of sight, to be checked and then published.
+
+        Tables that are bucketed by the same column are joined on it without a shuffle. There is one
+        bucket per shuffle partition, so rows that were last shuffled by that column needn't move.
+        """
+        if bucket_by is None:
+            return self.folder(relation).draft(df)
+        buckets = min(shuffle_partitions(self.spark), _MAX_BUCKETS)
+        draft = self.folder(relation).empty_draft(df.schema, buckets=[bucket_by, buckets])
+        # Spark writes buckets only through its catalog. The table is external, so dropping it keeps the files.
+        temporary = f"{self.name(relation)}_draft_{uuid.uuid4().hex}"
+        df.write.bucketBy(buckets, bucket_by).saveAsTable(temporary, format="parquet", path=draft.folder.uri)
+        self.spark.sql(f"DROP TABLE {temporary}")
+        return draft
+
     def replace(self, relation: Relation, df: DataFrame, **facts) -> Version:
         """Replace a table in full, or create it."""
-        return self.publish(relation, self.folder(relation).draft(df), **facts)
+        return self.publish(relation, self.draft(relation, df), **facts)
 
     def publish(self, relation: Relation, draft: Draft, **facts) -> Version:
         """Replace a table with rows that were drafted, and perhaps checked, before."""
@@ -91,9 +116,9 @@ class Warehouse:
     def append(self, relation: Relation, rows: DataFrame | Draft, batch: int | None = None) -> None:
         """Add rows to a table, creating it if need be. Rows under a known ``batch`` number are ignored."""
         current = self.create_if_missing(relation, rows.schema)
-        if current.facts.keys() & {"select", "linked", "partitions"}:
-            raise ValueError(f"{self.name(relation)} is a view, a link or divided into partitions; it can't be appended to")
-        draft = rows if isinstance(rows, Draft) else self.folder(relation).draft(rows)
+        if current.facts.keys() & {"select", "linked", "partitions", "buckets"}:
+            raise ValueError(f"{self.name(relation)} is not a plain table, so it can't be appended to")
+        draft = rows if isinstance(rows, Draft) else self.draft(relation, rows)
         TableFolder(self.spark, current.uri).publish(draft, batch)
         self.spark.catalog.refreshTable(self.name(relation))
 
@@ -145,38 +170,57 @@ class Warehouse:
             return None
         return (self.spark.catalog.getTable(name).description or "").partition(_OWNER_PREFIX)[2]
 
+    def _shape(self, name: str) -> str | None:
+        """The digest of the columns and layout that a catalog table of ours was created with."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("shape")
+
     def _unregister(self, name: str) -> None:
         """Drop a catalog entry of ours. These are views and external tables, so no files go with them."""
         kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
         self.spark.sql(f"DROP {kind} {name}")
 
     def _register(self, relation: Relation, version: Version) -> None:
+        """Point a relation's catalog entry at a version, in one step wherever Spark allows it."""
         name, facts = self.name(relation), version.facts
         owner = self._owner(name)
         if owner not in (None, self.root) and not (owner and is_scratch(self.spark, owner)):
             raise RuntimeError(f"{name} doesn't belong to the warehouse at {self.root}; use another environment")
         comment = f"COMMENT {sql_text(_OWNER_PREFIX + self.root)}"
-        location = f"LOCATION {sql_text(facts.get('linked', version.uri))}"
         if "select" in facts:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} {comment} AS {facts['select']}")
             return
-        if owner == self.root and "partitions" not in facts and self.spark.table(name).schema == version.schema:
+        location = f"LOCATION {sql_text(facts.get('linked', version.uri))}"
+        definition = _table_definition(version)
+        shape = hashlib.sha256(definition.encode()).hexdigest()
+        if owner == self.root and "partitions" not in facts and self._shape(name) == shape:
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
             return
         if owner:
             self._unregister(name)
-        create = f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet {comment} {location}"
-        if "partitions" not in facts:
-            self.spark.sql(f"{create} OPTIONS (recursiveFileLookup 'true')")
-            return
-        column, folder = facts["partition_column"], self.folder(relation)
-        self.spark.sql(f"{create} PARTITIONED BY ({column})")
-        partitions = [
-            f"PARTITION ({column} = '{value}') LOCATION {sql_text(f'{folder.version(holder).uri}/{column}={value}')}"
-            for value, holder in facts["partitions"].items()
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self.spark.sql(f"CREATE TABLE {name} {definition} {comment} {location} TBLPROPERTIES (shape = '{shape}')")
+        if facts.get("partitions"):
+            self._add_partitions(relation, facts["partition_column"], facts["partitions"])
+
+    def _add_partitions(self, relation: Relation, column: str, holders: Mapping[str, int]) -> None:
+        """Point each partition at the version that holds its rows."""
+        folder, clauses = self.folder(relation), []
+        for value, number in holders.items():
+            location = f"{folder.version(number).uri}/{column}={value}"
+            clauses.append(f"PARTITION ({column} = {sql_text(value)}) LOCATION {sql_text(location)}")
+        self.spark.sql(f"ALTER TABLE {self.name(relation)} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+
+def _table_definition(version: Version) -> str:
+    """A table's columns and layout, as ``CREATE TABLE`` takes them."""
+    if "partitions" in version.facts:
+        layout = f"PARTITIONED BY ({version.facts['partition_column']})"
+    elif "buckets" in version.facts:
+        column, buckets = version.facts["buckets"]
+        layout = f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS"
+    else:
+        # Appended batches lie in folders below the version's own.
+        layout = "OPTIONS (recursiveFileLookup 'true')"
+    return f"({version.schema.toDDL()}) USING parquet {layout}"
 
 
 def _identifier(name: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfscout.sources.files import KEEP_OLD_FILES
 from shelfscout.sources.table_folder import TableFolder, Version
 from shelfscout.sources.tables import SCHEMAS
 
@@ -44,9 +45,8 @@ class FeedJob(StreamJob):
     """A job over snapshots that land as Parquet files, with its tables beside its checkpoint."""
 
     def source(self, landing: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS["listing_snapshots"]).option("recursiveFileLookup", True)
-        # By default Spark would pass over a file that is a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(landing)
+        reader = self.spark.readStream.schema(SCHEMAS["listing_snapshots"]).options(**KEEP_OLD_FILES)
+        return reader.parquet(landing, recursiveFileLookup=True)
 
     @abstractmethod
     def result(self) -> DataFrame:

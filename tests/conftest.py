@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscout.jobs import refresh
 from shelfscout.operators import joins
 from shelfscout.plans.marts import dollar_products
 from shelfscout.plans.report import product_quadrants
@@ -75,6 +76,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Shrink the size limits, so that small inputs take the paths meant for large and skewed ones."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(refresh, "MIN_RAW_BYTES_FOR_BUCKETS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -23,6 +23,12 @@ def test_the_report_neither_shuffles_nor_sorts_products_by_category(spark, awkwa
     assert not re.search("hashpartitioning|Window|Sort", plan)
 
 
+def test_large_dimension_and_fact_tables_are_joined_without_a_shuffle(spark, awkward_dir, as_if_large):
+    plan = physical_plan(QUERIES["join_star"](spark, awkward_dir))
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan
+
+
 def test_a_category_filter_reaches_the_stored_report_s_scan(example_report):
     assert "EqualTo(primary_category,Home)" in physical_plan(dashboard.filter_products(example_report, "Home"))
 
