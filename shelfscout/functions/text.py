@@ -44,6 +44,11 @@ def name_key(column: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(column), "[ \t\r\n]{2,}|[\t\r\n]", " "))
 
 
+def digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a text in groupings and joins. They are far cheaper to shuffle and sort."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def format_dollars(column: str) -> Column:
     """``'$1,234.50'`` or ``'-$7.00'``, rounded to cents with halves away from zero."""
     cents = F.round(column, 2)

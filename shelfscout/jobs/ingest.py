@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfscout.jobs.relations import RAW, REJECTED
 from shelfscout.session import run_together
@@ -34,7 +33,7 @@ class LoadAudit:
 def draft_records(warehouse: Warehouse, files: ExportFiles) -> tuple[Draft, Draft]:
     """Drafts for the raw table and for the rejected records, from one reading of the files."""
     accepted, rejected = warehouse.folder(RAW).draft_split(files.records(), F.col("rejected_record").isNull())
-    return accepted.select(StructType.fromDDL(RAW_SCHEMA).names), rejected.select(StructType.fromDDL(REJECTED_SCHEMA).names)
+    return accepted.select(RAW_SCHEMA), rejected.select(REJECTED_SCHEMA)
 
 
 def load_exports(warehouse: Warehouse, *folders: str, files: ExportFiles | None = None) -> LoadAudit:

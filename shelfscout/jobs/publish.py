@@ -5,7 +5,6 @@ Each output folder holds numbered versions, of which the highest is current; see
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +13,8 @@ from shelfscout.jobs.refresh import refresh_warehouse, require_passed
 from shelfscout.jobs.relations import REPORT
 from shelfscout.plans import dashboard
 from shelfscout.plans.queue import sourcing_queue
-from shelfscout.session import run_together
-from shelfscout.sources.csv_exports import csv_writer_options
+from shelfscout.session import map_together
+from shelfscout.sources.csv_exports import DIALECT
 from shelfscout.sources.table_folder import TableFolder
 from shelfscout.sources.warehouse import Warehouse
 
@@ -35,7 +34,8 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_csv(df: DataFrame, folder: str) -> str:
     """Replace the CSV files in ``folder``, each with a header, and say where the new ones lie."""
-    return TableFolder(df.sparkSession, folder).replace(df, maxRecordsPerFile=MAX_ROWS_PER_FILE, **csv_writer_options()).uri
+    files = TableFolder(df.sparkSession, folder)
+    return files.replace(df, format="csv", maxRecordsPerFile=MAX_ROWS_PER_FILE, **DIALECT).uri
 
 
 def publish_dashboard(
@@ -61,7 +61,7 @@ def publish_dashboard(
     def store(name: str) -> DataFrame:
         return export_extract(results[name](), f"{folder}/{name}")
 
-    return dict(zip(results, run_together(report.sparkSession, *[partial(store, name) for name in results]), strict=True))
+    return map_together(report.sparkSession, store, results)
 
 
 def files_to_sourcing_queue(

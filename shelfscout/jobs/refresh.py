@@ -7,7 +7,6 @@ leaves the last good tables readable, and whatever is published is known to be f
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from shelfscout.jobs.relations import DIMENSION, FACT, MODELS, NEEDS, QUARANTINE
 from shelfscout.plans import marts
 from shelfscout.plans.quality import RULES, quality_report, with_broken_rules
 from shelfscout.plans.report import product_quadrants
-from shelfscout.plans.staging import STAGED_COLUMNS, staging_view_sql
-from shelfscout.session import run_together
+from shelfscout.plans.staging import staging_view_sql
+from shelfscout.session import map_together, run_together
 from shelfscout.sources.csv_exports import ExportFiles, list_exports
 from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.table_folder import Draft, TableFolder
@@ -34,6 +33,8 @@ _STAR = {DIMENSION: marts.dim_products, FACT: marts.fct_product_metrics}
 
 
 class RuleResult(NamedTuple):
+    """One row of the quality report."""
+
     table_name: str
     column_name: str
     rule: str
@@ -104,10 +105,8 @@ def build_with_quarantine(warehouse: Warehouse) -> list[Outcome]:
     failing, passing = warehouse.folder(QUARANTINE).draft_split(checked, F.col("broken_rules").isNotNull())
     warehouse.publish(QUARANTINE, failing)
     build = _Build(warehouse, gated=True)
-    build.staged = passing.select(STAGED_COLUMNS)
-    outcomes = build.run([DIMENSION, FACT, REPORT])
-    passing.folder.remove()
-    return outcomes
+    build.staged = passing.select(checked.drop("broken_rules").schema)
+    return build.run([DIMENSION, FACT, REPORT])
 
 
 class _Build:
@@ -117,13 +116,11 @@ class _Build:
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._gated, self._source, self._resume = gated, source, resume
         self._outcomes: dict[Relation, Outcome] = {}
-
-    @cached_property
-    def staged(self) -> Draft:
-        """The staging view's rows, computed once for its checks and both marts."""
-        return TableFolder(self._spark, scratch_folder(self._spark, "staged")).draft(self._warehouse.table(STAGING))
+        # The rows to build the marts from. Unless they are set, they are those of the staging view.
+        self.staged: Draft | None = None
 
     def run(self, models: Collection[Relation]) -> list[Outcome]:
+        """Build the models in order, skipping those whose inputs didn't come out well."""
         if STAGING in models and self._is_due(STAGING):
             self._build_staging()
         if star := [model for model in _STAR if model in models and self._is_due(model)]:
@@ -131,6 +128,8 @@ class _Build:
         if REPORT in models and self._is_due(REPORT):
             products = marts.join_star(self._warehouse.table(FACT), self._warehouse.table(DIMENSION))
             self._publish({REPORT: self._warehouse.draft(REPORT, product_quadrants(products))})
+        if self.staged:
+            self.staged.folder.remove()
         return [self._outcomes[relation] for relation in (RAW, *MODELS) if relation in self._outcomes]
 
     def record(self, outcome: Outcome) -> None:
@@ -156,27 +155,38 @@ class _Build:
         return [self._outcomes[need] for need in NEEDS.get(relation, ()) if need in self._outcomes]
 
     def _is_due(self, model: Relation) -> bool:
+        """Whether a model has to be built. If not, it is recorded as skipped or reused."""
         if any(outcome.status != "ok" for outcome in self._input_outcomes(model)):
             self.record(Outcome(model, "skipped"))
             return False
         return not self.reuse(model)
 
+    def _stored_staging(self) -> Draft:
+        """The staged rows, computed once for their checks and both marts."""
+        if self.staged is None:
+            folder = TableFolder(self._spark, scratch_folder(self._spark, "staged"))
+            self.staged = folder.draft(self._warehouse.table(STAGING))
+        return self.staged
+
     def _build_staging(self) -> None:
         select = staging_view_sql(self._warehouse.name(RAW))
         self._warehouse.replace_view(STAGING, select)
         if not self._gated:
             self.record(Outcome(STAGING, "ok"))
             return
-        (outcome,) = self._check({STAGING: self.staged})
+        (outcome,) = self._check({STAGING: self._stored_staging()})
         self._warehouse.replace_view(STAGING, select, **self._facts(outcome))
         self.record(outcome)
 
     def _build_star(self, models: list[Relation]) -> None:
-        read_once = len(models) == 1 and "staged" not in vars(self)
-        staged = self._warehouse.table(STAGING) if read_once else self.staged.read()
+        read_once = len(models) == 1 and self.staged is None
+        staged = self._warehouse.table(STAGING) if read_once else self._stored_staging().read()
         bucket_by = "product_id" if self._warehouse.size(RAW) >= MIN_RAW_BYTES_FOR_BUCKETS else None
-        writes = [partial(self._warehouse.draft, model, _STAR[model](staged), bucket_by) for model in models]
-        self._publish(dict(zip(models, run_together(self._spark, *writes), strict=True)))
+
+        def write(model: Relation) -> Draft:
+            return self._warehouse.draft(model, _STAR[model](staged), bucket_by)
+
+        self._publish(map_together(self._spark, write, models))
 
     def _publish(self, drafts: Mapping[Relation, Draft]) -> None:
         """Check drafted tables and publish those that pass."""
@@ -198,7 +208,8 @@ class _Build:
         outcomes = []
         for model, count in zip(drafts, counts, strict=True):
             results = tuple(RuleResult(*row) for row in rows if row.table_name == model.name)
-            outcomes.append(Outcome(model, "ok" if all(result.passed for result in results) else "failed", count, results))
+            status = "ok" if all(result.passed for result in results) else "failed"
+            outcomes.append(Outcome(model, status, count, results))
         return outcomes
 
     def _facts(self, outcome: Outcome) -> dict:

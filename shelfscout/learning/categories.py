@@ -30,9 +30,11 @@ def predict_category(staged: DataFrame, raw: DataFrame) -> Predictions:
     )
     words = _product_words(products, raw)
     sizes = checkpoint(products.where(_IS_TRAINING).groupBy("known_category").agg(F.count("*").alias("size")))
-    trained_on, commonest = sizes.selectExpr("sum(size)", "min_by(known_category, struct(-size, known_category))").first()
+    largest = F.min_by("known_category", F.struct(-F.col("size"), "known_category"))
+    trained_on, commonest = sizes.agg(F.sum("size"), largest).first()
 
     model = _word_weights(words.where(_IS_TRAINING), sizes, trained_on or 0)
+    # Rounding keeps the order in which votes are added up from deciding a tie.
     votes = (
         join_lookup(words.where(f"NOT ({_IS_TRAINING})"), model, ["word"])
         .groupBy("product_id", "category")
@@ -41,16 +43,20 @@ def predict_category(staged: DataFrame, raw: DataFrame) -> Predictions:
     rows = (
         products.where(f"NOT ({_IS_TRAINING})")
         .join(keep_best(votes, ["product_id"], ["votes DESC", "category"]), "product_id", "left")
-        .select("product_id", "held_out", "known_category", F.coalesce("category", F.lit(commonest)).alias("predicted_category"))
+        .withColumn("predicted_category", F.coalesce("category", F.lit(commonest)))
+        .select("product_id", "held_out", "known_category", "predicted_category")
     )
     rows = materialize(rows, "categories")
-    quality = rows.selectExpr("count(known_category) AS products", "avg(double(predicted_category = known_category)) AS accuracy")
+    quality = rows.selectExpr(
+        "count(known_category) AS products", "avg(double(predicted_category = known_category)) AS accuracy"
+    )
     return reported("Category model", rows, quality.first().asDict())
 
 
 def _product_words(products: DataFrame, raw: DataFrame) -> DataFrame:
     """Each word of each text. A title has a ``share`` of 1; a product's descriptions divide 1 among them."""
     descriptions = raw.select("product_id", F.col("about_product").alias("text")).dropna().distinct()
+    descriptions = materialize(descriptions, "descriptions")
     described = products.drop("product_name").join(descriptions.groupBy("product_id").count(), "product_id")
     columns = ["product_id", "held_out", "known_category"]
     texts = join_salted(descriptions, described, ["product_id"]).selectExpr(*columns, "1 / count AS share", "text")

@@ -47,14 +47,16 @@ def behaviour_features(snapshots: DataFrame) -> DataFrame:
     )
     now = snapshots.agg(F.unix_micros(F.max("received_at"))).scalar()
     idle_days = F.greatest((now - F.unix_micros("last_seen")) / MICROS_PER_DAY, F.lit(0))
-    return along_timelines(looks, PRODUCT_TIMELINE, summarise).withColumn("log_idle_days", F.log1p(idle_days)).drop("last_seen")
+    products = along_timelines(looks, PRODUCT_TIMELINE, summarise)
+    return products.withColumn("log_idle_days", F.log1p(idle_days)).drop("last_seen")
 
 
 def churn_propensity(snapshots: DataFrame, outcomes: DataFrame) -> Predictions:
     """(product_id, held_out, churned, churn_probability) for every watched product, by logistic regression."""
     labels = outcomes.where("churned IN (0, 1)").select("product_id", "churned")
     products = behaviour_features(snapshots).join(labels, "product_id", "left").withColumn("held_out", is_held_out())
-    products = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(materialize(products, "churn-features"))
+    products = materialize(products, "churn-features")
+    products = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(products)
 
     training = products.where("churned IS NOT NULL AND NOT held_out")
     examples, churned = training.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
@@ -62,6 +64,7 @@ def churn_propensity(snapshots: DataFrame, outcomes: DataFrame) -> Predictions:
         model = LogisticRegression(labelCol="churned", regParam=0.01, maxIter=30, tol=1e-4).fit(training)
         scored = model.transform(products).withColumn("churn_probability", vector_to_array("probability")[1])
     else:
+        # With one class or none there is nothing to tell apart, so all get the smoothed rate.
         scored = products.withColumn("churn_probability", F.lit((churned + 1) / (examples + 2)))
     rows = scored.select("product_id", "held_out", "churned", "churn_probability")
 

@@ -5,12 +5,13 @@ related words. The leading singular vectors of the TF-IDF matrix come from subsp
 Martinsson and Tropp, 2011): a few passes over all texts, in which only word vectors are shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -48,28 +49,36 @@ class TextModel:
         vocabulary = known["word"].combine_chunks()
         rarity = np.log((texts.count() + 1) / known["count"].to_numpy()).astype(np.float32)
 
-        vectors = np.random.default_rng(0).standard_normal((len(vocabulary), dimensions), np.float32)
-        for _ in range(FITTING_PASSES if len(vocabulary) else 0):
-            pull = partial(text_kernels.pull_together, vocabulary=vocabulary, rarity=rarity, vectors=vectors)
-            parts = texts.mapInArrow(pull, "word bigint, vector array<double>")
-            sums = parts.groupBy("word").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector"))
-            sums = sums.toArrow()
-            pulled = np.zeros(vectors.shape)
-            pulled[sums["word"].to_numpy()] = sums["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-            basis = np.linalg.qr(pulled).Q
-            vectors = np.pad(basis, ((0, 0), (0, dimensions - basis.shape[1]))).astype(np.float32)
-        return cls(vocabulary, rarity, vectors)
+        model = cls(vocabulary, rarity, np.random.default_rng(0).standard_normal((len(known), dimensions), np.float32))
+        for _ in range(FITTING_PASSES if len(known) else 0):
+            model = model._refined(texts)
+        return model
+
+    def _refined(self, texts: DataFrame) -> Self:
+        """One pass over the texts: pull words that occur together closer, then make the axes independent again."""
+        pull = partial(text_kernels.pull_together, **vars(self))
+        per_task = texts.mapInArrow(pull, "word bigint, vector array<double>")
+        total = vector_to_array(Summarizer.sum(array_to_vector("vector")))
+        per_word = per_task.groupBy("word").agg(total.alias("vector")).toArrow()
+
+        dimensions = self.vectors.shape[1]
+        pulled = np.zeros(self.vectors.shape)
+        pulled[per_word["word"].to_numpy()] = pc.list_flatten(per_word["vector"]).to_numpy().reshape(-1, dimensions)
+        axes = np.linalg.qr(pulled).Q
+        # With fewer words than dimensions, the remaining axes stay 0.
+        return replace(self, vectors=np.pad(axes, ((0, 0), (0, dimensions - axes.shape[1]))).astype(np.float32))
 
     def embed(self, texts: DataFrame) -> DataFrame:
         """Replace the column ``words`` by a unit-length ``embedding``, all zeros where no word is known."""
-        embed = partial(text_kernels.embed, vocabulary=self.vocabulary, rarity=self.rarity, vectors=self.vectors)
+        embed = partial(text_kernels.embed, **vars(self))
         return texts.mapInArrow(embed, f"{texts.drop('words').schema.toDDL()}, embedding array<float>")
 
 
 def product_texts(raw: DataFrame) -> DataFrame:
     """(product_id, product_name, words) from each product's best row. Title words count twice."""
     products = stage_products(raw, keep=["about_product"]).where("product_id IS NOT NULL")
-    words = F.concat_ws(" ", F.array_repeat(F.concat_ws(" ", prose_words("product_name")), 2), prose_words("about_product"))
+    title = F.concat_ws(" ", prose_words("product_name"))
+    words = F.concat_ws(" ", F.array_repeat(title, 2), prose_words("about_product"))
     return materialize(products.select("product_id", "product_name", words.alias("words")), "texts")
 
 

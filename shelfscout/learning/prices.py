@@ -20,8 +20,32 @@ def predict_fair_price(staged: DataFrame) -> Predictions:
     It is a ridge regression of the price's logarithm on title words, categories, rating and rating
     count. Prices multiply, so each word in effect scales the fair price by its own factor.
     """
-    categories = F.array(F.concat(F.lit("|"), "primary_category"), F.concat_ws("|", F.lit(""), "primary_category", "sub_category"))
-    products = staged.where("product_id IS NOT NULL AND discounted_price_usd > 0").select(
+    products = materialize(_features(staged), "price-features")
+    training = products.where("NOT held_out")
+    seen = training.agg(F.min("log_price"), F.approx_percentile("log_price", 0.5), F.max("log_price"))
+    lowest, median, highest = (F.lit(value).cast("double") for value in seen.first())
+    if training.where(F.col("log_price") > lowest).isEmpty():
+        fitted = products.withColumn("prediction", lowest)
+    else:
+        fitted = _regression().fit(training).transform(products)
+
+    # No estimate goes beyond the prices that were seen.
+    fair_price = F.exp(F.least(F.greatest("prediction", lowest), highest))
+    rows = fitted.select("product_id", "held_out", "discounted_price_usd", fair_price.alias("fair_price"))
+    rows = materialize(rows.withColumn("price_ratio", F.expr("discounted_price_usd / fair_price")), "fair-prices")
+    quality = rows.where("held_out").agg(
+        F.count("*").alias("products"),
+        F.avg(F.abs(F.ln("price_ratio"))).alias("mean_absolute_log_error"),
+        F.avg(F.abs(F.ln("discounted_price_usd") - median)).alias("median_price_log_error"),
+    )
+    return reported("Fair price model", rows, quality.first().asDict())
+
+
+def _features(staged: DataFrame) -> DataFrame:
+    # A leading bar keeps a category apart from a title word that is spelled the same.
+    category = F.concat(F.lit("|"), "primary_category")
+    categories = F.array(category, F.concat_ws("|", category, "sub_category"))
+    return staged.where("product_id IS NOT NULL AND discounted_price_usd > 0").select(
         "product_id",
         is_held_out().alias("held_out"),
         "discounted_price_usd",
@@ -30,27 +54,13 @@ def predict_fair_price(staged: DataFrame) -> Predictions:
         F.expr("double(least(greatest(rating, 0), 5)) AS stars"),
         F.expr("log1p(greatest(rating_count, 0)) AS log_ratings"),
     )
-    products = materialize(products, "price-features")
-    training = products.where("NOT held_out")
-    low, middle, high = training.selectExpr("min(log_price)", "approx_percentile(log_price, 0.5)", "max(log_price)").first()
 
-    if low == high:
-        fitted = products.withColumn("prediction", F.lit(low).cast("double"))
-    else:
-        stages = [
+
+def _regression() -> Pipeline:
+    return Pipeline(
+        stages=[
             CountVectorizer(inputCol="terms", outputCol="has_term", vocabSize=MAX_TERMS, minDF=MIN_TERM_PRODUCTS),
             VectorAssembler(inputCols=["has_term", "stars", "log_ratings"], outputCol="features"),
             LinearRegression(labelCol="log_price", solver="l-bfgs", regParam=0.05, maxIter=25, tol=1e-4),
         ]
-        fitted = Pipeline(stages=stages).fit(training).transform(products)
-    # No estimate goes beyond the prices that were seen.
-    fair_price = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
-    rows = fitted.select("product_id", "held_out", "discounted_price_usd", fair_price.alias("fair_price"))
-    rows = rows.withColumn("price_ratio", F.col("discounted_price_usd") / F.col("fair_price"))
-
-    quality = rows.where("held_out").agg(
-        F.count("*").alias("products"),
-        F.avg(F.abs(F.ln("price_ratio"))).alias("mean_absolute_log_error"),
-        F.avg(F.abs(F.ln("discounted_price_usd") - F.lit(middle))).alias("median_price_log_error"),
     )
-    return reported("Fair price model", rows, quality.first().asDict())

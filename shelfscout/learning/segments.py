@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.sources.scratch import checkpoint_measured, materialize
 
-_FEATURES = {"stars": "double(rating)", "volume": "log1p(rating_count)", "price": "log1p(discounted_price_usd)"}
+FEATURES = ["stars", "volume", "price"]
 
 # Products are first summed up in a grid of this many steps per standard deviation. If that leaves too
 # few cells to tell segments apart, the finer grid is used.
@@ -17,6 +17,8 @@ GRID_STEPS = (16, 2**24)
 MIN_CELLS = 1000
 CELLS_PER_TASK = 50_000
 
+_ORIGIN = [0.0] * len(FEATURES)
+
 
 def product_clusters(staged: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """(product_id, cluster_id, centre_distance) from k-means on the three standardised features.
@@ -24,45 +26,57 @@ def product_clusters(staged: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
     K-means iterates over weighted grid cells, whose number hardly grows with the data, rather than
     over products. The cells are exact and sorted, so the same input gives the same grouping.
     """
-    plausible = "product_id IS NOT NULL AND rating > 0 AND rating <= 5 AND rating_count >= 0 AND discounted_price_usd >= 0"
-    points = _standardised(staged.where(plausible).selectExpr("product_id", *[f"{sql} AS {name}" for name, sql in _FEATURES.items()]))
-    assigned = points.withColumn("cluster_id", _nearest(_fit_centres(points, clusters, seed)))
+    points = _standardised(materialize(_features(staged), "segment-features"))
+    to_centres = _squared_distances(_fit_centres(points, clusters, seed))
+    nearest = F.array_position(to_centres, F.array_min(to_centres)) - 1
+    assigned = points.withColumn("cluster_id", nearest.cast("int"))
 
     # One row per cluster. Distances are to the mean of the products themselves, not of their cells.
-    means = {cluster: mean for cluster, *mean in assigned.groupBy("cluster_id").avg(*_FEATURES).collect()}
-    distances = F.array(*[_squared_distance(means.get(cluster, [0.0] * len(_FEATURES))) for cluster in range(clusters)])
-    return assigned.select("product_id", "cluster_id", F.sqrt(distances[F.col("cluster_id")]).alias("centre_distance"))
+    means = {cluster: mean for cluster, *mean in assigned.groupBy("cluster_id").avg(*FEATURES).collect()}
+    to_means = _squared_distances([means.get(cluster, _ORIGIN) for cluster in range(clusters)])
+    return assigned.select("product_id", "cluster_id", F.sqrt(to_means[F.col("cluster_id")]).alias("centre_distance"))
+
+
+def _features(staged: DataFrame) -> DataFrame:
+    """The products whose values are plausible. Counts and prices span orders of magnitude, hence the logarithms."""
+    return (
+        staged.where("product_id IS NOT NULL AND rating > 0 AND rating <= 5")
+        .where("rating_count >= 0 AND discounted_price_usd >= 0")
+        .select(
+            "product_id",
+            F.col("rating").cast("double").alias("stars"),
+            F.log1p("rating_count").alias("volume"),
+            F.log1p("discounted_price_usd").alias("price"),
+        )
+    )
 
 
 def _standardised(points: DataFrame) -> DataFrame:
-    points = materialize(points, "segment-features")
-    spreads = [f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), 0) AS size) AS {name}" for name in _FEATURES]
-    return points.withColumns(
-        {
-            name: (F.col(name) - spread["mean"]) / spread["size"] if spread["size"] else F.lit(0.0)
-            for name, spread in points.selectExpr(*spreads).first().asDict().items()
-        }
-    )
+    """Each feature in standard deviations from its mean; 0 if it is constant."""
+    summaries = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
+    for name, (mean, deviation, varies) in zip(FEATURES, points.agg(*summaries).first(), strict=True):
+        points = points.withColumn(name, (F.col(name) - mean) / deviation if varies else F.lit(0.0))
+    return points
 
 
 def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     for steps in GRID_STEPS:
-        grid = points.groupBy(*[(F.rint(F.col(name) * steps) / steps).alias(name) for name in _FEATURES]).count()
+        grid = points.groupBy(*[(F.rint(F.col(name) * steps) / steps).alias(name) for name in FEATURES]).count()
         cells, (count,) = checkpoint_measured(grid, F.count("*"))
         if count >= MIN_CELLS:
             break
     if count <= clusters:
-        return sorted(list(cell) for cell in cells.select(*_FEATURES).collect()) or [[0.0] * len(_FEATURES)]
-    ordered = cells.repartition(math.ceil(count / CELLS_PER_TASK), *_FEATURES).sortWithinPartitions(*_FEATURES)
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(ordered)
+        return sorted(list(cell) for cell in cells.select(*FEATURES).collect()) or [_ORIGIN]
+    ordered = cells.repartition(math.ceil(count / CELLS_PER_TASK), *FEATURES).sortWithinPartitions(*FEATURES)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(ordered)
     model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=2e-3).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _squared_distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"({name} - {value!r}D) * ({name} - {value!r}D)" for name, value in zip(_FEATURES, centre, strict=True)))
+def _squared_distances(centres: list[list[float]]) -> Column:
+    """An array of a point's squared distance to each centre."""
 
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre, strict=True))
 
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(*map(_squared_distance, centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array(*map(squared_distance, centres))

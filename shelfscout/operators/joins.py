@@ -1,15 +1,16 @@
-"""Joins of many rows to one row per key, without a hot key landing in a single task."""
+"""Joins of many rows to few rows per key, without a hot key landing in a single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from shelfscout.session import shuffle_partitions
 from shelfscout.sources.scratch import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+_FIELD_BYTES = 24
 
 # A key is hot if it has more than HOT_KEY_ROWS rows and is among the MAX_HOT_KEYS largest. Every other
 # key then holds at most HOT_KEY_ROWS rows or one MAX_HOT_KEYS-th of the table.
@@ -35,7 +36,7 @@ def join_on(
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key's rows over all tasks and copies only its lookup row."""
+    """A shuffle join that spreads each hot key's rows over all tasks and copies only its lookup rows."""
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how)
@@ -52,27 +53,34 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be joined to larger tables.
+    """A table with one or a few rows per key, computed and measured once, to be joined to larger tables.
 
     It is broadcast if it measures at most ``MAX_BROADCAST_BYTES``, and joined by a salted shuffle if not.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-        text_bytes = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in texts)
-        row_bytes = F.expr(f"{16 * len(table.columns)}L{text_bytes}")
         self.keys = list(keys)
-        null_keys = F.expr(f"count_if({' IS NULL OR '.join(keys)} IS NULL)")
-        self.table, (size, self._null_keys) = checkpoint_measured(table, F.sum(row_bytes), null_keys)
+        null_keys = F.count_if(F.expr(" OR ".join(f"{key} IS NULL" for key in keys)))
+        self.table, (size, null_key_rows) = checkpoint_measured(table, F.sum(_row_bytes(table)), null_keys)
         self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
+        self._has_null_keys = null_key_rows > 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the lookup's columns; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
-            return join_on(rows, F.broadcast(self.table), self.keys, how, null_keys=self._null_keys > 0)
+            return join_on(rows, F.broadcast(self.table), self.keys, how, null_keys=self._has_null_keys)
         return join_salted(rows, self.table, self.keys, how)
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """A generous estimate of what one row of a flat table takes in memory."""
+    if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
+        raise TypeError(f"Nested columns can't be measured for a broadcast: {table.schema.simpleString()}")
+    varying = [field.name for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in varying]
+    return F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *lengths]))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that has one row per key; see :class:`Lookup`."""
+    """Join ``rows`` to a table that has one or a few rows per key; see :class:`Lookup`."""
     return Lookup(lookup, keys).join(rows, how)

@@ -7,12 +7,14 @@ import math
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from shelfscout.operators import vector_kernels
 from shelfscout.operators.best_rows import keep_top
+from shelfscout.operators.joins import join_lookup
 from shelfscout.session import ship_with_tasks
 from shelfscout.sources.scratch import materialize
 
@@ -31,9 +33,9 @@ CALIBRATION_QUERIES = 256
 
 def is_usable(vector: str, dimensions: int) -> Column:
     """Whether a vector has a direction: the right length, only finite numbers, and not only zeros."""
-    # Null elements are dropped by array_compact, and NaN sorts above every number.
+    # Looking for NaN gives null, and so no match, if an element is null.
+    complete = (F.size(vector) == dimensions) & ~F.array_contains(vector, F.lit(math.nan).cast("float"))
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    complete = (F.size(vector) == dimensions) & (F.size(F.array_compact(vector)) == dimensions)
     return complete & (largest > 0) & (largest < math.inf)
 
 
@@ -43,7 +45,7 @@ def exact_neighbours(corpus: DataFrame, queries: DataFrame, count: int) -> DataF
     The corpus is never shuffled. Queries go to it in lots of a checked size, one scan per lot, and
     each task passes on only its own best rows. Ties go to the lower id.
     """
-    schema = StructType(list(corpus.schema)).add("query_id", queries.schema["id"].dataType).add("similarity", DoubleType())
+    schema = f"{corpus.schema.toDDL()}, query_id {_id_type(queries)}, similarity double"
     queries = queries.select("id", "vector")
     lots = [queries.limit(MAX_QUERIES_PER_PASS + 1).toArrow()]
     if len(lots[0]) > MAX_QUERIES_PER_PASS:
@@ -78,21 +80,28 @@ def all_neighbours(points: DataFrame, count: int, recall: float = 0.97) -> DataF
     else:
         filed = points.withColumn("cells", F.array(F.lit(0)))
 
-    id_type = points.schema["id"].dataType.simpleString()
-    found = _blocks(filed).groupBy("cell", "asking_part", "offered_part").applyInArrow(
-        lambda block: vector_kernels.search_block(block, count), f"id {id_type}, neighbour {id_type}, similarity double"
+    found = (
+        _blocks(filed)
+        .groupBy("cell", "asking_part", "offered_part")
+        .applyInArrow(
+            lambda block: vector_kernels.search_block(block, count),
+            f"id {_id_type(points)}, neighbour {_id_type(points)}, similarity double",
+        )
     )
     return keep_top(found, ["id"], ["similarity DESC", "neighbour"], count, "rank")
 
 
+def _id_type(points: DataFrame) -> str:
+    return points.schema["id"].dataType.simpleString()
+
+
 def _mark_offered(points: DataFrame, count: int) -> DataFrame:
-    """Add ``offered``. Of many points that share a direction, only the first few can be anyone's neighbours."""
-    scale = "1e5 / greatest(array_max(vector), -array_min(vector))"
-    directed = points.selectExpr("id", "vector", f"{scale} AS scale").selectExpr(
-        "id", "xxhash64(transform(vector, x -> CAST(rint(x * scale) AS INT))) AS direction"
-    )
-    first_few = keep_top(directed, ["direction"], ["id"], count + 1, "place").select("id", "place")
-    return points.join(first_few, "id", "left").selectExpr("id", "vector", "place IS NOT NULL AS offered")
+    """Add ``offered``. Of many points with the same vector, only the first few can be anyone's neighbours."""
+    points = points.withColumn("copy_of", F.xxhash64("vector"))
+    first_few = keep_top(points.drop("vector"), ["copy_of"], ["id"], count + 1, "place")
+    cut_offs = first_few.where(F.col("place") == count + 1).selectExpr("copy_of", "id AS last_offered")
+    marked = join_lookup(points, cut_offs, ["copy_of"], "left")
+    return marked.selectExpr("id", "vector", "coalesce(id <= last_offered, true) AS offered")
 
 
 def _sample(points: DataFrame, count: int, seed: int) -> DataFrame:
@@ -104,34 +113,37 @@ def _fit_centres(points: DataFrame, cells: int, min_size: int) -> np.ndarray:
     if cells < 2:
         return np.empty(0)
     moved = vector_kernels.unit_rows(_sample(points, cells, seed=1).toArrow()["vector"])
-    sums = [f"sum_{axis}" for axis in range(moved.shape[1])]
-    schema = "cell bigint, size bigint, " + ", ".join(f"{name} double" for name in sums)
+    axes = [f"sum_{axis}" for axis in range(moved.shape[1])]
+    schema = "cell bigint, size bigint, " + ", ".join(f"{name} double" for name in axes)
     for _ in range(CENTRE_FITTING_PASSES + 1):
-        partial_sums = points.select("vector").mapInArrow(partial(vector_kernels.sum_by_cell, centres=moved), schema)
-        totals = partial_sums.groupBy("cell").sum("size", *sums).toPandas().sort_values("cell").to_numpy()
-        totals = totals[totals[:, 1] >= min_size]
-        counted = moved[totals[:, 0].astype(int)]
-        moved = totals[:, 2:] / np.linalg.norm(totals[:, 2:], axis=1, keepdims=True).clip(1e-12)
+        per_task = points.select("vector").mapInArrow(partial(vector_kernels.sum_by_cell, centres=moved), schema)
+        per_cell = per_task.groupBy("cell").agg(*[F.sum(name).alias(name) for name in ("size", *axes)])
+        totals = per_cell.where(F.col("size") >= min_size).toArrow().sort_by("cell").to_pandas()
+        # Sizes are known only for the centres that this pass started from, so those are the ones returned.
+        counted, sums = moved[totals["cell"]], totals[axes].to_numpy()
+        moved = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-12)
     return counted
 
 
 def _probes_needed(points: DataFrame, offered: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """How many cells a point must look in, judged by the exact neighbours of a fixed number of points."""
+
+    def closest_cells(rows: pa.Table, cells: int) -> np.ndarray:
+        return vector_kernels.best_matches(vector_kernels.unit_rows(rows["vector"]), centres, cells)[0]
+
     trial = _sample(points, CALIBRATION_QUERIES, seed=2).toArrow()
-    queries = points.sparkSession.createDataFrame(trial)
-    truth = exact_neighbours(offered, queries, count + 1).where("id <> query_id").select("query_id", "vector").toArrow()
-    row_of = {point: row for row, point in enumerate(trial["id"].to_pylist())}
-    probe_order = vector_kernels.best_matches(vector_kernels.unit_rows(trial["vector"]), centres, len(centres))[0]
-    homes = vector_kernels.best_matches(vector_kernels.unit_rows(truth["vector"]), centres, 1)[0].ravel()
-    needed = np.argsort(probe_order, axis=1)[[row_of[point] for point in truth["query_id"].to_pylist()], homes] + 1
+    neighbours = exact_neighbours(offered, points.sparkSession.createDataFrame(trial), count + 1)
+    truth = neighbours.where("id <> query_id").select("query_id", "vector").toArrow()
+    # For each true neighbour: how far down its query's list of cells its own cell comes.
+    places = np.argsort(closest_cells(trial, len(centres)), axis=1)
+    needed = places[pc.index_in(truth["query_id"], trial["id"]), closest_cells(truth, 1).ravel()] + 1
     return int(np.quantile(needed, recall, method="higher"))
 
 
 def _blocks(filed: DataFrame) -> DataFrame:
     """Each point as on offer in its own cell and as asking in all its cells, with large cells cut into a grid."""
-    rows = filed.where("offered").selectExpr("id", "vector", "cells[0] AS cell", "offered").union(
-        filed.selectExpr("id", "vector", "explode(cells)", "false")
-    )
+    on_offer = filed.where("offered").selectExpr("id", "vector", "cells[0] AS cell", "offered")
+    rows = on_offer.union(filed.selectExpr("id", "vector", "explode(cells) AS cell", "false AS offered"))
     # One row per cell, so MAX_CELLS bounds the broadcast.
     grid = rows.groupBy("cell").agg(
         F.expr(f"count_if(offered) div {BLOCK_ROWS} + 1 AS offered_parts"),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.functions.text import digest
 from shelfscout.operators.joins import Lookup, join_lookup, join_salted
 from shelfscout.sources.scratch import materialize
 
@@ -32,11 +33,10 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """
     # Items with the same words form one set, which is named by a digest and searched for once.
     spelled = items.select("id", F.array_join(F.sort_array("words"), " ").alias("words"))
-    digest = F.unhex(F.substring(F.sha2("words", 256), 1, 32))
-    members = materialize(spelled.withColumn("set", digest), "word-sets").where("words <> ''")
+    members = materialize(spelled.withColumn("set", digest("words")), "word-sets").where("words <> ''")
     sets = materialize(_ranked_sets(members), "ranked-sets")
 
-    copies = sets.where("items > 1").selectExpr("set AS set_a", "set AS set_b")
+    copies = sets.where("items > 1").selectExpr("set AS set_a", "set AS set_b", "2 * size(codes) AS sizes")
     candidates = materialize(_candidates(sets, threshold).union(copies), "set-pairs")
     a, b = (members.selectExpr(f"id AS {side}", f"set AS set_{side}", f"words AS words_{side}") for side in "ab")
     pairs = join_salted(a.join(candidates, "set_a").repartition("a"), b, ["set_b"]).where("set_a <> set_b OR a < b")
@@ -66,7 +66,7 @@ def _ranked_sets(members: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs (set_a, set_b) that include all similar pairs, and few others."""
+    """Pairs (set_a, set_b) that include all similar pairs, and few others, with the sum of their ``sizes``."""
     shorter, longer = (reduce(DataFrame.union, side) for side in zip(*_buckets(sets, threshold), strict=True))
     # Similar sets share at least this part of the sum of their sizes, and differ in at most this part.
     overlap, difference = threshold / (1 + threshold), (1 - threshold) / (1 + threshold)
@@ -76,7 +76,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         AND least(a.size - a.skipped, b.size - b.skipped) * {overlap.denominator}
             >= (a.size + b.size) * {overlap.numerator}"""
     pairs = shorter.alias("a").join(longer.alias("b"), ["path", "share"]).where(could_be_similar)
-    return pairs.selectExpr("a.set AS set_a", "b.set AS set_b").distinct()
+    return pairs.selectExpr("a.set AS set_a", "b.set AS set_b", "a.size + b.size AS sizes").distinct()
 
 
 def _buckets(sets: DataFrame, threshold: Fraction) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -120,8 +120,9 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> Iterator[tuple[DataFrame,
 
 def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs whose words really are similar enough, with their ``similarity``."""
-    words_a, words_b = F.split("words_a", " "), F.split("words_b", " ")
-    shared = F.size(F.array_intersect(words_a, words_b))
-    counted = pairs.withColumns({"shared": shared, "either": F.size(words_a) + F.size(words_b) - shared})
-    similar = counted.where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
-    return similar.withColumn("similarity", F.col("shared") / F.col("either"))
+    overlap = threshold / (1 + threshold)
+    return (
+        pairs.withColumn("shared", F.size(F.array_intersect(F.split("words_a", " "), F.split("words_b", " "))))
+        .where(f"shared * {overlap.denominator} >= sizes * {overlap.numerator}")
+        .withColumn("similarity", F.expr("shared / (sizes - shared)"))
+    )

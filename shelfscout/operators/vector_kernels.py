@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 # Similarities are rounded to this many places, so that equal vectors tie whichever task saw them.
 PLACES = 9
-_MATRIX_CELLS = 2**20
+_MATRIX_CELLS = 2**18
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -26,8 +26,7 @@ def best_matches(queries: np.ndarray, corpus: np.ndarray, count: int) -> tuple[n
     positions, cosines = [], []
     for start in range(0, len(queries), step):
         block = queries[start : start + step] @ corpus.T
-        least = block.max(axis=1) if count == 1 else np.partition(block, -count, axis=1)[:, -count]
-        rows, columns = np.divmod(np.flatnonzero(block >= least[:, None] - 10.0**-PLACES), len(corpus))
+        rows, columns = np.divmod(np.flatnonzero(block >= _floor(block, count) - 10.0**-PLACES), len(corpus))
         values = block[rows, columns].round(PLACES) + 0.0
         order = np.lexsort((columns, -values, rows))
         chosen = order[np.searchsorted(rows, np.arange(len(block)))[:, None] + np.arange(count)]
@@ -36,6 +35,13 @@ def best_matches(queries: np.ndarray, corpus: np.ndarray, count: int) -> tuple[n
     return np.concatenate(positions), np.concatenate(cosines)
 
 
+def _floor(block: np.ndarray, count: int) -> np.ndarray:
+    """For each row, a value that its ``count`` largest reach and few others do, found without sorting the row."""
+    groups = min(16 * count, block.shape[1])
+    tops = block[:, : block.shape[1] // groups * groups].reshape(len(block), -1, groups).max(axis=1)
+    return np.partition(tops, -count, axis=1)[:, [-count]]
+
+
 def search_batches(
     batches: Iterator[pa.RecordBatch], query_ids: pa.Array, queries: np.ndarray, count: int
 ) -> Iterator[pa.RecordBatch]:
@@ -74,7 +80,8 @@ def search_block(block: pa.Table, count: int) -> pa.Table:
     offered = block.filter(block["offered"]).sort_by("id")
     asking = block.filter(~pc.field("offered"))
     if not (len(offered) and len(asking)):
-        return pa.table({"id": block["id"][:0], "neighbour": block["id"][:0], "similarity": pa.array([], "float64")})
+        no_ids = block["id"][:0]
+        return pa.table({"id": no_ids, "neighbour": no_ids, "similarity": pa.array([], "float64")})
     positions, cosines = best_matches(unit_rows(asking["vector"]), unit_rows(offered["vector"]), count + 1)
     found = {
         "id": asking["id"].take(np.repeat(np.arange(len(asking)), positions.shape[1])),

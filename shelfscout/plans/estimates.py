@@ -48,8 +48,9 @@ def approx_price_quantiles(products: DataFrame, percent_points: Sequence[int] =
             F.percentile_approx("discounted_price", fractions, QUANTILE_ACCURACY).alias("prices"),
         )
     )
-    return quantiles.select("*", F.posexplode("prices").alias("index", "approx_price")).select(
-        "primary_category", F.lit(list(percent_points))[F.col("index")].alias("percent_point"), "priced_count", "approx_price"
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), "prices")
+    return quantiles.select("*", F.explode(by_point).alias("percent_point", "approx_price")).select(
+        "primary_category", "percent_point", "priced_count", "approx_price"
     )
 
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.functions.text import ascii_words, name_key
+from shelfscout.functions.text import ascii_words, digest, name_key
 from shelfscout.operators.components import connected_components
 from shelfscout.operators.joins import join_lookup
 from shelfscout.operators.neighbours import all_neighbours, exact_neighbours, is_usable
@@ -17,9 +17,10 @@ EMBEDDING_SIZE = 32
 
 def near_duplicate_names(staged: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of products whose titles share at least ``threshold`` of their words, in any order and case."""
-    titles = staged.where("product_id IS NOT NULL AND product_name IS NOT NULL")
-    pairs = similar_pairs(titles.select(F.col("product_id").alias("id"), ascii_words("product_name").alias("words")), threshold)
-    return pairs.withColumnsRenamed({"id_a": "product_id_a", "id_b": "product_id_b"})
+    titles = staged.where("product_id IS NOT NULL AND product_name IS NOT NULL").select(
+        F.col("product_id").alias("id"), ascii_words("product_name").alias("words")
+    )
+    return similar_pairs(titles, threshold).withColumnsRenamed({"id_a": "product_id_a", "id_b": "product_id_b"})
 
 
 def variant_families(raw: DataFrame) -> DataFrame:
@@ -28,25 +29,30 @@ def variant_families(raw: DataFrame) -> DataFrame:
     A family is named by its lowest id. The products that share a title or picture are each linked to
     the lowest of them, not to each other, so a placeholder picture costs one link per product.
     """
-    sightings = raw.where("product_id IS NOT NULL").select("product_id", "product_name", "img_link").distinct()
-    traits = F.posexplode(F.array(name_key("product_name"), "img_link")).alias("kind", "trait")
-    holders = materialize(sightings.select("product_id", traits), "traits")
-
-    linking = holders.where("trait <> ''")
-    shared = linking.groupBy("kind", "trait").agg(F.min("product_id").alias("a"), F.max("product_id").alias("last"))
-    links = join_lookup(linking, shared.where("a <> last").drop("last"), ["kind", "trait"])
-    members = materialize(connected_components(links.selectExpr("a", "product_id AS b")), "members")
+    holders = materialize(_traits(raw), "traits")
+    linking = holders.where("trait IS NOT NULL")
+    shared = linking.groupBy("trait").agg(F.min("product_id").alias("a"), F.max("product_id").alias("last"))
+    links = join_lookup(linking, shared.where("a <> last").drop("last"), ["trait"]).selectExpr("a", "product_id AS b")
+    members = materialize(connected_components(links), "members")
 
-    families = members.groupBy("component").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
+    families = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     linked = join_lookup(members, families, ["component"]).withColumnRenamed("node", "product_id")
     return (
         holders.select("product_id")
         .distinct()
         .join(linked, "product_id", "left")
-        .selectExpr("product_id", "coalesce(family_id, product_id) AS family_id", "coalesce(family_size, 1) AS family_size")
+        .selectExpr("product_id", "coalesce(lowest, product_id) AS family_id", "coalesce(size, 1) AS family_size")
     )
 
 
+def _traits(raw: DataFrame) -> DataFrame:
+    """(product_id, trait) for each title and picture of each product. An empty one gives a null trait."""
+    sightings = raw.where("product_id IS NOT NULL").select("product_id", "product_name", "img_link").distinct()
+    texts = F.posexplode(F.array(name_key("product_name"), "img_link")).alias("kind", "text")
+    trait = F.when(F.col("text") != "", digest(F.concat_ws(":", "kind", "text")))
+    return sightings.select("product_id", texts).select("product_id", trait.alias("trait"))
+
+
 def _usable(table: DataFrame, key: str, size: int) -> DataFrame:
     return table.where(is_usable("embedding", size)).selectExpr(f"{key} AS id", "embedding AS vector")
 

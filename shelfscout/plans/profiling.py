@@ -28,12 +28,13 @@ def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Counting first means that a repeated value is shuffled and examined only once.
     """
-    values = raw.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in columns])).alias("index", "value"))
+    texts = F.array(*[F.col(name).cast("string") for name in columns])
+    values = raw.select(F.posexplode(texts).alias("index", "value"))
     counts = values.groupBy("index", "value").agg(F.count("*").alias("times"))
-    every_column = small_table(
-        raw.sparkSession, [(index, None, 0) for index in range(len(columns))], "index int, value string, times bigint"
-    )
-    return counts.union(every_column).select(F.lit(list(columns))[F.col("index")].alias("column_name"), "value", "times")
+    no_values = [(index, None, 0) for index in range(len(columns))]
+    every_column = small_table(raw.sparkSession, no_values, "index int, value string, times bigint")
+    column_name = F.lit(list(columns))[F.col("index")]
+    return counts.union(every_column).select(column_name.alias("column_name"), "value", "times")
 
 
 def _times(condition: str) -> str:

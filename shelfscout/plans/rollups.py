@@ -39,7 +39,9 @@ def segment_cube(report: DataFrame) -> DataFrame:
     A column that a subtotal leaves out shows 'All', and adds 4, 2 or 1 to ``rolled_up``.
     """
     cells = report.groupBy(*_CUBE_KEYS).agg(
-        F.count("*").alias("products"), F.sum("rating_count").alias("ratings"), F.sum(arbitrage_spread()).alias("spread")
+        F.count("*").alias("products"),
+        F.sum("rating_count").alias("ratings"),
+        F.sum(arbitrage_spread()).alias("spread"),
     )
     totals = {
         "product_count": F.sum("products"),

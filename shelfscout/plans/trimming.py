@@ -29,7 +29,7 @@ def trimmed_benchmarks(products: DataFrame, deviations: int = 4) -> DataFrame:
     A trim drops together all prices that lie more than ``deviations`` standard deviations from the
     mean of those still kept. Trims repeat until one drops nothing; ``rounds`` counts the others.
     """
-    priced = products.where("discounted_price IS NOT NULL").selectExpr(*_KEY, f"{in_units('discounted_price')} AS price")
+    priced = products.selectExpr(*_KEY, f"{in_units('discounted_price')} AS price").where("price IS NOT NULL")
     prices = checkpoint(priced.groupBy(*_KEY, "price").agg(F.count("*").alias("products")))
     pending = prices.groupBy(*_KEY).agg(
         F.sum("products").alias("priced_count"),

@@ -41,7 +41,8 @@ def parse_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_and_value(spark: SparkSession, data_dir: str, column: str, parsed: str) -> DataFrame:
-    return inputs.raw_listings(spark, data_dir).selectExpr("product_id", f"{column} AS raw_text", f"{parsed} AS parsed_value")
+    raw = inputs.raw_listings(spark, data_dir)
+    return raw.selectExpr("product_id", f"{column} AS raw_text", f"{parsed} AS parsed_value")
 
 
 def split_path(spark: SparkSession, data_dir: str) -> DataFrame:

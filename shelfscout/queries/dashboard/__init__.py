@@ -13,13 +13,13 @@ from shelfscout.queries import inputs
 from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.tables import read_table
 
-# How to count the products that a published result accounts for.
-_PRODUCT_TOTALS = {
-    "total_metrics": "coalesce(sum(total_risky_products + arbitrage_snipes + potential_gems + liquidating_products), 0)",
-    "action_flags_by_category": "coalesce(sum(product_count), 0)",
-    "business_action_flag_share": "coalesce(sum(value), 0)",
-    "filter_products": "count(*)",
-    "actionable_sourcing_queue": "count(*)",
+# How many products a row of each published result accounts for. The two lists of names account for none.
+_PRODUCTS_PER_ROW = {
+    "total_metrics": "total_risky_products + arbitrage_snipes + potential_gems + liquidating_products",
+    "action_flags_by_category": "product_count",
+    "business_action_flag_share": "value",
+    "filter_products": "1",
+    "actionable_sourcing_queue": "1",
 }
 
 
@@ -88,7 +88,8 @@ def top_opportunities_per_category(spark: SparkSession, data_dir: str) -> DataFr
 
 def flag_share_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flag's percentage of the filtered products, for every dashboard selection at once."""
-    return views.flag_share_pct(inputs.report(spark, data_dir, names=False), read_table(spark, data_dir, "dashboard_views"))
+    selections = read_table(spark, data_dir, "dashboard_views")
+    return views.flag_share_pct(inputs.report(spark, data_dir, names=False), selections)
 
 
 def serve_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,12 @@ def serve_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all seven dashboard results from one extract, and report each one's rows and products."""
     results = publish.publish_dashboard(inputs.report(spark, data_dir), scratch_folder(spark, "dashboard"))
-    summaries = [
-        rows.selectExpr(
-            f"'{name}' AS result_name", "count(*) AS row_count", f"bigint({_PRODUCT_TOTALS.get(name, 'NULL')}) AS product_total"
-        )
-        for name, rows in results.items()
-    ]
-    return reduce(DataFrame.union, summaries)
+    return reduce(DataFrame.union, [_summary(name, rows) for name, rows in results.items()])
+
+
+def _summary(name: str, rows: DataFrame) -> DataFrame:
+    products = f"coalesce(sum({_PRODUCTS_PER_ROW[name]}), 0)" if name in _PRODUCTS_PER_ROW else "bigint(NULL)"
+    return rows.selectExpr(f"'{name}' AS result_name", "count(*) AS row_count", f"{products} AS product_total")
 
 
 def flagged_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.learning import categories, churn, demand, embeddings, prices, segments
 from shelfscout.plans import matching
+from shelfscout.plans.marts import dim_products
 from shelfscout.queries import inputs
 from shelfscout.sources.scratch import materialize
 from shelfscout.sources.tables import read_table
@@ -41,8 +42,9 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the text of each search, the ten closest products by the vectors of :func:`embed_descriptions`."""
-    return embeddings.search_by_text(inputs.raw_listings(spark, data_dir), read_table(spark, data_dir, "vector_queries"))
+    """For the text of each search, the ten closest products by vectors learned from the catalogue itself."""
+    searches = read_table(spark, data_dir, "vector_queries")
+    return embeddings.search_by_text(inputs.raw_listings(spark, data_dir), searches)
 
 
 def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,8 @@ def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched listing's probability of disappearing. The quality on held-out products is logged."""
-    return churn.churn_propensity(inputs.snapshots(spark, data_dir), read_table(spark, data_dir, "listing_outcomes")).rows
+    outcomes = read_table(spark, data_dir, "listing_outcomes")
+    return churn.churn_propensity(inputs.snapshots(spark, data_dir), outcomes).rows
 
 
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for uncategorised and held-out products. The accuracy on the latter is logged."""
-    staged = materialize(inputs.staged(spark, data_dir).select("product_id", "product_name", "primary_category"), "staged")
+    staged = materialize(dim_products(inputs.staged(spark, data_dir)), "staged")
     return categories.predict_category(staged, inputs.raw_listings(spark, data_dir)).rows
 
 

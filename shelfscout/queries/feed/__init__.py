@@ -38,9 +38,8 @@ def sync_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.LatestListings(spark, scratch_folder(spark, "listings"))
     for batch in arrival_batches(inputs.snapshots(spark, data_dir), "received_at"):
         table.merge_snapshots(batch)
-    return table.current().select(
-        "product_id", "snapshot_id", "scraped_at", "seller_id", "status", "discounted_price_usd", "rating", "rating_count"
-    )
+    offer = ["seller_id", "status", "discounted_price_usd", "rating", "rating_count"]
+    return table.current().select("product_id", "snapshot_id", "scraped_at", *offer)
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def volume_pct_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_discount_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's two prices and the discount that they imply."""
     discount = report_plan.item_discount_pct().alias("item_discount_pct")
-    return dollar_products(inputs.staged(spark, data_dir)).select("product_id", "actual_price", "discounted_price", discount)
+    products = dollar_products(inputs.staged(spark, data_dir))
+    return products.select("product_id", "actual_price", "discounted_price", discount)
 
 
 def category_avg_discount_pct(spark: SparkSession, data_dir: str) -> DataFrame:

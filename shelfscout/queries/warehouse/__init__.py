@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from decimal import Decimal
-from functools import partial, reduce
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,8 @@ from shelfscout.jobs.ingest import LoadAudit, load_exports
 from shelfscout.jobs.relations import DIMENSION, FACT, QUARANTINE, RAW, REPORT, STAGING
 from shelfscout.plans import changes, marts
 from shelfscout.plans.queue import QUEUE_SCHEMA
-from shelfscout.plans.staging import staging_view_sql
 from shelfscout.queries import inputs
-from shelfscout.session import run_together
+from shelfscout.session import map_together
 from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.tables import LISTING_COLUMNS, small_table
 from shelfscout.sources.warehouse import Warehouse
@@ -24,6 +23,10 @@ from shelfscout.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 T = TypeVar("T")
 
+_LAST_GOOD_SCHEMA = (
+    "product_id string, load_number int, primary_category string, discounted_price decimal(13,4),"
+    " business_action_flag string"
+)
 _MARGIN_BY_SUB_CATEGORY = """
     SELECT sub_category, business_action_flag, count(*) AS product_count,
            CAST(sum(actual_price - discounted_price) AS DECIMAL(24,4)) AS total_spread
@@ -40,7 +43,7 @@ def _in_each_environment(spark: SparkSession, data_dir: str, job: Callable[[Ware
     def run(env: str) -> T:
         return job(Warehouse.scratch(spark, env), folders[env])
 
-    return dict(zip(folders, run_together(spark, *[partial(run, env) for env in folders]), strict=True))
+    return map_together(spark, run, folders)
 
 
 def _stored_report(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -54,7 +57,8 @@ def ingest_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(warehouse: Warehouse, folder: str) -> DataFrame:
         load_exports(warehouse, folder)
-        return warehouse.table(RAW).select(F.lit(warehouse.env).alias("env"), "file_id", *LISTING_COLUMNS, "about_product")
+        env = F.lit(warehouse.env).alias("env")
+        return warehouse.table(RAW).select(env, "file_id", *LISTING_COLUMNS, "about_product")
 
     return reduce(DataFrame.union, _in_each_environment(spark, data_dir, load).values())
 
@@ -68,17 +72,23 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     audits = _in_each_environment(spark, data_dir, load_twice).values()
     rows = [(audit.env, audit.table_name, audit.file_count, audit.row_count, audit.rejected_count) for audit in audits]
-    return small_table(spark, rows, "env string, table_name string, file_count bigint, row_count bigint, rejected_count bigint")
+    schema = "env string, table_name string, file_count bigint, row_count bigint, rejected_count bigint"
+    return small_table(spark, rows, schema)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every environment from its exports, with gates, and report what became of each relation."""
     rows = [
-        (env, outcome.relation.name, outcome.status, outcome.row_count, None if outcome.status == "skipped" else len(outcome.failed_rules))
+        (env, outcome.relation.name, outcome.status, outcome.row_count, _failed_rule_count(outcome))
         for env, outcomes in _in_each_environment(spark, data_dir, refresh.refresh_warehouse).items()
         for outcome in outcomes
     ]
-    return small_table(spark, rows, "env string, relation_name string, status string, row_count bigint, failed_rules int")
+    schema = "env string, relation_name string, status string, row_count bigint, failed_rules int"
+    return small_table(spark, rows, schema)
+
+
+def _failed_rule_count(outcome: refresh.Outcome) -> int | None:
+    return None if outcome.status == "skipped" else len(outcome.failed_rules)
 
 
 def refresh_keeps_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +103,17 @@ def refresh_keeps_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
         except refresh.QualityGateError as refusal:
             logger.warning("Load %d was refused. %s", number, refusal)
     if last_good is None:
-        schema = "product_id string, load_number int, primary_category string, discounted_price decimal(13,4), business_action_flag string"
-        return small_table(spark, [], schema)
-    return warehouse.table(REPORT).select(
-        "product_id", F.lit(last_good).alias("load_number"), "primary_category", "discounted_price", "business_action_flag"
-    )
+        return small_table(spark, [], _LAST_GOOD_SCHEMA)
+    report = warehouse.table(REPORT).withColumn("load_number", F.lit(last_good))
+    return report.select("product_id", "load_number", "primary_category", "discounted_price", "business_action_flag")
 
 
 def files_to_sourcing_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the prod exports to the queue of snipes and gems in one call. A failed gate gives no rows."""
     source = inputs.landed_exports(spark, data_dir, ("prod",))["prod"]
+    warehouse, output = Warehouse.scratch(spark, "prod"), scratch_folder(spark, "queue")
     try:
-        return publish.files_to_sourcing_queue(Warehouse.scratch(spark, "prod"), source, scratch_folder(spark, "queue"), flag="P%")
+        return publish.files_to_sourcing_queue(warehouse, source, output, flag="P%")
     except refresh.QualityGateError as refusal:
         logger.warning("No queue was written. %s", refusal)
         return small_table(spark, [], QUEUE_SCHEMA)
@@ -149,18 +158,6 @@ def product_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(REPORT)
 
 
-def rebuild_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed to the raw table, then rebuild only the fact table and the report, on the old dimension."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(RAW, inputs.raw_listings(spark, data_dir).select(*LISTING_COLUMNS))
-    refresh.build_models(warehouse, gated=False)
-    warehouse.append(RAW, inputs.snapshots(spark, data_dir).select(*LISTING_COLUMNS))
-    refresh.rebuild_model(warehouse, FACT.name, gated=False)
-    return warehouse.table(REPORT).select(
-        "product_id", "primary_category", "rating", "rating_count", "discounted_price", "business_action_flag"
-    )
-
-
 def refresh_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged product, either quarantined with the rules it breaks or published with its flag."""
     warehouse = inputs.warehouse_over_listings(spark, data_dir)
@@ -191,15 +188,6 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(RAW)
 
 
-def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view over a raw table that grows after the view is published: it shows the added feed too."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(RAW, inputs.raw_listings(spark, data_dir).select(*LISTING_COLUMNS))
-    warehouse.replace_view(STAGING, staging_view_sql(warehouse.name(RAW)))
-    warehouse.append(RAW, inputs.snapshots(spark, data_dir).select(*LISTING_COLUMNS))
-    return warehouse.table(STAGING)
-
-
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reopen a warehouse from its root folder alone, and read its raw table by environment, layer and name."""
     stored = inputs.warehouse_over_listings(spark, data_dir)

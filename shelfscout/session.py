@@ -1,13 +1,15 @@
 """Creating a session and sharing it between concurrent steps and with executors."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 _DEFAULT_SETTINGS = {
@@ -37,6 +39,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
+def map_together(spark: SparkSession, step: Callable[[K], T], keys: Collection[K]) -> dict[K, T]:
+    """:func:`run_together` for one step on each of a few keys."""
+    return dict(zip(keys, run_together(spark, *[partial(step, key) for key in keys]), strict=True))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors needn't have the package installed.
 

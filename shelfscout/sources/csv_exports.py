@@ -25,12 +25,13 @@ EXPORT_COLUMNS = (*LISTING_COLUMNS, "about_product", "img_link", "promo_badge")
 RECORD_FIELDS = f"source_file string, {' string, '.join(EXPORT_COLUMNS)} string, other_columns map<string,string>"
 EXPORT_PATTERN = "*.csv"
 
+# Options for reading and writing: standard quoting, with values kept exactly as they are.
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 MIN_PIECE_BYTES = 2**20
 MAX_PIECE_BYTES = 64 * 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Standard quoting, with values kept exactly as they are.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False, **options) -> DataFrame:
@@ -38,12 +39,7 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False, **options) ->
 
     Pass ``multiLine=False`` if no field holds a line break: Spark can then split large files.
     """
-    return spark.read.csv(path, **{**_DIALECT, "multiLine": True, "inferSchema": infer, **options})
-
-
-def csv_writer_options() -> dict:
-    """Writer options for files that :func:`read_csv` and spreadsheets read back."""
-    return {"format": "csv", **_DIALECT}
+    return spark.read.csv(path, **{**DIALECT, "multiLine": True, "inferSchema": infer, **options})
 
 
 def land_exports(files: DataFrame, landing: str, environments: Sequence[str]) -> None:
@@ -92,13 +88,13 @@ class ExportFiles:
         A record with more or fewer fields than its header has only its text, in ``rejected_record``.
         ``file_id`` is the number that ends the file's name, if there is one.
         """
+        # Keep every core busy, unless that makes the pieces tiny or larger than a task should hold.
         piece_bytes = piece_bytes or min(max(self._total_bytes // self._cores, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
-        tasks = min(math.ceil(self._total_bytes / piece_bytes), max(self._cores, self._total_bytes // MAX_PIECE_BYTES))
-        records = (
-            self._pieces(piece_bytes, max(tasks, 1))
-            .repartition(max(tasks, 1))
-            .mapInArrow(partial(csv_pieces.read_pieces, known=EXPORT_COLUMNS), f"{RECORD_FIELDS}, rejected_record string")
-        )
+        most_tasks = max(self._cores, self._total_bytes // MAX_PIECE_BYTES)
+        tasks = min(math.ceil(self._total_bytes / piece_bytes), most_tasks) or 1
+        read = partial(csv_pieces.read_pieces, known=EXPORT_COLUMNS)
+        pieces = self._pieces(piece_bytes, tasks).repartition(tasks)
+        records = pieces.mapInArrow(read, f"{RECORD_FIELDS}, rejected_record string")
         file_id = F.regexp_extract(F.substring_index("source_file", "/", -1), r"(?:^|_)(-?\d+)\.csv$", 1)
         return records.select(F.nullif(file_id, F.lit("")).try_cast("bigint").alias("file_id"), "*")
 

@@ -36,9 +36,10 @@ class Draft:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder.uri)
 
-    def select(self, columns: Sequence[str]) -> Self:
-        """The same rows with only some of their columns showing."""
-        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+    def select(self, columns: str | StructType) -> Self:
+        """The same rows with only the columns of a narrower schema showing."""
+        schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        return replace(self, schema=StructType([self.schema[name] for name in schema.names]))
 
 
 @dataclass(frozen=True)

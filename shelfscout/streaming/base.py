@@ -58,10 +58,17 @@ class FeedJob(StreamJob):
 
 def time_span(df: DataFrame, column: str) -> dict[str, int | None]:
     """The ``first`` and ``last`` instant in a column, in microseconds; None if there is none."""
-    return df.agg(F.unix_micros(F.min(column)).alias("first"), F.unix_micros(F.max(column)).alias("last")).first().asDict()
+    first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return {"first": first, "last": last}
 
 
 def overlapping(table: TableFolder, before: int, first: float, last: float) -> list[Version]:
     """The table's batches below the number ``before`` whose recorded :func:`time_span` reaches into another."""
-    stored = [version for version in table.versions() if version.number < before and version.facts["first"] is not None]
-    return [version for version in stored if version.facts["first"] <= last and version.facts["last"] >= first]
+    return [
+        version
+        for version in table.versions()
+        if version.number < before
+        and version.facts["first"] is not None
+        and version.facts["first"] <= last
+        and version.facts["last"] >= first
+    ]

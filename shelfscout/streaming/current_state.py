@@ -64,7 +64,9 @@ class SnipeAlerts(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["product_id", "alert_date"], ["discounted_price_usd", "snapshot_id"])
+        self.alerts = KeyedTable(
+            spark, f"{folder}/alerts", keys=["product_id", "alert_date"], order=["discounted_price_usd", "snapshot_id"]
+        )
         self._benchmarks = Lookup(mean_benchmarks(products), CATEGORY)
 
     def apply(self, batch: DataFrame, number: int) -> None:

@@ -46,11 +46,10 @@ class DailyTotalsJob(FeedJob):
             return
         span = time_span(batch, "received_at")
         rows = self.prepare(parse_snapshots(self._unseen(batch, number, span)))
-        kept, set_aside = (
-            table.read([table.publish(draft, number, **span)])
-            for table, draft in zip((self.kept, self.set_aside), self.kept.draft_split(rows, self.is_kept()), strict=True)
-        )
-        totals = self.totals(kept, set_aside)
+        kept_draft, set_aside_draft = self.kept.draft_split(rows, self.is_kept())
+        kept = self.kept.publish(kept_draft, number, **span)
+        set_aside = self.set_aside.publish(set_aside_draft, number, **span)
+        totals = self.totals(self.kept.read([kept]), self.set_aside.read([set_aside]))
         if self.daily.latest():
             totals = self.combine(totals.union(self.daily.read_latest()))
         self.daily.append(totals, number)
@@ -117,7 +116,8 @@ class QualityMonitor(DailyTotalsJob):
             for kind in (NotNull, Range, Expression)
         ]
         days = kept.union(set_aside).groupBy(utc_day("received_at").alias("received_date"))
-        return days.agg(F.count("*").alias("snapshot_count"), *failures, F.count("broken_rules").alias("quarantined_count"))
+        quarantined = F.count("broken_rules").alias("quarantined_count")
+        return days.agg(F.count("*").alias("snapshot_count"), *failures, quarantined)
 
     def combine(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy("received_date").agg(*[F.sum(name).alias(name) for name in totals.columns[1:]])

@@ -37,8 +37,8 @@ def listing(product_id: str | None = "p1", **values) -> dict:
 def snapshot(snapshot_id: int, product_id: str | None, scraped_at: datetime.datetime | None, **values) -> dict:
     """An active snapshot that arrives an hour after it was taken, but for the values given."""
     arrival = (scraped_at or START) + datetime.timedelta(hours=1)
-    feed = {"snapshot_id": snapshot_id, "scraped_at": scraped_at, "received_at": arrival, "seller_id": 1, "status": "active"}
-    return {**feed, **listing(product_id, **values)}
+    times = {"scraped_at": scraped_at, "received_at": arrival}
+    return {"snapshot_id": snapshot_id, **times, "seller_id": 1, "status": "active", **listing(product_id, **values)}
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -66,7 +66,7 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
 
 def _sorted_rows(result: pa.Table, doubles: list[bool]) -> list[tuple]:
     """The rows as tuples with instants in UTC, sorted by their exact columns first."""
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in result.columns]
+    columns = [each.cast(pa.timestamp("us")) if pa.types.is_timestamp(each.type) else each for each in result.columns]
     order = sorted(range(len(columns)), key=doubles.__getitem__)
     rows = zip(*[column.to_pylist() for column in columns], strict=True)
     return sorted(rows, key=lambda row: [(False, 0) if row[index] is None else (True, row[index]) for index in order])

@@ -16,7 +16,8 @@ from tests.support import table
 
 
 @pytest.mark.parametrize(
-    ("threshold", "bucket_sets", "path_words"), [(Fraction(4, 5), 64, 6), (Fraction(4, 5), 2, 3), (Fraction(1, 2), 8, 2)]
+    ("threshold", "bucket_sets", "path_words"),
+    [(Fraction(4, 5), 64, 6), (Fraction(4, 5), 2, 3), (Fraction(1, 2), 8, 2)],
 )
 def test_similar_sets_are_exact_however_crowded_the_buckets(spark, monkeypatch, threshold, bucket_sets, path_words):
     monkeypatch.setattr(similar_sets, "MAX_BUCKET_SETS", bucket_sets)

@@ -42,4 +42,5 @@ def test_an_early_page_is_a_top_k_and_the_whole_queue_never_meets_in_one_task(ex
     "name", ["action_flags", "quality_report", "flag_share_pct", "duplicate_conflicts", "source_freshness"]
 )
 def test_plans_stay_in_the_jvm_and_join_only_on_keys(spark, awkward_dir, name):
-    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", physical_plan(QUERIES[name](spark, awkward_dir)))
+    plan = physical_plan(QUERIES[name](spark, awkward_dir))
+    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)

@@ -13,7 +13,7 @@ from shelfscout.sources.keyed_table import KeyedTable
 from shelfscout.sources.table_folder import TableFolder
 from shelfscout.sources.warehouse import Relation, Warehouse
 from tests import example
-from tests.support import assert_same_rows, at, by_key, snapshot, table
+from tests.support import assert_same_rows, at, by_key, listing, snapshot, table
 
 NUMBERS = Relation("marts", "numbers")
 
@@ -121,11 +121,20 @@ def test_a_stopped_refresh_resumes_where_it_was(warehouse, example_report, tmp_p
     assert not any(outcome.reused for outcome in outcomes)
 
 
-def test_rebuilding_a_model_leaves_the_others_alone(warehouse, tmp_path):
-    refresh.refresh_warehouse(warehouse, example.land(tmp_path), gated=False)
-    before = {model: warehouse.current(model).number for model in MODELS}
-    refresh.require_passed(refresh.rebuild_model(warehouse, FACT.name))
-    assert [model for model in MODELS if warehouse.current(model).number > before[model]] == [FACT, REPORT]
+def test_rebuilding_a_model_leaves_the_others_alone(spark, warehouse, as_if_large):
+    warehouse.replace(RAW, table(spark, "raw_listings", [listing("a")]))
+    refresh.build_models(warehouse, gated=False)
+    newer = [listing("a", category="Toys", rating_count="99"), listing("b")]
+    warehouse.append(RAW, table(spark, "raw_listings", newer))
+    outcomes = refresh.rebuild_model(warehouse, FACT.name, gated=False)
+    assert [outcome.relation for outcome in outcomes] == [FACT, REPORT]
+    report = warehouse.table(REPORT).select("product_id", "primary_category", "rating_count")
+    assert report.collect() == [("a", "Home", 99)]
+    with pytest.raises(refresh.QualityGateError, match="product_id:relationship"):
+        refresh.require_passed(refresh.rebuild_model(warehouse, FACT.name))
+
+
+def test_what_depends_on_a_model():
     assert with_dependents(STAGING.name) == list(MODELS)
     with pytest.raises(ValueError, match="No model"):
         with_dependents("unknown")
