@@ -193,6 +193,8 @@ class _Build:
         for outcome in self._check(drafts):
             if outcome.status == "ok":
                 self._warehouse.publish(outcome.relation, drafts[outcome.relation], **self._facts(outcome))
+            else:
+                drafts[outcome.relation].folder.remove()
             self.record(outcome)
 
     def _check(self, drafts: Mapping[Relation, Draft]) -> list[Outcome]:

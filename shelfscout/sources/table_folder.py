@@ -96,7 +96,11 @@ class TableFolder:
     def draft(self, df: DataFrame, **options) -> Draft:
         """Write rows out of sight, as Parquet unless the writer's ``options`` say otherwise."""
         draft = self._new_draft(df.schema)
-        df.write.save(draft.folder.uri, **{"format": "parquet", **options})
+        try:
+            df.write.save(draft.folder.uri, **{"format": "parquet", **options})
+        except Exception:
+            draft.folder.remove()
+            raise
         return draft
 
     def draft_split(self, df: DataFrame, condition: Column) -> tuple[Draft, Draft]:

@@ -119,7 +119,9 @@ class Warehouse:
         if current.facts.keys() & {"select", "linked", "partitions", "buckets"}:
             raise ValueError(f"{self.name(relation)} is not a plain table, so it can't be appended to")
         draft = rows if isinstance(rows, Draft) else self.draft(relation, rows)
-        TableFolder(self.spark, current.uri).publish(draft, batch)
+        # Numbered batches lie apart, so that other additions never use up one of their numbers.
+        additions = TableFolder(self.spark, f"{current.uri}/{'added' if batch is None else 'batches'}")
+        additions.publish(draft, batch)
         self.spark.catalog.refreshTable(self.name(relation))
 
     def replace_partitions(

@@ -1,7 +1,6 @@
 """Price drops between consecutive looks at a product, in the order in which they were seen, not delivered."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscout.operators.best_rows import keep_best
 from shelfscout.plans.feed import LATEST_FIRST, price_drops, priced_looks
 from shelfscout.sources.table_folder import Version
+from shelfscout.sources.tables import small_table
 from shelfscout.streaming.base import FeedJob, overlapping, time_span
 
 
@@ -30,24 +30,36 @@ class PriceDrops(FeedJob):
         added = self.looks.publish(draft, number, **time_span(draft.read(), "scraped_at"))
         since = added.facts["first"]
         if since is None:
-            self.drops.append(price_drops(self.looks.read([added])), number, since=math.inf)
-            return
-        looks = self._looks_between(number, since, math.inf).union(self._opening(number, since))
-        self.drops.append(price_drops(looks), number, since=since)
+            looks = self.looks.read([added])
+        else:
+            looks = self._looks_between(number, since, math.inf).union(self._opening(number, since))
+        self.drops.append(price_drops(looks).withColumn("batch", F.lit(number).cast("bigint")), number, since=since)
 
     def result(self) -> DataFrame:
         """Each batch's drops, up to the time from which a later batch restated them."""
-        parts, restated_from = [], math.inf
+        limits, restated_from = [], None
         for version in reversed(self.drops.versions()):
-            if version.facts["since"] < restated_from or not parts:
-                parts.append(_seen_between(self.drops.read([version]), -math.inf, restated_from))
-                restated_from = version.facts["since"]
-        return reduce(DataFrame.union, parts)
+            limits.append((version.number, restated_from))
+            restated_from = min({restated_from, version.facts["since"]} - {None}, default=None)
+        batches = small_table(self.spark, limits, "batch bigint, restated_from bigint")
+        return (
+            self.drops.read()
+            .join(batches, "batch")
+            .where("restated_from IS NULL OR unix_micros(scraped_at) < restated_from")
+            .drop(*batches.columns)
+        )
 
     def _looks_between(self, number: int, start: float, end: float) -> DataFrame:
-        """The looks scraped in a span of time, as stored up to the batch ``number``."""
-        versions = [*overlapping(self.looks, number, start, end), self.looks.version(number)]
-        return _seen_between(self.looks.read(versions), start, end)
+        """The looks stored up to the batch ``number`` that were scraped from ``start`` until before ``end``.
+
+        Both are in microseconds, and either may be infinite.
+        """
+        looks = self.looks.read([*overlapping(self.looks, number, start, end), self.looks.version(number)])
+        if math.isfinite(start):
+            looks = looks.where(F.col("scraped_at") >= F.timestamp_micros(F.lit(start)))
+        if math.isfinite(end):
+            looks = looks.where(F.col("scraped_at") < F.timestamp_micros(F.lit(end)))
+        return looks
 
     def _opening(self, number: int, since: int) -> DataFrame:
         """Store and return each product's last look before ``since``.
@@ -66,10 +78,3 @@ class PriceDrops(FeedJob):
     def _still_holds(self, opening: Version) -> bool:
         starts = [version.facts["first"] for version in self.looks.versions() if version.number > opening.number]
         return all(start is None or start >= opening.facts["since"] for start in starts)
-
-
-def _seen_between(df: DataFrame, start: float, end: float) -> DataFrame:
-    """The rows scraped from ``start`` up to but not including ``end``, in microseconds; either may be infinite."""
-    if math.isfinite(start):
-        df = df.where(F.col("scraped_at") >= F.timestamp_micros(F.lit(start)))
-    return df.where(F.col("scraped_at") < F.timestamp_micros(F.lit(end))) if math.isfinite(end) else df

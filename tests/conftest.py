@@ -7,8 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscout.jobs import refresh
-from shelfscout.operators import joins
 from shelfscout.plans.marts import dollar_products
 from shelfscout.plans.report import product_quadrants
 from shelfscout.plans.staging import stage_products
@@ -16,7 +14,7 @@ from shelfscout.session import build_session
 from shelfscout.sources.scratch import materialize
 from shelfscout.sources.warehouse import Warehouse
 from tests import awkward, example
-from tests.support import table
+from tests.support import limits_shrunk, table
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -72,14 +71,6 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Shrink the size limits, so that small inputs take the paths meant for large and skewed ones."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(refresh, "MIN_RAW_BYTES_FOR_BUCKETS", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with limits_shrunk(spark):
+        yield

@@ -2,14 +2,18 @@
 
 import datetime
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfscout.jobs import refresh
+from shelfscout.operators import joins
 from shelfscout.sources.tables import SCHEMAS, small_table
 
 START = datetime.datetime(2025, 1, 6, tzinfo=datetime.UTC)
@@ -88,5 +92,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same, got, wanted)), f"{got} differs from {wanted}"
 
 
+@contextmanager
+def limits_shrunk(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths that are meant for large and skewed ones."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(joins, "HOT_KEY_ROWS", 5)
+        patch.setattr(refresh, "MIN_RAW_BYTES_FOR_BUCKETS", 0)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

@@ -15,6 +15,7 @@ from shelfscout.learning.prices import predict_fair_price
 from shelfscout.learning.segments import product_clusters
 from shelfscout.plans.staging import stage_products
 from shelfscout.queries.index import QUERIES
+from shelfscout.session import run_together
 from shelfscout.sources.tables import small_table
 from tests.support import at, by_key, listing, snapshot, table
 
@@ -35,6 +36,10 @@ MODEL_QUERIES = [
 ]
 
 
+def both(spark, model, first, second):
+    return run_together(spark, lambda: model(first), lambda: model(second))
+
+
 def product_id(number):
     """Every fourth id ends in a digit, and is therefore held out."""
     return f"p{number}{'x' if number % 4 else '0'}"
@@ -63,12 +68,11 @@ def test_categories(spark):
         raw = table(spark, "raw_listings", rows)
         return predict_category(stage_products(raw), raw)
 
-    result = predict(catalogue())
-    rows = by_key(result.rows)
+    result, misled = both(spark, predict, catalogue(), catalogue({"category": "Wrong"}))
+    rows, misled = by_key(result.rows), by_key(misled.rows)
     assert len(rows) == 151
     assert result.quality == {"products": 150, "accuracy": 1.0}
     assert rows["blank"].predicted_category in TOPICS
-    misled = by_key(predict(catalogue({"category": "Wrong"})).rows)
     assert all(misled[key].predicted_category == row.predicted_category for key, row in rows.items())
 
 
@@ -76,19 +80,19 @@ def test_fair_prices(spark):
     def predict(rows):
         return predict_fair_price(stage_products(table(spark, "raw_listings", rows)))
 
-    result = predict(catalogue())
-    rows = by_key(result.rows)
+    result, misled = both(spark, predict, catalogue(), catalogue({"discounted_price": "₹1"}))
+    rows, misled = by_key(result.rows), by_key(misled.rows)
     errors = [abs(math.log(float(row.discounted_price_usd) / row.fair_price)) for row in rows.values() if row.held_out]
     assert len(rows) == 600
     assert result.quality["mean_absolute_log_error"] == pytest.approx(np.mean(errors))
     assert np.mean(errors) < 0.15 * result.quality["median_price_log_error"]
-    misled = by_key(predict(catalogue({"discounted_price": "₹1"})).rows)
     assert all(misled[key].fair_price == pytest.approx(row.fair_price) for key, row in rows.items())
 
 
 def test_segments_are_compact_and_repeatable(spark):
     staged = stage_products(table(spark, "raw_listings", catalogue()))
-    found, products = by_key(product_clusters(staged)), by_key(staged)
+    found, again = map(by_key, both(spark, product_clusters, staged, staged.repartition(5)))
+    products = by_key(staged)
     features = [(row.rating, row.rating_count, row.discounted_price_usd) for row in map(products.get, found)]
     points = np.array(features, float)
     points[:, 1:] = np.log1p(points[:, 1:])
@@ -101,7 +105,6 @@ def test_segments_are_compact_and_repeatable(spark):
     assert [row.centre_distance for row in found.values()] == pytest.approx(own)
     assert np.mean(own <= distances.min(axis=0) + 1e-9) >= 0.98
     assert (own**2).sum() <= 0.55 * (points**2).sum()
-    again = by_key(product_clusters(staged.repartition(5)))
     assert all(again[key].cluster_id == row.cluster_id for key, row in found.items())
 
 
@@ -116,14 +119,16 @@ def test_churn(spark):
         labels.append({"product_id": product_id(number), "churned": int(churns)})
     feed = table(spark, "listing_snapshots", [*looks, *looks[:50], snapshot(-1, "odd", None), snapshot(-2, None, at())])
 
-    result = churn_propensity(feed, table(spark, "listing_outcomes", labels))
-    rows = by_key(result.rows)
+    def predict(outcomes):
+        return churn_propensity(feed, table(spark, "listing_outcomes", outcomes))
+
+    all_held_out_churn = [label if number % 4 else label | {"churned": 1} for number, label in enumerate(labels)]
+    result, misled = both(spark, predict, labels, all_held_out_churn)
+    rows, misled = by_key(result.rows), by_key(misled.rows)
     assert len(rows) == 401
     assert 0 <= rows["odd"].churn_probability <= 1
     assert result.quality["area_under_roc"] > 0.85
     assert result.quality["mean_probability"] == pytest.approx(result.quality["churn_rate"], abs=0.07)
-    flipped = [label if number % 4 else label | {"churned": 1} for number, label in enumerate(labels)]
-    misled = by_key(churn_propensity(feed, table(spark, "listing_outcomes", flipped)).rows)
     assert all(misled[key].churn_probability == pytest.approx(row.churn_probability) for key, row in rows.items())
 
 
@@ -175,7 +180,7 @@ def test_text_search(spark):
 
 @pytest.mark.parametrize("name", MODEL_QUERIES)
 def test_awkward_tables_give_finite_results_and_empty_ones_none(spark, awkward_dir, empty_dir, name):
-    rows = QUERIES[name](spark, awkward_dir).collect()
+    rows, no_rows = both(spark, lambda data_dir: QUERIES[name](spark, data_dir).collect(), awkward_dir, empty_dir)
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
-    assert not QUERIES[name](spark, empty_dir).collect()
+    assert not no_rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscout.jobs import publish, refresh
 from shelfscout.jobs.incremental import backfill_weekly_reports
 from shelfscout.jobs.relations import DIMENSION, FACT, MODELS, RAW, REPORT, STAGING, with_dependents
+from shelfscout.sources.files import Folder
 from shelfscout.sources.keyed_table import KeyedTable
 from shelfscout.sources.table_folder import TableFolder
 from shelfscout.sources.warehouse import Relation, Warehouse
@@ -31,14 +32,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.replace(NUMBERS, failing_midway(spark))
     assert values(warehouse.table(NUMBERS)) == [0, 1]
+    assert Folder(spark, f"{warehouse.folder(NUMBERS).uri}/_drafts").names() == []
     warehouse.replace(NUMBERS, warehouse.table(NUMBERS).selectExpr("id + 5 AS id", "'new' AS added"))
     assert values(spark.table("trial_marts.numbers")) == [5, 6]
 
 
 def test_a_batch_is_appended_only_once(spark, warehouse):
-    for batch in (0, 1, 1):
-        warehouse.append(NUMBERS, spark.range(batch, batch + 1), batch)
-    assert values(warehouse.table(NUMBERS)) == [0, 1]
+    for value, batch in enumerate([0, None, 1, 1, None]):
+        warehouse.append(NUMBERS, spark.range(value, value + 1), batch)
+    assert values(warehouse.table(NUMBERS)) == [0, 1, 2, 4]
 
 
 def test_a_warehouse_reopens_from_its_folder_and_environments_stay_apart(spark, tmp_path):
