@@ -1,49 +1,50 @@
 """Exact means and rounding.
 
 Labels compare a value with a mean, so the last digit matters: averaged as doubles, three ratings of
-3.7 all fall below their own mean. These helpers work on whole numbers instead. Each takes and
-returns SQL text, which keeps the arithmetic readable.
+3.7 all fall below their own mean. These helpers work on whole numbers instead.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Every measure (rating, count, dollars) is a whole number of ten-thousandths.
 UNITS = 10_000
 
 
-def in_units(value: str) -> str:
+def in_units(measure: str) -> Column:
     """A measure as a whole number of ten-thousandths."""
-    return f"CAST({value} * {UNITS}L AS BIGINT)"
+    return F.expr(f"CAST({measure} * {UNITS}L AS BIGINT)")
 
 
-def total_in_units(value: str) -> str:
+def total_in_units(measure: str) -> Column:
     """Aggregate: the sum of a measure in ten-thousandths, wide enough for any number of rows."""
-    return f"CAST(sum(CAST({value} AS DECIMAL(14,4))) * {UNITS} AS DECIMAL(28,0))"
-
-
-def nearest_mean(total: str, count: str) -> str:
-    """The double nearest to the mean of ``count`` values that add up to ``total`` units."""
-    return f"try_divide(CAST({total} AS DOUBLE), CAST({count} AS DOUBLE) * {UNITS})"
+    return F.expr(f"CAST(sum(CAST({measure} AS DECIMAL(14,4))) * {UNITS} AS DECIMAL(28,0))")
 
 
-def mean_of(value: str) -> str:
-    """Aggregate: the mean of a measure as a double, whatever the order of the rows."""
-    return nearest_mean(total_in_units(value), f"count({value})")
+def nearest_mean(total: str, count: str) -> Column:
+    """The mean of ``count`` values that add up to ``total`` units, as a double; null if there are none."""
+    return F.expr(f"try_divide(CAST({total} AS DOUBLE), CAST({count} AS DOUBLE) * {UNITS})")
 
 
-def comparable_mean(total: str, count: str) -> str:
-    """A short decimal that compares with every measure exactly as the true mean does.
+def comparable_mean(total: str, count: str) -> Column:
+    """The same mean as a short decimal that compares with every measure exactly as the true mean does.
 
     It is the mean cut to four places, followed by a 5 if anything was cut off. No measure lies
     between it and the true mean, and rows are compared without wide arithmetic.
     """
     divisor = f"nullif({count}, 0)"
     digits = f"({total} div {divisor}) * 10 + 5 * CAST(signum({total} % {divisor}) AS BIGINT)"
-    return f"CAST(CAST({digits} AS DECIMAL(15,0)) * 0.00001BD AS DECIMAL(15,5))"
+    return F.expr(f"CAST(CAST({digits} AS DECIMAL(15,0)) * 0.00001BD AS DECIMAL(15,5))")
 
 
-def rounded_percent(part: str, whole: str, places: int) -> str:
+def rounded_percent(part: Column, whole: Column, places: int) -> Column:
     """``100 * part / whole`` for whole numbers, rounded once with halves away from zero.
 
     The result is a double, null if ``whole`` is 0, and never a negative zero.
     """
-    half_steps = f"(({part}) * {200 * 10**places}) div nullif({whole}, 0)"
-    return f"(({half_steps}) - ({half_steps}) div 2) / {10**places}D"
+    half_steps = _whole_quotient(part * (200 * 10**places), F.nullif(whole, F.lit(0)))
+    return (half_steps - _whole_quotient(half_steps, F.lit(2))) / 10**places
+
+
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

@@ -131,24 +131,21 @@ def list_violations(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
 
 def evaluate_rules(name: str, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One result per rule of ``tables[name]``. All its row rules share one scan."""
-    df = tables[name]
-
-    def results(rows: DataFrame, failures: Mapping[Rule, str]) -> DataFrame:
-        entries = ", ".join(
-            f"named_struct('column_name', '{rule.column}', 'rule', '{rule.kind}', 'failures', {count})"
-            for rule, count in failures.items()
-        )
-        return rows.agg(F.expr(f"array({entries})").alias("results")).select(F.inline("results"))
-
-    parts = []
+    df, parts = tables[name], []
     if per_row := row_rules(rules):
-        parts.append(results(df, {rule: f"count_if(({rule.condition()}) IS FALSE)" for rule in per_row}))
+        parts.append(_results(df, {rule: F.count_if(rule.broken()) for rule in per_row}))
     for rule in rules:
         if isinstance(rule, Unique):
-            parts.append(results(rule.violations(df), {rule: "count(*)"}))
+            parts.append(_results(rule.violations(df), {rule: F.count("*")}))
         elif isinstance(rule, Relationship):
             missing = rule.missing_values(df, tables[rule.parent])
-            parts.append(results(missing, {rule: "coalesce(sum(record_count), 0)"}))
+            parts.append(_results(missing, {rule: F.coalesce(F.sum("record_count"), F.lit(0))}))
     return reduce(DataFrame.union, parts).select(
         F.lit(name).alias("table_name"), "*", (F.col("failures") == 0).alias("passed")
     )
+
+
+def _results(rows: DataFrame, failures: Mapping[Rule, Column]) -> DataFrame:
+    """(column_name, rule, failures) for some rules, each counted by its own aggregate over the same rows."""
+    results = [F.struct(F.lit(rule.column), F.lit(rule.kind), count) for rule, count in failures.items()]
+    return rows.agg(F.inline(F.array(*results))).toDF("column_name", "rule", "failures")

@@ -77,11 +77,12 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
 
     Equal values are counted before the shuffle. Measures may have up to four decimal places.
     """
-    values = F.array(*[F.expr(in_units(measure)) for measure in measures])
-    counts = df.select(*keys, F.posexplode(values).alias("measure", "units")).groupBy(*keys, "measure", "units")
+    values = F.array(*[in_units(measure) for measure in measures])
+    stacked = df.select(*keys, F.posexplode(values).alias("measure", "units"))
+    counts = stacked.groupBy(*keys, "measure", "units").count()
     weight = F.when(F.col("units").isNotNull(), F.col("count")).otherwise(0)
     # A block spans 2**22 units (419 dollars or ratings), which bounds the distinct values in it.
-    placed = with_running_total(counts.count(), [*keys, "measure"], ["units"], F.shiftright("units", 22), weight)
+    placed = with_running_total(counts, [*keys, "measure"], ["units"], F.shiftright("units", 22), weight)
 
     def median(index: int) -> Column:
         lower, upper = (

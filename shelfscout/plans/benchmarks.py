@@ -25,26 +25,21 @@ MEAN_COLUMNS = {
 
 
 def mean_benchmarks(products: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
-    """One row per group: its size, its four means and its typical discount.
+    """One row per group: its size, its four means, its typical discount and its number of ratings.
 
     Each mean comes twice: as a double to report, and as ``typical_{measure}`` to compare with exactly.
     """
-    sums = products.groupBy(*keys).agg(
-        F.count("*").alias("product_count"),
-        *[F.expr(f"{total_in_units(measure)} AS total_{measure}") for measure in MEAN_COLUMNS],
-        *[F.expr(f"count({measure}) AS known_{measure}") for measure in MEAN_COLUMNS],
-    )
+    sums, means = [F.count("*").alias("product_count")], []
+    for measure, name in MEAN_COLUMNS.items():
+        total, known = f"total_{measure}", f"known_{measure}"
+        sums += [total_in_units(measure).alias(total), F.count(measure).alias(known)]
+        means += [nearest_mean(total, known).alias(name), comparable_mean(total, known).alias(f"typical_{measure}")]
     # The two price means, brought to a common denominator.
-    list_price = "total_actual_price * known_discounted_price"
-    sale_price = "total_discounted_price * known_actual_price"
-    return sums.selectExpr(
-        *keys,
-        "product_count",
-        *[f"{nearest_mean(f'total_{m}', f'known_{m}')} AS {name}" for m, name in MEAN_COLUMNS.items()],
-        f"{rounded_percent(f'{list_price} - {sale_price}', list_price, 1)} AS category_avg_discount_pct",
-        *[f"{comparable_mean(f'total_{m}', f'known_{m}')} AS typical_{m}" for m in MEAN_COLUMNS],
-        f"total_rating_count div {UNITS} AS total_rating_count",
-    )
+    list_price = F.col("total_actual_price") * F.col("known_discounted_price")
+    sale_price = F.col("total_discounted_price") * F.col("known_actual_price")
+    discount = rounded_percent(list_price - sale_price, list_price, 1).alias("category_avg_discount_pct")
+    ratings = F.expr(f"total_rating_count div {UNITS}").alias("group_rating_count")
+    return products.groupBy(*keys).agg(*sums).select(*keys, "product_count", *means, discount, ratings)
 
 
 def category_benchmarks(products: DataFrame) -> DataFrame:

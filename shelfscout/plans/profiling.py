@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions import parsing
@@ -37,39 +37,42 @@ def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.union(every_column).select(column_name.alias("column_name"), "value", "times")
 
 
-def _times(condition: str) -> str:
-    return f"sum(if({condition}, times, 0))"
+def _times(condition: str) -> Column:
+    """Aggregate over :func:`_value_counts`: the number of rows whose value meets a condition."""
+    return F.expr(f"sum(if({condition}, times, 0))")
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Each column's nulls, distinct values, longest value, numeric values and the narrowest type for them all."""
-    values = _value_counts(raw, raw.columns).selectExpr(
-        "*", f"value RLIKE r'{_INTEGER}' AS is_integer", f"value RLIKE r'{_FRACTION}' AS is_fraction"
-    )
+    shapes = {"is_integer": F.col("value").rlike(_INTEGER), "is_fraction": F.col("value").rlike(_FRACTION)}
+    values = _value_counts(raw, raw.columns).withColumns(shapes)
     inferred = (
         F.when(F.bool_and("is_integer"), "bigint")
         .when(F.expr("bool_and(is_integer OR is_fraction)"), "double")
         .otherwise("string")
     )
     return values.groupBy("column_name").agg(
-        F.expr(f"{_times('value IS NULL')} AS null_count"),
+        _times("value IS NULL").alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).alias("max_length"),
-        F.expr(f"{_times('is_integer')} AS integer_count"),
-        F.expr(f"{_times('is_integer OR is_fraction')} AS number_count"),
+        _times("is_integer").alias("integer_count"),
+        _times("is_integer OR is_fraction").alias("number_count"),
         inferred.alias("inferred_type"),
     )
 
 
 def parse_failure_report(raw: DataFrame) -> DataFrame:
     """For each numeric column, how many values are missing, unreadable or fine, and the commonest unreadable one."""
-    parses = " ".join(f"WHEN '{name}' THEN ({parse('value')}) IS NOT NULL" for name, parse in _STRICT_PARSERS.items())
-    values = _value_counts(raw, list(_STRICT_PARSERS)).withColumn("parses", F.expr(f"CASE column_name {parses} END"))
+    by_own_parser = [
+        F.when(F.col("column_name") == name, F.expr(parse("value")).isNotNull())
+        for name, parse in _STRICT_PARSERS.items()
+    ]
+    values = _value_counts(raw, list(_STRICT_PARSERS)).withColumn("parses", F.coalesce(*by_own_parser))
     unparseable = "value IS NOT NULL AND NOT parses"
     return values.groupBy("column_name").agg(
-        F.expr(f"{_times('value IS NULL')} AS missing_count"),
-        F.expr(f"{_times(unparseable)} AS unparseable_count"),
-        F.expr(f"{_times('parses')} AS parsed_count"),
+        _times("value IS NULL").alias("missing_count"),
+        _times(unparseable).alias("unparseable_count"),
+        _times("parses").alias("parsed_count"),
         F.expr(f"min_by(value, struct(-times, value)) FILTER (WHERE {unparseable}) AS top_bad_value"),
         F.expr(f"max(times) FILTER (WHERE {unparseable}) AS top_bad_count"),
     )
@@ -100,11 +103,11 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 
 def stated_discount_mismatch(staged: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     """The products whose advertised discount is more than ``tolerance_pct`` points off what their prices imply."""
-    comparable = staged.where("product_id IS NOT NULL AND actual_price_inr > 0").selectExpr(
+    comparable = staged.where("product_id IS NOT NULL AND actual_price_inr > 0").select(
         "product_id",
-        "CAST(rint(discount_percentage * 10000) AS BIGINT) AS stated_hundredths",
-        f"{in_units('actual_price_usd')} AS list_price",
-        f"{in_units('(actual_price_usd - discounted_price_usd)')} AS saving",
+        F.rint(F.col("discount_percentage") * 10_000).cast("bigint").alias("stated_hundredths"),
+        in_units("actual_price_usd").alias("list_price"),
+        (in_units("actual_price_usd") - in_units("discounted_price_usd")).alias("saving"),
     )
     # The gap in hundredths of a point, times the list price, so that it is a whole number.
     gap = "stated_hundredths * list_price - 10000 * saving"

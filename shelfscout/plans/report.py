@@ -17,6 +17,12 @@ LIQUIDATING = "Liquidating / Low Demand"
 AVERAGE = "Average Product"
 FLAGS = (SNIPE, GEM, TRAP, LIQUIDATING, AVERAGE)
 
+# The four quadrants, by rating (R) and by number of ratings (Qty).
+HIGH_RATING_HIGH_VOLUME = "High R / High Qty"
+HIGH_RATING_LOW_VOLUME = "High R / Low Qty"
+LOW_RATING_HIGH_VOLUME = "Low R / High Qty"
+LOW_RATING_LOW_VOLUME = "Low R / Low Qty"
+
 # The three price bands, from dear to cheap.
 PREMIUM = "Premium Price Product"
 MARKET_VALUE = "Average Market Value"
@@ -45,9 +51,11 @@ _DEAR = "discounted_price > typical_actual_price"
 
 
 def rating_volume_segment() -> Column:
-    """The product's quadrant, from 'High R / High Qty' to 'Low R / Low Qty'."""
-    rating, volume = (F.when(F.expr(test), "High").otherwise("Low") for test in (_WELL_RATED, _POPULAR))
-    return F.concat(rating, F.lit(" R / "), volume, F.lit(" Qty"))
+    """The product's quadrant. A rating or a number of ratings is high if it reaches the typical one."""
+    popular = F.expr(_POPULAR)
+    if_well_rated = F.when(popular, HIGH_RATING_HIGH_VOLUME).otherwise(HIGH_RATING_LOW_VOLUME)
+    if_not = F.when(popular, LOW_RATING_HIGH_VOLUME).otherwise(LOW_RATING_LOW_VOLUME)
+    return F.when(F.expr(_WELL_RATED), if_well_rated).otherwise(if_not)
 
 
 def pricing_segment() -> Column:
@@ -77,13 +85,14 @@ def rating_delta() -> Column:
 
 def volume_pct_delta() -> Column:
     """Percent more ratings than the mean count, to one place; null if that mean is 0."""
-    excess = "CAST(rating_count AS DECIMAL(10,0)) * product_count - total_rating_count"
-    return F.expr(rounded_percent(excess, "total_rating_count", 1))
+    excess = F.expr("CAST(rating_count AS DECIMAL(10,0)) * product_count - group_rating_count")
+    return rounded_percent(excess, F.col("group_rating_count"), 1)
 
 
 def item_discount_pct() -> Column:
     """Percent off the list price, from the two prices and not the stated discount; null without a list price."""
-    return F.expr(rounded_percent(in_units("(actual_price - discounted_price)"), in_units("actual_price"), 1))
+    list_price = in_units("actual_price")
+    return rounded_percent(list_price - in_units("discounted_price"), list_price, 1)
 
 
 def arbitrage_spread() -> Column:

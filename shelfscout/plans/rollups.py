@@ -17,18 +17,18 @@ def category_tree_rollup(report: DataFrame) -> DataFrame:
     leaves = report.groupBy(F.coalesce("category", F.lit(NO_CATEGORY)).alias("leaf")).agg(
         F.count("*").alias("products"),
         F.count_if(F.col("business_action_flag") == SNIPE).alias("snipes"),
-        F.expr(f"{total_in_units('rating')} AS ratings"),
-        F.expr(f"{total_in_units('discounted_price')} AS prices"),
+        total_in_units("rating").alias("ratings"),
+        total_in_units("discounted_price").alias("prices"),
         F.count("discounted_price").alias("priced"),
     )
     return (
-        leaves.withColumn("depth", F.expr(f"explode(sequence(1, size({split_path('leaf')})))"))
-        .groupBy(F.expr(f"{path_prefix('leaf', 'depth')} AS category_path"), "depth")
+        leaves.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(F.expr(split_path("leaf"))))))
+        .groupBy(F.expr(path_prefix("leaf", "depth")).alias("category_path"), "depth")
         .agg(
             F.sum("products").alias("product_count"),
             F.sum("snipes").alias("snipe_count"),
-            F.expr(f"{nearest_mean('sum(ratings)', 'sum(products)')} AS avg_rating"),
-            F.expr(f"{nearest_mean('sum(prices)', 'sum(priced)')} AS avg_discounted_price"),
+            nearest_mean("sum(ratings)", "sum(products)").alias("avg_rating"),
+            nearest_mean("sum(prices)", "sum(priced)").alias("avg_discounted_price"),
         )
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from shelfscout.functions import parsing
 from shelfscout.operators.best_rows import keep_best, row_number_sql
 
+# What stands in for a missing first and second category level.
 NO_CATEGORY = "Uncategorized"
 NO_SUB_CATEGORY = "None"
 

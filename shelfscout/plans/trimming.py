@@ -9,18 +9,20 @@ import math
 from collections import deque
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.exact import UNITS, in_units, nearest_mean
 from shelfscout.operators.joins import join_lookup
+from shelfscout.plans.benchmarks import CATEGORY
 from shelfscout.sources.scratch import checkpoint, checkpoint_measured
 
 MAX_PRICES_IN_ONE_TASK = 50_000
 
-_KEY = ["primary_category"]
-_TOTAL = "sum(CAST(price AS DECIMAL(11,0)) * products)"
+# What is known of a category from pass to pass, apart from the ends of its interval.
+_STATE = [*CATEGORY, "priced_count", "plain_mean", "rounds", "price_by_price"]
 
 
 def trimmed_benchmarks(products: DataFrame, deviations: int = 4) -> DataFrame:
@@ -29,63 +31,78 @@ def trimmed_benchmarks(products: DataFrame, deviations: int = 4) -> DataFrame:
     A trim drops together all prices that lie more than ``deviations`` standard deviations from the
     mean of those still kept. Trims repeat until one drops nothing; ``rounds`` counts the others.
     """
-    priced = products.selectExpr(*_KEY, f"{in_units('discounted_price')} AS price").where("price IS NOT NULL")
-    prices = checkpoint(priced.groupBy(*_KEY, "price").agg(F.count("*").alias("products")))
-    pending = prices.groupBy(*_KEY).agg(
+    prices = checkpoint(_price_counts(products))
+    pending = prices.groupBy(*CATEGORY).agg(
         F.sum("products").alias("priced_count"),
-        F.expr(f"{nearest_mean(_TOTAL, 'sum(products)')} AS plain_mean"),
+        nearest_mean("sum(total)", "sum(products)").alias("plain_mean"),
         F.lit(0).alias("rounds"),
         F.min("price").alias("low"),
         F.max("price").alias("high"),
         (F.count("*") <= MAX_PRICES_IN_ONE_TASK).alias("price_by_price"),
     )
-    carried = [*_KEY, "priced_count", "plain_mean", "rounds", "price_by_price"]
-    finished, remaining = [], True
-    while remaining:
-        parts = (
-            join_lookup(prices, pending, _KEY)
-            .where("price BETWEEN low AND high")
-            .groupBy(*carried, F.expr("if(price_by_price, price, 0)"))
-            .agg(
-                F.expr(
-                    f"struct(min(price), max(price), sum(products), {_TOTAL},"
-                    " sum(CAST(price AS DECIMAL(11,0)) * CAST(price AS DECIMAL(11,0)) * products)) AS part"
-                )
-            )
-        )
-        trimmed = parts.groupBy(*carried).agg(_trimmer(deviations)(F.collect_list("part")).alias("trim"))
-        step, (remaining,) = checkpoint_measured(
-            trimmed.select(*carried, "trim.*").withColumn("rounds", F.col("rounds") + F.col("trims")),
-            F.count_if(~F.col("done")),
-        )
+    finished, unfinished = [], True
+    while unfinished:
+        step, (unfinished,) = checkpoint_measured(_one_pass(prices, pending, deviations), F.count_if(~F.col("done")))
         finished.append(step.where("done"))
-        pending = step.where("NOT done").select(*carried, "low", "high")
-    return reduce(DataFrame.union, finished).select(
-        *_KEY, "priced_count", "kept_count", "rounds", "plain_mean", (F.col("mean_units") / UNITS).alias("trimmed_mean")
+        pending = step.where("NOT done").select(*_STATE, "low", "high")
+    trimmed_mean = (F.col("mean_units") / UNITS).alias("trimmed_mean")
+    results = reduce(DataFrame.union, finished)
+    return results.select(*CATEGORY, "priced_count", "kept_count", "rounds", "plain_mean", trimmed_mean)
+
+
+def _price_counts(products: DataFrame) -> DataFrame:
+    """Per category and price in units: the number of products, and the sums of their prices and squared prices."""
+    priced = products.select(*CATEGORY, in_units("discounted_price").alias("price")).where("price IS NOT NULL")
+    price = F.col("price").cast("decimal(11,0)")
+    return (
+        priced.groupBy(*CATEGORY, "price")
+        .agg(F.count("*").alias("products"))
+        .withColumns({"total": price * F.col("products"), "squares": price * price * F.col("products")})
+    )
+
+
+def _one_pass(prices: DataFrame, pending: DataFrame, deviations: int) -> DataFrame:
+    """Trim each pending category as far as its parts allow: one part per price, or else one for all."""
+    part = F.struct(F.min("price"), F.max("price"), F.sum("products"), F.sum("total"), F.sum("squares"))
+    return (
+        join_lookup(prices, pending, CATEGORY)
+        .where("price BETWEEN low AND high")
+        .groupBy(*_STATE, F.when(F.col("price_by_price"), F.col("price")))
+        .agg(part.alias("part"))
+        .groupBy(*_STATE)
+        .agg(_trimmer(deviations)(F.collect_list("part")).alias("trim"))
+        .select(*_STATE, "trim.*")
+        .withColumn("rounds", F.col("rounds") + F.col("trims"))
     )
 
 
 def _trimmer(deviations: int) -> Callable[[Column], Column]:
-    """Trim one category as far as its parts allow: (lowest, highest, count, sum, sum of squares) each.
+    """A function of one category's parts. Python's unbounded integers keep a price right on the limit in."""
 
-    Python's unbounded integers keep the test exact, so a price right on the limit stays.
-    """
+    class Part(NamedTuple):
+        low: int
+        high: int
+        count: int
+        total: int
+        squares: int
 
-    def trim(parts):
-        parts = deque(sorted(tuple(map(int, part)) for part in parts))
-        count, total, squares = (sum(part[index] for part in parts) for index in (2, 3, 4))
+    def trim(rows):
+        parts = deque(sorted(Part(*map(int, row)) for row in rows))
+        _, _, count, total, squares = map(sum, zip(*parts, strict=True))
         trims = 0
         while True:
+            # The allowed distance from the mean, times the count.
             reach = math.isqrt(deviations**2 * (count * squares - total**2))
-            low, high = max(-((reach - total) // count), parts[0][0]), min((total + reach) // count, parts[-1][1])
-            if (low, high) == (parts[0][0], parts[-1][1]):
+            low = max(-((reach - total) // count), parts[0].low)
+            high = min((total + reach) // count, parts[-1].high)
+            if (low, high) == (parts[0].low, parts[-1].high):
                 return True, trims, low, high, count, total / count
             trims += 1
             if len(parts) == 1:
                 return False, trims, low, high, None, None
-            while parts[0][0] < low or parts[-1][1] > high:
-                dropped = parts.popleft() if parts[0][0] < low else parts.pop()
-                count, total, squares = count - dropped[2], total - dropped[3], squares - dropped[4]
+            while parts[0].low < low or parts[-1].high > high:
+                dropped = parts.popleft() if parts[0].low < low else parts.pop()
+                count, total, squares = count - dropped.count, total - dropped.total, squares - dropped.squares
 
     result = "done boolean, trims int, low bigint, high bigint, kept_count bigint, mean_units double"
     return F.udf(trim, result, useArrow=True)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.exact import rounded_percent
@@ -37,13 +37,10 @@ def selected_groups(report: DataFrame, views: DataFrame) -> DataFrame:
 
 def flag_share_pct(report: DataFrame, views: DataFrame) -> DataFrame:
     """For each view, every flag's number and percentage of the products that the view's filters keep."""
-    counts = selected_groups(report, views).groupBy("view_id", "business_action_flag")
-    return (
-        counts.agg(F.sum("product_count").alias("product_count"))
-        .withColumn("kept", F.sum("product_count").over(Window.partitionBy("view_id")))
-        .withColumn("share_pct", F.expr(rounded_percent("product_count", "kept", 2)))
-        .drop("kept")
-    )
+    groups = selected_groups(report, views).groupBy("view_id", "business_action_flag")
+    kept = F.sum("product_count").over(Window.partitionBy("view_id"))
+    counts = groups.agg(F.sum("product_count").alias("product_count"))
+    return counts.withColumn("share_pct", rounded_percent(F.col("product_count"), kept, 2))
 
 
 def serve_views(report: DataFrame, views: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -53,43 +50,49 @@ def serve_views(report: DataFrame, views: DataFrame, page_size: int = PAGE_SIZE)
     view's matches per block shows which blocks hold its page, and only those are ranked. A view that
     keeps every product, or asks for a deep page, thus never needs a sort of its own.
     """
-    queue = sourcing_queue(report)
-    block_rows = max(math.isqrt(queue.count()), MIN_BLOCK_ROWS)
-    rows = queue.withColumns(
-        {
-            "block": F.expr(f"queue_position div {block_rows}"),
-            **{f"lower_{column}": F.lower(column) for column in SEARCHED_COLUMNS},
-        }
+    rows = _in_blocks(sourcing_queue(report))
+    selections = Lookup(_selections(report, views, page_size), ["category", "sourcing_flag"])
+    page_blocks = Lookup(_page_blocks(selections.join(rows).where(_has_term()), page_size), ["block"])
+    place_in_block = F.row_number().over(Window.partitionBy("view_id", "block").orderBy("queue_position"))
+    return (
+        selections.join(page_blocks.join(rows))
+        .where((F.col("view_id") == F.col("paged_view")) & _has_term())
+        .withColumn("view_position", F.col("earlier") + place_in_block)
+        .where((F.col("view_position") - F.col("skipped")).between(1, page_size))
+        .select("view_id", "view_position", "product_id", "sourcing_flag", "arbitrage_spread", "match_count")
     )
-    selections = Lookup(
-        selected_groups(report, views.where("page_number >= 1")).selectExpr(
-            "primary_category AS category",
-            "business_action_flag AS sourcing_flag",
-            "view_id",
-            "lower(coalesce(search_term, '')) AS term",
-            f"(page_number - 1L) * {page_size} AS skipped",
-        ),
-        ["category", "sourcing_flag"],
+
+
+def _in_blocks(queue: DataFrame) -> DataFrame:
+    """The queue with its ``block`` numbers, and its texts lower-cased once rather than once per view."""
+    block_rows = max(math.isqrt(queue.count()), MIN_BLOCK_ROWS)
+    lowered = {f"lower_{column}": F.lower(column) for column in SEARCHED_COLUMNS}
+    return queue.withColumns({"block": F.expr(f"queue_position div {block_rows}"), **lowered})
+
+
+def _selections(report: DataFrame, views: DataFrame, page_size: int) -> DataFrame:
+    """Per view and group that it keeps: the view's search ``term``, and the rows ``skipped`` before its page."""
+    return selected_groups(report, views.where("page_number >= 1")).selectExpr(
+        "primary_category AS category",
+        "business_action_flag AS sourcing_flag",
+        "view_id",
+        "lower(coalesce(search_term, '')) AS term",
+        f"(page_number - 1L) * {page_size} AS skipped",
     )
-    found = " OR ".join(["term = ''", *[f"contains(lower_{column}, term)" for column in SEARCHED_COLUMNS]])
 
+
+def _has_term() -> Column:
+    return F.expr(" OR ".join(["term = ''", *[f"contains(lower_{column}, term)" for column in SEARCHED_COLUMNS]]))
+
+
+def _page_blocks(matches: DataFrame, page_size: int) -> DataFrame:
+    """The blocks that hold part of a view's page, with the view's matches in ``earlier`` blocks and in all."""
     in_view = Window.partitionBy("view_id")
-    page_blocks = Lookup(
-        selections.join(rows)
-        .where(found)
-        .groupBy("view_id", "skipped", "block")
+    return (
+        matches.groupBy("view_id", "skipped", "block")
         .agg(F.count("*").alias("matches"))
         .withColumn("match_count", F.sum("matches").over(in_view))
         .withColumn("earlier", F.sum("matches").over(in_view.orderBy("block")) - F.col("matches"))
         .where(f"earlier + matches > skipped AND earlier < skipped + {page_size}")
-        .selectExpr("block", "view_id AS paged_view", "earlier", "match_count"),
-        ["block"],
-    )
-    place = F.row_number().over(Window.partitionBy("view_id", "block").orderBy("queue_position"))
-    return (
-        selections.join(page_blocks.join(rows))
-        .where(f"view_id = paged_view AND ({found})")
-        .withColumn("view_position", F.col("earlier") + place)
-        .where(f"view_position - skipped BETWEEN 1 AND {page_size}")
-        .select("view_id", "view_position", "product_id", "sourcing_flag", "arbitrage_spread", "match_count")
+        .selectExpr("block", "view_id AS paged_view", "earlier", "match_count")
     )

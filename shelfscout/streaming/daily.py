@@ -80,7 +80,7 @@ class DailyCategoryPrices(DailyTotalsJob):
             F.count("*").alias("snapshot_count"),
             F.min("discounted_price_usd").alias("min_price"),
             F.max("discounted_price_usd").alias("max_price"),
-            F.expr(f"{total_in_units('discounted_price_usd')} AS price_units"),
+            total_in_units("discounted_price_usd").alias("price_units"),
             F.count("discounted_price_usd").alias("priced_count"),
         )
 
@@ -94,8 +94,8 @@ class DailyCategoryPrices(DailyTotalsJob):
         )
 
     def result(self) -> DataFrame:
-        mean = f"{nearest_mean('price_units', 'priced_count')} AS avg_price"
-        return self.daily.read_latest().selectExpr(*self._KEYS, "snapshot_count", "min_price", "max_price", mean)
+        mean = nearest_mean("price_units", "priced_count").alias("avg_price")
+        return self.daily.read_latest().select(*self._KEYS, "snapshot_count", "min_price", "max_price", mean)
 
 
 class QualityMonitor(DailyTotalsJob):

@@ -79,7 +79,7 @@ def test_path_levels_are_not_trimmed_and_keep_empty_levels(spark):
 def test_percentages_round_once_with_halves_away_from_zero(spark):
     pairs = [(part, whole) for part in range(-40, 41) for whole in (-2000, -16, -3, 0, 7, 16, 2000, 10**6)]
     rows = small_table(spark, pairs, "part bigint, whole bigint")
-    for part, whole, result in rows.selectExpr("*", exact.rounded_percent("part", "whole", 1)).collect():
+    for part, whole, result in rows.select("*", exact.rounded_percent(rows.part, rows.whole, 1)).collect():
         expected = float((Decimal(100 * part) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP)) + 0.0 if whole else None
         assert repr(result) == repr(expected)
 
@@ -87,6 +87,6 @@ def test_percentages_round_once_with_halves_away_from_zero(spark):
 def test_comparable_mean_lies_on_the_same_side_of_every_measure_as_the_true_mean(spark):
     pairs = [(Decimal(total), count) for total in range(-30, 31) for count in (1, 3, 7)]
     rows = small_table(spark, pairs, "total decimal(28,0), count bigint")
-    for total, count, mean in rows.selectExpr("*", exact.comparable_mean("total", "count")).collect():
+    for total, count, mean in rows.select("*", exact.comparable_mean("total", "count")).collect():
         true, short = Fraction(total) / count, Fraction(mean) * exact.UNITS
         assert all((units < true, units == true) == (units < short, units == short) for units in range(-31, 32))
