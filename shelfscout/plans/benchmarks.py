@@ -28,6 +28,7 @@ def mean_benchmarks(products: DataFrame, keys: Sequence[str] = CATEGORY) -> Data
     """One row per group: its size, its four means, its typical discount and its number of ratings.
 
     Each mean comes twice: as a double to report, and as ``typical_{measure}`` to compare with exactly.
+    It is ``total_{measure}``, in units, over ``known_{measure}`` values.
     """
     sums, means = [F.count("*").alias("product_count")], []
     for measure, name in MEAN_COLUMNS.items():
@@ -39,7 +40,7 @@ def mean_benchmarks(products: DataFrame, keys: Sequence[str] = CATEGORY) -> Data
     sale_price = F.col("total_discounted_price") * F.col("known_actual_price")
     discount = rounded_percent(list_price - sale_price, list_price, 1).alias("category_avg_discount_pct")
     ratings = F.expr(f"total_rating_count div {UNITS}").alias("group_rating_count")
-    return products.groupBy(*keys).agg(*sums).select(*keys, "product_count", *means, discount, ratings)
+    return products.groupBy(*keys).agg(*sums).select("*", *means, discount, ratings)
 
 
 def category_benchmarks(products: DataFrame) -> DataFrame:

@@ -36,6 +36,20 @@ def flag_changes(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
     )
 
 
+def weekly_transitions(weekly_report: DataFrame) -> DataFrame:
+    """How many products went from each flag to each other from one week to the next, to see how stable flags are.
+
+    ``old_flag`` is null for products that weren't seen in the week before.
+    """
+    flags = weekly_report.selectExpr("product_id", "week_start", "business_action_flag AS new_flag")
+    week_before = flags.selectExpr("product_id", "date_add(week_start, 7) AS week_start", "new_flag AS old_flag")
+    return (
+        flags.join(week_before, ["product_id", "week_start"], "left")
+        .groupBy("week_start", "old_flag", "new_flag")
+        .agg(F.count("*").alias("product_count"))
+    )
+
+
 def report_diff(dev_report: DataFrame, prod_report: DataFrame) -> DataFrame:
     """The products that only one report has, or whose flag or sale price differs between the two."""
     dev, prod = (

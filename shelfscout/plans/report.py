@@ -41,26 +41,35 @@ REPORT_COLUMNS = (
     "category_avg_discount_pct",
 )
 
+
 # How a product stands against the typical_* columns of a benchmark. Ratings and counts are never null;
 # a missing price makes it neither cheap nor dear.
-_WELL_RATED = "rating >= typical_rating"
-_POPULAR = "rating_count >= typical_rating_count"
-_STRICTLY_POPULAR = "rating_count > typical_rating_count"
-_CHEAP = "discounted_price <= typical_discounted_price"
-_DEAR = "discounted_price > typical_actual_price"
+def is_well_rated() -> Column:
+    return F.expr("rating >= typical_rating")
+
+
+def is_popular() -> Column:
+    return F.expr("rating_count >= typical_rating_count")
+
+
+def is_cheap() -> Column:
+    return F.expr("discounted_price <= typical_discounted_price")
+
+
+def is_dear() -> Column:
+    return F.expr("discounted_price > typical_actual_price")
 
 
 def rating_volume_segment() -> Column:
     """The product's quadrant. A rating or a number of ratings is high if it reaches the typical one."""
-    popular = F.expr(_POPULAR)
-    if_well_rated = F.when(popular, HIGH_RATING_HIGH_VOLUME).otherwise(HIGH_RATING_LOW_VOLUME)
-    if_not = F.when(popular, LOW_RATING_HIGH_VOLUME).otherwise(LOW_RATING_LOW_VOLUME)
-    return F.when(F.expr(_WELL_RATED), if_well_rated).otherwise(if_not)
+    if_well_rated = F.when(is_popular(), HIGH_RATING_HIGH_VOLUME).otherwise(HIGH_RATING_LOW_VOLUME)
+    if_not = F.when(is_popular(), LOW_RATING_HIGH_VOLUME).otherwise(LOW_RATING_LOW_VOLUME)
+    return F.when(is_well_rated(), if_well_rated).otherwise(if_not)
 
 
 def pricing_segment() -> Column:
     """Premium if the sale price tops the typical list price; a deep discount if at most the typical sale price."""
-    return F.when(F.expr(_DEAR), PREMIUM).when(F.expr(_CHEAP), DEEP_DISCOUNT).otherwise(MARKET_VALUE)
+    return F.when(is_dear(), PREMIUM).when(is_cheap(), DEEP_DISCOUNT).otherwise(MARKET_VALUE)
 
 
 def action_flag() -> Column:
@@ -69,11 +78,11 @@ def action_flag() -> Column:
     Cheap and well-rated products are worth buying: snipes if popular, gems if not. A dear, poorly
     rated product that sells more than is typical is a trap. Other cheap, unpopular ones are dead stock.
     """
-    cheap, dear, well_rated, popular = map(F.expr, (_CHEAP, _DEAR, _WELL_RATED, _POPULAR))
+    outsells_typical = F.expr("rating_count > typical_rating_count")
     return (
-        F.when(cheap & well_rated, F.when(popular, SNIPE).otherwise(GEM))
-        .when(dear & ~well_rated & F.expr(_STRICTLY_POPULAR), TRAP)
-        .when(cheap & ~popular, LIQUIDATING)
+        F.when(is_cheap() & is_well_rated(), F.when(is_popular(), SNIPE).otherwise(GEM))
+        .when(is_dear() & ~is_well_rated() & outsells_typical, TRAP)
+        .when(is_cheap() & ~is_popular(), LIQUIDATING)
         .otherwise(AVERAGE)
     )
 

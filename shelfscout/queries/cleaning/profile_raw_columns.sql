@@ -4,7 +4,8 @@ WITH cells AS (
     FROM raw_listings UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(cells.column_name) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
-    max(length(value))::INTEGER AS max_length, count(*) FILTER (whole) AS integer_count, count(*) FILTER (number) AS number_count,
+    max(length(value))::INTEGER AS max_length, count(*) FILTER (whole) AS integer_count,
+    count(*) FILTER (number) AS number_count,
     CASE WHEN count(value) = 0 THEN 'string' WHEN integer_count = count(value) THEN 'bigint'
         WHEN number_count = count(value) THEN 'double' ELSE 'string' END AS inferred_type
 FROM (DESCRIBE raw_listings) LEFT JOIN cells USING (column_name)

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.learning import categories, churn, demand, embeddings, prices, segments
-from shelfscout.plans import matching
+from shelfscout.plans import matching, sourcing
 from shelfscout.plans.marts import dim_products
 from shelfscout.queries import inputs
 from shelfscout.sources.scratch import materialize
@@ -58,6 +58,11 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_propensity(inputs.snapshots(spark, data_dir), outcomes).rows
 
 
+def margin_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snipes and gems to buy first: each one's margin times the probability that its offer disappears."""
+    return sourcing.margin_at_risk(inputs.report(spark, data_dir, names=False), churn_propensity(spark, data_dir))
+
+
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched product's forecast and actual ratings per day over four weeks. The error is logged."""
     return demand.forecast_demand(inputs.snapshots(spark, data_dir), FORECAST_CUTOFF).rows

@@ -1,6 +1,7 @@
 WITH {{export_staged}},
 titles AS (
-    SELECT product_id, list_distinct(list_transform(regexp_extract_all(product_name, '[A-Za-z0-9]+'), lambda word: lower(word))) AS words
+    SELECT product_id,
+        list_distinct([lower(word) FOR word IN regexp_extract_all(product_name, '[A-Za-z0-9]+')]) AS words
     FROM staged WHERE product_id IS NOT NULL
 ),
 words AS (SELECT product_id, len(words) AS size, unnest(words) AS word FROM titles)

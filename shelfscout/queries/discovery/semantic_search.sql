@@ -8,8 +8,10 @@ vectors AS (
 scored AS (
     SELECT asked.query_id, product_id, round(list_cosine_similarity(asked.vector, offered.vector), 9) AS similarity,
         business_action_flag, discounted_price
-    FROM report JOIN vectors AS offered USING (product_id), (SELECT query_id, vector FROM vectors WHERE query_id IS NOT NULL) AS asked
+    FROM report JOIN vectors AS offered USING (product_id),
+        (SELECT query_id, vector FROM vectors WHERE query_id IS NOT NULL) AS asked
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, product_id))::INTEGER AS result_rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, product_id))::INTEGER AS result_rank,
     product_id, similarity, business_action_flag, discounted_price
 FROM scored QUALIFY result_rank <= 10

@@ -1,5 +1,6 @@
 WITH RECURSIVE traits AS (
-    SELECT product_id, 'name' AS kind, trim(regexp_replace(lower(product_name), '[ \t\r\n]+', ' ', 'g'), ' ') AS trait FROM raw_listings
+    SELECT product_id, 'name' AS kind, trim(regexp_replace(lower(product_name), '[ \t\r\n]+', ' ', 'g'), ' ') AS trait
+    FROM raw_listings
     UNION SELECT product_id, 'picture', img_link FROM raw_listings
 ),
 links AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.jobs import incremental
-from shelfscout.plans import changes, feed
+from shelfscout.plans import changes, feed, sourcing
 from shelfscout.plans.dashboard import flag_counts
 from shelfscout.plans.marts import dollar_products
 from shelfscout.plans.report import product_quadrants
@@ -53,6 +53,17 @@ def weekly_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_counts(weekly, within=["week_start"])
 
 
+def weekly_flag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products went from each flag to each other from one week to the next."""
+    weekly = incremental.backfill_weekly_reports(Warehouse.scratch(spark), inputs.snapshots(spark, data_dir))
+    return changes.weekly_transitions(weekly)
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each seller offers, how often it is sold out, and on how many products it is the cheapest."""
+    return sourcing.seller_scorecard(inputs.snapshots(spark, data_dir))
+
+
 def listing_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How erratic each watched product's price, sellers and stock are."""
     return feed.listing_volatility(inputs.snapshots(spark, data_dir))

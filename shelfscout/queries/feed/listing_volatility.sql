@@ -1,6 +1,7 @@
 WITH {{looks}},
 steps AS (
-    SELECT *, discounted_price_usd AS price, lag(discounted_price_usd) OVER life AS old_price, lag(seller_id) OVER life AS old_seller
+    SELECT *, discounted_price_usd AS price, lag(discounted_price_usd) OVER life AS old_price,
+        lag(seller_id) OVER life AS old_seller
     FROM looks WHERE discounted_price_usd > 0
     WINDOW life AS (PARTITION BY product_id ORDER BY scraped_at, snapshot_id)
 )

@@ -1,5 +1,7 @@
 WITH {{looks}},
-instants AS (SELECT DISTINCT ON (product_id, scraped_at) * FROM looks ORDER BY product_id, scraped_at, snapshot_id DESC),
+instants AS (
+    SELECT DISTINCT ON (product_id, scraped_at) * FROM looks ORDER BY product_id, scraped_at, snapshot_id DESC
+),
 starts AS (
     SELECT *, make_timestamp(epoch_us(scraped_at)) AS valid_from FROM instants
     WINDOW life AS (PARTITION BY product_id ORDER BY scraped_at)

@@ -1,7 +1,8 @@
 WITH {{looks}},
 ends AS (
     SELECT product_id, last(primary_category ORDER BY scraped_at, snapshot_id) AS primary_category,
-        last(rating_count::BIGINT ORDER BY scraped_at, snapshot_id) - first(rating_count ORDER BY scraped_at, snapshot_id)
+        last(rating_count::BIGINT ORDER BY scraped_at, snapshot_id)
+            - first(rating_count ORDER BY scraped_at, snapshot_id)
             AS ratings_gained,
         epoch_us(max(scraped_at)) - epoch_us(min(scraped_at)) AS micros
     FROM looks WHERE rating_count > 0 GROUP BY product_id

@@ -1,8 +1,2 @@
-WITH listings AS (
-    SELECT date_trunc('week', make_timestamp(epoch_us(scraped_at)))::DATE AS scope, *
-    FROM listing_snapshots WHERE scraped_at IS NOT NULL
-),
-{{staged}},
-{{products}},
-{{report}}
+WITH {{weekly_report}}
 SELECT scope AS week_start, primary_category, business_action_flag, count(*) AS product_count FROM report GROUP BY ALL

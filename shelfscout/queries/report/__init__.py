@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscout.plans import benchmarks, estimates, peers, rollups, trimming
+from shelfscout.plans import benchmarks, estimates, peers, rollups, sourcing, trimming
 from shelfscout.plans import report as report_plan
 from shelfscout.plans.benchmarks import MEAN_COLUMNS
 from shelfscout.plans.marts import dollar_products
@@ -91,6 +91,11 @@ def median_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.median_action_flags(inputs.products(spark, data_dir, names=False))
 
 
+def target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale price to wait for, at which a well-rated product would become a snipe or a gem."""
+    return sourcing.target_prices(inputs.products(spark, data_dir, names=False))
+
+
 def trimmed_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's mean sale price once prices beyond four standard deviations are dropped, until none is left."""
     return trimming.trimmed_benchmarks(dollar_products(inputs.staged(spark, data_dir)))

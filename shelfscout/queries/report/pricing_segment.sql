@@ -1,2 +1,3 @@
 WITH {{export_report}}
-SELECT product_id, discounted_price, avg_price_by_category, avg_discounted_price_by_category, pricing_segment FROM report
+SELECT product_id, discounted_price, avg_price_by_category, avg_discounted_price_by_category, pricing_segment
+FROM report

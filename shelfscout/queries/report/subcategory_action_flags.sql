@@ -5,5 +5,6 @@ second_opinion AS (
         {{flag}} AS subcategory_flag
     FROM among_peers
 )
-SELECT product_id, primary_category, sub_category, peer_count, peer_avg_discounted_price, subcategory_flag, business_action_flag
+SELECT product_id, primary_category, sub_category, peer_count, peer_avg_discounted_price, subcategory_flag,
+    business_action_flag
 FROM report JOIN second_opinion USING (product_id)

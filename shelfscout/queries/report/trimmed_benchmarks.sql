@@ -13,7 +13,9 @@ trims AS (
     )
     QUALIFY bool_or(far) OVER (PARTITION BY primary_category) AND NOT far
 ),
-steps AS (SELECT primary_category, step, count(*) AS size, sum(price) / (count(*) * 10000) AS mean FROM trims GROUP BY ALL)
+steps AS (
+    SELECT primary_category, step, count(*) AS size, sum(price) / (count(*) * 10000) AS mean FROM trims GROUP BY ALL
+)
 SELECT primary_category, max(size) AS priced_count, min(size) AS kept_count, max(step) AS rounds,
     arg_min(mean, step) AS plain_mean, arg_max(mean, step) AS trimmed_mean
 FROM steps GROUP BY primary_category

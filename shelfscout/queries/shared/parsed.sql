@@ -10,11 +10,15 @@ stripped AS (
 ),
 numbers AS (
     SELECT *,
-        CASE WHEN regexp_full_match(list_text, number) THEN try_cast(trim(list_text) AS DECIMAL(10,2)) END AS list_value,
-        CASE WHEN regexp_full_match(sale_text, number) THEN try_cast(trim(sale_text) AS DECIMAL(10,2)) END AS sale_value,
-        CASE WHEN regexp_full_match(percent_text, number) THEN try_cast(trim(percent_text) AS DECIMAL(5,2)) END AS percent_value,
+        CASE WHEN regexp_full_match(list_text, number)
+            THEN try_cast(trim(list_text) AS DECIMAL(10,2)) END AS list_value,
+        CASE WHEN regexp_full_match(sale_text, number)
+            THEN try_cast(trim(sale_text) AS DECIMAL(10,2)) END AS sale_value,
+        CASE WHEN regexp_full_match(percent_text, number)
+            THEN try_cast(trim(percent_text) AS DECIMAL(5,2)) END AS percent_value,
         CASE WHEN regexp_full_match(rating, number) THEN try_cast(trim(rating) AS DECIMAL(10,2)) END AS rating_value,
-        CASE WHEN regexp_full_match(count_text, ' *[+-]?[0-9]+ *') THEN try_cast(trim(count_text) AS INTEGER) END AS count_value
+        CASE WHEN regexp_full_match(count_text, ' *[+-]?[0-9]+ *')
+            THEN try_cast(trim(count_text) AS INTEGER) END AS count_value
     FROM stripped
 ),
 parsed AS (

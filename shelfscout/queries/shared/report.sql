@@ -16,14 +16,18 @@ report AS (
         sum_n / known_r AS avg_rating_count_by_category,
         sum_l / (known_l * 10000) AS avg_price_by_category,
         sum_s / (known_s * 10000) AS avg_discounted_price_by_category,
-        if(rating_gap >= 0, 'High', 'Low') || ' R / ' || if(volume_gap >= 0, 'High', 'Low') || ' Qty' AS category_product_segment,
+        if(rating_gap >= 0,
+            if(volume_gap >= 0, 'High R / High Qty', 'High R / Low Qty'),
+            if(volume_gap >= 0, 'Low R / High Qty', 'Low R / Low Qty')) AS category_product_segment,
         if(s * known_l > sum_l, 'Premium Price Product',
             if(s * known_s <= sum_s, 'Deep Discount Product', 'Average Market Value')) AS pricing_segment,
         {{flag}} AS business_action_flag,
         sign(rating_gap) * ((2 * abs(rating_gap) + known_r) // (2 * known_r)) / 100 AS rating_delta,
-        sign(volume_gap * sum_n) * ((2000 * abs(volume_gap) + abs(sum_n)) // nullif(2 * abs(sum_n), 0)) / 10 AS volume_pct_delta,
+        sign(volume_gap * sum_n) * ((2000 * abs(volume_gap) + abs(sum_n)) // nullif(2 * abs(sum_n), 0)) / 10
+            AS volume_pct_delta,
         sign((l - s) * l) * ((2000 * abs(l - s) + abs(l)) // nullif(2 * abs(l), 0)) / 10 AS item_discount_pct,
-        sign(mean_gap) * sign(mean_list) * ((2000 * abs(mean_gap) + abs(mean_list)) // nullif(2 * abs(mean_list), 0)) / 10
+        sign(mean_gap) * sign(mean_list)
+            * ((2000 * abs(mean_gap) + abs(mean_list)) // nullif(2 * abs(mean_list), 0)) / 10
             AS category_avg_discount_pct,
         actual_price - discounted_price AS arbitrage_spread
     FROM gaps

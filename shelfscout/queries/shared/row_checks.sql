@@ -12,9 +12,14 @@
     {'column_name': 'discounted_price_usd', 'rule': 'not_null', 'broken': discounted_price_usd IS NULL},
     {'column_name': 'rating', 'rule': 'range', 'broken': rating < 0 OR rating > 5},
     {'column_name': 'rating_count', 'rule': 'range', 'broken': rating_count < 0},
-    {'column_name': 'discount_percentage', 'rule': 'range', 'broken': discount_percentage < 0 OR discount_percentage > 1},
-    {'column_name': 'actual_price_inr', 'rule': 'expression', 'broken': actual_price_inr < 0 OR actual_price_inr < discounted_price_inr},
-    {'column_name': 'actual_price_usd', 'rule': 'expression', 'broken': actual_price_usd < 0 OR actual_price_usd < discounted_price_usd},
-    {'column_name': 'discounted_price_inr', 'rule': 'expression', 'broken': discounted_price_inr < 0 OR actual_price_inr < discounted_price_inr},
-    {'column_name': 'discounted_price_usd', 'rule': 'expression', 'broken': discounted_price_usd < 0 OR actual_price_usd < discounted_price_usd}
+    {'column_name': 'discount_percentage', 'rule': 'range',
+        'broken': discount_percentage < 0 OR discount_percentage > 1},
+    {'column_name': 'actual_price_inr', 'rule': 'expression',
+        'broken': actual_price_inr < 0 OR actual_price_inr < discounted_price_inr},
+    {'column_name': 'actual_price_usd', 'rule': 'expression',
+        'broken': actual_price_usd < 0 OR actual_price_usd < discounted_price_usd},
+    {'column_name': 'discounted_price_inr', 'rule': 'expression',
+        'broken': discounted_price_inr < 0 OR actual_price_inr < discounted_price_inr},
+    {'column_name': 'discounted_price_usd', 'rule': 'expression',
+        'broken': discounted_price_usd < 0 OR actual_price_usd < discounted_price_usd}
 ]

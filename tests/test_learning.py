@@ -13,6 +13,7 @@ from shelfscout.learning.embeddings import embed_descriptions, search_by_text
 from shelfscout.learning.evaluation import area_under_roc
 from shelfscout.learning.prices import predict_fair_price
 from shelfscout.learning.segments import product_clusters
+from shelfscout.plans.sourcing import margin_at_risk
 from shelfscout.plans.staging import stage_products
 from shelfscout.queries.index import QUERIES
 from shelfscout.session import run_together
@@ -30,6 +31,7 @@ MODEL_QUERIES = [
     "search_by_text",
     "product_clusters",
     "churn_propensity",
+    "margin_at_risk",
     "forecast_demand",
     "predict_category",
     "predict_fair_price",
@@ -132,6 +134,12 @@ def test_churn(spark):
     assert all(misled[key].churn_probability == pytest.approx(row.churn_probability) for key, row in rows.items())
 
 
+def test_margin_at_risk_covers_the_watched_snipes_and_gems_that_have_a_margin(spark, example_report):
+    chances = [("a1", 0.25), ("a2", 0.5), ("a4", 0.9), ("u1", 0.9), ("unlisted", 0.9)]
+    at_risk = margin_at_risk(example_report, small_table(spark, chances, "product_id string, churn_probability double"))
+    assert dict(at_risk.select("product_id", "margin_at_risk").collect()) == {"a1": 3.0, "a2": 2.0}
+
+
 def test_area_under_roc_counts_ties_as_half(spark):
     rows = small_table(spark, [(0.1, 0), (0.5, 0), (0.5, 1), (0.9, 1), (0.3, None)], "score double, label int")
     assert area_under_roc(rows, "score", "label") == 3.5 / 4

@@ -7,6 +7,7 @@ import pytest
 from shelfscout.plans import marts
 from shelfscout.plans.benchmarks import category_benchmarks
 from shelfscout.plans.report import AVERAGE, GEM, LIQUIDATING, SNIPE, TRAP, product_quadrants
+from shelfscout.plans.sourcing import target_prices
 from shelfscout.plans.staging import stage_products
 from shelfscout.queries import inputs
 from tests import example
@@ -80,6 +81,14 @@ def test_missing_prices_are_skipped_by_means_and_match_no_rule(spark):
     assert (products["b"].item_discount_pct, products["b"].category_avg_discount_pct) == (None, 20.0)
 
 
+def test_a_product_becomes_worth_sourcing_exactly_at_its_target_price(spark):
+    others = [listing(key, discounted_price=price) for key, price in (("a", "₹100"), ("b", "₹100"), ("c", "₹100.02"))]
+    products = marts.dollar_products(staged(spark, [*others, listing("dear", discounted_price="₹400")]))
+    assert target_prices(products).collect() == [("dear", "Home", 4, 1, 75.0, SNIPE)]
+    for price, flag in (("₹100.00", SNIPE), ("₹100.01", AVERAGE)):
+        assert report(spark, [*others, listing("dear", discounted_price=price)])["dear"].business_action_flag == flag
+
+
 def test_the_star_join_keeps_only_products_that_both_tables_have(spark):
     products = staged(spark, [listing("a"), listing("b"), listing("c"), listing(None)])
     fact = marts.fct_product_metrics(products).where("product_id IS DISTINCT FROM 'a'")
