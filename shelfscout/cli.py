@@ -18,6 +18,9 @@ from shelfscout.streaming.price_drops import PriceDrops
 
 logger = logging.getLogger(__name__)
 
+# Unlike a crash (1) or a wrong command line (2), this is not cured by running again.
+GATE_REFUSED = 3
+
 FEED_JOBS = {
     "best-listings": BestListings,
     "flag-counts": FlagCounts,
@@ -29,7 +32,7 @@ FEED_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a quality gate refused the data."""
+    """Run one command. The exit status is ``GATE_REFUSED`` if a quality gate refused the data."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
@@ -37,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except refresh.QualityGateError as refusal:
         logger.error("%s", refusal)
-        return 1
+        return GATE_REFUSED
     return 0
 
 

@@ -104,20 +104,29 @@ def build_with_quarantine(warehouse: Warehouse) -> list[Outcome]:
     checked = with_broken_rules(warehouse.table(STAGING))
     failing, passing = warehouse.folder(QUARANTINE).draft_split(checked, F.col("broken_rules").isNotNull())
     warehouse.publish(QUARANTINE, failing)
-    build = _Build(warehouse, gated=True)
-    build.staged = passing.select(checked.drop("broken_rules").schema)
-    return build.run([DIMENSION, FACT, REPORT])
+    staged = passing.select(checked.drop("broken_rules").schema)
+    return _Build(warehouse, gated=True, staged=staged).run([DIMENSION, FACT, REPORT])
 
 
 class _Build:
-    """One run over the models. ``source`` identifies the files it builds from and is recorded with each result."""
+    """One run over the models.
 
-    def __init__(self, warehouse: Warehouse, gated: bool, source: str | None = None, resume: bool = False):
+    ``source`` identifies the files that it builds from, and is recorded with each result. The marts are
+    built from the rows of the staging view, unless ``staged`` holds others.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        gated: bool,
+        source: str | None = None,
+        resume: bool = False,
+        staged: Draft | None = None,
+    ):
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._gated, self._source, self._resume = gated, source, resume
+        self._staged = staged
         self._outcomes: dict[Relation, Outcome] = {}
-        # The rows to build the marts from. Unless they are set, they are those of the staging view.
-        self.staged: Draft | None = None
 
     def run(self, models: Collection[Relation]) -> list[Outcome]:
         """Build the models in order, skipping those whose inputs didn't come out well."""
@@ -128,13 +137,14 @@ class _Build:
         if REPORT in models and self._is_due(REPORT):
             products = marts.join_star(self._warehouse.table(FACT), self._warehouse.table(DIMENSION))
             self._publish({REPORT: self._warehouse.draft(REPORT, product_quadrants(products))})
-        if self.staged:
-            self.staged.folder.remove()
+        if self._staged:
+            self._staged.folder.remove()
         return [self._outcomes[relation] for relation in (RAW, *MODELS) if relation in self._outcomes]
 
     def record(self, outcome: Outcome) -> None:
         self._outcomes[outcome.relation] = outcome
-        logger.info("%s: %s, %s rows", self._warehouse.name(outcome.relation), outcome.status, outcome.row_count)
+        status = "kept from an earlier run" if outcome.reused else outcome.status
+        logger.info("%s: %s, rows: %s", self._warehouse.name(outcome.relation), status, outcome.row_count)
         for result in outcome.rule_results:
             logger.log(logging.INFO if result.passed else logging.WARNING, "%s: %s", self._warehouse.env, result)
 
@@ -163,12 +173,13 @@ class _Build:
 
     def _stored_staging(self) -> Draft:
         """The staged rows, computed once for their checks and both marts."""
-        if self.staged is None:
+        if self._staged is None:
             folder = TableFolder(self._spark, scratch_folder(self._spark, "staged"))
-            self.staged = folder.draft(self._warehouse.table(STAGING))
-        return self.staged
+            self._staged = folder.draft(self._warehouse.table(STAGING))
+        return self._staged
 
     def _build_staging(self) -> None:
+        """Publish the view, check its rows, and only then record it as finished."""
         select = staging_view_sql(self._warehouse.name(RAW))
         self._warehouse.replace_view(STAGING, select)
         if not self._gated:
@@ -179,7 +190,7 @@ class _Build:
         self.record(outcome)
 
     def _build_star(self, models: list[Relation]) -> None:
-        read_once = len(models) == 1 and self.staged is None
+        read_once = len(models) == 1 and self._staged is None
         staged = self._warehouse.table(STAGING) if read_once else self._stored_staging().read()
         bucket_by = "product_id" if self._warehouse.size(RAW) >= MIN_RAW_BYTES_FOR_BUCKETS else None
 
@@ -205,14 +216,18 @@ class _Build:
         if FACT in drafts and DIMENSION not in drafts:
             tables[DIMENSION.name] = self._warehouse.table(DIMENSION)
         rules = {model.name: RULES[model.name] for model in drafts if model.name in RULES}
-        evaluate = quality_report(tables, rules).collect if rules else list
-        rows, *counts = run_together(self._spark, evaluate, *[tables[model.name].count for model in drafts])
+
+        def evaluate() -> list[RuleResult]:
+            return [RuleResult(*row) for row in quality_report(tables, rules).collect()] if rules else []
+
+        all_results, *counts = run_together(self._spark, evaluate, *[tables[model.name].count for model in drafts])
         outcomes = []
         for model, count in zip(drafts, counts, strict=True):
-            results = tuple(RuleResult(*row) for row in rows if row.table_name == model.name)
+            results = tuple(result for result in all_results if result.table_name == model.name)
             status = "ok" if all(result.passed for result in results) else "failed"
             outcomes.append(Outcome(model, status, count, results))
         return outcomes
 
     def _facts(self, outcome: Outcome) -> dict:
+        """What :meth:`reuse` needs to know of a finished relation in a later run."""
         return {"source": self._source, "rows": outcome.row_count, "rule_results": outcome.rule_results}

@@ -66,7 +66,7 @@ def _product_words(products: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _word_weights(words: DataFrame, sizes: DataFrame, products: int) -> DataFrame:
     """(word, category, weight) for the words that speak for a category. A word speaks for ten at most."""
-    counts = checkpoint(words.groupBy("word", "known_category").agg(F.sum("share").alias("inside")))
+    counts = materialize(words.groupBy("word", "known_category").agg(F.sum("share").alias("inside")), "word-counts")
     totals = counts.groupBy("word").agg(F.sum("inside").alias("total"))
     # The extra 2 in the denominator keeps a word that was seen once or twice from being sure of itself.
     weight = F.expr(f"ln((1 - size / ({products} + 2)) / (1 - inside / (total + 2)))")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.plans.staging import parse_listings
@@ -15,12 +15,17 @@ PERCENT_POINTS = (10, 25, 50, 75, 90, 99)
 _SKETCH_MERGERS = 256
 
 
+def _merger() -> Column:
+    """A key for merging sketches in two steps, so that no task receives one from every partition."""
+    return F.spark_partition_id() % _SKETCH_MERGERS
+
+
 def approx_distinct_products(export: DataFrame, feed: DataFrame) -> DataFrame:
     """Rows and estimated distinct products per category in the export, the feed and both 'combined'."""
 
     def sketches(raw: DataFrame, source: str) -> DataFrame:
         rows = parse_listings(raw).where("product_id IS NOT NULL")
-        return rows.groupBy("primary_category").agg(
+        return rows.groupBy("primary_category", _merger()).agg(
             F.explode(F.lit([source, "combined"])).alias("source_name"),
             F.count("*").alias("records"),
             F.hll_sketch_agg(F.xxhash64("product_id"), DISTINCT_SKETCH_BITS).alias("sketch"),
@@ -58,12 +63,11 @@ def frequent_listings(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     """The products that have at least one in ``one_in`` rows, and none with fewer than half as many.
 
     The frequent-items sketch never counts too low, and too high by under a third of that threshold.
-    Sketches are merged in two steps, so that no task receives one from every partition.
     """
     tracked = 10 * one_in
     partial = (
         raw.where("product_id IS NOT NULL")
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(_merger())
         .agg(F.count("*").alias("records"), F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"))
     )
     # Grouping by a constant gives no row for an empty table, where there would be no sketch to combine.

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Whatever is stored here outlives any executor, so a lost machine costs only its running tasks.
+Whatever is stored here outlives any executor, so no later step depends on a machine staying up.
 """
 
 import tempfile

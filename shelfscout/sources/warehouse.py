@@ -1,29 +1,26 @@
-"""One environment's stored tables, and their names in Spark's catalog.
+"""One environment's stored tables.
 
 The folders under the warehouse root are the truth; the catalog only points at them. A table is
 replaced by publishing a new version and then repointing its catalog entry, so readers get either
 the old rows or the new ones, and any session can reopen the warehouse from its root alone.
 """
 
-import hashlib
 import re
-import uuid
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfscout.functions.parsing import sql_text
 from shelfscout.session import shuffle_partitions
+from shelfscout.sources.catalog import Catalog
 from shelfscout.sources.files import Folder
-from shelfscout.sources.scratch import is_scratch, scratch_folder
+from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.table_folder import Draft, TableFolder, Version
 
 ENVIRONMENTS = ("dev", "prod")
 LAYERS = ("raw", "staging", "marts")
 
-_OWNER_PREFIX = "shelfscout warehouse at "
 _MAX_BUCKETS = 100_000
 
 
@@ -42,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.env = _identifier(env)
+        self._catalog = Catalog(spark, self.root)
         self._attach()
 
     @classmethod
@@ -57,6 +55,7 @@ class Warehouse:
         return f"{self.env}_{_identifier(relation.layer)}.{_identifier(relation.name)}"
 
     def folder(self, relation: Relation) -> TableFolder:
+        """Where a relation's versions lie."""
         return TableFolder(self.spark, f"{self.root}/{self.name(relation).replace('.', '/')}")
 
     def current(self, relation: Relation) -> Version | None:
@@ -65,7 +64,7 @@ class Warehouse:
 
     def table(self, relation: Relation) -> DataFrame:
         """The rows of a table or view."""
-        if self._owner(self.name(relation)) != self.root:
+        if not self._catalog.has(self.name(relation)):
             self._attach()
         return self.spark.table(self.name(relation))
 
@@ -93,10 +92,7 @@ class Warehouse:
             return self.folder(relation).draft(df)
         buckets = min(shuffle_partitions(self.spark), _MAX_BUCKETS)
         draft = self.folder(relation).empty_draft(df.schema, buckets=[bucket_by, buckets])
-        # Spark writes buckets only through its catalog. The table is external, so dropping it keeps the files.
-        temporary = f"{self.name(relation)}_draft_{uuid.uuid4().hex}"
-        df.write.bucketBy(buckets, bucket_by).saveAsTable(temporary, format="parquet", path=draft.folder.uri)
-        self.spark.sql(f"DROP TABLE {temporary}")
+        self._catalog.write_buckets(df, self.name(relation), draft.folder.uri, bucket_by, buckets)
         return draft
 
     def replace(self, relation: Relation, df: DataFrame, **facts) -> Version:
@@ -105,8 +101,9 @@ class Warehouse:
 
     def publish(self, relation: Relation, draft: Draft, **facts) -> Version:
         """Replace a table with rows that were drafted, and perhaps checked, before."""
-        version = self.folder(relation).publish(draft, **facts)
-        self._register(relation, version)
+        folder = self.folder(relation)
+        version = folder.publish(draft, **facts)
+        self._catalog.register(self.name(relation), folder, version)
         return version
 
     def create_if_missing(self, relation: Relation, schema: StructType) -> Version:
@@ -151,78 +148,13 @@ class Warehouse:
 
     def _attach(self) -> None:
         """Make the catalog show this warehouse. Views come after the tables they read, and go before them."""
-        namespaces = {layer: f"{self.env}_{layer}" for layer in LAYERS}
-        for namespace in reversed(namespaces.values()):
-            # Dropping a namespace removes its location, so that is not where the tables lie.
-            location = sql_text(f"{self.root}/_namespaces/{namespace}")
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-            for entry in self.spark.sql(f"SHOW TABLES IN {namespace}").collect():
-                name = f"{namespace}.{entry.tableName}"
-                owner = None if entry.isTemporary else self._owner(name)
-                if owner and owner != self.root and is_scratch(self.spark, owner):
-                    self._unregister(name)
-        for layer, namespace in namespaces.items():
-            for table in Folder(self.spark, f"{self.root}/{namespace}").names():
-                if version := self.current(Relation(layer, table)):
-                    self._register(Relation(layer, table), version)
-
-    def _owner(self, name: str) -> str | None:
-        """The root of the warehouse that made a catalog entry: '' for a foreign entry, None for no entry."""
-        if not self.spark.catalog.tableExists(name):
-            return None
-        return (self.spark.catalog.getTable(name).description or "").partition(_OWNER_PREFIX)[2]
-
-    def _shape(self, name: str) -> str | None:
-        """The digest of the columns and layout that a catalog table of ours was created with."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("shape")
-
-    def _unregister(self, name: str) -> None:
-        """Drop a catalog entry of ours. These are views and external tables, so no files go with them."""
-        kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        self.spark.sql(f"DROP {kind} {name}")
-
-    def _register(self, relation: Relation, version: Version) -> None:
-        """Point a relation's catalog entry at a version, in one step wherever Spark allows it."""
-        name, facts = self.name(relation), version.facts
-        owner = self._owner(name)
-        if owner not in (None, self.root) and not (owner and is_scratch(self.spark, owner)):
-            raise RuntimeError(f"{name} doesn't belong to the warehouse at {self.root}; use another environment")
-        comment = f"COMMENT {sql_text(_OWNER_PREFIX + self.root)}"
-        if "select" in facts:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} {comment} AS {facts['select']}")
-            return
-        location = f"LOCATION {sql_text(facts.get('linked', version.uri))}"
-        definition = _table_definition(version)
-        shape = hashlib.sha256(definition.encode()).hexdigest()
-        if owner == self.root and "partitions" not in facts and self._shape(name) == shape:
-            self.spark.sql(f"ALTER TABLE {name} SET {location}")
-            return
-        if owner:
-            self._unregister(name)
-        self.spark.sql(f"CREATE TABLE {name} {definition} {comment} {location} TBLPROPERTIES (shape = '{shape}')")
-        if facts.get("partitions"):
-            self._add_partitions(relation, facts["partition_column"], facts["partitions"])
-
-    def _add_partitions(self, relation: Relation, column: str, holders: Mapping[str, int]) -> None:
-        """Point each partition at the version that holds its rows."""
-        folder, clauses = self.folder(relation), []
-        for value, number in holders.items():
-            location = f"{folder.version(number).uri}/{column}={value}"
-            clauses.append(f"PARTITION ({column} = {sql_text(value)}) LOCATION {sql_text(location)}")
-        self.spark.sql(f"ALTER TABLE {self.name(relation)} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-
-def _table_definition(version: Version) -> str:
-    """A table's columns and layout, as ``CREATE TABLE`` takes them."""
-    if "partitions" in version.facts:
-        layout = f"PARTITIONED BY ({version.facts['partition_column']})"
-    elif "buckets" in version.facts:
-        column, buckets = version.facts["buckets"]
-        layout = f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS"
-    else:
-        # Appended batches lie in folders below the version's own.
-        layout = "OPTIONS (recursiveFileLookup 'true')"
-    return f"({version.schema.toDDL()}) USING parquet {layout}"
+        for layer in reversed(LAYERS):
+            self._catalog.open_namespace(f"{self.env}_{layer}")
+        for layer in LAYERS:
+            for name in Folder(self.spark, f"{self.root}/{self.env}_{layer}").names():
+                relation = Relation(layer, name)
+                if version := self.current(relation):
+                    self._catalog.register(self.name(relation), self.folder(relation), version)
 
 
 def _identifier(name: str) -> str:

@@ -23,7 +23,7 @@ def test_a_day_s_work(spark, shelfscout, tmp_path, capsys, caplog):
     queue = read_extract(spark, str(tmp_path / "queue")).orderBy("queue_position")
     assert [row.product_id for row in queue.collect()] == example.QUEUE_ORDER[:4]
 
-    assert shelfscout("refresh", bad, *warehouse) == 1
+    assert shelfscout("refresh", bad, *warehouse) == cli.GATE_REFUSED
     assert "stg_products.product_name:not_null" in caplog.text
 
     capsys.readouterr()
