@@ -27,7 +27,7 @@ def predict_fair_price(staged: DataFrame) -> Predictions:
     if training.where(F.col("log_price") > lowest).isEmpty():
         fitted = products.withColumn("prediction", lowest)
     else:
-        fitted = _regression().fit(training).transform(products)
+        fitted = _with_predictions(products)
 
     # No estimate goes beyond the prices that were seen.
     fair_price = F.exp(F.least(F.greatest("prediction", lowest), highest))
@@ -56,11 +56,16 @@ def _features(staged: DataFrame) -> DataFrame:
     )
 
 
-def _regression() -> Pipeline:
-    return Pipeline(
+def _with_predictions(products: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of ``log_price``, learned from the products that aren't held out."""
+    encoder = Pipeline(
         stages=[
             CountVectorizer(inputCol="terms", outputCol="has_term", vocabSize=MAX_TERMS, minDF=MIN_TERM_PRODUCTS),
             VectorAssembler(inputCols=["has_term", "stars", "log_ratings"], outputCol="features"),
-            LinearRegression(labelCol="log_price", solver="l-bfgs", regParam=0.05, maxIter=25, tol=1e-4),
         ]
-    )
+    ).fit(products.where("NOT held_out"))
+    # Stored without the name of each feature, or the vocabulary would be sent along in every iteration.
+    encoded = encoder.transform(products).drop("terms", "has_term").withMetadata("features", {})
+    encoded = materialize(encoded, "price-vectors")
+    regression = LinearRegression(labelCol="log_price", solver="l-bfgs", regParam=0.05, maxIter=25, tol=1e-4)
+    return regression.fit(encoded.where("NOT held_out")).transform(encoded)
