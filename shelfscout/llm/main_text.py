@@ -8,6 +8,7 @@ model learns from those, seeing each also with such marks hidden, so that it can
 """
 
 from functools import cached_property, partial
+from html import escape
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +97,7 @@ class _Layout:
         stops = np.fromiter((text.count(".") + text.count(",") for text in forest.texts), np.int64, len(nodes))
         marked, core = self.share_in(self.in_marked), self.share_in(self.in_core)
         has_marked = self.on_page(self.in_marked)
-        markup = [np.where(has_marked, marked, -1), np.where(has_marked, -1, core), self.share_in(self.in_furniture), forest.mark]
-        markup.append(self.on_page(forest.mark == FURNITURE))
+        markup = [np.where(has_marked, marked, core), has_marked, self.share_in(self.in_furniture), forest.mark]
         density = [self.chars, self.chars / page_chars, self.chars / np.maximum(blocks, 1), self.link_density]
         density += [self.chars / (forest.end - nodes), forest.subtree_sums(stops) / np.maximum(self.chars, 1)]
         before = np.cumsum(self.own_chars) - self.own_chars
@@ -162,7 +162,7 @@ def _examples(pages: pa.Array, truths: pa.Array) -> tuple:
 
 
 def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Labelled nodes of a page as it is, with some or all marks hidden, and with parts of it marked as furniture."""
+    """Labelled nodes of a page as it is, with some or all marks hidden, and with parts or all of it as furniture."""
     forest, random = parse_pages([page]), np.random.default_rng(xxh3_64_intdigest(page.encode()))
     layout, mark = _Layout(forest), forest.mark
     if truth is None:
@@ -173,12 +173,23 @@ def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     # Comments and notices look like any paragraph, so the trees must see that a mark alone can decide.
     demoted = labels & ~layout.is_text & (mark == UNMARKED) & (forest.depth > 0) & (random.random(len(mark)) < 0.25)
     with_demoted, without_demoted = np.where(demoted, FURNITURE, mark), layout.share_in(labels & ~forest.within(demoted)) > 0
+    # Furniture inside an article keeps its mark, as nothing else could tell it from the article.
+    inner_furniture = (mark == FURNITURE) & forest.within(mark >= MAIN)
     views = [
         (mark, labels),
         (with_demoted, without_demoted),
         (np.where(with_demoted == FURNITURE, FURNITURE, UNMARKED), without_demoted),
-        (np.where((mark == FURNITURE) & ~forest.within(mark >= MAIN), UNMARKED, mark), labels),
-        (np.full(len(mark), UNMARKED), labels),
+        (np.where((mark == FURNITURE) & ~inner_furniture, UNMARKED, mark), labels),
+        (np.where(inner_furniture, FURNITURE, UNMARKED), labels),
+        (np.where(layout.is_text, UNMARKED, FURNITURE), np.zeros_like(labels)),
     ]
     nodes = random.permutation(np.flatnonzero(layout.chars > 0))[:MAX_NODES_PER_VIEW]
-    return [(_Layout(forest._replace(mark=marks)).features()[nodes], wanted[nodes]) for marks, wanted in views]
+    examples = [(_Layout(forest._replace(mark=marks)).features()[nodes], wanted[nodes]) for marks, wanted in views]
+    return [*examples, _excerpt([forest.texts[node] for node in nodes if labels[node] and layout.is_text[node]], random)]
+
+
+def _excerpt(blocks: list[str], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A few main blocks as a page of their own, which shows that a page needn't have any furniture."""
+    opening, separator = random.choice(["", "<p>", "<h1>", "<div><p>"]), random.choice(["<br>", "</h1><p>"])
+    layout = _Layout(parse_pages([opening + separator.join(map(escape, blocks[: random.integers(1, 4)]))]))
+    return layout.features(), layout.chars > 0
