@@ -6,6 +6,8 @@ only, about one for every sixteen words, and the words around a shared anchor ar
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,34 +54,45 @@ class Winnowing:
         return ids.take(owners), grams[positions].view(np.int64), *places
 
     def extend(self, own: pa.BinaryArray, source: pa.BinaryArray, *columns: pa.Array) -> tuple:
-        """For each chain: the repeats that its seeds extend to, and the windows that they leave unexplained."""
-        repeats, unexplained = [], []
-        rows = zip(values_of(own), values_of(source), *[column.to_pylist() for column in columns], strict=True)
-        for own_bytes, source_bytes, start, source_offset, seeds, crowded in rows:
+        """(doc_id, source_id, digest, starts, length) for some chains, given the word hashes of both sides.
+
+        A row without a digest is a repeat that seeds extended to. One with a digest is a window that they left
+        unexplained, with all the places where the chain has it.
+        """
+        doc_ids, source_ids, *details = columns
+        found = []
+        chains = zip(values_of(own), values_of(source), *[column.to_pylist() for column in details], strict=True)
+        for number, (own_bytes, source_bytes, start, source_start, runs, crowded) in enumerate(chains):
             own_words, source_words = np.frombuffer(own_bytes, np.uint64), np.frombuffer(source_bytes, np.uint64)
-            aligned = slice(source_offset, source_offset + len(source_words))
-            equal = np.zeros(len(own_words), bool)
-            equal[aligned] = own_words[aligned] == source_words
-            matches = self._maximal_matches(equal, np.array(seeds) - start)
-            repeats.append([(start + first, start + end) for first, end in matches])
-            unexplained.append(self._other_windows(own_bytes, start, matches) if crowded else [])
-        return repeats, unexplained
+            explained = np.zeros(len(own_words) - self.min_words + 1, bool)
+            for run in runs:
+                offset = run["first_window"] - start
+                stretch = own_words[offset : run["last_window"] - start + self.min_words]
+                equal = _aligned_equal(stretch, source_words, run["first_window"] + run["shift"] - source_start)
+                for first, end in self._maximal_matches(equal, np.array(run["seeds"]) - run["first_window"]):
+                    explained[offset + first : offset + end - self.min_words + 1] = True
+            edges = np.flatnonzero(np.diff(explained, prepend=False, append=False)).tolist()
+            for first, after in zip(edges[::2], edges[1::2], strict=True):
+                found.append((number, None, [start + first], after - 1 - first + self.min_words))
+            if crowded:
+                windows = self._windows(own_bytes, np.flatnonzero(~explained).tolist(), start)
+                found += [(number, digest, starts, self.min_words) for digest, starts in windows.items()]
+        numbers, *values = zip(*found, strict=True) if found else [[]] * 4
+        return doc_ids.take(np.array(numbers, int)), source_ids.take(np.array(numbers, int)), *values
 
     def _maximal_matches(self, equal: np.ndarray, seeds: np.ndarray) -> list[tuple[int, int]]:
         """Extend each seed both ways, up to the nearest words that differ, and keep what is long enough."""
-        stops = np.concatenate([[-1], np.flatnonzero(~equal), [len(equal)]])
-        after = np.unique(np.searchsorted(stops, seeds))
-        matches = zip((stops[after - 1] + 1).tolist(), stops[after].tolist(), strict=True)
+        stops = [-1, *np.flatnonzero(~equal).tolist(), len(equal)]
+        matches = [(stops[after - 1] + 1, stops[after]) for after in {bisect_left(stops, seed) for seed in seeds.tolist()}]
         return [(first, end) for first, end in matches if end - first >= self.min_words]
 
-    def _other_windows(self, hashes: bytes, start: int, matches: list[tuple[int, int]]) -> list[tuple[int, bytes]]:
-        is_open = np.ones(len(hashes) // _HASH_BYTES - self.min_words + 1, bool)
-        for first, end in matches:
-            is_open[first : end - self.min_words + 1] = False
-        return [
-            (start + offset, xxh3_128_digest(hashes[offset * _HASH_BYTES : (offset + self.min_words) * _HASH_BYTES]))
-            for offset in np.flatnonzero(is_open).tolist()
-        ]
+    def _windows(self, hashes: bytes, offsets: list[int], start: int) -> dict[bytes, list[int]]:
+        """The places of some windows, by a 128-bit digest of their words."""
+        places = defaultdict(list)
+        for offset in offsets:
+            window = hashes[offset * _HASH_BYTES : (offset + self.min_words) * _HASH_BYTES]
+            places[xxh3_128_digest(window)].append(start + offset)
+        return places
 
 
 DEFAULT_WINNOWING = Winnowing()
@@ -127,12 +140,17 @@ def find_repeats(texts: DataFrame, winnowing: Winnowing = DEFAULT_WINNOWING) ->
     words = materialize(join_lookup(texts, involved, ["doc_id"], "left_semi").select("doc_id", hashed), "words")
     extended = materialize(_extend(chains, words, winnowing), "extended")
 
-    direct = extended.where("source_id < doc_id").select("doc_id", "source_id", F.inline("repeats"))
-    windows = extended.select("doc_id", F.inline("unexplained"))
-    holders = windows.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    windows = extended.where("digest IS NOT NULL").drop("source_id")
+    holders = windows.groupBy("digest").agg(F.min("doc_id").alias("source_id"), *_spread())
     shared = materialize(holders.where("source_id < last").drop("last"), "shared-windows")
-    later = join_spread(windows, shared, shared, "digest").where("source_id < doc_id")
-    return direct.union(later.select("doc_id", "source_id", "start", F.col("start") + winnowing.min_words))
+    repeats = extended.where("digest IS NULL").unionByName(join_spread(windows, shared.drop("n"), shared, "digest"))
+    starts = repeats.where("source_id < doc_id").withColumn("start", F.explode("starts"))
+    return starts.select("doc_id", "source_id", "start", (F.col("start") + F.col("length")).alias("end"))
+
+
+def _spread() -> list[Column]:
+    """Aggregates: the last document that has something, and how often it occurs."""
+    return [F.max("doc_id").alias("last"), F.count("*").alias("n")]
 
 
 def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
@@ -141,46 +159,50 @@ def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     schema = f"doc_id {id_type}, anchor long, position int, first_window int, last_window int"
     anchors = materialize(flat_map(texts.select(as_bytes("text"), "doc_id"), winnowing.anchors, schema), "anchors")
     place = F.struct("doc_id", "position")
-    holders = anchors.groupBy("anchor").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    holders = anchors.groupBy("anchor").agg(F.min(place).alias("first"), *_spread())
     shared = materialize(holders.where("first.doc_id < last").drop("last"), "shared-anchors")
     seeds = join_spread(anchors, shared, shared, "anchor").where(place != F.col("first"))
-    return seeds.withColumns(
-        {"source_id": F.col("first.doc_id"), "shift": F.col("first.position") - F.col("position"), "crowded": F.col("n") > 2}
-    )
+    source = ["first.doc_id AS source_id", "first.position AS source_position", "first.position - position AS shift"]
+    return seeds.selectExpr("doc_id", "position", "first_window", "last_window", *source, "n > 2 AS crowded")
 
 
 def _chain(seeds: DataFrame) -> DataFrame:
-    """Merge neighbouring seeds that point to the same alignment, so that their words are compared once."""
-    alignment = ("source_id", "shift", "crowded")
+    """Merge neighbouring seeds that point to one stretch of one source, so that their words are moved once.
+
+    Seeds of one alignment form a run. A chain has several runs where a text repeats itself, seed after seed.
+    """
     in_order = Window.partitionBy("doc_id").orderBy("first_window")
-    continues = F.lag(F.struct(*alignment, (F.col("last_window") + 1).alias("first_window"))).over(in_order)
-    opens = F.when(~continues.eqNullSafe(F.struct(*alignment, "first_window")), F.col("first_window"))
-    numbered = seeds.withColumn("opens", opens).withColumn("start", F.max("opens").over(in_order))
-    return numbered.groupBy("doc_id", "start", *alignment).agg(
-        F.max("last_window").alias("last_window"), F.collect_list("position").alias("seeds")
+
+    def same(column: str) -> Column:
+        return F.lag(column).over(in_order) == F.col(column)
+
+    adjacent = same("source_id") & (F.lag("last_window").over(in_order) + 1 == F.col("first_window"))
+    continues = {"run": adjacent & same("shift"), "start": adjacent & (same("shift") | same("source_position"))}
+    opened = seeds.withColumns({name: F.when(goes_on, None).otherwise(F.col("first_window")) for name, goes_on in continues.items()})
+    numbered = opened.withColumns({name: F.max(name).over(in_order) for name in continues})
+    runs = numbered.groupBy("doc_id", "source_id", "start", F.col("run").alias("first_window"), "shift").agg(
+        F.max("last_window").alias("last_window"), F.collect_list("position").alias("seeds"), F.bool_or("crowded").alias("crowded")
+    )
+    return runs.groupBy("doc_id", "source_id", "start").agg(
+        F.max("last_window").alias("last_window"),
+        F.greatest(F.min(F.col("first_window") + F.col("shift")), F.lit(0)).alias("source_start"),
+        F.max(F.col("last_window") + F.col("shift")).alias("source_last_window"),
+        F.collect_list(F.struct("first_window", "last_window", "shift", "seeds")).alias("runs"),
+        F.bool_or("crowded").alias("crowded"),
     )
 
 
 def _extend(chains: DataFrame, words: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Put each chain's words beside the source's. Only the stretch that the chain's windows cover is moved."""
-    start, end = F.col("start"), F.col("last_window") + winnowing.min_words
-    own = chains.join(words, "doc_id").withColumn("own", _stretch(start, end)).drop("words")
+    """Put each chain's words beside the source's. Only the stretches that the chain's windows cover are moved."""
+    own_words = _stretch(F.col("start"), F.col("last_window") + winnowing.min_words)
+    source_words = _stretch(F.col("source_start"), F.col("source_last_window") + winnowing.min_words)
+    own = chains.join(words, "doc_id").withColumn("own", own_words).drop("words")
     sizes = checkpoint(chains.groupBy("source_id").agg(F.count("*").alias("n")))
     sources = words.withColumnRenamed("doc_id", "source_id").join(sizes, "source_id", "left_semi")
-    source_start = F.greatest(start + F.col("shift"), F.lit(0))
-    result = per_row(
-        winnowing.extend,
-        f"repeats {_SPANS}, unexplained array<struct<start:int,digest:binary>>",
-        F.col("own"),
-        F.col("source"),
-        start,
-        source_start - start - F.col("shift"),
-        F.col("seeds"),
-        F.col("crowded"),
-    )
     both = join_spread(own, sources, sizes, "source_id")
-    both = both.withColumn("source", _stretch(source_start, end + F.col("shift"))).drop("words")
-    return both.withColumn("result", result).select("doc_id", "source_id", "result.*")
+    sides = both.select("own", source_words, "doc_id", "source_id", "start", "source_start", "runs", "crowded")
+    ids = chains.select("doc_id", "source_id").schema.toNullable().toDDL()
+    return flat_map(sides, winnowing.extend, f"{ids}, digest binary, starts array<int>, length int")
 
 
 def _stretch(start: Column, end: Column) -> Column:
@@ -207,6 +229,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _aligned_equal(words: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray:
+    """Whether ``words[i]`` equals ``source[i + shift]``; false where the source has no such word."""
+    first, end = max(-shift, 0), min(len(words), len(source) - shift)
+    equal = np.zeros(len(words), bool)
+    equal[first:end] = words[first:end] == source[first + shift : end + shift]
+    return equal
+
+
 def _word_hashes(texts: pa.BinaryArray) -> tuple:
     words = split_words(texts)
     return ([each.tobytes() for each in np.split(words.hashes(), words.bounds[1:-1])],)
