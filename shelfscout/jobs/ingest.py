@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.jobs.relations import RAW, REJECTED
 from shelfscout.session import run_together
-from shelfscout.sources.csv_exports import EXPORT_PATTERN, RECORD_FIELDS, ExportFiles, list_exports
-from shelfscout.sources.files import Folder
+from shelfscout.sources.csv_exports import RECORD_FIELDS, ExportFiles, file_name, list_exports
 from shelfscout.sources.table_folder import Draft
 from shelfscout.sources.warehouse import Warehouse
 
@@ -28,10 +28,14 @@ class LoadAudit:
     file_count: int
     row_count: int
     rejected_count: int
+    ignored_count: int
 
 
 def draft_records(warehouse: Warehouse, files: ExportFiles) -> tuple[Draft, Draft]:
     """Drafts for the raw table and for the rejected records, from one reading of the files."""
+    if files.ignored_count:
+        examples = [row.path for row in files.listing.where("separator IS NULL").take(3)]
+        logger.warning("%d landed files are no exports and aren't loaded, such as %s", files.ignored_count, examples)
     accepted, rejected = warehouse.folder(RAW).draft_split(files.records(), F.col("rejected_record").isNull())
     return accepted.select(RAW_SCHEMA), rejected.select(REJECTED_SCHEMA)
 
@@ -51,9 +55,22 @@ def load_exports(warehouse: Warehouse, *folders: str, files: ExportFiles | None
         env=warehouse.env,
         table_name=warehouse.name(RAW),
         location=version.uri,
-        file_count=sum(Folder(spark, folder).count_matching(EXPORT_PATTERN) for folder in folders),
+        file_count=files.file_count,
         row_count=row_count,
         rejected_count=rejected_count,
+        ignored_count=files.ignored_count,
     )
     logger.info("Loaded %s", audit)
     return audit
+
+
+def file_audit(warehouse: Warehouse, files: ExportFiles) -> DataFrame:
+    """Every landed file as 'loaded' or 'ignored', with the records stored and rejected from it by the last load."""
+    audit = files.listing.select(F.col("path").alias("source_file"), F.col("separator").isNotNull().alias("loaded"))
+    for relation, name in ((RAW, "row_count"), (REJECTED, "rejected_count")):
+        counts = warehouse.table(relation).groupBy("source_file").agg(F.count("*").alias(name))
+        audit = audit.join(counts, "source_file", "left")
+        audit = audit.withColumn(name, F.when(F.col("loaded"), F.coalesce(name, F.lit(0))))
+    status = F.when(F.col("loaded"), "loaded").otherwise("ignored").alias("status")
+    landed_name = file_name("source_file").alias("landed_name")
+    return audit.select("source_file", landed_name, status, "row_count", "rejected_count")

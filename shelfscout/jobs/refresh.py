@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.jobs.ingest import load_exports
@@ -18,7 +19,7 @@ from shelfscout.plans.quality import RULES, quality_report, with_broken_rules
 from shelfscout.plans.report import product_quadrants
 from shelfscout.plans.staging import staging_view_sql
 from shelfscout.session import map_together, run_together
-from shelfscout.sources.csv_exports import ExportFiles, list_exports
+from shelfscout.sources.csv_exports import SEPARATORS, ExportFiles, list_exports
 from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.table_folder import Draft, TableFolder
 from shelfscout.sources.warehouse import Relation, Warehouse
@@ -28,6 +29,7 @@ logger = logging.getLogger(__name__)
 # From this size on, the dimension and the fact table are bucketed, so that the report joins them without
 # a shuffle. Below it, buckets would only make many tiny files.
 MIN_RAW_BYTES_FOR_BUCKETS = 128 * 2**20
+RAW_BYTES_PER_BUCKET = 128 * 2**20
 
 _STAR = {DIMENSION: marts.dim_products, FACT: marts.fct_product_metrics}
 
@@ -75,16 +77,33 @@ def require_passed(outcomes: Collection[Outcome]) -> None:
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, *folders: str, models: Collection[Relation] = MODELS, gated: bool = True, resume: bool = False
+    warehouse: Warehouse,
+    *folders: str,
+    separators: Mapping[str, str] = SEPARATORS,
+    models: Collection[Relation] = MODELS,
+    gated: bool = True,
+    resume: bool = False,
 ) -> list[Outcome]:
     """Load the CSV exports in ``folders`` and build the models on them: one outcome for raw and for each model.
 
+    ``separators`` maps file name patterns to field separators; names that end in ``.gz`` are decompressed.
     With ``resume``, relations that an earlier run finished from the very same files are kept.
     """
-    files = ExportFiles(list_exports(warehouse.spark, folders))
+    files = ExportFiles(list_exports(warehouse.spark, folders), separators)
+    return refresh_from_files(warehouse, files, models, gated, resume)
+
+
+def refresh_from_files(
+    warehouse: Warehouse,
+    files: ExportFiles,
+    models: Collection[Relation] = MODELS,
+    gated: bool = True,
+    resume: bool = False,
+) -> list[Outcome]:
+    """:func:`refresh_warehouse` for a listing that was already taken."""
     build = _Build(warehouse, gated, source=files.fingerprint, resume=resume)
     if not build.reuse(RAW):
-        build.record(Outcome(RAW, "ok", load_exports(warehouse, *folders, files=files).row_count))
+        build.record(Outcome(RAW, "ok", load_exports(warehouse, files=files).row_count))
     return build.run(models)
 
 
@@ -135,8 +154,7 @@ class _Build:
         if star := [model for model in _STAR if model in models and self._is_due(model)]:
             self._build_star(star)
         if REPORT in models and self._is_due(REPORT):
-            products = marts.join_star(self._warehouse.table(FACT), self._warehouse.table(DIMENSION))
-            self._publish({REPORT: self._warehouse.draft(REPORT, product_quadrants(products))})
+            self._build_report()
         if self._staged:
             self._staged.folder.remove()
         return [self._outcomes[relation] for relation in (RAW, *MODELS) if relation in self._outcomes]
@@ -174,10 +192,12 @@ class _Build:
     def _stored_staging(self) -> Draft:
         """The staged rows, computed once for their checks and both marts."""
         if self._staged is None:
-            folder = TableFolder(self._spark, scratch_folder(self._spark, "staged"))
-            self._staged = folder.draft(self._warehouse.table(STAGING))
+            self._staged = self._store(self._warehouse.table(STAGING), "staged")
         return self._staged
 
+    def _store(self, rows: DataFrame, label: str) -> Draft:
+        return TableFolder(self._spark, scratch_folder(self._spark, label)).draft(rows)
+
     def _build_staging(self) -> None:
         """Publish the view, check its rows, and only then record it as finished."""
         select = staging_view_sql(self._warehouse.name(RAW))
@@ -192,13 +212,22 @@ class _Build:
     def _build_star(self, models: list[Relation]) -> None:
         read_once = len(models) == 1 and self._staged is None
         staged = self._warehouse.table(STAGING) if read_once else self._stored_staging().read()
-        bucket_by = "product_id" if self._warehouse.size(RAW) >= MIN_RAW_BYTES_FOR_BUCKETS else None
+        raw_bytes = self._warehouse.size(RAW)
+        # A power of two, so that the count seldom changes between refreshes.
+        count = 2 ** (raw_bytes // RAW_BYTES_PER_BUCKET).bit_length()
+        buckets = ("product_id", count) if raw_bytes >= MIN_RAW_BYTES_FOR_BUCKETS else None
 
         def write(model: Relation) -> Draft:
-            return self._warehouse.draft(model, _STAR[model](staged), bucket_by)
+            return self._warehouse.draft(model, _STAR[model](staged), buckets)
 
         self._publish(map_together(self._spark, write, models))
 
+    def _build_report(self) -> None:
+        """The star is joined once, for both the category means and the rows that are compared with them."""
+        products = self._store(marts.join_star(self._warehouse.table(FACT), self._warehouse.table(DIMENSION)), "star")
+        self._publish({REPORT: self._warehouse.draft(REPORT, product_quadrants(products.read()))})
+        products.folder.remove()
+
     def _publish(self, drafts: Mapping[Relation, Draft]) -> None:
         """Check drafted tables and publish those that pass."""
         for outcome in self._check(drafts):

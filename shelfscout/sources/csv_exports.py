@@ -5,25 +5,29 @@ line breaks inside quotes. Landed exports differ in column order and can be huge
 :class:`ExportFiles` divides them into byte ranges and reads each range by its own file's header.
 """
 
+import fnmatch
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.fs as arrow_fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscout.session import ship_with_tasks
 from shelfscout.sources import csv_pieces
 from shelfscout.sources.files import KEEP_OLD_FILES, Folder
 from shelfscout.sources.scratch import checkpoint_measured
-from shelfscout.sources.tables import LISTING_COLUMNS
+from shelfscout.sources.tables import LISTING_COLUMNS, small_table
 
 ship_with_tasks(csv_pieces.__name__)
 
 # Header names that get a column of their own. Any others are kept in the map ``other_columns``.
 EXPORT_COLUMNS = (*LISTING_COLUMNS, "about_product", "img_link", "promo_badge")
 RECORD_FIELDS = f"source_file string, {' string, '.join(EXPORT_COLUMNS)} string, other_columns map<string,string>"
-EXPORT_PATTERN = "*.csv"
+# Which files are exports, and their field separator. Case is ignored, and the first pattern that fits counts.
+SEPARATORS = {"*.csv": ",", "*.csv.gz": ","}
 
 # Options for reading and writing: standard quoting, with values kept exactly as they are.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -56,9 +60,20 @@ def land_exports(files: DataFrame, landing: str, environments: Sequence[str]) ->
 
 
 def list_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The path, size and modification time of each export in some folders. No content is read."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", EXPORT_PATTERN)
-    return reader.load(list(folders)).drop("content")
+    """The path, modification time and size of everything in some folders; a subfolder has no size.
+
+    It is taken the way the files will be read, through Arrow. Spark's own listing would pass over names
+    that begin with an underscore, and could succeed where the reading tasks have no access.
+    """
+    rows = []
+    for folder in (Folder(spark, folder).uri for folder in folders):
+        try:
+            files, path = csv_pieces.locate(folder)
+            entries = files.get_file_info(arrow_fs.FileSelector(path))
+        except (OSError, pa.ArrowException) as error:
+            raise OSError(f"Can't list {folder}. Exports are read by Arrow, without Hadoop's settings") from error
+        rows += [(f"{folder}/{entry.base_name}", entry.mtime, entry.size) for entry in entries]
+    return small_table(spark, rows, "path string, modificationTime timestamp, length bigint")
 
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,18 +82,36 @@ def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**KEEP_OLD_FILES)
-    return reader.option("pathGlobFilter", EXPORT_PATTERN).load(folder).drop("content")
+    return reader.load(folder).drop("content")
+
+
+def file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
 
 
 class ExportFiles:
-    """A fixed set of exports, given as rows of :func:`list_exports`."""
+    """A fixed set of landed files, given as rows of :func:`list_exports`.
+
+    ``listing`` adds each file's ``separator``, which is null for one that is ignored: a subfolder, a name that
+    begins with a dot, as unfinished uploads do, or a name that fits none of the ``separators``.
+    """
 
-    def __init__(self, listing: DataFrame):
+    def __init__(self, listing: DataFrame, separators: Mapping[str, str] = SEPARATORS):
+        if any(len(separator.encode()) != 1 or separator in '"\r\n' for separator in separators.values()):
+            raise ValueError("A separator is one ASCII character other than a quote or a line end")
         self._cores = listing.sparkSession.sparkContext.defaultParallelism
-        identity = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        self._files, (total, largest, digest) = checkpoint_measured(
-            listing.coalesce(self._cores), F.sum("length"), F.max("length"), identity
+        name = file_name("path")
+        separator = F.when(F.col("length").isNull() | name.startswith("."), F.lit(None).cast("string"))
+        for pattern, character in separators.items():
+            separator = separator.when(name.rlike(f"(?i)^{fnmatch.translate(pattern)}"), character)
+        is_export = F.col("separator").isNotNull()
+        size = F.when(is_export, F.col("length"))
+        identity = F.bit_xor(F.when(is_export, F.xxhash64("path", "length", "modificationTime", "separator")))
+        measures = (F.sum(size), F.max(size), identity, F.count_if(is_export), F.count_if(~is_export))
+        self.listing, (total, largest, digest, self.file_count, self.ignored_count) = checkpoint_measured(
+            listing.coalesce(self._cores).withColumn("separator", separator), *measures
         )
+        self._files = self.listing.where(is_export)
         self._total_bytes, self._largest_bytes = total or 0, largest or 0
         self.fingerprint = f"{self._total_bytes}:{digest}"
 
@@ -86,7 +119,7 @@ class ExportFiles:
         """One row per record: ``source_file``, ``file_id``, the export columns and ``other_columns``.
 
         A record with more or fewer fields than its header has only its text, in ``rejected_record``.
-        ``file_id`` is the number that ends the file's name, if there is one.
+        ``file_id`` is the number before the file's extensions, if there is one.
         """
         # Keep every core busy, unless that makes the pieces tiny or larger than a task should hold.
         piece_bytes = piece_bytes or min(max(self._total_bytes // self._cores, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
@@ -95,25 +128,31 @@ class ExportFiles:
         read = partial(csv_pieces.read_pieces, known=EXPORT_COLUMNS)
         pieces = self._pieces(piece_bytes, tasks).repartition(tasks)
         records = pieces.mapInArrow(read, f"{RECORD_FIELDS}, rejected_record string")
-        file_id = F.regexp_extract(F.substring_index("source_file", "/", -1), r"(?:^|_)(-?\d+)\.csv$", 1)
+        file_id = F.regexp_extract(file_name("source_file"), r"(?:^|_)(-?\d+)(?:\.[A-Za-z]+)+$", 1)
         return records.select(F.nullif(file_id, F.lit("")).try_cast("bigint").alias("file_id"), "*")
 
     def _pieces(self, piece_bytes: int, tasks: int) -> DataFrame:
-        """Byte ranges, each marked with whether its edges lie inside a quoted field."""
-        is_large = F.col("length") > piece_bytes
-        outside = {"starts_in_quotes": F.lit(False), "ends_in_quotes": F.lit(False)}
-        whole = self._files.where(~is_large).selectExpr("path", "0L AS start", "length AS end").withColumns(outside)
+        """Byte ranges, each marked with whether its first line starts inside a quoted field.
+
+        A compressed file can only be read from its beginning, so it is one piece, which its task streams.
+        """
+        is_divided = (F.col("length") > piece_bytes) & ~F.lower("path").endswith(csv_pieces.COMPRESSED_ENDING)
+        whole = self._files.where(~is_divided).selectExpr(
+            "path", "separator", "0L AS start", "bigint(NULL) AS end", "false AS starts_in_quotes"
+        )
         if self._largest_bytes <= piece_bytes:
             return whole
         starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(piece_bytes)))
-        counted = (
-            self._files.where(is_large)
-            .withColumn("start", starts)
-            .select("path", "start", F.least(F.col("start") + piece_bytes, "length").alias("end"))
-            .repartition(tasks)
-            .mapInArrow(csv_pieces.count_quotes, "path string, start bigint, end bigint, quotes bigint")
-        )
-        # Quotes come in pairs, escaped ones too, so an odd number so far means a field is open.
-        so_far = F.sum("quotes").over(Window.partitionBy("path").orderBy("start"))
-        edges = {"starts_in_quotes": (so_far - F.col("quotes")) % 2 == 1, "ends_in_quotes": so_far % 2 == 1}
-        return whole.unionByName(counted.withColumns(edges).drop("quotes"))
+        ranges = self._files.where(is_divided).withColumn("start", starts)
+        ranges = ranges.select("path", "separator", "start", (F.col("start") + piece_bytes).alias("end"))
+        schema = f"{ranges.schema.toDDL()}, from_outside boolean, from_inside boolean"
+        traced = ranges.repartition(tasks).mapInArrow(csv_pieces.trace_quotes, schema)
+
+        # A range either settles the state whatever it was, or else keeps or flips it. The state at a range's
+        # start is thus that of the last range that settled it, flipped once for each flipping range since.
+        earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        flipped = F.count_if(F.col("from_outside") & ~F.col("from_inside")).over(earlier) % 2 == 1
+        settled = F.when(F.col("from_outside") == F.col("from_inside"), F.col("from_outside") != F.col("flipped"))
+        inside = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False)) != F.col("flipped")
+        placed = traced.withColumn("flipped", flipped).withColumn("starts_in_quotes", inside)
+        return whole.unionByName(placed.select(whole.columns))

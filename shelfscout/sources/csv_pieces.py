@@ -2,10 +2,14 @@
 
 import codecs
 import csv
+import gzip
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +17,10 @@ import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 import pyarrow.fs as arrow_fs
 
-_SCAN_BYTES = 2**16
+COMPRESSED_ENDING = ".gz"
+
+_BLOCK_BYTES = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
-_QUOTE_OR_LINE_END = re.compile(rb'["\n]')
 _LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
 
@@ -38,43 +43,79 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of quote characters in each (path, start, end) range."""
+def ends_in_quotes(lines: bytes, separator: str, starts_in_quotes: bool = False) -> bool:
+    """Whether a quoted field is open after some whole lines.
+
+    This is the parser's own rule: a quote opens a field only as its first character, and is data elsewhere.
+    """
+    lines = b'"' + lines if starts_in_quotes else lines
+    within_field = b"[^%s\\n]" % re.escape(separator.encode())
+    closed = rb'(?:[^"]++|(?<=%s)"|"(?:[^"]++|"")*+")*+' % within_field
+    return re.match(closed, lines).end() < len(lines)
+
+
+def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add, for each piece, whether its lines end inside quotes if they start outside, and if they start inside.
+
+    A piece has the lines whose preceding line end lies between its ``start`` and ``end``.
+    """
     for batch in batches:
-        counts = []
+        outcomes = []
         for piece in batch.to_pylist():
-            files, path = locate(piece["path"])
-            with files.open_input_file(path) as file:
-                counts.append(file.read_at(piece["end"] - piece["start"], piece["start"]).count(b'"'))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
-
-
-def _next_record(file: pa.NativeFile, offset: int, in_quotes: bool) -> int:
-    """The offset just past the first line end that is at or after ``offset`` and outside quotes."""
-    size = file.size()
-    while offset < size:
-        for match in _QUOTE_OR_LINE_END.finditer(file.read_at(min(_SCAN_BYTES, size - offset), offset)):
-            if match[0] == b'"':
-                in_quotes = not in_quotes
-            elif not in_quotes:
-                return offset + match.end()
-        offset += _SCAN_BYTES
-    return size
-
-
-def _read_header(file: pa.NativeFile) -> tuple[list[str], int]:
-    """The column names on the first line that isn't blank, and the offset past that line."""
-    start = 0
-    while start < file.size():
-        end = _next_record(file, start, False)
-        line = file.read_at(end - start, start).removeprefix(codecs.BOM_UTF8).decode(errors="replace")
-        if names := next(csv.reader(io.StringIO(line, newline="")), None):
-            return names, end
-        start = end
-    return [], start
-
-
-def _parse(body: bytes, width: int) -> tuple[list[pa.Array], list[str]]:
+            with _open(piece["path"]) as file:
+                if piece["start"]:
+                    file.seek(piece["start"])
+                    file.readline()
+                lines = file.read(piece["end"] - file.tell()) + file.readline() if file.tell() <= piece["end"] else b""
+            outcomes.append([ends_in_quotes(lines, piece["separator"], inside) for inside in (False, True)])
+        for name, column in zip(("from_outside", "from_inside"), zip(*outcomes, strict=True), strict=True):
+            batch = batch.append_column(name, pa.array(column))
+        yield batch
+
+
+@contextmanager
+def _open(uri: str) -> Iterator[BinaryIO]:
+    """A file's content, decompressed if need be, from just past its byte-order mark."""
+    files, path = locate(uri)
+    with io.BufferedReader(files.open_input_file(path)) as stored:
+        file = gzip.GzipFile(fileobj=stored) if uri.lower().endswith(COMPRESSED_ENDING) else stored
+        if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+            file.seek(0)
+        yield file
+
+
+def _rest_of_record(file: BinaryIO, separator: str, in_quotes: bool) -> Iterator[bytes]:
+    """The next lines, up to the first that ends outside quotes."""
+    while line := file.readline():
+        yield line
+        if not (in_quotes := ends_in_quotes(line, separator, in_quotes)):
+            return
+
+
+def _read_header(file: BinaryIO, separator: str) -> list[str]:
+    """The column names in the first record that isn't blank."""
+    while record := b"".join(_rest_of_record(file, separator, False)):
+        if names := next(csv.reader(io.StringIO(record.decode(errors="replace"), newline=""), delimiter=separator)):
+            return names
+    return []
+
+
+def _blocks(file: BinaryIO, piece: dict) -> Iterator[bytes]:
+    """The whole records that start in a piece, a bounded amount at a time. ``file`` stands just past the header."""
+    separator, end = piece["separator"], math.inf if piece["end"] is None else piece["end"]
+    if piece["start"] >= file.tell():
+        file.seek(piece["start"])
+        file.readline()
+        for _ in _rest_of_record(file, separator, True) if piece["starts_in_quotes"] else ():
+            if file.tell() > end:
+                return
+    while file.tell() <= end and (block := file.read(min(_BLOCK_BYTES, end - file.tell())) + file.readline()):
+        if file.peek(1) and ends_in_quotes(block, separator):
+            block += b"".join(_rest_of_record(file, separator, True))
+        yield block
+
+
+def _parse(body: bytes, width: int, separator: str) -> tuple[list[pa.Array], list[str]]:
     """The text columns of the records that have ``width`` fields, and the text of the other records."""
     rejected = []
 
@@ -89,7 +130,7 @@ def _parse(body: bytes, width: int) -> tuple[list[pa.Array], list[str]]:
     table = arrow_csv.read_csv(
         pa.BufferReader(b"\n" + body),
         arrow_csv.ReadOptions(column_names=names, block_size=len(body) + 2, use_threads=False),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=set_aside),
         arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
         ),
@@ -109,29 +150,25 @@ def _as_map(columns: dict[str, pa.Array], rows: int) -> pa.Array:
 
 
 def _read_piece(piece: dict, known: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The records that start in a piece of a file. Its edges say whether they lie inside quotes."""
+    """The records that start in a piece of a file. A piece without an ``end`` is the whole file."""
 
     def batch(rows: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
         columns["source_file"] = pa.repeat(piece["path"], rows)
         arrays = [columns[field.name] if field.name in columns else pa.nulls(rows, field.type) for field in schema]
         return pa.record_batch(arrays, schema=schema)
 
-    files, path = locate(piece["path"])
-    with files.open_input_file(path) as file:
-        header, header_end = _read_header(file)
-        start = max(header_end, _next_record(file, piece["start"], piece["starts_in_quotes"]))
-        end = _next_record(file, piece["end"], piece["ends_in_quotes"])
-        if end <= start:
-            return
-        columns, rejected = _parse(file.read_at(end - start, start), len(header))
-    if rows := len(columns[0]):
-        by_name: dict[str, pa.Array] = {}
-        for index, (name, column) in enumerate(zip(header, columns, strict=True)):
-            by_name[f"{name}_{index}" if name in by_name else name] = column
-        others = {name: by_name.pop(name) for name in list(by_name) if name not in known}
-        yield batch(rows, by_name | ({"other_columns": _as_map(others, rows)} if others else {}))
-    if rejected:
-        yield batch(len(rejected), {"rejected_record": pa.array(rejected)})
+    with _open(piece["path"]) as file:
+        header = _read_header(file, piece["separator"])
+        for block in _blocks(file, piece):
+            columns, rejected = _parse(block, len(header), piece["separator"])
+            if rows := len(columns[0]):
+                by_name: dict[str, pa.Array] = {}
+                for index, (name, column) in enumerate(zip(header, columns, strict=True)):
+                    by_name[f"{name}_{index}" if name in by_name else name] = column
+                others = {name: by_name.pop(name) for name in list(by_name) if name not in known}
+                yield batch(rows, by_name | ({"other_columns": _as_map(others, rows)} if others else {}))
+            if rejected:
+                yield batch(len(rejected), {"rejected_record": pa.array(rejected)})
 
 
 def read_pieces(batches: Iterator[pa.RecordBatch], known: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +178,11 @@ def read_pieces(batches: Iterator[pa.RecordBatch], known: Sequence[str]) -> Iter
     pending, pending_bytes = [], 0
     for batch in batches:
         for piece in batch.to_pylist():
-            pending.extend(_read_piece(piece, known, schema))
-            pending_bytes += piece["end"] - piece["start"]
-            if pending and pending_bytes >= _BATCH_BYTES:
-                yield pa.concat_batches(pending)
-                pending, pending_bytes = [], 0
+            for records in _read_piece(piece, known, schema):
+                pending.append(records)
+                pending_bytes += records.nbytes
+                if pending_bytes >= _BATCH_BYTES:
+                    yield pa.concat_batches(pending)
+                    pending, pending_bytes = [], 0
     if pending:
         yield pa.concat_batches(pending)

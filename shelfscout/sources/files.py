@@ -31,11 +31,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def count_matching(self, pattern: str) -> int:
-        """How many of the folder's direct children have a name that matches a glob pattern."""
-        name_filter = self._hadoop.GlobFilter(pattern)
-        return len(self._fs.listStatus(self._path, name_filter))
-
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

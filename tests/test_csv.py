@@ -1,11 +1,12 @@
 """Reading landed CSV exports. The malformed files here are made up for the tests."""
 
 import csv
+import gzip
 import random
 
 import pytest
 
-from shelfscout.jobs.ingest import load_exports
+from shelfscout.jobs.ingest import file_audit, load_exports
 from shelfscout.jobs.relations import RAW, REJECTED
 from shelfscout.sources.csv_exports import ExportFiles, list_exports, read_csv
 from tests import example
@@ -26,6 +27,38 @@ def test_a_file_reads_the_same_wherever_it_is_cut(spark, tmp_path, piece_bytes):
     assert sorted(read.collect()) == sorted(written)
 
 
+@pytest.mark.parametrize("piece_bytes", [None, 11, 300])
+def test_a_quote_inside_an_unquoted_field_is_data_wherever_the_file_is_cut(spark, tmp_path, piece_bytes):
+    forms = {
+        'Tablet 10" screen': 'Tablet 10" screen', '"two\n7,lines"': "two\n7,lines", '"a""\n"""': 'a"\n"', '"x"y"': 'xy"'
+    }
+    chosen = random.Random(6).choices(list(forms), k=150)
+    text = "product_id,product_name\n" + "".join(f"{number},{form}\n" for number, form in enumerate(chosen))
+    (tmp_path / "export_1.csv").write_text(text)
+    (tmp_path / "export_2.csv.gz").write_bytes(gzip.compress(text.encode()))
+    read = records(spark, tmp_path, piece_bytes).select("file_id", "product_id", "product_name")
+    wanted = [(file_id, str(number), forms[form]) for file_id in (1, 2) for number, form in enumerate(chosen)]
+    assert sorted(read.collect()) == sorted(wanted)
+
+
+def test_every_landed_file_is_loaded_or_reported(warehouse, tmp_path, caplog):
+    for name in ("ok.csv", "UP.CSV", "_under.csv", ".uploading.csv", "notes.txt"):
+        (tmp_path / name).write_text("product_id,rating\na,1\n")
+    (tmp_path / "z.tsv.gz").write_bytes(gzip.compress(b'\xef\xbb\xbf"product_id"\trating\na,b\t1\nshort\n'))
+    (tmp_path / "folder.csv").mkdir()
+    files = ExportFiles(list_exports(warehouse.spark, [str(tmp_path)]), {"*.tsv.gz": "\t", "*.csv": ","})
+    audit = load_exports(warehouse, files=files)
+    assert (audit.file_count, audit.row_count, audit.rejected_count, audit.ignored_count) == (4, 4, 1, 3)
+    assert "3 landed files are no exports" in caplog.text
+    assert {row[1]: row[2:] for row in file_audit(warehouse, files).collect()} == {
+        **dict.fromkeys(["ok.csv", "UP.CSV", "_under.csv"], ("loaded", 1, 0)),
+        **dict.fromkeys([".uploading.csv", "notes.txt", "folder.csv"], ("ignored", None, None)),
+        "z.tsv.gz": ("loaded", 1, 1),
+    }
+    with pytest.raises(OSError, match="Can't list"):
+        list_exports(warehouse.spark, [str(tmp_path / "missing")])
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a_1.csv").write_bytes(b'product_id,rating\r\n\r\na, 4 \r\n"",NULL\n')
     (tmp_path / "b_2.csv").write_bytes(b"rating,shelf,product_id\n3,top,b")
