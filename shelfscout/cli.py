@@ -8,9 +8,12 @@ from collections.abc import Callable, Sequence
 from shelfscout.functions.text import MATCH_ALL
 from shelfscout.jobs import publish, refresh
 from shelfscout.jobs.relations import MODELS, RAW, REPORT
+from shelfscout.plans.dashboard import filter_products
+from shelfscout.plans.queue import PAGE_SIZE, format_queue, searched_page
 from shelfscout.queries.index import QUERIES
 from shelfscout.session import build_session
-from shelfscout.sources.warehouse import Warehouse
+from shelfscout.sources.csv_exports import SEPARATORS
+from shelfscout.sources.warehouse import KEEP_VERSIONS, Warehouse
 from shelfscout.streaming.current_state import BestListings, FlagCounts, SnipeAlerts
 from shelfscout.streaming.daily import DailyCategoryPrices, QualityMonitor
 from shelfscout.streaming.exports import ExportIngestion
@@ -45,13 +48,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _open(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(args.master), args.warehouse, args.env)
+    return Warehouse(build_session(args.master), args.warehouse, args.env, args.keep_versions)
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Load CSV exports and rebuild every model, with quality gates between the layers."""
-    outcomes = refresh.refresh_warehouse(_open(args), *args.sources, gated=not args.no_gates, resume=args.resume)
-    refresh.require_passed(outcomes)
+    separators = {pattern: separator.replace(r"\t", "\t") for pattern, separator in args.separator}
+    separators |= {pattern: separator for pattern, separator in SEPARATORS.items() if pattern not in separators}
+    options = {"separators": separators, "gated": not args.no_gates, "resume": args.resume}
+    refresh.require_passed(refresh.refresh_warehouse(_open(args), *args.sources, **options))
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -76,6 +81,19 @@ def _dashboard(args: argparse.Namespace) -> None:
     results["total_metrics"].show()
 
 
+def _browse(args: argparse.Namespace) -> None:
+    """Show one page of the stored report's sourcing queue, filtered and searched."""
+    chosen = filter_products(_open(args).table(REPORT), args.category, args.flag)
+    page = searched_page(chosen, args.search, args.page, args.page_size)
+    format_queue(page).orderBy("queue_position").show(args.page_size, truncate=False)
+
+
+def _expired(args: argparse.Namespace) -> None:
+    """Print the folders of table versions from earlier runs that are no longer needed."""
+    for folder in _open(args).expired():
+        print(folder)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a statement in which {product_quadrants} and the like name the environment's tables."""
     relations = {relation.name: relation for relation in (RAW, *MODELS) if f"{{{relation.name}}}" in args.statement}
@@ -124,23 +142,32 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    warehouse, gates, published, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, gates, published, filters, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, metavar="FOLDER", help="the warehouse's root folder")
     warehouse.add_argument("--env", default="dev", help="the environment whose tables to use")
+    warehouse.add_argument("--keep-versions", type=int, default=KEEP_VERSIONS, metavar="N", help="of each table")
     gates.add_argument("--no-gates", action="store_true", help="publish without checking any rule")
     published.add_argument("--output", required=True, metavar="FOLDER")
-    published.add_argument("--category", default=MATCH_ALL, metavar="PATTERN", help="category filter, as in LIKE")
-    published.add_argument("--flag", default=MATCH_ALL, metavar="PATTERN", help="action flag filter, as in LIKE")
+    filters.add_argument("--category", default=MATCH_ALL, metavar="PATTERN", help="category filter, as in LIKE")
+    filters.add_argument("--flag", default=MATCH_ALL, metavar="PATTERN", help="action flag filter, as in LIKE")
     stream.add_argument("--landing", required=True, metavar="FOLDER")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, catch up and stop")
 
     subparser = add("refresh", _refresh, warehouse, gates)
     subparser.add_argument("sources", nargs="+", metavar="FOLDER", help="folders of CSV exports")
     subparser.add_argument("--resume", action="store_true", help="keep what a stopped run on these files finished")
+    subparser.add_argument(
+        "--separator", nargs=2, action="append", default=[], metavar=("PATTERN", "CHARACTER"), help=r"as '*.tsv' '\t'"
+    )
     add("rebuild", _rebuild, warehouse, gates).add_argument("model", choices=[model.name for model in MODELS])
     add("quarantine", _quarantine, warehouse)
-    add("queue", _queue, warehouse, published).add_argument("source", metavar="FOLDER", help="folder of CSV exports")
-    add("dashboard", _dashboard, warehouse, published)
+    add("queue", _queue, warehouse, published, filters).add_argument("source", metavar="FOLDER", help="of CSV exports")
+    add("dashboard", _dashboard, warehouse, published, filters)
+    subparser = add("browse", _browse, warehouse, filters)
+    subparser.add_argument("--search", metavar="TERM", help="text to find in id, name, category or flag")
+    subparser.add_argument("--page", type=int, default=1)
+    subparser.add_argument("--page-size", type=int, default=PAGE_SIZE, metavar="ROWS")
+    add("expired", _expired, warehouse)
     subparser = add("sql", _sql, warehouse)
     subparser.add_argument("statement")
     subparser.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="set :NAME")

@@ -1,7 +1,6 @@
 """Hand the report to its readers: an extract, the dashboard's results and the sourcing queue.
 
-Each output folder holds numbered versions, of which the highest is current; see
-:mod:`shelfscout.sources.table_folder`.
+Each output folder holds its newest result in ``current``; see :mod:`shelfscout.sources.extracts`.
 """
 
 from collections.abc import Callable
@@ -15,7 +14,7 @@ from shelfscout.plans import dashboard
 from shelfscout.plans.queue import sourcing_queue
 from shelfscout.session import map_together
 from shelfscout.sources.csv_exports import DIALECT
-from shelfscout.sources.table_folder import TableFolder
+from shelfscout.sources.extracts import CURRENT, replace_extract
 from shelfscout.sources.warehouse import Warehouse
 
 MAX_ROWS_PER_FILE = 1_000_000
@@ -23,19 +22,18 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 def export_extract(df: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet extract in ``folder`` with all rows of ``df``, and read it back."""
-    extract = TableFolder(df.sparkSession, folder)
-    return extract.read([extract.replace(df, maxRecordsPerFile=MAX_ROWS_PER_FILE)])
+    path = replace_extract(df, folder, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The current extract in a folder."""
-    return TableFolder(spark, folder).read_latest()
+    return spark.read.parquet(f"{folder}/{CURRENT}")
 
 
 def export_csv(df: DataFrame, folder: str) -> str:
     """Replace the CSV files in ``folder``, each with a header, and say where the new ones lie."""
-    files = TableFolder(df.sparkSession, folder)
-    return files.replace(df, format="csv", maxRecordsPerFile=MAX_ROWS_PER_FILE, **DIALECT).uri
+    return replace_extract(df, folder, format="csv", maxRecordsPerFile=MAX_ROWS_PER_FILE, **DIALECT)
 
 
 def publish_dashboard(

@@ -65,6 +65,12 @@ def search_queue(queue: DataFrame, term: str | None) -> DataFrame:
     return queue.where(contains_term(SEARCHED_COLUMNS, F.lit(term).cast("string")))
 
 
+def searched_page(report: DataFrame, term: str | None, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the queue of those products that :func:`search_queue` would find, numbered among themselves."""
+    searched = ["product_id", "product_name", "primary_category", "business_action_flag"]
+    return queue_page(report.where(contains_term(searched, F.lit(term).cast("string"))), page, size)
+
+
 def format_queue(queue: DataFrame) -> DataFrame:
     """The queue as text for display: short names, grouped digits, dollars and percentages."""
     return queue.drop("category").withColumns(

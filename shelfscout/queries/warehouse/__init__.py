@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import UTC, datetime
 from decimal import Decimal
 from functools import reduce
 from typing import TypeVar
@@ -16,8 +17,9 @@ from shelfscout.plans import changes, marts
 from shelfscout.plans.queue import QUEUE_SCHEMA
 from shelfscout.queries import inputs
 from shelfscout.session import map_together
+from shelfscout.sources.csv_exports import land_exports
 from shelfscout.sources.scratch import scratch_folder
-from shelfscout.sources.tables import LISTING_COLUMNS, small_table
+from shelfscout.sources.tables import LISTING_COLUMNS, read_table, small_table
 from shelfscout.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,6 +29,11 @@ _LAST_GOOD_SCHEMA = (
     "product_id string, load_number int, primary_category string, discounted_price decimal(13,4),"
     " business_action_flag string"
 )
+_VERSIONS_SCHEMA = (
+    "run_number int, product_id string, is_current boolean, primary_category string,"
+    " discounted_price decimal(13,4), business_action_flag string"
+)
+_REFRESH_TIMES = (datetime(2025, 2, 3, tzinfo=UTC), datetime(2025, 3, 3, tzinfo=UTC), None)
 _MARGIN_BY_SUB_CATEGORY = """
     SELECT sub_category, business_action_flag, count(*) AS product_count,
            CAST(sum(actual_price - discounted_price) AS DECIMAL(24,4)) AS total_spread
@@ -108,6 +115,29 @@ def refresh_keeps_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("product_id", "load_number", "primary_category", "discounted_price", "business_action_flag")
 
 
+def publish_stable_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh prod three times as its exports arrive, and read back the report versions that are retained.
+
+    The newest is read as a dashboard would read it, by the name ``prod_marts.product_quadrants``.
+    """
+    files, root = read_table(spark, data_dir, "listing_files"), scratch_folder(spark, "warehouse")
+    run_of_version = {}
+    for run, before in enumerate(_REFRESH_TIMES, start=1):
+        landing = scratch_folder(spark, "landing")
+        land_exports(files.where(F.col("landed_at") < before) if before else files, landing, ["prod"])
+        warehouse = Warehouse(spark, root, "prod")
+        if refresh.refresh_warehouse(warehouse, f"{landing}/prod")[-1].status == "ok":
+            run_of_version[warehouse.current(REPORT).number] = run
+
+    stored, parts = warehouse.folder(REPORT), [small_table(spark, [], _VERSIONS_SCHEMA)]
+    for version in stored.versions():
+        is_current = version.number == max(run_of_version)
+        rows = spark.table(warehouse.name(REPORT)) if is_current else stored.read([version])
+        rows = rows.withColumns({"run_number": F.lit(run_of_version[version.number]), "is_current": F.lit(is_current)})
+        parts.append(rows.select(parts[0].columns))
+    return reduce(DataFrame.union, parts)
+
+
 def files_to_sourcing_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the prod exports to the queue of snipes and gems in one call. A failed gate gives no rows."""
     source = inputs.landed_exports(spark, data_dir, ("prod",))["prod"]

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.functions.parsing import sql_text
-from shelfscout.sources.scratch import is_scratch
+from shelfscout.sources.scratch import is_disposable
 from shelfscout.sources.table_folder import TableFolder, Version
 
 _OWNER_PREFIX = "shelfscout warehouse at "
@@ -23,7 +23,7 @@ class Catalog:
         self._spark, self._root = spark, root
 
     def open_namespace(self, namespace: str) -> None:
-        """Create a namespace if it is missing, and clear it of what other scratch warehouses left there."""
+        """Create a namespace if it is missing, and clear it of what scratch warehouses no longer need."""
         # Dropping a namespace removes its location, so that is not where the tables lie.
         location = sql_text(f"{self._root}/_namespaces/{namespace}")
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
@@ -48,14 +48,27 @@ class Catalog:
         location = f"LOCATION {sql_text(facts.get('linked', version.uri))}"
         definition = _table_definition(version)
         shape = hashlib.sha256(definition.encode()).hexdigest()
-        if owner == self._root and "partitions" not in facts and self._shape(name) == shape:
+        if owner == self._root and self._shape(name) == shape:
             self._spark.sql(f"ALTER TABLE {name} SET {location}")
-            return
-        if owner:
-            self._drop(name)
-        self._spark.sql(f"CREATE TABLE {name} {definition} {comment} {location} TBLPROPERTIES (shape = '{shape}')")
-        if facts.get("partitions"):
-            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_partition_clauses(folder, version)}")
+        else:
+            if owner:
+                self._drop(name)
+            self._spark.sql(f"CREATE TABLE {name} {definition} {comment} {location} TBLPROPERTIES (shape = '{shape}')")
+        if "partitions" in facts:
+            self._place_partitions(name, folder, version)
+
+    def _place_partitions(self, name: str, folder: TableFolder, version: Version) -> None:
+        """Point each partition at the version that last replaced it. The table stays readable throughout."""
+        column, holders = version.facts["partition_column"], version.facts["partitions"]
+        known = {row[0].removeprefix(f"{column}=") for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for value in sorted(known | holders.keys()):
+            partition = f"PARTITION ({column} = {sql_text(value)})"
+            if value not in holders:
+                self._spark.sql(f"ALTER TABLE {name} DROP {partition}")
+                continue
+            location = "LOCATION " + sql_text(f"{folder.version(holders[value]).uri}/{column}={value}")
+            change = f"{partition} SET {location}" if value in known else f"ADD {partition} {location}"
+            self._spark.sql(f"ALTER TABLE {name} {change}")
 
     def write_buckets(self, df: DataFrame, name: str, path: str, column: str, buckets: int) -> None:
         """Write bucketed Parquet files, which Spark does only for a table. The entry is gone again afterwards."""
@@ -70,7 +83,7 @@ class Catalog:
         return (self._spark.catalog.getTable(name).description or "").partition(_OWNER_PREFIX)[2]
 
     def _is_leftover(self, owner: str | None) -> bool:
-        return bool(owner) and owner != self._root and is_scratch(self._spark, owner)
+        return bool(owner) and owner != self._root and is_disposable(self._spark, owner)
 
     def _shape(self, name: str) -> str | None:
         """The digest of the columns and layout that a table was created with."""
@@ -92,12 +105,3 @@ def _table_definition(version: Version) -> str:
         # Appended rows lie in folders below the version's own.
         layout = "OPTIONS (recursiveFileLookup 'true')"
     return f"({version.schema.toDDL()}) USING parquet {layout}"
-
-
-def _partition_clauses(folder: TableFolder, version: Version) -> str:
-    """Each partition with its location, which is in the version that last replaced it."""
-    column, clauses = version.facts["partition_column"], []
-    for value, number in version.facts["partitions"].items():
-        location = f"{folder.version(number).uri}/{column}={value}"
-        clauses.append(f"PARTITION ({column} = {sql_text(value)}) LOCATION {sql_text(location)}")
-    return " ".join(clauses)

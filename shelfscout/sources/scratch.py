@@ -45,9 +45,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_scratch(spark: SparkSession, path: str) -> bool:
-    """Whether the path came from :func:`scratch_folder`, in this or an earlier application."""
-    return f"/{_PREFIX}-" in Folder(spark, path).uri
+def is_disposable(spark: SparkSession, path: str) -> bool:
+    """Whether the path came from :func:`scratch_folder`, in this application or in one that has ended."""
+    folder = Folder(spark, path)
+    is_own = any(folder.uri.startswith(f"{own}/") for own in list(_application_folders.values()))
+    return is_own or (f"/{_PREFIX}-" in folder.uri and not folder.exists())
 
 
 def materialize(df: DataFrame, label: str = "rows") -> DataFrame:

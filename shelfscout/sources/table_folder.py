@@ -8,7 +8,7 @@ renames, as Structured Streaming's checkpoints do, and one writer per table at a
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
@@ -137,16 +137,14 @@ class TableFolder:
         """Add rows as a new version."""
         return self.publish(self.draft(df), number, **facts)
 
-    def replace(self, df: DataFrame, **options) -> Version:
-        """Make ``df`` the newest version, and free the space of those it supersedes where that is ours to free."""
-        version = self.publish(self.draft(df, **options))
-        self.discard_before(version.number)
-        return version
-
     def discard_before(self, number: int) -> None:
-        """Remove older versions that this process wrote. Those of earlier runs are left to their owner."""
-        for older in self.numbers():
-            if older < number and (folder := _own_versions.pop(self._uri_of(older), None)):
+        self.discard([older for older in self.numbers() if older < number])
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Remove those of the versions that this process wrote. Those of earlier runs are left to their owner."""
+        for number in numbers:
+            if folder := _own_versions.pop(self._uri_of(number), None):
+                self._seen.pop(number, None)
                 folder.remove()
 
     def _new_draft(self, schema: StructType, **facts) -> Draft:

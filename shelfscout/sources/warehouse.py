@@ -6,13 +6,13 @@ the old rows or the new ones, and any session can reopen the warehouse from its
 """
 
 import re
+import zlib
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfscout.session import shuffle_partitions
 from shelfscout.sources.catalog import Catalog
 from shelfscout.sources.files import Folder
 from shelfscout.sources.scratch import scratch_folder
@@ -21,7 +21,9 @@ from shelfscout.sources.table_folder import Draft, TableFolder, Version
 ENVIRONMENTS = ("dev", "prod")
 LAYERS = ("raw", "staging", "marts")
 
-_MAX_BUCKETS = 100_000
+KEEP_VERSIONS = 2
+
+_MAX_BUCKETS = 2**16
 
 
 class Relation(NamedTuple):
@@ -34,21 +36,28 @@ class Relation(NamedTuple):
 class Warehouse:
     """The tables and views in the namespaces ``{env}_raw``, ``{env}_staging`` and ``{env}_marts``."""
 
-    def __init__(self, spark: SparkSession, root: str, env: str):
-        """Open the warehouse under ``root``: create missing namespaces and list what is stored in them."""
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, env: str, keep_versions: int = KEEP_VERSIONS):
+        """Open the warehouse under ``root``: create missing namespaces and list what is stored in them.
+
+        Each table retains its last ``keep_versions``; the second lets running readers finish. Older versions
+        are removed if this process wrote them, and are otherwise listed by :meth:`expired`.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        self.spark, self.keep_versions = spark, keep_versions
         self.root = Folder(spark, root).uri
         self.env = _identifier(env)
         self._catalog = Catalog(spark, self.root)
         self._attach()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, env: str = "dev") -> Self:
-        """An empty warehouse that lasts as long as the application.
+    def scratch(cls, spark: SparkSession, env: str | None = None) -> Self:
+        """An empty warehouse that lasts as long as the application, by default in an environment of its own.
 
-        It takes the environment's catalog names over from earlier scratch warehouses, never from others.
+        It takes catalog names over only from this application's scratch warehouses and from those that are gone.
         """
-        return cls(spark, scratch_folder(spark, "warehouse"), env)
+        own_env = f"scratch{zlib.crc32(spark.sparkContext.applicationId.encode()):08x}"
+        return cls(spark, scratch_folder(spark, "warehouse"), env or own_env)
 
     def name(self, relation: Relation) -> str:
         """The name to use in SQL, such as ``prod_marts.dim_products``."""
@@ -82,17 +91,16 @@ class Warehouse:
         version = self.current(relation)
         return Folder(self.spark, version.facts.get("linked", version.uri)).size() if version else 0
 
-    def draft(self, relation: Relation, df: DataFrame, bucket_by: str | None = None) -> Draft:
+    def draft(self, relation: Relation, df: DataFrame, buckets: tuple[str, int] | None = None) -> Draft:
         """Write a table's next rows out of sight, to be checked and then published.
 
-        Tables that are bucketed by the same column are joined on it without a shuffle. There is one
-        bucket per shuffle partition, so rows that were last shuffled by that column needn't move.
+        Tables with the same ``buckets``, a column and a count, are joined on that column without a shuffle.
         """
-        if bucket_by is None:
+        if buckets is None:
             return self.folder(relation).draft(df)
-        buckets = min(shuffle_partitions(self.spark), _MAX_BUCKETS)
-        draft = self.folder(relation).empty_draft(df.schema, buckets=[bucket_by, buckets])
-        self._catalog.write_buckets(df, self.name(relation), draft.folder.uri, bucket_by, buckets)
+        column, count = buckets[0], min(buckets[1], _MAX_BUCKETS)
+        draft = self.folder(relation).empty_draft(df.schema, buckets=[column, count])
+        self._catalog.write_buckets(df.repartition(count, column), self.name(relation), draft.folder.uri, column, count)
         return draft
 
     def replace(self, relation: Relation, df: DataFrame, **facts) -> Version:
@@ -104,8 +112,14 @@ class Warehouse:
         folder = self.folder(relation)
         version = folder.publish(draft, **facts)
         self._catalog.register(self.name(relation), folder, version)
+        folder.discard(self._unneeded(folder))
         return version
 
+    def expired(self) -> list[str]:
+        """The folders of versions beyond those retained. Earlier runs wrote them, so they weren't removed."""
+        folders = [self.folder(relation) for relation in self._stored()]
+        return [folder.version(number).uri for folder in folders for number in self._unneeded(folder)]
+
     def create_if_missing(self, relation: Relation, schema: StructType) -> Version:
         """The table's current version, which is a new, empty one if there was none."""
         return self.current(relation) or self.publish(relation, self.folder(relation).empty_draft(schema))
@@ -150,11 +164,20 @@ class Warehouse:
         """Make the catalog show this warehouse. Views come after the tables they read, and go before them."""
         for layer in reversed(LAYERS):
             self._catalog.open_namespace(f"{self.env}_{layer}")
-        for layer in LAYERS:
-            for name in Folder(self.spark, f"{self.root}/{self.env}_{layer}").names():
-                relation = Relation(layer, name)
-                if version := self.current(relation):
-                    self._catalog.register(self.name(relation), self.folder(relation), version)
+        for relation in self._stored():
+            if version := self.current(relation):
+                self._catalog.register(self.name(relation), self.folder(relation), version)
+
+    def _stored(self) -> list[Relation]:
+        layers = {layer: Folder(self.spark, f"{self.root}/{self.env}_{layer}") for layer in LAYERS}
+        return [Relation(layer, name) for layer, folder in layers.items() for name in folder.names()]
+
+    def _unneeded(self, folder: TableFolder) -> list[int]:
+        """The versions that are neither retained nor hold a partition of one that is."""
+        numbers = folder.numbers()
+        older, retained = numbers[: -self.keep_versions], numbers[-self.keep_versions :]
+        partitions = [folder.version(number).facts.get("partitions", {}) for number in retained if older]
+        return [number for number in older if not any(number in holders.values() for holders in partitions)]
 
 
 def _identifier(name: str) -> str:

@@ -31,6 +31,10 @@ def test_a_day_s_work(spark, shelfscout, tmp_path, capsys, caplog):
     assert shelfscout("sql", statement, "--bind", "id", "a2", *warehouse) == 0
     assert "Clip mic" in capsys.readouterr().out
 
+    assert shelfscout("browse", "--search", "A", "--flag", "P%", "--page", "2", "--page-size", "1", *warehouse) == 0
+    shown = capsys.readouterr().out
+    assert [product for product in example.QUEUE_ORDER if f"|{product} " in shown] == [example.QUEUE_ORDER[1]]
+
     offer = snapshot(1, "bargain", at(), discounted_price="₹100")
     TableFolder(spark, str(tmp_path / "feed")).append(table(spark, "listing_snapshots", [offer]))
     assert shelfscout("watch-feed", "snipe-alerts", "--landing", tmp_path / "feed", *warehouse) == 0

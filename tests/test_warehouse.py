@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shelfscout.jobs import publish, refresh
 from shelfscout.jobs.incremental import backfill_weekly_reports
 from shelfscout.jobs.relations import DIMENSION, FACT, MODELS, RAW, REPORT, STAGING, with_dependents
+from shelfscout.sources import extracts, table_folder
+from shelfscout.sources.catalog import Catalog
 from shelfscout.sources.files import Folder
 from shelfscout.sources.keyed_table import KeyedTable
 from shelfscout.sources.table_folder import TableFolder
@@ -68,6 +70,41 @@ def test_replacing_an_extract_removes_nothing_that_was_there_before(spark, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_extract_from_an_earlier_run_is_replaced_for_any_reader(spark, tmp_path, monkeypatch):
+    for rows in (5, 4, 3):
+        publish.export_extract(spark.range(rows), str(tmp_path))
+        if rows == 4:
+            monkeypatch.setattr(extracts, "_own_extracts", {})
+    assert values(spark.read.parquet(str(tmp_path / "current"))) == [0, 1, 2]
+    assert values(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [0, 1, 2]
+    assert len(list((tmp_path / "_earlier").iterdir())) == 1
+
+    (tmp_path / "theirs" / "current").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no extract"):
+        publish.export_extract(spark.range(1), str(tmp_path / "theirs"))
+
+
+def test_old_versions_are_freed_or_listed(spark, warehouse, monkeypatch):
+    for rows in range(5):
+        warehouse.replace(NUMBERS, spark.range(rows))
+    assert (warehouse.folder(NUMBERS).numbers(), warehouse.expired()) == ([4, 5], [])
+
+    monkeypatch.setattr(table_folder, "_own_versions", {})
+    later_run = Warehouse(spark, warehouse.root, warehouse.env, keep_versions=1)
+    for rows in (7, 1):
+        later_run.replace(NUMBERS, spark.range(rows))
+    assert later_run.folder(NUMBERS).numbers() == [4, 5, 7]
+    assert [folder[-7:] for folder in later_run.expired()] == ["v000004", "v000005"]
+    assert values(spark.table("trial_marts.numbers")) == [0]
+
+
+def test_a_scratch_run_leaves_another_application_s_tables_alone(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "shelfscout-scratch-theirs"), "shared").replace(NUMBERS, spark.range(1))
+    with pytest.raises(RuntimeError, match="doesn't belong"):
+        Warehouse.scratch(spark, "shared").replace(NUMBERS, spark.range(5))
+    assert values(spark.table("shared_marts.numbers")) == [0]
+
+
 def test_bound_values_are_only_data(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(3))
     statement = "SELECT id FROM {numbers} WHERE string(id) = :wanted"
@@ -142,13 +179,15 @@ def test_what_depends_on_a_model():
         with_dependents("unknown")
 
 
-def test_rerunning_weeks_replaces_only_those(spark, warehouse):
+def test_rerunning_weeks_replaces_only_those(spark, warehouse, monkeypatch):
     def feed(name, days):
         return table(spark, "listing_snapshots", [snapshot(day, f"{name}{day}", at(day)) for day in days])
 
     backfill_weekly_reports(warehouse, feed("old", [0, 7, 14]))
     weeks = [datetime.date(2025, 1, 13), datetime.date(2025, 1, 20)]
-    weekly = backfill_weekly_reports(warehouse, feed("new", [6, 7]), weeks)
+    monkeypatch.setattr(Catalog, "_drop", lambda self, name: pytest.fail(f"{name} was unregistered"))
+    for _ in range(2):
+        weekly = backfill_weekly_reports(warehouse, feed("new", [6, 7]), weeks)
     assert sorted(weekly.selectExpr("product_id", "string(week_start)").collect()) == [
         ("new7", "2025-01-13"),
         ("old0", "2025-01-06"),
