@@ -21,7 +21,7 @@ _BEHAVIOUR = {
     "price_move_size": f"coalesce(sum(if({_MOVE} > 0.5, 0.5, {_MOVE})), 0) / (count(*) + 2)",
     "out_of_stock_rate": f"count_if(status = '{OUT_OF_STOCK}') / (count(*) + 2)",
     "delisted_rate": f"count_if(status = '{DELISTED}') / (count(*) + 2)",
-    "ends_delisted": f"double(max_by(status <=> '{DELISTED}', scraped_at))",
+    "ends_delisted": f"double(max_by(status <=> '{DELISTED}', struct(scraped_at, snapshot_id)))",
     "mean_rating": "coalesce(avg(double(rating)) FILTER (WHERE rating > 0 AND rating <= 5), 4)",
     "log_looks": "ln(count(*))",
 }

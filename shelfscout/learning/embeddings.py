@@ -3,6 +3,7 @@
 Words that occur in the same listings get similar vectors, so a search also finds products that use
 related words. The leading singular vectors of the TF-IDF matrix come from subspace iteration (Halko,
 Martinsson and Tropp, 2011): a few passes over all texts, in which only word vectors are shuffled.
+Words are hashed into a fixed number of features, so the model stays small and no word is ever left out.
 """
 
 from dataclasses import dataclass, replace
@@ -10,15 +11,16 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import prose_words
 from shelfscout.learning import text_kernels
+from shelfscout.operators.best_rows import keep_top
+from shelfscout.operators.joins import join_lookup
 from shelfscout.operators.neighbours import exact_neighbours, is_usable
 from shelfscout.plans.staging import stage_products
 from shelfscout.session import ship_with_tasks
@@ -27,30 +29,32 @@ from shelfscout.sources.scratch import materialize
 ship_with_tasks(text_kernels.__name__)
 
 # Together these bound the model, which every task receives, to 16 MB.
-MAX_WORDS = 2**15
+FEATURES = 2**15
 DIMENSIONS = 128
 FITTING_PASSES = 2
+# Shared among the products that have a searched word. For a word that one product has, it outweighs any cosine.
+WORD_BONUS = 2.0
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The known words, how rare each is, and one vector per word."""
+    """How rare each feature is, and one vector per feature. Both are zero for a feature that no text had."""
 
-    vocabulary: pa.Array
     rarity: np.ndarray
     vectors: np.ndarray
 
     @classmethod
     def fit(cls, texts: DataFrame, dimensions: int = DIMENSIONS) -> Self:
-        """Learn from ``words``, joined by spaces. A word that only one text has relates nothing and is left out."""
-        texts = texts.select("words")
-        spread = texts.select(F.explode(F.array_distinct(F.split("words", " "))).alias("word")).groupBy("word").count()
-        known = spread.where("count > 1 AND word <> ''").orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
-        vocabulary = known["word"].combine_chunks()
-        rarity = np.log((texts.count() + 1) / known["count"].to_numpy()).astype(np.float32)
-
-        model = cls(vocabulary, rarity, np.random.default_rng(0).standard_normal((len(known), dimensions), np.float32))
-        for _ in range(FITTING_PASSES if len(known) else 0):
+        """Learn from ``words``, joined by spaces."""
+        texts = texts.select(_features())
+        spread = texts.select(
+            F.explode(F.array_distinct("features")).alias("feature")
+        ).groupBy("feature").count().toArrow()
+        rarity = np.zeros(FEATURES, np.float32)
+        rarity[spread["feature"].to_numpy()] = np.log((texts.count() + 1) / spread["count"].to_numpy())
+
+        model = cls(rarity, np.random.default_rng(0).standard_normal((FEATURES, dimensions), np.float32))
+        for _ in range(FITTING_PASSES if len(spread) else 0):
             model = model._refined(texts)
         return model
 
@@ -59,19 +63,29 @@ class TextModel:
         pull = partial(text_kernels.pull_together, **vars(self))
         per_task = texts.mapInArrow(pull, "word bigint, vector array<double>")
         total = vector_to_array(Summarizer.sum(array_to_vector("vector")))
-        per_word = per_task.groupBy("word").agg(total.alias("vector")).toArrow()
+        per_word = per_task.groupBy("word").agg(total.alias("vector")).toArrow().sort_by("word")
 
-        dimensions = self.vectors.shape[1]
-        pulled = np.zeros(self.vectors.shape)
-        pulled[per_word["word"].to_numpy()] = pc.list_flatten(per_word["vector"]).to_numpy().reshape(-1, dimensions)
+        pulled = pc.list_flatten(per_word["vector"]).to_numpy().reshape(len(per_word), -1)
         axes = np.linalg.qr(pulled).Q
-        # With fewer words than dimensions, the remaining axes stay 0.
-        return replace(self, vectors=np.pad(axes, ((0, 0), (0, dimensions - axes.shape[1]))).astype(np.float32))
+        # With fewer features in use than dimensions, the remaining axes stay 0.
+        vectors = np.zeros_like(self.vectors)
+        vectors[per_word["word"].to_numpy(), : axes.shape[1]] = axes
+        return replace(self, vectors=vectors)
 
     def embed(self, texts: DataFrame) -> DataFrame:
         """Replace the column ``words`` by a unit-length ``embedding``, all zeros where no word is known."""
         embed = partial(text_kernels.embed, **vars(self))
-        return texts.mapInArrow(embed, f"{texts.drop('words').schema.toDDL()}, embedding array<float>")
+        others = texts.drop("words")
+        hashed = texts.select(*others.columns, _features())
+        return hashed.mapInArrow(embed, f"{others.schema.toDDL()}, embedding array<float>")
+
+
+def _words() -> Column:
+    return F.array_remove(F.split("words", " "), "")
+
+
+def _features() -> Column:
+    return F.transform(_words(), lambda word: F.pmod(F.hash(word), F.lit(FEATURES))).alias("features")
 
 
 def product_texts(raw: DataFrame) -> DataFrame:
@@ -89,13 +103,34 @@ def embed_descriptions(raw: DataFrame) -> DataFrame:
 
 
 def search_by_text(raw: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
-    """For each (query_id, query_text), the ``count`` products closest in meaning, with no outside model."""
-    texts = product_texts(raw)
+    """For each (query_id, query_text), the ``count`` products that fit best, with no outside model.
+
+    A short vector captures a topic but not a brand or a model number. So the products closest in meaning compete
+    with those that have the query's rarest words, and are ranked by ``similarity`` plus a bonus for such words.
+    """
+    texts = product_texts(raw).withColumnRenamed("product_id", "id")
     model = TextModel.fit(texts)
 
     def vectors(rows: DataFrame) -> DataFrame:
-        return model.embed(rows).where(is_usable("embedding", DIMENSIONS)).withColumnRenamed("embedding", "vector")
+        usable = model.embed(rows).where(is_usable("embedding", DIMENSIONS))
+        return materialize(usable.withColumnRenamed("embedding", "vector"), "vectors")
 
     asked = queries.select(F.col("query_id").alias("id"), F.concat_ws(" ", prose_words("query_text")).alias("words"))
-    found = exact_neighbours(vectors(texts.withColumnRenamed("product_id", "id")), vectors(asked), count)
+    products, questions = vectors(texts), vectors(asked)
+    by_meaning = exact_neighbours(products, questions, count).select("query_id", "id", F.lit(0.0).alias("bonus"))
+    candidates = by_meaning.union(_by_rare_words(texts, asked, count)).groupBy("query_id", "id").max("bonus")
+    pairs = candidates.toDF("query_id", "id", "bonus").join(questions.toDF("query_id", "question"), "query_id")
+    cosine = F.expr("round(aggregate(zip_with(vector, question, (a, b) -> double(a) * b), 0D, (a, b) -> a + b), 6)")
+    scored = pairs.join(products, "id").withColumn("similarity", cosine)
+    found = keep_top(scored, ["query_id"], ["similarity + bonus DESC", "id"], count, "rank")
     return found.selectExpr("query_id", "rank AS result_rank", "id AS product_id", "product_name", "similarity")
+
+
+def _by_rare_words(texts: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    """(query_id, id, bonus) for the first ``count`` products that have each word of a query."""
+    word = F.explode(F.array_distinct(_words())).alias("word")
+    wanted = asked.select(F.col("id").alias("query_id"), word)
+    having = materialize(join_lookup(texts.select("id", word), wanted.select("word").distinct(), ["word"]), "matches")
+    shares = having.groupBy("word").agg((WORD_BONUS / F.count("*")).alias("share"))
+    first = keep_top(having, ["word"], ["id"], count, "place").join(shares, "word").join(wanted, "word")
+    return first.groupBy("query_id", "id").agg(F.sum("share").alias("bonus"))

@@ -1,7 +1,6 @@
 """What a product like this usually sells for: a finer yardstick than its category's mean."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,10 @@ from shelfscout.functions.text import prose_words
 from shelfscout.learning.evaluation import Predictions, is_held_out, reported
 from shelfscout.sources.scratch import materialize
 
-MAX_TERMS = 2**17
-MIN_TERM_PRODUCTS = 5
+# Every word and category is hashed to one of this many features, so none is left out.
+TERM_FEATURES = 2**16
+# How many products at its ordinary price would outweigh one feature's evidence.
+RIDGE_PRODUCTS = 3.0
 
 
 def predict_fair_price(staged: DataFrame) -> Predictions:
@@ -58,14 +59,14 @@ def _features(staged: DataFrame) -> DataFrame:
 
 def _with_predictions(products: DataFrame) -> DataFrame:
     """Add the ``prediction`` of ``log_price``, learned from the products that aren't held out."""
-    encoder = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="has_term", vocabSize=MAX_TERMS, minDF=MIN_TERM_PRODUCTS),
-            VectorAssembler(inputCols=["has_term", "stars", "log_ratings"], outputCol="features"),
-        ]
-    ).fit(products.where("NOT held_out"))
-    # Stored without the name of each feature, or the vocabulary would be sent along in every iteration.
-    encoded = encoder.transform(products).drop("terms", "has_term").withMetadata("features", {})
-    encoded = materialize(encoded, "price-vectors")
-    regression = LinearRegression(labelCol="log_price", solver="l-bfgs", regParam=0.05, maxIter=25, tol=1e-4)
-    return regression.fit(encoded.where("NOT held_out")).transform(encoded)
+    hashed = HashingTF(
+        inputCol="terms", outputCol="has_term", numFeatures=TERM_FEATURES, binary=True
+    ).transform(products)
+    assembled = VectorAssembler(inputCols=["has_term", "stars", "log_ratings"], outputCol="features").transform(hashed)
+    # Stored without the name of each feature, which would be sent along in every iteration.
+    encoded = materialize(assembled.drop("terms", "has_term").withMetadata("features", {}), "price-vectors")
+    training = encoded.where("NOT held_out")
+    # Unstandardised, the penalty holds a rare word's weight near zero and leaves a common word's free.
+    ridge = {"regParam": RIDGE_PRODUCTS / training.count(), "standardization": False}
+    regression = LinearRegression(labelCol="log_price", solver="l-bfgs", maxIter=30, tol=1e-4, **ridge)
+    return regression.fit(training).transform(encoded)

@@ -2,39 +2,42 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.sources.scratch import checkpoint_measured, materialize
+from shelfscout.sources.scratch import materialize
 
 FEATURES = ["stars", "volume", "price"]
 
-# Products are first summed up in a grid of this many steps per standard deviation. If that leaves too
-# few cells to tell segments apart, the finer grid is used.
-GRID_STEPS = (16, 2**24)
-MIN_CELLS = 1000
-CELLS_PER_TASK = 50_000
+# The starting centres are the best of several k-means runs on a fixed sample of this many distinct points.
+SEEDING_POINTS = 4096
+SEEDING_RUNS = 8
+# Passes over all products end once no more than this share of them has a nearer centre than its own.
+SETTLED_SHARE = 0.005
+MAX_PASSES = 100
 
-_ORIGIN = [0.0] * len(FEATURES)
+# Sums of doubles differ in their last digits with the order of adding. Rounded, they are the same in every run.
+_PLACES = 7
 
 
 def product_clusters(staged: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """(product_id, cluster_id, centre_distance) from k-means on the three standardised features.
 
-    K-means iterates over weighted grid cells, whose number hardly grows with the data, rather than
-    over products. The cells are exact and sorted, so the same input gives the same grouping.
+    Each of Lloyd's passes is one aggregation over all products. The same input gives the same grouping.
     """
     points = _standardised(materialize(_features(staged), "segment-features"))
-    to_centres = _squared_distances(_fit_centres(points, clusters, seed))
-    nearest = F.array_position(to_centres, F.array_min(to_centres)) - 1
-    assigned = points.withColumn("cluster_id", nearest.cast("int"))
-
-    # One row per cluster. Distances are to the mean of the products themselves, not of their cells.
-    means = {cluster: mean for cluster, *mean in assigned.groupBy("cluster_id").avg(*FEATURES).collect()}
-    to_means = _squared_distances([means.get(cluster, _ORIGIN) for cluster in range(clusters)])
-    return assigned.select("product_id", "cluster_id", F.sqrt(to_means[F.col("cluster_id")]).alias("centre_distance"))
+    centres = _starting_centres(points, clusters, seed)
+    for _ in range(MAX_PASSES):
+        assigned = points.withColumn("cluster_id", _nearest(centres))
+        found = {cluster: mean for cluster, *mean in assigned.groupBy("cluster_id").avg(*FEATURES).collect()}
+        means = np.array([found.get(cluster, centre) for cluster, centre in enumerate(centres)])
+        centres = means.round(_PLACES)
+        (unsettled,) = assigned.agg(F.avg((F.col("cluster_id") != _nearest(centres)).cast("double"))).first()
+        if (unsettled or 0) <= SETTLED_SHARE:
+            break
+    distance = F.sqrt(_squared_distances(means)[F.col("cluster_id")])
+    return assigned.select("product_id", "cluster_id", distance.alias("centre_distance"))
 
 
 def _features(staged: DataFrame) -> DataFrame:
@@ -59,24 +62,44 @@ def _standardised(points: DataFrame) -> DataFrame:
     return points
 
 
-def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    for steps in GRID_STEPS:
-        grid = points.groupBy(*[(F.rint(F.col(name) * steps) / steps).alias(name) for name in FEATURES]).count()
-        cells, (count,) = checkpoint_measured(grid, F.count("*"))
-        if count >= MIN_CELLS:
-            break
-    if count <= clusters:
-        return sorted(list(cell) for cell in cells.select(*FEATURES).collect()) or [_ORIGIN]
-    ordered = cells.repartition(math.ceil(count / CELLS_PER_TASK), *FEATURES).sortWithinPartitions(*FEATURES)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(ordered)
-    model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=2e-3).fit(vectors)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+def _starting_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    distinct = points.groupBy(*[F.round(name, _PLACES).alias(name) for name in FEATURES]).count()
+    drawn = distinct.orderBy(F.xxhash64(F.lit(seed), *[F.round(name, 3) for name in FEATURES]), *FEATURES)
+    sample = np.array(drawn.limit(SEEDING_POINTS).collect() or [[0.0] * len(FEATURES) + [1]])
+    if len(sample) <= clusters:
+        return sample[:, :-1]
+    random = np.random.default_rng(seed)
+    runs = [_k_means(sample[:, :-1], sample[:, -1], clusters, random) for _ in range(SEEDING_RUNS)]
+    return min(runs, key=lambda run: run[0])[1].round(_PLACES)
+
+
+def _k_means(sample: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple:
+    """The cost and the centres of one run from k-means++ seeds."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, chances = np.empty((0, sample.shape[1])), weights
+    for _ in range(clusters):
+        centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
+        chances = weights * distances(centres).min(axis=1)
+    cost = math.inf
+    while (new_cost := weights @ (squared := distances(centres)).min(axis=1)) < cost * (1 - 1e-5):
+        cost, nearest = new_cost, squared.argmin(axis=1)
+        for cluster in np.unique(nearest):
+            centres[cluster] = np.average(sample[nearest == cluster], axis=0, weights=weights[nearest == cluster])
+    return new_cost, centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
+def _squared_distances(centres: np.ndarray) -> Column:
     """An array of a point's squared distance to each centre."""
 
     def squared_distance(centre: list[float]) -> Column:
         return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre, strict=True))
 
-    return F.array(*map(squared_distance, centres))
+    return F.array(*map(squared_distance, centres.tolist()))

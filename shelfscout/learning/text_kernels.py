@@ -4,16 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 _TEXTS_PER_BLOCK = 256
 
 
-def _blocks(texts: pa.Array, vocabulary: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each few texts: which words they use, and their unit-length TF-IDF rows over just those words."""
-    split = pc.split_pattern(texts, " ")
-    words = pc.index_in(split.flatten(), vocabulary).fill_null(-1).to_numpy()
-    rows, words = pc.list_parent_indices(split).to_numpy()[words >= 0], words[words >= 0]
+def _blocks(texts: pa.ListArray, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each few texts: which features they use, and their unit-length TF-IDF rows over just those."""
+    words = texts.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
     for start in range(0, len(texts), _TEXTS_PER_BLOCK):
         height = min(_TEXTS_PER_BLOCK, len(texts) - start)
         block = slice(*np.searchsorted(rows, [start, start + height]))
@@ -31,21 +29,19 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def pull_together(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, rarity: np.ndarray, vectors: np.ndarray
+    batches: Iterator[pa.RecordBatch], rarity: np.ndarray, vectors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The partition's part of X'X times ``vectors``: each word takes on the vectors of the words it occurs with."""
     sums = np.zeros(vectors.shape, np.float64)
     for batch in batches:
-        for used, weights in _blocks(batch["words"], vocabulary, rarity):
+        for used, weights in _blocks(batch["features"], rarity):
             sums[used] += weights.T @ (weights @ vectors[used])
     touched = np.flatnonzero(sums.any(axis=1))
     yield pa.record_batch({"word": touched, "vector": _as_lists(sums[touched])})
 
 
-def embed(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, rarity: np.ndarray, vectors: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Replace ``words`` by a unit-length ``embedding``, which is all zeros if no word is known."""
+def embed(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace ``features`` by a unit-length ``embedding``, which is all zeros if no word is known."""
     for batch in batches:
-        parts = [weights @ vectors[used] for used, weights in _blocks(batch["words"], vocabulary, rarity)]
-        yield batch.drop_columns("words").append_column("embedding", _as_lists(_unit_rows(np.concatenate(parts))))
+        parts = [weights @ vectors[used] for used, weights in _blocks(batch["features"], rarity)]
+        yield batch.drop_columns("features").append_column("embedding", _as_lists(_unit_rows(np.concatenate(parts))))

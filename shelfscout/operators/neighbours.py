@@ -20,15 +20,17 @@ from shelfscout.sources.scratch import materialize
 
 ship_with_tasks(vector_kernels.__name__)
 
-# Bounds on what is sent to every task: queries per pass over the corpus, and cell centres.
+# A bound on what is sent to every task.
 MAX_QUERIES_PER_PASS = 8192
-MAX_CELLS = 2**16
 
-CELL_ROWS = 1500
+# The index has this many cells per square root of its rows, at every size. Finding a point's cells and searching
+# them then cost about the same, n ** 1.5 in all, and ten billion points need only 50,000 centres.
+CELLS_PER_ROOT = 0.5
 CENTRE_FITTING_PASSES = 2
 # A task compares at most about this many asking rows with as many rows on offer.
 BLOCK_ROWS = 8192
-CALIBRATION_QUERIES = 256
+# The number of cells to search is set from the exact neighbours of a fixed sample of this many points.
+CALIBRATION_QUERIES = 1024
 
 
 def is_usable(vector: str, dimensions: int) -> Column:
@@ -47,20 +49,22 @@ def exact_neighbours(corpus: DataFrame, queries: DataFrame, count: int) -> DataF
     """
     schema = f"{corpus.schema.toDDL()}, query_id {_id_type(queries)}, similarity double"
     queries = queries.select("id", "vector")
-    lots = [queries.limit(MAX_QUERIES_PER_PASS + 1).toArrow()]
-    if len(lots[0]) > MAX_QUERIES_PER_PASS:
-        parts = math.ceil(2 * queries.count() / MAX_QUERIES_PER_PASS)
-        lots = (queries.where(F.pmod(F.xxhash64("id"), parts) == part).toArrow() for part in range(parts))
-    scans = [corpus.sparkSession.createDataFrame([], schema).limit(0)]
-    for lot in filter(len, lots):
-        search = partial(
-            vector_kernels.search_batches,
-            query_ids=lot["id"].combine_chunks(),
-            queries=vector_kernels.unit_rows(lot["vector"]),
-            count=count,
-        )
-        scans.append(corpus.mapInArrow(search, schema))
-    return keep_top(reduce(DataFrame.union, scans), ["query_id"], ["similarity DESC", "id"], count, "rank")
+
+    def scan(lot: pa.Table) -> DataFrame:
+        if not len(lot):
+            return corpus.sparkSession.createDataFrame([], schema).limit(0)
+        asked = {"query_ids": lot["id"].combine_chunks(), "queries": vector_kernels.unit_rows(lot["vector"])}
+        return corpus.mapInArrow(partial(vector_kernels.search_batches, count=count, **asked), schema)
+
+    def best(found: DataFrame) -> DataFrame:
+        return keep_top(found, ["query_id"], ["similarity DESC", "id"], count, "rank")
+
+    if len(only_lot := queries.limit(MAX_QUERIES_PER_PASS + 1).toArrow()) <= MAX_QUERIES_PER_PASS:
+        return best(scan(only_lot))
+    # Each lot's answer is stored before the next lot is fetched, so only one is ever held in memory.
+    parts = math.ceil(2 * queries.count() / MAX_QUERIES_PER_PASS)
+    lots = (queries.where(F.pmod(F.xxhash64("id"), parts) == part).toArrow() for part in range(parts))
+    return reduce(DataFrame.union, [materialize(best(scan(lot)), "neighbours") for lot in lots])
 
 
 def all_neighbours(points: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
@@ -72,7 +76,7 @@ def all_neighbours(points: DataFrame, count: int, recall: float = 0.97) -> DataF
     """
     points = materialize(_mark_offered(points, count), "points")
     offered = points.where("offered").drop("offered")
-    centres = _fit_centres(offered, min(offered.count() // CELL_ROWS, MAX_CELLS), min_size=count + 1)
+    centres = _fit_centres(offered, int(CELLS_PER_ROOT * math.sqrt(offered.count())), min_size=count + 1)
     if len(centres) > 1:
         probes = _probes_needed(points.drop("offered"), offered, centres, count, recall)
         file_points = partial(vector_kernels.add_cells, centres=centres, count=probes)
@@ -144,13 +148,12 @@ def _blocks(filed: DataFrame) -> DataFrame:
     """Each point as on offer in its own cell and as asking in all its cells, with large cells cut into a grid."""
     on_offer = filed.where("offered").selectExpr("id", "vector", "cells[0] AS cell", "offered")
     rows = on_offer.union(filed.selectExpr("id", "vector", "explode(cells) AS cell", "false AS offered"))
-    # One row per cell, so MAX_CELLS bounds the broadcast.
     grid = rows.groupBy("cell").agg(
         F.expr(f"count_if(offered) div {BLOCK_ROWS} + 1 AS offered_parts"),
         F.expr(f"count_if(NOT offered) div {BLOCK_ROWS} + 1 AS asking_parts"),
     )
     return (
-        rows.join(F.broadcast(grid), "cell")
+        join_lookup(rows, grid, ["cell"])
         .withColumn("own", F.expr("pmod(xxhash64(id), if(offered, offered_parts, asking_parts))"))
         .withColumn("other", F.expr("explode(sequence(0, if(offered, asking_parts, offered_parts) - 1))"))
         .selectExpr(

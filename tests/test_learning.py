@@ -15,9 +15,12 @@ from shelfscout.learning.prices import predict_fair_price
 from shelfscout.learning.segments import product_clusters
 from shelfscout.plans.sourcing import margin_at_risk
 from shelfscout.plans.staging import stage_products
+from shelfscout.queries import inputs
+from shelfscout.queries.discovery import FORECAST_CUTOFF
 from shelfscout.queries.index import QUERIES
 from shelfscout.session import run_together
-from shelfscout.sources.tables import small_table
+from shelfscout.sources.scratch import materialize
+from shelfscout.sources.tables import read_table, small_table
 from tests.support import at, by_key, listing, snapshot, table
 
 # Each category's typical price in rupees, and the words of its listings.
@@ -186,6 +189,37 @@ def test_text_search(spark):
     assert all(set(row.product_name.split()) & set(TOPICS["Audio"][1]) for row in found)
 
 
+def test_no_word_is_lost_in_a_large_vocabulary(spark):
+    rows = [
+        listing(f"p{number}", product_name=" ".join(f"w{number}x{part}" for part in range(20)))
+        for number in range(6000)
+    ]
+    raw, queries = table(spark, "raw_listings", rows), [
+        {"query_id": key, "query_text": f"W{key}x7"} for key in (3, 5999)
+    ]
+    assert embed_descriptions(raw).where("NOT exists(embedding, value -> value <> 0)").isEmpty()
+    found = search_by_text(raw, table(spark, "vector_queries", queries)).where("result_rank = 1")
+    assert sorted(found.select("query_id", "product_id").collect()) == [(3, "p3"), (5999, "p5999")]
+
+
+def test_accuracy_on_realistic_tables(spark, sample_dir, data_root):
+    raw, staged = inputs.raw_listings(spark, sample_dir), materialize(inputs.staged(spark, sample_dir))
+    large_dir = str(data_root / "sf0.1")
+    feed = inputs.snapshots(spark, large_dir)
+    price, category, churn, demand = run_together(
+        spark,
+        lambda: predict_fair_price(staged).quality,
+        lambda: predict_category(staged, raw).quality,
+        lambda: churn_propensity(feed, read_table(spark, large_dir, "listing_outcomes")).quality,
+        lambda: forecast_demand(feed, FORECAST_CUTOFF).quality,
+    )
+    assert category["accuracy"] >= 0.7
+    assert churn["area_under_roc"] >= 0.7
+    assert churn["mean_probability"] == pytest.approx(churn["churn_rate"], abs=0.07)
+    assert demand["mean_absolute_error"] <= 0.35 * demand["mean_absolute_gain"]
+    assert price["mean_absolute_log_error"] <= 0.65 * price["median_price_log_error"]
+
+
 @pytest.mark.parametrize("name", MODEL_QUERIES)
 def test_awkward_tables_give_finite_results_and_empty_ones_none(spark, awkward_dir, empty_dir, name):
     rows, no_rows = both(spark, lambda data_dir: QUERIES[name](spark, data_dir).collect(), awkward_dir, empty_dir)

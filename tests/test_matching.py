@@ -47,9 +47,8 @@ def cosines(vectors):
     return unit @ unit.T
 
 
-@pytest.mark.parametrize(("count", "cell_rows", "least_hits"), [(4, 1500, 1.0), (3000, 60, 0.9)])
-def test_similar_products(spark, monkeypatch, count, cell_rows, least_hits):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+@pytest.mark.parametrize(("count", "least_hits"), [(4, 1.0), (3000, 0.9)])
+def test_similar_products(spark, monkeypatch, count, least_hits):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 256)
     vectors = clustered_vectors(count)
     rows = [{"product_id": f"{key:04}", "embedding": vector.tolist()} for key, vector in enumerate(vectors)]
