@@ -36,11 +36,19 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialize(spelled.withColumn("set", digest("words")), "word-sets").where("words <> ''")
     sets = materialize(_ranked_sets(members), "ranked-sets")
 
-    copies = sets.where("items > 1").selectExpr("set AS set_a", "set AS set_b", "2 * size(codes) AS sizes")
-    candidates = materialize(_candidates(sets, threshold).union(copies), "set-pairs")
-    a, b = (members.selectExpr(f"id AS {side}", f"set AS set_{side}", f"words AS words_{side}") for side in "ab")
-    pairs = join_salted(a.join(candidates, "set_a").repartition("a"), b, ["set_b"]).where("set_a <> set_b OR a < b")
-    return _verified(pairs, threshold).selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
+    # Two sets are compared once, however many items each stands for.
+    spellings = members.select("set", "words").distinct()
+    pairs = materialize(_candidates(sets, threshold), "set-pairs")
+    for side in "ab":
+        pairs = join_salted(pairs, spellings.toDF(f"set_{side}", f"words_{side}"), [f"set_{side}"])
+    copies = sets.where("items > 1").selectExpr("set AS set_a", "set AS set_b", "1D AS similarity")
+    similar = materialize(_verified(pairs, threshold).select(copies.columns).union(copies), "similar-sets")
+
+    # Both expansions are spread by item, so the items of one common set never gather in one task.
+    a, b = (members.selectExpr(f"id AS {side}", f"set AS set_{side}") for side in "ab")
+    halves = join_salted(a.repartition("a"), similar, ["set_a"]).repartition("a")
+    expanded = join_salted(halves, b, ["set_b"]).where("set_a <> set_b OR a < b")
+    return expanded.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
 
 
 def _ranked_sets(members: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.exact import rounded_percent
 from shelfscout.functions.text import matches_pattern
-from shelfscout.operators.joins import Lookup
+from shelfscout.operators.joins import Lookup, join_lookup
 from shelfscout.plans.dashboard import flag_counts
 from shelfscout.plans.queue import PAGE_SIZE, SEARCHED_COLUMNS, sourcing_queue
 from shelfscout.plans.report import FLAGS
 
 MIN_BLOCK_ROWS = 256
 
+_GROUP = ("category", "sourcing_flag")
+
 
 def selected_groups(report: DataFrame, views: DataFrame) -> DataFrame:
     """Each view beside every (category, flag) group that its filters keep, with the group's size.
@@ -51,18 +53,32 @@ def serve_views(report: DataFrame, views: DataFrame, page_size: int = PAGE_SIZE)
     keeps every product, or asks for a deep page, thus never needs a sort of its own.
     """
     rows = _in_blocks(sourcing_queue(report))
-    selections = Lookup(_selections(report, views, page_size), ["category", "sourcing_flag"])
-    page_blocks = Lookup(_page_blocks(selections.join(rows).where(_has_term()), page_size), ["block"])
+    selections = Lookup(_selections(report, views, page_size), [*_GROUP, "term"])
+    page_blocks = _page_blocks(selections.join(count_matches(rows, selections.table)), page_size)
+    paged_groups = Lookup(page_blocks.join(selections.table, "view_id"), ["block", *_GROUP])
     place_in_block = F.row_number().over(Window.partitionBy("view_id", "block").orderBy("queue_position"))
     return (
-        selections.join(page_blocks.join(rows))
-        .where((F.col("view_id") == F.col("paged_view")) & _has_term())
+        paged_groups.join(rows)
+        .where(_has_term())
         .withColumn("view_position", F.col("earlier") + place_in_block)
         .where((F.col("view_position") - F.col("skipped")).between(1, page_size))
         .select("view_id", "view_position", "product_id", "sourcing_flag", "arbitrage_spread", "match_count")
     )
 
 
+def count_matches(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """The queue's ``matches`` per block, group and term, the empty term standing for no search.
+
+    A product is counted once for all views without a term, and tested once for each distinct term of its group.
+    """
+    terms = selections.where("term <> ''").select(*_GROUP, "term").distinct()
+    keys = ["block", *_GROUP, "term"]
+    found = join_lookup(rows, terms, _GROUP).where(_has_term()).select(*keys)
+    return found.union(
+        rows.withColumn("term", F.lit("")).select(*keys)
+    ).groupBy(*keys).agg(F.count("*").alias("matches"))
+
+
 def _in_blocks(queue: DataFrame) -> DataFrame:
     """The queue with its ``block`` numbers, and its texts lower-cased once rather than once per view."""
     block_rows = max(math.isqrt(queue.count()), MIN_BLOCK_ROWS)
@@ -90,9 +106,9 @@ def _page_blocks(matches: DataFrame, page_size: int) -> DataFrame:
     in_view = Window.partitionBy("view_id")
     return (
         matches.groupBy("view_id", "skipped", "block")
-        .agg(F.count("*").alias("matches"))
+        .agg(F.sum("matches").alias("matches"))
         .withColumn("match_count", F.sum("matches").over(in_view))
         .withColumn("earlier", F.sum("matches").over(in_view.orderBy("block")) - F.col("matches"))
         .where(f"earlier + matches > skipped AND earlier < skipped + {page_size}")
-        .selectExpr("block", "view_id AS paged_view", "earlier", "match_count")
+        .select("block", "view_id", "earlier", "match_count")
     )
