@@ -17,6 +17,7 @@ OUT_OF_STOCK = "out_of_stock"
 DELISTED = "delisted"
 
 FEED_COLUMNS = ("snapshot_id", "scraped_at", "received_at", "seller_id", "status")
+LOOK_COLUMNS = ("product_id", "scraped_at", "snapshot_id", "price")
 PRODUCT_TIMELINE = Timeline("product_id", "scraped_at", "snapshot_id")
 LATEST_FIRST = ("scraped_at DESC", "snapshot_id DESC")
 
@@ -97,14 +98,19 @@ def priced_looks(snapshots: DataFrame) -> DataFrame:
     return _priced(dated_looks(snapshots).where(is_on_time()))
 
 
-def price_drops(looks: DataFrame, min_drop_pct: int = 10) -> DataFrame:
-    """The :func:`priced_looks` that are at least ``min_drop_pct`` percent cheaper than the product's look before."""
+def price_steps(looks: DataFrame, min_drop_pct: int = 10) -> DataFrame:
+    """Each of the :func:`priced_looks` once, with the ``previous`` one and whether it ``is_drop`` from that."""
 
-    def drops(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        compared = timeline.with_previous(rows.distinct(), "previous", "price")
-        return compared.where(f"price * 100 <= previous.price * {100 - min_drop_pct}")
+    def steps(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_previous(rows.distinct(), "previous", *LOOK_COLUMNS[1:])
 
-    return along_timelines(looks, PRODUCT_TIMELINE, drops).selectExpr(
+    is_drop = f"coalesce(price * 100 <= previous.price * {100 - min_drop_pct}, false)"
+    return along_timelines(looks, PRODUCT_TIMELINE, steps).withColumn("is_drop", F.expr(is_drop))
+
+
+def price_drops(steps: DataFrame) -> DataFrame:
+    """The :func:`price_steps` that are drops, with the old and the new price."""
+    return steps.where("is_drop").selectExpr(
         "snapshot_id", "product_id", "scraped_at", "previous.price AS old_price", "price AS new_price"
     )
 

@@ -47,9 +47,11 @@ class FlagCounts(FeedJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self.listings.merge_snapshots(batch)
         self.listings.discard_superseded()
-        report = product_quadrants(dollar_products(self.listings.current()))
-        counts = flag_counts(report, within=[_MEAN_SALE_PRICE])
+        # The report reads its products twice, and settling them is the costly part, so they are stored meanwhile.
+        products = self.summary.draft(dollar_products(self.listings.current()))
+        counts = flag_counts(product_quadrants(products.read()), within=[_MEAN_SALE_PRICE])
         self.summary.append(counts.select(*CATEGORY, "business_action_flag", "product_count", _MEAN_SALE_PRICE), number)
+        products.folder.remove()
         self.summary.discard_before(number - 1)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfscout.operators.best_rows import keep_best
 from shelfscout.operators.checks import Expression, NotNull, Range, any_broken, row_rules
 from shelfscout.plans.feed import is_on_time, parse_snapshots
 from shelfscout.plans.quality import STAGING_ROW_RULES, with_broken_rules
-from shelfscout.streaming.base import FeedJob, overlapping, time_span
+from shelfscout.streaming.base import FeedJob
+from shelfscout.streaming.batch_log import BatchLog, time_span
 
 
 class DailyTotalsJob(FeedJob):
@@ -23,7 +24,8 @@ class DailyTotalsJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, kept: str, set_aside: str):
         super().__init__(spark, folder)
-        self.kept, self.set_aside, self.daily = self.table(kept), self.table(set_aside), self.table("daily")
+        self.kept, self.set_aside = (BatchLog(spark, f"{folder}/{name}", "received_at") for name in (kept, set_aside))
+        self.daily = self.table("daily")
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         """The rows to store for some parsed snapshots."""
@@ -44,24 +46,25 @@ class DailyTotalsJob(FeedJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         if number in self.daily.numbers():
             return
-        span = time_span(batch, "received_at")
-        rows = self.prepare(parse_snapshots(self._unseen(batch, number, span)))
-        kept_draft, set_aside_draft = self.kept.draft_split(rows, self.is_kept())
-        kept = self.kept.publish(kept_draft, number, **span)
-        set_aside = self.set_aside.publish(set_aside_draft, number, **span)
-        totals = self.totals(self.kept.read([kept]), self.set_aside.read([set_aside]))
+        rows = self.prepare(parse_snapshots(self._unseen(batch, number)))
+        kept, set_aside = self.kept.folder.draft_split(rows, self.is_kept())
+        totals = self.totals(kept.read(), set_aside.read())
         if self.daily.latest():
             totals = self.combine(totals.union(self.daily.read_latest()))
-        self.daily.append(totals, number)
+        # The totals are published last, as the sign that the batch is done.
+        new_totals = self.daily.draft(totals)
+        self.kept.append(kept, number)
+        self.set_aside.append(set_aside, number)
+        self.daily.publish(new_totals, number)
         self.daily.discard_before(number - 1)
 
-    def _unseen(self, batch: DataFrame, number: int, span: dict) -> DataFrame:
+    def _unseen(self, batch: DataFrame, number: int) -> DataFrame:
         """One copy of each snapshot that no earlier batch had."""
-        unseen = keep_best(batch, ["snapshot_id"], ["received_at"])
-        if span["first"] is None:
-            return unseen
-        earlier = [version for table in (self.kept, self.set_aside) for version in overlapping(table, number, **span)]
-        return unseen.join(self.kept.read(earlier), "snapshot_id", "left_anti") if earlier else unseen
+        unseen, (first, last) = keep_best(batch, ["snapshot_id"], ["received_at"]), time_span(batch, "received_at")
+        for log in (self.kept, self.set_aside) if first is not None else ():
+            if (earlier := log.between(number, first, last)) is not None:
+                unseen = unseen.join(earlier, "snapshot_id", "left_anti")
+        return unseen
 
 
 class DailyCategoryPrices(DailyTotalsJob):

@@ -1,80 +1,62 @@
 """Price drops between consecutive looks at a product, in the order in which they were seen, not delivered."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfscout.operators.best_rows import keep_best
-from shelfscout.plans.feed import LATEST_FIRST, price_drops, priced_looks
-from shelfscout.sources.table_folder import Version
-from shelfscout.sources.tables import small_table
-from shelfscout.streaming.base import FeedJob, overlapping, time_span
+from shelfscout.operators.joins import Lookup
+from shelfscout.plans.feed import LATEST_FIRST, LOOK_COLUMNS, price_drops, price_steps, priced_looks
+from shelfscout.sources.keyed_table import KeyedTable
+from shelfscout.sources.scratch import checkpoint
+from shelfscout.streaming.base import FeedJob
+from shelfscout.streaming.batch_log import BatchLog, time_span
+
+# Looks are only ever added, so of a look's stored steps the one from the latest predecessor is the true one.
+_NEWEST_STEP = ("previous.scraped_at DESC", "previous.snapshot_id DESC")
 
 
 class PriceDrops(FeedJob):
     """Keeps a table of price drops that is right after every batch, the newest ones included.
 
-    A look that arrives late can create a drop or undo one, but only from its own time onwards. So each
-    batch restates the drops from its earliest look on. For that it needs the stored ``looks`` since
-    then, and each product's ``opening`` look, the last one before then. Openings are carried forward
-    from batch to batch, so the older history is not read again.
+    A step is a look with the look before it. A new look adds its own step and changes at most one other, that of
+    the look after it, which may create a drop or undo one. So a batch stores at most two steps for each of its
+    looks. To find them it reads its own products' steps since its earliest look, and their ``latest`` looks.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.looks, self.openings, self.drops = self.table("looks"), self.table("openings"), self.table("drops")
+        self.steps = BatchLog(spark, f"{folder}/steps", "scraped_at")
+        self.latest = KeyedTable(spark, f"{folder}/latest", ["product_id"], LATEST_FIRST)
+        self.drops = KeyedTable(spark, f"{folder}/drops", ["snapshot_id"], _NEWEST_STEP)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        draft = self.looks.draft(priced_looks(batch))
-        added = self.looks.publish(draft, number, **time_span(draft.read(), "scraped_at"))
-        since = added.facts["first"]
-        if since is None:
-            looks = self.looks.read([added])
-        else:
-            looks = self._looks_between(number, since, math.inf).union(self._opening(number, since))
-        self.drops.append(price_drops(looks).withColumn("batch", F.lit(number).cast("bigint")), number, since=since)
+        looks = checkpoint(priced_looks(batch))
+        # The steps are stored last but one. Until they are, a repeated batch finds the same state and the same steps.
+        if number not in self.steps.folder.numbers():
+            changed = checkpoint(
+                self._changed_steps(looks, number).select(*LOOK_COLUMNS, "previous", "is_drop", "restates")
+            )
+            self.drops.merge(changed.where("is_drop OR restates").drop("restates"))
+            self.steps.append(self.steps.folder.draft(changed.drop("is_drop", "restates")), number)
+        self.latest.merge(looks)
+        for table in (self.latest, self.drops):
+            table.discard_superseded()
 
     def result(self) -> DataFrame:
-        """Each batch's drops, up to the time from which a later batch restated them."""
-        limits, restated_from = [], None
-        for version in reversed(self.drops.versions()):
-            limits.append((version.number, restated_from))
-            restated_from = min({restated_from, version.facts["since"]} - {None}, default=None)
-        batches = small_table(self.spark, limits, "batch bigint, restated_from bigint")
-        return (
-            self.drops.read()
-            .join(batches, "batch")
-            .where("restated_from IS NULL OR unix_micros(scraped_at) < restated_from")
-            .drop(*batches.columns)
+        return price_drops(self.drops.read())
+
+    def _changed_steps(self, looks: DataFrame, number: int) -> DataFrame:
+        """The steps that aren't stored yet. ``restates`` marks those of looks that an earlier batch brought."""
+        since, _ = time_span(looks, "scraped_at")
+        if since is None or not self.steps.live(number):
+            return price_steps(looks).selectExpr("*", "false AS restates")
+        products = Lookup(looks.select("product_id").distinct(), ["product_id"])
+        recent = self.steps.between(number, since)
+        stored = checkpoint(products.join(self.steps.read().limit(0) if recent is None else recent, "left_semi"))
+        # A product's last look before ``since`` is either its latest one or the start of a stored step.
+        starts = stored.where("previous IS NOT NULL").selectExpr("product_id", "previous.*")
+        known = stored.select(*LOOK_COLUMNS).unionByName(starts).unionByName(
+            products.join(self.latest.read(), "left_semi")
         )
-
-    def _looks_between(self, number: int, start: float, end: float) -> DataFrame:
-        """The looks stored up to the batch ``number`` that were scraped from ``start`` until before ``end``.
-
-        Both are in microseconds, and either may be infinite.
-        """
-        looks = self.looks.read([*overlapping(self.looks, number, start, end), self.looks.version(number)])
-        if math.isfinite(start):
-            looks = looks.where(F.col("scraped_at") >= F.timestamp_micros(F.lit(start)))
-        if math.isfinite(end):
-            looks = looks.where(F.col("scraped_at") < F.timestamp_micros(F.lit(end)))
-        return looks
-
-    def _opening(self, number: int, since: int) -> DataFrame:
-        """Store and return each product's last look before ``since``.
-
-        It builds on the newest opening that no later batch has added earlier looks to, if there is one.
-        """
-        base = next(filter(self._still_holds, reversed(self.openings.versions())), None)
-        looks = self._looks_between(number, base.facts["since"] if base else -math.inf, since)
-        if base:
-            looks = looks.union(self.openings.read([base]))
-        opening = self.openings.append(keep_best(looks, ["product_id"], LATEST_FIRST), number, since=since)
-        if base:
-            self.openings.discard_before(base.number)
-        return self.openings.read([opening])
-
-    def _still_holds(self, opening: Version) -> bool:
-        starts = [version.facts["first"] for version in self.looks.versions() if version.number > opening.number]
-        return all(start is None or start >= opening.facts["since"] for start in starts)
+        steps = price_steps(checkpoint(known.unionByName(looks))).where(f"unix_micros(scraped_at) >= {since}")
+        same_step = (steps["snapshot_id"] == stored["snapshot_id"]) & steps["previous"].eqNullSafe(stored["previous"])
+        seen = stored.selectExpr("snapshot_id", "true AS restates").distinct()
+        return steps.join(stored, same_step, "left_anti").join(seen, "snapshot_id", "left").fillna(False, "restates")
