@@ -1,9 +1,11 @@
 """Batch jobs over the snapshot feed: incremental tables, history and how listings behave over time."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.jobs import incremental
-from shelfscout.plans import changes, feed, sourcing
+from shelfscout.plans import backtest, changes, feed, price_history, sourcing
 from shelfscout.plans.dashboard import flag_counts
 from shelfscout.plans.marts import dollar_products
 from shelfscout.plans.report import product_quadrants
@@ -77,3 +79,23 @@ def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh the feed is in each category, and how many listings weren't seen for a week."""
     return feed.source_freshness(inputs.snapshots(spark, data_dir))
+
+
+def backtest_action_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the products as of eight past Mondays, and measure what became of them in the next four weeks."""
+    return backtest.backtest_action_flags(inputs.snapshots(spark, data_dir), datetime.date(2025, 1, 13), weeks=8)
+
+
+def real_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each current offer is cheaper than the same product was over the previous 30 days."""
+    return price_history.real_discounts(inputs.snapshots(spark, data_dir))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price level week by week, measured on the same products."""
+    return price_history.category_price_index(inputs.snapshots(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each category's new ratings respond when a product's own price changes."""
+    return price_history.price_elasticity(inputs.snapshots(spark, data_dir))
