@@ -118,3 +118,11 @@ def test_publishing_again_replaces_every_result_and_filters_only_the_lower_half(
     assert results["total_metrics"].first() == (1, 3, 1, 2)
     assert ids_in_order(publish.read_extract(spark, f"{tmp_path}/actionable_sourcing_queue")) == ["h2", "h1"]
     assert by_key(results["business_action_flag_share"], "name").keys() == {AVERAGE, LIQUIDATING}
+
+
+def test_views_never_multiply_the_products_that_are_counted(spark, example_report):
+    rows = views._in_blocks(queue.sourcing_queue(example_report))
+    groups = rows.select("category", "sourcing_flag").distinct()
+    selections = groups.withColumn("term", F.explode(F.lit([""] * 50 + ["a"] * 50)))
+    counted = dict(views.count_matches(rows, selections).groupBy("term").sum("matches").collect())
+    assert counted == {"": rows.count(), "a": queue.search_queue(rows, "a").count()}

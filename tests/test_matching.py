@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscout.operators import neighbours, similar_sets
 from shelfscout.plans import matching
@@ -35,6 +36,14 @@ def test_similar_sets_are_exact_however_crowded_the_buckets(spark, monkeypatch,
     assert sorted(similar_sets.similar_pairs(items, threshold).collect()) == sorted(expected)
 
 
+def test_the_pairs_of_one_very_common_title_are_spread_over_the_tasks(spark, as_if_large):
+    items = small_table(spark, [(key, ["usb", "cable"]) for key in range(300)], "id int, words array<string>")
+    pairs = similar_sets.similar_pairs(items.coalesce(1), Fraction(4, 5))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 299 // 2
+    assert max(per_task) < sum(per_task) / 2
+
+
 def clustered_vectors(count):
     draw = np.random.default_rng(7)
     vectors = draw.normal(size=(30, 32))[draw.integers(30, size=count)] + draw.normal(size=(count, 32))
