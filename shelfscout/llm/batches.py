@@ -47,6 +47,7 @@ def per_row(kernel: Kernel, ddl: str, *inputs: Column, chunk_bytes: int = CHUNK_
         for batch in batches:
             for chunk in chunks(batch.flatten(), chunk_bytes):
                 yield to_batch(kernel(*chunk), schema).to_struct_array()
+            _release_memory()
 
     # The kernel is deterministic. Declaring otherwise keeps the optimizer from running it again for each filter.
     function = F.arrow_udf(run, StructType.fromDDL(ddl)).asNondeterministic()
@@ -61,10 +62,16 @@ def flat_map(rows: DataFrame, kernel: Kernel, ddl: str, chunk_bytes: int = CHUNK
         for batch in batches:
             for chunk in chunks(batch.columns, chunk_bytes):
                 yield to_batch(kernel(*chunk), schema)
+            _release_memory()
 
     return rows.mapInArrow(run, ddl)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle workers for reuse, and Arrow's allocator would keep what their largest batch took."""
+    pa.default_memory_pool().release_unused()
+
+
 def as_bytes(text: Column | str) -> Column:
     """A text's UTF-8 bytes; null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

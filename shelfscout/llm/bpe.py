@@ -19,7 +19,7 @@ from shelfscout.llm.batches import as_bytes, bounds_of, gather_runs, list_array,
 from shelfscout.llm.rows import append_fields
 from shelfscout.llm.words import split_words
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -158,3 +158,14 @@ def decode_tokens(docs: DataFrame, vocabulary: BpeVocabulary, ids_column: str =
         return (vocabulary.decode(id_lists),)
 
     return append_fields(docs, per_row(kernel, "decoded_text string", F.col(ids_column).cast("array<int>")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary, text_column: str = "text") -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_tokens` in one Python worker, where chaining them would take two."""
+
+    def kernel(texts: pa.BinaryArray) -> tuple:
+        (id_lists,) = vocabulary.encode(texts)
+        return id_lists, vocabulary.decode(id_lists)
+
+    ddl = "token_ids array<int>, decoded_text string"
+    return append_fields(docs, per_row(kernel, ddl, as_bytes(text_column), chunk_bytes=_CHUNK_BYTES))

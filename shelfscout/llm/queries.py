@@ -102,8 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
-    vocabulary = word_vocabulary()
-    coded = bpe.decode_tokens(bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(read_table(spark, data_dir, "documents"), word_vocabulary())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
