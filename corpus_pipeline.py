@@ -12,7 +12,7 @@ called, but for the three that the last stage adds. No documents give no documen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.llm.bpe import decode_tokens, encode_texts
+from shelfscout.llm.bpe import encode_and_decode
 from shelfscout.llm.mixing import repeat_documents
 from shelfscout.llm.near_duplicates import drop_near_duplicates
 from shelfscout.llm.quality import keep_good_documents
@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and a digest of what they decode to."""
-    vocabulary = word_vocabulary()
-    coded = decode_tokens(encode_texts(set_aside(docs, text=F.col("text")), vocabulary), vocabulary)
+    coded = encode_and_decode(set_aside(docs, text=F.col("text")), word_vocabulary())
     added = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_text", 256)}
     return restore(coded, docs, token_ids="token_ids", **added).drop("text")
 
