@@ -75,7 +75,9 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the feature and the last bin of its left side. The last bin of all means no split."""
     offsets = node * _BINS
-    sums = np.array([[np.bincount(offsets + bins, each, nodes * _BINS) for each in (gradient, curvature)] for bins in binned])
+    sums = np.array(
+        [[np.bincount(offsets + bins, each, nodes * _BINS) for each in (gradient, curvature)] for bins in binned]
+    )
     left = sums.reshape(len(binned), 2, nodes, _BINS).cumsum(axis=3)
     right = left[..., -1:] - left
     gain = left[:, 0] ** 2 / (left[:, 1] + _RIDGE) + right[:, 0] ** 2 / (right[:, 1] + _RIDGE)

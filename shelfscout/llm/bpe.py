@@ -33,11 +33,15 @@ class BpeVocabulary:
         description = Path(tokenizer_file).read_text(encoding="utf-8")
         spec, tokenizer = json.loads(description), Tokenizer.from_str(description)
         model, self.normalizer, self.pre_tokenizer = spec["model"], tokenizer.normalizer, tokenizer.pre_tokenizer
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or spec["decoder"] or len(self._pieces("a \n b")) != 2:
+        if model["type"] != "BPE" or not model["end_of_word_suffix"] or spec["decoder"] or len(
+            self._pieces("a \n b")
+        ) != 2:
             raise ValueError(f"{tokenizer_file} isn't a BPE tokenizer that drops white space and marks word ends")
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.names = pa.array([tokenizer.id_to_token(index) for index in range(tokenizer.get_vocab_size())], pa.string())
+        self.names = pa.array(
+            [tokenizer.id_to_token(index) for index in range(tokenizer.get_vocab_size())], pa.string()
+        )
 
         # The pre-tokenizer writes each byte as one character. A word's last byte is a token of its own.
         letters = [token for token in ids if len(token) == 1]
@@ -50,7 +54,8 @@ class BpeVocabulary:
             # Every pair of bytes inside a token was the seam of one of the merges that built it.
             self.joinable[ord(left[-1]), ord(right[0])] = True
 
-        lefts, rights, self.merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int64).reshape(-1, 3).T
+        merge_ids = np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges], np.int64)
+        lefts, rights, self.merged = merge_ids.reshape(-1, 3).T
         if np.any(np.diff(self.merged) <= 0) or np.any(np.maximum(lefts, rights) >= self.merged):
             raise ValueError(f"The merges of {tokenizer_file} must each make a new token from earlier ones")
         pairs = lefts << 32 | rights
@@ -148,7 +153,9 @@ def encode_texts(docs: DataFrame, vocabulary: BpeVocabulary, text_column: str =
     No special tokens are added, but those written out in a text are recognised. A null or blank text has no
     tokens, and no text is truncated. Rows are independent: repeats repeat, and no rows give no rows.
     """
-    return append_fields(docs, per_row(vocabulary.encode, "token_ids array<int>", as_bytes(text_column), chunk_bytes=_CHUNK_BYTES))
+    return append_fields(
+        docs, per_row(vocabulary.encode, "token_ids array<int>", as_bytes(text_column), chunk_bytes=_CHUNK_BYTES)
+    )
 
 
 def decode_tokens(docs: DataFrame, vocabulary: BpeVocabulary, ids_column: str = "token_ids") -> DataFrame:

@@ -86,7 +86,9 @@ class Gru:
                 window, size = [], 0
         return totals[np.argsort(order)]
 
-    def gradient(self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradient(
+        self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean loss on one (time, lane) window, and the state after it.
 
         Backpropagation stops at the window's start: the state comes in, but no gradient goes back through it.
@@ -185,7 +187,11 @@ class _Output:
         self.states = np.ones((len(states), states.shape[1] + 1), states.dtype)
         self.states[:, :-1] = states[self.order]
         edges = np.searchsorted(self.targets[0], np.arange(len(weights.to_member) + 1)).tolist()
-        self.runs = [(index, slice(start, end)) for index, (start, end) in enumerate(zip(edges, edges[1:], strict=False)) if end > start]
+        self.runs = [
+            (index, slice(start, end))
+            for index, (start, end) in enumerate(zip(edges, edges[1:], strict=False))
+            if end > start
+        ]
         member_logits = np.empty((len(states), members), states.dtype)
         for index, rows in self.runs:
             np.dot(self.states[rows], weights.to_member[index], out=member_logits[rows])
@@ -194,7 +200,10 @@ class _Output:
 
     def log_probabilities(self) -> np.ndarray:
         rows = np.arange(len(self.states))
-        return sum(np.log(odds[rows, target] / sums) for odds, sums, target in zip(self.odds, self.sums, self.targets, strict=True))
+        return sum(
+            np.log(odds[rows, target] / sums)
+            for odds, sums, target in zip(self.odds, self.sums, self.targets, strict=True)
+        )
 
     def backpropagate(self, change: Weights) -> np.ndarray:
         """Put the output layers' gradients into ``change``, and return that of the states, in the given order."""

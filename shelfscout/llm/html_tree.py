@@ -43,14 +43,24 @@ _WORD_MARKS = {
 _QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content isn't markup, and others whose content isn't text of the page.
-_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I) for name in "script style title textarea noscript iframe".split()}
+_RAW = {
+    name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I)
+    for name in "script style title textarea noscript iframe".split()
+}
 _UNSHOWN = frozenset("template svg select button object canvas audio video".split())
 # The open elements that a start tag ends, if they are innermost.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""", re.S
-)
+_TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
+_COMMENT, _DECLARATION = r"!--(?:-?>|.*?(?:-->|\Z))", r"[!?/][^>]*+>?"
+_MARKUP = re.compile(f"<(?:{_TAG}|{_COMMENT}|{_DECLARATION})", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -107,7 +117,7 @@ class _PageReader:
 
     def read(self, html: str) -> None:
         self.blocks.append(self._add_node(CONTAINER))
-        position = int(html.startswith("﻿"))
+        position = int(html.startswith("\ufeff"))
         while found := _MARKUP.search(html, position):
             if found.start() > position:
                 self._add_text(html[position : found.start()])
@@ -128,7 +138,9 @@ class _PageReader:
 
     def _add_node(self, kind: int, mark: int = UNMARKED, text: str = "", link_chars: int = 0) -> int:
         index = len(self.nodes)
-        self.nodes.append([self.blocks[-1] if self.blocks else index, index + 1, len(self.blocks), kind, mark, link_chars, self.page])
+        self.nodes.append(
+            [self.blocks[-1] if self.blocks else index, index + 1, len(self.blocks), kind, mark, link_chars, self.page]
+        )
         self.texts.append(text)
         return index
 

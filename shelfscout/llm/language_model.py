@@ -86,10 +86,14 @@ def train_language_model(
     for parts, rate in ROUNDS:
         share = texts.where(F.col("part").between(first_part, first_part + parts - 1)).select("text")
         weights, first_part = _train_round(share, shipped, network, weights, rate), first_part + parts
-    return LanguageModel(network, weights, shipped, counts.where(~is_frequent).select("word", "count"), tokens, distinct)
+    return LanguageModel(
+        network, weights, shipped, counts.where(~is_frequent).select("word", "count"), tokens, distinct
+    )
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score), both scores being log10 probabilities of the whole text.
 
     ``score`` is the network's. ``base_score`` is that of an add-one unigram model, for comparison, and ``n_known``
@@ -110,11 +114,14 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_column: str = "doc
     partial = materialize(scored.select("doc_id", "scored.*"), "scores")
 
     # Seen from a document that wasn't trained on, an unknown word could be hot; AQE splits such a partition.
-    rare = partial.select("doc_id", F.explode("rare_words").alias("word")).join(model.rare_counts.hint("shuffle_hash"), "word")
+    occurrences = partial.select("doc_id", F.explode("rare_words").alias("word"))
+    rare = occurrences.join(model.rare_counts.hint("shuffle_hash"), "word")
     log_count = F.log10(F.col("count") + 1)
     found = rare.select("doc_id", F.lit(0), F.lit(1), log_count, log_count)
     sums = ("n_tokens", "n_known", "log_counts", "score")
-    totals = partial.select("doc_id", *sums).union(found).groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums])
+    totals = partial.select("doc_id", *sums).union(found).groupBy("doc_id").agg(
+        *[F.sum(name).alias(name) for name in sums]
+    )
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
     return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
 
@@ -125,7 +132,9 @@ def _tokenize(texts: pa.BinaryArray) -> tuple[np.ndarray, ...]:
     last_bytes = pc.binary_slice(words.distinct, -2).to_numpy(zero_copy_only=False).astype("S2").view("<u2")
     endings = (scramble(last_bytes.astype(np.uint64)) % np.uint64(_ENDINGS)).astype(np.int32)
     hashes = np.append(words.distinct_hashes().view(np.int64), _END_WORD)
-    return hashes, np.append(endings, 0), np.insert(words.codes, words.bounds[1:], len(endings)), bounds_of(words.lengths + 1)
+    return hashes, np.append(endings, 0), np.insert(
+        words.codes, words.bounds[1:], len(endings)
+    ), bounds_of(words.lengths + 1)
 
 
 def _count_words(texts: pa.BinaryArray) -> tuple:
@@ -165,7 +174,9 @@ def _look_up(hashes: np.ndarray, endings: np.ndarray, lexicon: Lexicon) -> tuple
     """For each word: its symbol, whether it is frequent, and if so its count."""
     places = np.minimum(np.searchsorted(lexicon.words, hashes), len(lexicon.words) - 1)
     frequent = lexicon.words[places] == hashes
-    return np.where(frequent, lexicon.symbols[places], lexicon.ending_symbols[endings]), frequent, lexicon.counts[places] * frequent
+    return np.where(
+        frequent, lexicon.symbols[places], lexicon.ending_symbols[endings]
+    ), frequent, lexicon.counts[places] * frequent
 
 
 def _symbol_stream(texts: pa.BinaryArray, lexicon: Lexicon) -> np.ndarray:
@@ -203,6 +214,8 @@ def _score(texts: pa.BinaryArray, lexicon: Lexicon, network: Gru, weights: np.nd
         rare = ~frequent[codes]
         known = run_sums((counts > 0)[codes], bounds)
         parts.append((symbols[codes], np.diff(bounds), known, *sums, hashes[codes[rare]], run_sums(rare, bounds)))
-    stream, lengths, known, log_counts, within_symbol, rare_words, n_rare = map(np.concatenate, zip(*parts, strict=True))
+    stream, lengths, known, log_counts, within_symbol, rare_words, n_rare = map(
+        np.concatenate, zip(*parts, strict=True)
+    )
     scores = network.log_likelihoods(weights, stream, bounds_of(lengths)) / math.log(10) + within_symbol
     return lengths, known, log_counts, scores, list_array(rare_words, bounds_of(n_rare))

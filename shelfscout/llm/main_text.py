@@ -18,7 +18,18 @@ from xxhash import xxh3_64_intdigest
 
 from shelfscout.llm.batches import as_text, flat_map, list_array, per_row, values_of
 from shelfscout.llm.boosting import BoostedTrees, fit_trees
-from shelfscout.llm.html_tree import ARTICLE, CONTAINER, FURNITURE, LIST, MAIN, TEXT, TITLE, UNMARKED, Forest, parse_pages
+from shelfscout.llm.html_tree import (
+    ARTICLE,
+    CONTAINER,
+    FURNITURE,
+    LIST,
+    MAIN,
+    TEXT,
+    TITLE,
+    UNMARKED,
+    Forest,
+    parse_pages,
+)
 from shelfscout.llm.rows import append_fields, bounded_sample
 
 # The trees are fitted on at most this many pages, and on at most so many nodes of each view of a page.
@@ -130,9 +141,12 @@ def fit_extractor(
     A model fitted on no text at all keeps nothing.
     """
     truth = F.col(truth_column) if truth_column else F.lit(None).cast("string")
-    labelled = pages.where(F.col(html_column).isNotNull()).select(as_text(html_column).alias("html"), truth.alias("truth"))
-    examples = flat_map(bounded_sample(labelled, "html", max_pages), _examples, "features array<float>, label boolean").toArrow()
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1 if len(examples) else 0)
+    labelled = pages.where(F.col(html_column).isNotNull()).select(
+        as_text(html_column).alias("html"), truth.alias("truth")
+    )
+    sample = bounded_sample(labelled, "html", max_pages)
+    examples = flat_map(sample, _examples, "features array<float>, label boolean").toArrow()
+    features = np.array(examples["features"].to_numpy().tolist())
     return fit_trees(features, examples["label"].to_numpy(), trees=24, depth=5, rate=0.4)
 
 
@@ -156,7 +170,9 @@ def _extract(model: BoostedTrees, pages: pa.Array) -> tuple:
 
 
 def _examples(pages: pa.Array, truths: pa.Array) -> tuple:
-    views = [view for page, truth in zip(values_of(pages), values_of(truths), strict=True) for view in _views(page, truth)]
+    views = [
+        view for page, truth in zip(values_of(pages), values_of(truths), strict=True) for view in _views(page, truth)
+    ]
     features, labels = map(np.concatenate, zip(*views, strict=True))
     return list_array(features.ravel(), np.arange(len(labels) + 1) * features.shape[1]), labels
 
@@ -172,7 +188,9 @@ def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
         labels = layout.share_in(np.array([text in lines for text in forest.texts])) > 0
     # Comments and notices look like any paragraph, so the trees must see that a mark alone can decide.
     demoted = labels & ~layout.is_text & (mark == UNMARKED) & (forest.depth > 0) & (random.random(len(mark)) < 0.25)
-    with_demoted, without_demoted = np.where(demoted, FURNITURE, mark), layout.share_in(labels & ~forest.within(demoted)) > 0
+    with_demoted, without_demoted = np.where(demoted, FURNITURE, mark), layout.share_in(
+        labels & ~forest.within(demoted)
+    ) > 0
     # Furniture inside an article keeps its mark, as nothing else could tell it from the article.
     inner_furniture = (mark == FURNITURE) & forest.within(mark >= MAIN)
     views = [
@@ -185,7 +203,9 @@ def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     ]
     nodes = random.permutation(np.flatnonzero(layout.chars > 0))[:MAX_NODES_PER_VIEW]
     examples = [(_Layout(forest._replace(mark=marks)).features()[nodes], wanted[nodes]) for marks, wanted in views]
-    return [*examples, _excerpt([forest.texts[node] for node in nodes if labels[node] and layout.is_text[node]], random)]
+    return [
+        *examples, _excerpt([forest.texts[node] for node in nodes if labels[node] and layout.is_text[node]], random)
+    ]
 
 
 def _excerpt(blocks: list[str], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

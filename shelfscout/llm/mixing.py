@@ -94,9 +94,10 @@ def _last_draws(rows: DataFrame, blocks: DataFrame, quotas: DataFrame) -> DataFr
     def before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
-    placed = join_lookup(blocks, quotas, ["source"]).withColumn("left", F.col("quota") - before("block"))
-    final_blocks = placed.where((F.col("left") > 0) & (F.col("left") <= F.col("size"))).select("source", "block", "left")
-    draws = join_lookup(rows, final_blocks, ["source", "block"]).groupBy("source", "left", "draw").agg(F.sum("size").alias("size"))
-    marked = draws.withColumn("fits", before("draw") + F.col("size") / 2 <= F.col("left"))
+    placed = join_lookup(blocks, quotas, ["source"]).withColumn("unfilled", F.col("quota") - before("block"))
+    final_blocks = placed.where("unfilled > 0 AND unfilled <= size").select("source", "block", "unfilled")
+    in_final_block = join_lookup(rows, final_blocks, ["source", "block"])
+    draws = in_final_block.groupBy("source", "unfilled", "draw").agg(F.sum("size").alias("size"))
+    marked = draws.withColumn("fits", before("draw") + F.col("size") / 2 <= F.col("unfilled"))
     last_draw = F.coalesce(F.max(F.when(F.col("fits"), F.col("draw"))), F.try_subtract(F.min("draw"), F.lit(1)))
     return marked.groupBy("source").agg(last_draw.alias("last_draw"))

@@ -118,7 +118,9 @@ def _settle_mixed_buckets(groups: _Groups, members: DataFrame) -> None:
     unsettled = join_spread(members, mixed, mixed, "bucket", "left_semi").select("doc_id").distinct()
     listed = per_row(groups.minhash.list_shingles, "shingles array<long>", F.col("text"))
     sets = groups.texts.join(unsettled, "doc_id").select("doc_id", listed["shingles"].alias("shingles"))
-    shingles = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = sets.select(
+        "doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+    )
     postings = materialize(prefix_postings(materialize(shingles, "shingles"), groups.minhash.percent), "prefixes")
     groups.link(hub_pairs(groups.label(postings)))
     groups.link(remaining_pairs(groups.label(postings)))

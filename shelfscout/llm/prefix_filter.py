@@ -32,7 +32,9 @@ def contested(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     In any possible pair the smaller set reaches its own size, which bounds who can take part.
     """
     spare = F.col("reach") - F.col("size")
-    best = F.max(F.struct(spare.alias("spare"), (-F.col("size")).alias("smallness"), "doc_id", "size", "reach", "component"))
+    best = F.max(
+        F.struct(spare.alias("spare"), (-F.col("size")).alias("smallness"), "doc_id", "size", "reach", "component")
+    )
     summary = postings.groupBy("shingle").agg(
         F.count("*").alias("n"),
         best.alias("hub"),

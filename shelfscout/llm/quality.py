@@ -80,7 +80,9 @@ def fit_thresholds(
     """
     keys = _keys(groups)
     values = F.array(*[F.struct(F.lit(each.name).alias("signal"), each.value().alias("value")) for each in SIGNALS])
-    stacked = measured.where(~_fails_base()).select(*[F.col(name).alias(key) for name, key in zip(groups, keys, strict=True)], F.inline(values))
+    stacked = measured.where(~_fails_base()).select(
+        *[F.col(name).alias(key) for name, key in zip(groups, keys, strict=True)], F.inline(values)
+    )
     sketches = checkpoint(build_sketches(stacked, [*keys, "signal"], F.col("value")))
 
     fences = _fences(sketches, keys).withColumnRenamed("fences", "own")
@@ -103,9 +105,14 @@ def judge(measured: DataFrame, thresholds: DataFrame, groups: Sequence[str] = GR
     working = {key: F.col(name) for name, key in zip(groups, keys, strict=True)}
     rows = set_aside(measured, **working, **{name: F.col(name) for name in MEASURES})
     rows = join_lookup(rows, thresholds.withColumnsRenamed(dict(zip(groups, keys, strict=True))), keys, "left")
-    beyond = [F.when(~each.value().between(F.col(f"{each.name}_low"), F.col(f"{each.name}_high")), each.name) for each in SIGNALS]
+    beyond = [
+        F.when(~each.value().between(F.col(f"{each.name}_low"), F.col(f"{each.name}_high")), each.name)
+        for each in SIGNALS
+    ]
     outliers = F.array_compact(F.array(*beyond))
-    return restore(rows, measured, base_failed=_fails_base(), outliers=outliers, kept=~_fails_base() & (F.size(outliers) == 0))
+    return restore(
+        rows, measured, base_failed=_fails_base(), outliers=outliers, kept=~_fails_base() & (F.size(outliers) == 0)
+    )
 
 
 def keep_good_documents(docs: DataFrame, groups: Sequence[str] = GROUPS, text_column: str = "text") -> DataFrame:
@@ -114,7 +121,9 @@ def keep_good_documents(docs: DataFrame, groups: Sequence[str] = GROUPS, text_co
     Texts are measured twice, once for the thresholds and once to be judged, which costs less than shuffling them.
     """
     keys = _keys(groups)
-    rows = measure(set_aside(docs, text=F.col(text_column), **{key: F.col(name) for name, key in zip(groups, keys, strict=True)}))
+    rows = measure(
+        set_aside(docs, text=F.col(text_column), **{key: F.col(name) for name, key in zip(groups, keys, strict=True)})
+    )
     return restore(judge(rows, fit_thresholds(rows, keys), keys).where("kept"), docs)
 
 
@@ -140,13 +149,17 @@ def _fences(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _measure(texts: pa.BinaryArray) -> tuple:
     words = split_words(texts)
-    word_chars, symbols, repeated_lines, lines, non_letters = zip(*map(_character_counts, values_of(texts)), strict=True)
+    word_chars, symbols, repeated_lines, lines, non_letters = zip(
+        *map(_character_counts, values_of(texts)), strict=True
+    )
     return words.lengths, word_chars, symbols, repeated_lines, _repeat_words(words), lines, non_letters
 
 
 def _character_counts(text: bytes) -> tuple[int, ...]:
     characters = text.translate(None, _SPACE_AND_CONTINUATION_BYTES)
-    symbols, non_letters = (len(characters) - len(characters.translate(None, each)) for each in (_SYMBOLS, _DIGITS_AND_PUNCTUATION))
+    symbols, non_letters = (
+        len(characters) - len(characters.translate(None, each)) for each in (_SYMBOLS, _DIGITS_AND_PUNCTUATION)
+    )
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(characters), symbols, len(lines) - len(set(lines)), len(lines), non_letters
 

@@ -63,7 +63,9 @@ def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each paragraph of each document. A document without text has one row, with no paragraph."""
     counter = token_counts.TokenCounter(tokenizer_file("byte_bpe_50k.tiktoken"))
     counted = token_counts.count_by_separator(read_table(spark, data_dir, "documents"), counter)
-    rows = counted.select("doc_id", F.col("n_tokens").alias("doc_tokens"), F.posexplode_outer("sections").alias("paragraph", "span"))
+    rows = counted.select(
+        "doc_id", F.col("n_tokens").alias("doc_tokens"), F.posexplode_outer("sections").alias("paragraph", "span")
+    )
     counts = [F.coalesce(f"span.{name}", F.lit(0)).alias(name) for name in ("n_tokens", "n_crossing")]
     places = [F.col(f"span.{name}").alias(f"{name}_char") for name in ("start", "end")]
     return rows.select("doc_id", "paragraph", *places, *counts, "doc_tokens")
@@ -71,10 +73,14 @@ def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether it passes the limits of its language and source."""
-    measured = quality.measure(read_table(spark, data_dir, "documents")).select("doc_id", *quality.GROUPS, *quality.MEASURES)
+    measured = quality.measure(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *quality.GROUPS, *quality.MEASURES
+    )
     stored = materialize(measured, "measures")
     judged = quality.judge(stored, quality.fit_thresholds(stored))
-    return judged.select("doc_id", *quality.MEASURES[:5], "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+    return judged.select(
+        "doc_id", *quality.MEASURES[:5], "base_failed", "kept", F.array_join("outliers", ",").alias("outliers")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +97,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     scored = language_model.score_documents(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is one and a half times the corpus."""
     counted = mixing.count_copies(*sizes_and_mix_plan(read_table(spark, data_dir, "documents")))
-    return counted.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    return counted.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ class Winnowing:
     def _maximal_matches(self, equal: np.ndarray, seeds: np.ndarray) -> list[tuple[int, int]]:
         """Extend each seed both ways, up to the nearest words that differ, and keep what is long enough."""
         stops = [-1, *np.flatnonzero(~equal).tolist(), len(equal)]
-        matches = [(stops[after - 1] + 1, stops[after]) for after in {bisect_left(stops, seed) for seed in seeds.tolist()}]
+        matches = [
+            (stops[after - 1] + 1, stops[after]) for after in {bisect_left(stops, seed) for seed in seeds.tolist()}
+        ]
         return [(first, end) for first, end in matches if end - first >= self.min_words]
 
     def _windows(self, hashes: bytes, offsets: list[int], start: int) -> dict[bytes, list[int]]:
@@ -178,10 +180,14 @@ def _chain(seeds: DataFrame) -> DataFrame:
 
     adjacent = same("source_id") & (F.lag("last_window").over(in_order) + 1 == F.col("first_window"))
     continues = {"run": adjacent & same("shift"), "start": adjacent & (same("shift") | same("source_position"))}
-    opened = seeds.withColumns({name: F.when(goes_on, None).otherwise(F.col("first_window")) for name, goes_on in continues.items()})
+    opened = seeds.withColumns(
+        {name: F.when(goes_on, None).otherwise(F.col("first_window")) for name, goes_on in continues.items()}
+    )
     numbered = opened.withColumns({name: F.max(name).over(in_order) for name in continues})
     runs = numbered.groupBy("doc_id", "source_id", "start", F.col("run").alias("first_window"), "shift").agg(
-        F.max("last_window").alias("last_window"), F.collect_list("position").alias("seeds"), F.bool_or("crowded").alias("crowded")
+        F.max("last_window").alias("last_window"),
+        F.collect_list("position").alias("seeds"),
+        F.bool_or("crowded").alias("crowded"),
     )
     return runs.groupBy("doc_id", "source_id", "start").agg(
         F.max("last_window").alias("last_window"),

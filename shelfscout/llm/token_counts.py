@@ -86,7 +86,9 @@ class TokenCounter:
             most = np.zeros(len(crossing), np.int64)
             for step in range(np.max(after - first, initial=0)):
                 section = np.minimum(first[crossing] + step, after[crossing] - 1)
-                overlap = np.minimum(ends[section], token_ends[crossing]) - np.maximum(starts[section], token_starts[crossing])
+                overlap = np.minimum(ends[section], token_ends[crossing]) - np.maximum(
+                    starts[section], token_starts[crossing]
+                )
                 chosen[crossing[overlap > most]] = section[overlap > most]
                 most = np.maximum(most, overlap)
         return np.append(filled, -1)[np.where(after > first, chosen, -1)], crossing
@@ -111,7 +113,9 @@ def count_by_spans(docs: DataFrame, counter: TokenCounter, spans: Column, text:
     return append_fields(docs, per_row(kernel, _RESULT, as_text(text), typed))
 
 
-def count_by_separator(docs: DataFrame, counter: TokenCounter, separator: str = r"\n+", text: Column | str = "text") -> DataFrame:
+def count_by_separator(
+    docs: DataFrame, counter: TokenCounter, separator: str = r"\n+", text: Column | str = "text"
+) -> DataFrame:
     """:func:`count_by_spans` for unnamed sections, each ending with a match of ``separator`` or with the text."""
     pattern = re.compile(separator)
 

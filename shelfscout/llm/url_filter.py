@@ -58,7 +58,9 @@ def match_rules(urls: DataFrame, rules: Iterable[Rule], url_column: str = "url")
     def kernel(addresses: pa.Array) -> Iterable:
         return zip(*[_apply_rules(address, by_host) for address in values_of(addresses)], strict=True)
 
-    return append_fields(urls, per_row(kernel, "host string, path string, rule string, rule_verdict string", as_text(url_column)))
+    return append_fields(
+        urls, per_row(kernel, "host string, path string, rule string, rule_verdict string", as_text(url_column))
+    )
 
 
 def fit_url_model(labelled: DataFrame, max_training_urls: int = MAX_TRAINING_URLS) -> UrlModel:
@@ -71,8 +73,10 @@ def fit_url_model(labelled: DataFrame, max_training_urls: int = MAX_TRAINING_URL
     suffixes = known.select("blocked", F.explode(_lexical("url")["suffixes"]).alias("suffix"))
     counts = suffixes.groupBy("suffix").agg(F.count("*").alias("seen"), F.count_if("blocked").alias("n_blocked"))
     rate = (F.col("n_blocked") + _PRIOR_URLS / 2) / (F.col("seen") + _PRIOR_URLS)
-    statistics = Lookup(counts.where(F.col("seen") >= _PRIOR_URLS).select("suffix", "seen", rate.alias("rate")), ["suffix"])
-    sample = _with_features(bounded_sample(known, "url", max_training_urls), statistics).select("url", "features", "blocked")
+    statistics = Lookup(
+        counts.where(F.col("seen") >= _PRIOR_URLS).select("suffix", "seen", rate.alias("rate")), ["suffix"]
+    )
+    sample = _with_features(bounded_sample(known, "url", max_training_urls), statistics)
     rows = sample.toArrow().sort_by([("url", "ascending"), ("blocked", "ascending")])
     features = np.array(rows["features"].to_pylist())
     return UrlModel(statistics, fit_trees(features, rows["blocked"].to_numpy()))

@@ -58,7 +58,9 @@ class ApproximationFile(NamedTuple):
             for middle, doubt in zip(-some @ centres.T, np.abs(some) @ radii.T, strict=True):
                 yield middle - doubt, middle + doubt
 
-    def nearest(self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def nearest(
+        self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The places and distances of the ``k`` nearest vectors, and how many exact vectors it took to be sure."""
         last = min(k, len(upper)) - 1
         candidates = np.flatnonzero(lower <= np.partition(upper, last)[last])
@@ -91,7 +93,10 @@ def top_k_by_inner_product(
     overflow. A shorter vector is padded with zeros. Rows without an id are left out, rows that share an id count
     once (see :func:`one_row_per_id`), and other columns are ignored. If either table is empty, so is the result.
     """
-    integers = all(isinstance(side.select(vector_column).schema[0].dataType.elementType, IntegralType) for side in (queries, vectors))
+    integers = all(
+        isinstance(side.select(vector_column).schema[0].dataType.elementType, IntegralType)
+        for side in (queries, vectors)
+    )
     number = "bigint" if integers else "double"
     asked, query_blocks = _in_blocks(queries, id_column, vector_column, number, block_sizes[0])
     stored, vector_blocks = _in_blocks(vectors, id_column, vector_column, number, block_sizes[1])
@@ -102,7 +107,9 @@ def top_k_by_inner_product(
         return pa.Table.from_batches(_search_block(query_rows, vector_rows, k, skip_own_id, schema), schema)
 
     def meeting(side: DataFrame, own: str, other: str, other_blocks: int):
-        copied = side.withColumnRenamed("block", own).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        copied = side.withColumnRenamed("block", own).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        )
         return copied.groupBy("query_block", "vector_block")
 
     by_queries = meeting(asked, "query_block", "vector_block", vector_blocks)
@@ -111,9 +118,13 @@ def top_k_by_inner_product(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(table: DataFrame, id_column: str, vector_column: str, number: str, block_size: int) -> tuple[DataFrame, int]:
+def _in_blocks(
+    table: DataFrame, id_column: str, vector_column: str, number: str, block_size: int
+) -> tuple[DataFrame, int]:
     """The usable rows as (id, vector, block), stored, and the number of blocks."""
-    named = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(f"array<{number}>").alias("vector"))
+    named = table.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(f"array<{number}>").alias("vector")
+    )
     # Null, NaN and infinity all carry through the sum and fail the comparison.
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = named.where(squared_length < (2.0**62 if number == "bigint" else 1e300))
@@ -131,12 +142,16 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _search_block(query_rows: pa.Table, vector_rows: pa.Table, k: int, skip_own_id: bool, schema: pa.Schema) -> list[pa.RecordBatch]:
+def _search_block(
+    query_rows: pa.Table, vector_rows: pa.Table, k: int, skip_own_id: bool, schema: pa.Schema
+) -> list[pa.RecordBatch]:
     if not len(query_rows) or not len(vector_rows) or k < 1:
         return []
     file = ApproximationFile.build(vector_rows["id"].to_numpy(), _matrix(vector_rows["vector"]))
     queries, results = _matrix(query_rows["vector"], file.exact.shape[1]), []
-    for query_id, query, bounds in zip(query_rows["id"].to_numpy(), queries, file.distance_bounds(queries), strict=True):
+    for query_id, query, bounds in zip(
+        query_rows["id"].to_numpy(), queries, file.distance_bounds(queries), strict=True
+    ):
         places, distances, _ = file.nearest(query, *bounds, k + skip_own_id)
         other = (file.ids[places] != query_id) | (not skip_own_id)
         results.append((np.full(other.sum(), query_id), file.ids[places[other]], -distances[other]))

@@ -17,7 +17,9 @@ from shelfscout.sources.tables import small_table
 ODD_TEXTS = [None, "", " \t\n", "one", "One\x0btwo\x0cthree", "naïve\u00a0café Ünï 漢字 🙂", "x" * 200_000]
 
 # Names that the operators use themselves, for their results or along the way.
-CLASHING = "kept KEPT2 id size salt salts n count spans cut fields given_0 group_0 copies target whole seed _salt".split()
+CLASHING = (
+    "kept KEPT2 id size salt salts n count spans cut fields given_0 group_0 copies target whole seed _salt".split()
+)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -30,7 +32,9 @@ def prose(seed: int, count: int, vocabulary: int = 100_000) -> list[str]:
     return ["".join("bcdfghjklm"[int(digit)] for digit in str(draw.randrange(vocabulary))) for _ in range(count)]
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None] | dict, lang: str = "en", source: str = "web") -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None] | dict, lang: str = "en", source: str = "web"
+) -> DataFrame:
     """A documents table from texts, numbered in order, or from a dictionary by id."""
     pairs = texts.items() if isinstance(texts, dict) else enumerate(texts)
     rows = [(doc_id, text, lang, source, len(text or "")) for doc_id, text in pairs]

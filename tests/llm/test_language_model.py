@@ -44,7 +44,9 @@ def check_base(result: dict, texts: dict, training: list[str | None]) -> None:
     for doc_id, tokens in ((doc_id, tokens_of(text)) for doc_id, text in texts.items()):
         row = result[doc_id]
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 1) / total) for token in tokens), abs=1e-9)
+        assert row.base_score == pytest.approx(
+            sum(math.log10((counts[token] + 1) / total) for token in tokens), abs=1e-9
+        )
         assert -math.inf < row.score < 0
 
 
@@ -69,7 +71,9 @@ def test_the_gradient_equals_finite_differences():
         return -sum(step_by_step(weights, text) for lane in lanes for text in lane) / targets.size
 
     gradient, _ = TINY.gradient(flat, np.roll(targets, 1, axis=0), targets, np.ones((2, TINY.hidden)))
-    assert gradient == pytest.approx([(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6], abs=1e-7)
+    assert gradient == pytest.approx(
+        [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6], abs=1e-7
+    )
 
 
 def test_counts_are_exact_for_frequent_rare_and_unseen_words(spark):
@@ -78,7 +82,9 @@ def test_counts_are_exact_for_frequent_rare_and_unseen_words(spark):
     assert model.rare_counts.count() > 1_000
     texts = dict(enumerate([*training, "THE unseen unseen É", " ".join(prose(99, 30_000, 5_000))]))
     docs = documents(spark, texts | {None: "no id"})
-    check_base(by_key(score_documents(with_clashing_columns(docs.union(docs), "score"), model), "doc_id"), texts, training)
+    check_base(
+        by_key(score_documents(with_clashing_columns(docs.union(docs), "score"), model), "doc_id"), texts, training
+    )
 
 
 def test_word_order_is_learned(spark):
@@ -101,4 +107,6 @@ def test_query_beats_the_unigram_model_on_held_out_documents(spark, sample_dir):
     result = by_key(queries.language_model_scores(spark, sample_dir), "doc_id")
     check_base(result, texts, [text for doc_id, text in texts.items() if doc_id not in held_out])
     assert {doc_id for doc_id, row in result.items() if row.held_out} == held_out
-    assert sum(result[doc_id].score for doc_id in held_out) > 0.98 * sum(result[doc_id].base_score for doc_id in held_out)
+    assert sum(result[doc_id].score for doc_id in held_out) > 0.98 * sum(
+        result[doc_id].base_score for doc_id in held_out
+    )

@@ -15,24 +15,35 @@ from tests.support import by_key
 LINKS = "<ul><li><a href='/a?x>1'>Home</a><li><a href=/b>News and weather</a><li><a href=/c>About</a></ul>"
 # Page layouts; {body} is the article and {noise} is prose that isn't part of it.
 LAYOUTS = [
-    "<header><h1>Site</h1>{links}</header><main><article>{body}</article><aside><p>{noise}</aside></main><footer>{noise}",
-    "<div id=top class=navBar>{links}</div><div class=cookie-notice>{noise}</div><div id=content>{body}</div><div class=footer>{noise}</div>",
-    "<article>{body}<div class='ad slot'>{noise}</div><section id=comments><article><p>{noise}<p>{noise}</article></section></article>",
-    "<body class=has-sidebar><div class=post>{body}<form><label>{noise}</label><button>Go</button></form></div><div class=sidebar>{noise}</div>",
-    "<div class=content-sidebar-wrap><main>{body}<div hidden>{noise}</div></main><div role=complementary><p>{noise}</div></div>",
+    "<header><h1>Site</h1>{links}</header><main><article>{body}</article>"
+    "<aside><p>{noise}</aside></main><footer>{noise}",
+    "<div id=top class=navBar>{links}</div><div class=cookie-notice>{noise}</div>"
+    "<div id=content>{body}</div><div class=footer>{noise}</div>",
+    "<article>{body}<div class='ad slot'>{noise}</div>"
+    "<section id=comments><article><p>{noise}<p>{noise}</article></section></article>",
+    "<body class=has-sidebar><div class=post>{body}<form><label>{noise}</label><button>Go</button></form>"
+    "</div><div class=sidebar>{noise}</div>",
+    "<div class=content-sidebar-wrap><main>{body}<div hidden>{noise}</div></main>"
+    "<div role=complementary><p>{noise}</div></div>",
     "<div>{links}</div><div>{body}</div><div>All rights reserved</div>",
     "<table><tr><td class=menu>{links}<td><div>{body}</div><tr><td class=footer>{noise}</table>",
 ]
 
 
 def page(seed: int, layout: str) -> tuple[str, str]:
-    blocks = [" ".join(prose(seed * 10 + part, size)) + "." for part, size in enumerate([5, 40 + seed % 50, 2, 70, 4, 4, 30])]
-    body = "<h1>{}</h1><p>{}<h2>{}</h2><p><b>{}</b></p><ul><li>{}<li>{}</ul><blockquote><p>{}</blockquote>".format(*blocks)
+    blocks = [
+        " ".join(prose(seed * 10 + part, size)) + "." for part, size in enumerate([5, 40 + seed % 50, 2, 70, 4, 4, 30])
+    ]
+    body = "<h1>{}</h1><p>{}<h2>{}</h2><p><b>{}</b></p><ul><li>{}<li>{}</ul><blockquote><p>{}</blockquote>".format(
+        *blocks
+    )
     return layout.format(body=body, links=LINKS, noise=" ".join(prose(-seed - 1, 35)) + "."), "\n".join(blocks)
 
 
 def pages_table(spark, rows):
-    return small_table(spark, [(index, *row) for index, row in enumerate(rows)], "page_id int, html string, wanted string")
+    return small_table(
+        spark, [(index, *row) for index, row in enumerate(rows)], "page_id int, html string, wanted string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +56,10 @@ def model(spark, sample_dir):
     [
         ("<p>a &amp; b&#233; &lt;p&gt;\n\t c<b>d</b> e<p>f<br>g", ["a & bé <p> cd e", "f", "g"]),
         ("<title>t</title><script>'</p><p>x'</SCRIPT ><!-- <p>y --><style>z{}</style>1 < 2", ["1 < 2"]),
-        ("<div>a<svg><text>b</text></svg><svg/>c<div style='display: none'><p>d</div></div></span></div>e<p", ["ac", "e"]),
+        (
+            "<div>a<svg><text>b</text></svg><svg/>c<div style='display: none'><p>d</div></div></span></div>e<p",
+            ["ac", "e"],
+        ),
         ("<p>a<script>never closed", ["a"]),
         ("&#" + "9" * 5_000 + ";", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "<li><b>" * 20_000, ["deep"]),
@@ -73,12 +87,18 @@ def test_layouts_that_the_model_never_saw(spark, model):
 def test_held_out_pages_of_mixed_layouts(spark, truth_column):
     pages = pages_table(spark, [page(seed, layout) for seed in range(12) for layout in LAYOUTS])
     fitted = fit_extractor(pages.where("page_id < 42"), truth_column=truth_column)
-    assert [row.page_id for row in extract_main_text(pages.where("page_id >= 42"), fitted).collect() if row.text != row.wanted] == []
+    assert [
+        row.page_id
+        for row in extract_main_text(pages.where("page_id >= 42"), fitted).collect()
+        if row.text != row.wanted
+    ] == []
 
 
 def test_odd_repeated_and_very_long_pages(spark, model):
     lines = [f"Line {number} of many." for number in range(30_000)]
-    rows = [(None, ""), ("", ""), ("<nav>Only a menu</nav>", ""), ("<article><p>" + "<p>".join(lines), "\n".join(lines))] * 2
+    rows = [
+        (None, ""), ("", ""), ("<nav>Only a menu</nav>", ""), ("<article><p>" + "<p>".join(lines), "\n".join(lines))
+    ] * 2
     extracted = extract_main_text(with_clashing_columns(pages_table(spark, rows), "text"), model).collect()
     assert [row.text == row.wanted for row in extracted] == [True] * len(rows)
 
@@ -92,6 +112,8 @@ def test_query_returns_each_page_s_article(spark, sample_dir):
     result = by_key(queries.page_texts(spark, sample_dir), "page_id")
     for row in queries.read_table(spark, sample_dir, "pages").collect():
         article = re.search("<article>(.*)</article>", row.html, re.S)[1]
-        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("<p>|<h1>", article))
+        blocks = (
+            " ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("<p>|<h1>", article)
+        )
         wanted = "\n".join(filter(None, blocks))
         assert (result[row.page_id].text, result[row.page_id].n_chars) == (wanted, len(wanted))

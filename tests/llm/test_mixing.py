@@ -15,7 +15,11 @@ def water_filling(sizes: dict, weights: dict, total: float, max_epochs: float) -
     capped: dict = {}
     while free := [source for source in sizes if source not in capped]:
         share = (total - sum(capped.values())) / sum(weights[source] for source in free)
-        over = {source: max_epochs * sizes[source] for source in free if share * weights[source] > max_epochs * sizes[source]}
+        over = {
+            source: max_epochs * sizes[source]
+            for source in free
+            if share * weights[source] > max_epochs * sizes[source]
+        }
         if not over:
             return capped | {source: share * weights[source] for source in free}
         capped |= over
@@ -29,26 +33,36 @@ def check_mix(rows: list[tuple]) -> None:
         by_source[source].append(values)
     order = sorted(by_source, key=lambda source: (source is None, source))
     sizes = {source: sum(row[0] for row in by_source[source]) for source in order}
-    targets = water_filling(sizes, {source: (3, 1, 2)[place % 3] for place, source in enumerate(order)}, 1.5 * sum(sizes.values()), 2)
+    targets = water_filling(
+        sizes, {source: (3, 1, 2)[place % 3] for place, source in enumerate(order)}, 1.5 * sum(sizes.values()), 2
+    )
     for source, own in by_source.items():
-        assert all(row[1] == sizes[source] and row[2] == pytest.approx(targets[source]) and row[3] <= 2 * row[0] for row in own)
+        assert all(
+            row[1] == sizes[source] and row[2] == pytest.approx(targets[source]) and row[3] <= 2 * row[0] for row in own
+        )
         assert abs(sum(row[3] for row in own) - targets[source]) <= max(row[0] for row in own) / 2 + 1e-6
 
 
 def test_targets_and_draws_hold_for_a_hot_source_and_odd_ones(spark):
     draw, sources = random.Random(6), ["hot"] * 20 + ["Zed", "a", "a", "é", "", None, "\U0001f600", "\uffff"]
-    rows = [(doc_id, draw.choice(sources), draw.randrange(500)) for doc_id in range(20_000)] + [(-1, "blank", 0), (-2, "lone", 7)]
+    rows = [
+        (doc_id, draw.choice(sources), draw.randrange(500)) for doc_id in range(20_000)
+    ] + [(-1, "blank", 0), (-2, "lone", 7)]
     sized, results = small_table(spark, rows, SIZED), []
     for layout in (sized.repartition(1), sized.repartition(5)):
         counted = mixing.count_copies(layout, mixing.plan_mix(layout, mixing.cycle_weights(layout, (3, 1, 2)), 1.5, 2))
         results.append(by_key(counted, "doc_id"))
     assert results[0] == results[1]
-    check_mix([(row.source, row.size, row.source_size, row.target, row.size * row.copies) for row in results[0].values()])
+    check_mix(
+        [(row.source, row.size, row.source_size, row.target, row.size * row.copies) for row in results[0].values()]
+    )
 
 
 def test_caps_bound_the_mix_and_rows_come_out_unchanged(spark):
     sized = small_table(spark, [(1, "a", 10), (1, "a", 10), (None, "a", None), (2, "unweighted", 50)], SIZED)
-    plan = mixing.plan_mix(sized, small_table(spark, [("a", 1.0), ("absent", 9.0)], "source string, weight double"), 10, 3)
+    plan = mixing.plan_mix(
+        sized, small_table(spark, [("a", 1.0), ("absent", 9.0)], "source string, weight double"), 10, 3
+    )
     docs = with_clashing_columns(sized)
     mixed = mixing.repeat_documents(docs, plan)
     assert mixed.columns == docs.columns
@@ -64,5 +78,8 @@ def test_query(spark, sample_dir):
     mix = queries.source_mix(spark, sample_dir)
     assert not any(word in physical_plan(mix) for word in ("Python", "Arrow", "Pandas"))
     result = by_key(mix, "doc_id")
-    assert all(result[doc.doc_id].size == len(words_of(doc.text)) for doc in queries.read_table(spark, sample_dir, "documents").collect())
+    assert all(
+        result[doc.doc_id].size == len(words_of(doc.text))
+        for doc in queries.read_table(spark, sample_dir, "documents").collect()
+    )
     check_mix([(row.source, row.size, row.source_size, row.target, row.taken) for row in result.values()])

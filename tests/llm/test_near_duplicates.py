@@ -34,7 +34,16 @@ def hard_texts() -> list[str | None]:
     # Six of eight shingles are exactly the threshold, and five of seven just below it.
     at_threshold = [prose(4, 12), prose(4, 12)[:10], prose(5, 11), prose(5, 11)[:9]]
     texts = [" ".join(words) for words in edited + chain + quoting + at_threshold]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", texts[0].upper(), " ".join(prose(6, 50_000)), " ".join(prose(6, 49_000))]
+    texts += [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "ONE",
+        "É",
+        "é",
+        texts[0].upper(),
+        " ".join(prose(6, 50_000)),
+        " ".join(prose(6, 49_000)),
+    ]
     draw.shuffle(texts)
     return texts
 
@@ -47,7 +56,9 @@ def test_groups_equal_brute_force(spark):
 def test_groups_are_the_same_when_every_key_is_spread_and_nothing_is_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(rows, "ROWS_PER_SALT", 8)
     texts = hard_texts()
-    assert sorted(map(tuple, find_near_duplicates(documents(spark, texts).repartition(3)).collect())) == brute_force(texts)
+    assert sorted(
+        map(tuple, find_near_duplicates(documents(spark, texts).repartition(3)).collect())
+    ) == brute_force(texts)
 
 
 def test_signatures_estimate_similarity():
@@ -63,7 +74,9 @@ def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     given = with_clashing_columns(docs.union(docs), "component", "digest")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert sorted((row.doc_id, row.kept, row.component) for row in kept.collect()) == [(doc_id, "mine", "mine") for doc_id in (3, 7, 9)]
+    assert sorted(
+        (row.doc_id, row.kept, row.component) for row in kept.collect()
+    ) == [(doc_id, "mine", "mine") for doc_id in (3, 7, 9)]
 
 
 def test_no_documents(spark):
@@ -71,4 +84,6 @@ def test_no_documents(spark):
 
 
 def test_query_equals_its_sql(spark, sample_dir):
-    assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected_result("near_duplicate_groups", sample_dir))
+    assert_same_rows(
+        queries.near_duplicate_groups(spark, sample_dir), expected_result("near_duplicate_groups", sample_dir)
+    )

@@ -18,9 +18,16 @@ def through_stages(spark, docs) -> list[list]:
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     clean = {doc_id: " ".join(prose(doc_id, 120)) + "\n" for doc_id in range(20)}
     own_part = " ".join(prose(50, 100))
-    planted = {20: clean[0], 21: clean[1] + " postscript", 22: f"{own_part}\n{' '.join(prose(2, 60))}", 23: clean[3].replace(" ", "### ")}
+    planted = {
+        20: clean[0],
+        21: clean[1] + " postscript",
+        22: f"{own_part}\n{' '.join(prose(2, 60))}",
+        23: clean[3].replace(" ", "### "),
+    }
     docs = documents(spark, clean | planted | dict(enumerate(ODD_TEXTS, 30)))
-    good, distinct, cut, mixed, tokens = through_stages(spark, with_clashing_columns(docs.union(docs.where("doc_id = 4")), "n_words"))
+    good, distinct, cut, mixed, tokens = through_stages(
+        spark, with_clashing_columns(docs.union(docs.where("doc_id = 4")), "n_words")
+    )
 
     assert sorted(row.doc_id for row in good) == sorted([*range(23), 4])
     assert sorted(row.doc_id for row in distinct) == [*range(20), 22]

@@ -24,13 +24,17 @@ def brute_force(text: str | None) -> tuple:
 def test_measures_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", "x\n \n \nx\nx \nx\r\n<#>", " ".join(prose(1, 80_000, 60))]
     measured = by_key(quality.measure(with_clashing_columns(documents(spark, texts), "n_words")), "doc_id")
-    assert [tuple(measured[index][name] for name in quality.MEASURES[:5]) for index in range(len(texts))] == [*map(brute_force, texts)]
+    assert [
+        tuple(measured[index][name] for name in quality.MEASURES[:5]) for index in range(len(texts))
+    ] == [*map(brute_force, texts)]
 
 
 def test_merged_sketches_keep_their_error_bound(spark):
     draw = random.Random(5)
     values = [0.0] * 300 + [draw.lognormvariate(0, 3) for _ in range(1_700)]
-    rows = small_table(spark, [(index % 7, value) for index, value in enumerate([*values, None])], "part int, value double")
+    rows = small_table(
+        spark, [(index % 7, value) for index, value in enumerate([*values, None])], "part int, value double"
+    )
     merged = merge_sketches(build_sketches(rows, ["part"], F.col("value")), [])
     found = sketch_quantiles(merged, [], {"low": 0.125, "median": 0.5, "high": 0.875}).first()
     assert (found.n, found.low) == (2_000, 0)
@@ -40,14 +44,19 @@ def test_merged_sketches_keep_their_error_bound(spark):
 
 def test_the_same_text_passes_or_fails_by_its_group(spark):
     def texts(first_id: int, count: int, ending: str = "") -> dict:
-        return {doc_id: " ".join(word + ending for word in prose(doc_id, 60)) for doc_id in range(first_id, first_id + count)}
+        return {
+            doc_id: " ".join(word + ending for word in prose(doc_id, 60))
+            for doc_id in range(first_id, first_id + count)
+        }
 
     parts = [
         documents(spark, texts(0, 600) | texts(1_000, 2, "#"), source="news"),
         documents(spark, texts(2_000, 110, "#"), source="code"),
         documents(spark, texts(3_000, 3, "#"), source="too small to set its own limits"),
         documents(spark, texts(4_000, 110, "schaftlich") | texts(5_000, 1), lang=None, source=None),
-        documents(spark, {6_000: None, 6_001: "", 6_002: "short", 6_003: "again and again " * 30, None: texts(7, 1)[7]}),
+        documents(
+            spark, {6_000: None, 6_001: "", 6_002: "short", 6_003: "again and again " * 30, None: texts(7, 1)[7]}
+        ),
     ]
     docs = with_clashing_columns(parts[0].union(parts[1]).union(parts[2]).union(parts[3]).union(parts[4]), "n_words")
     kept = quality.keep_good_documents(docs)
@@ -67,5 +76,9 @@ def test_query_agrees_with_brute_force_and_with_the_labels(spark, sample_dir):
     for doc in queries.read_table(spark, sample_dir, "documents").collect():
         wanted = brute_force(doc.text)
         assert tuple(verdicts[doc.doc_id])[1:7] == (*wanted, wanted[0] < 50 or 100 * wanted[4] > 50 * wanted[0])
-    labels = [row for row in spark.read.parquet(f"{sample_dir}/labels.parquet").collect() if not verdicts[row.doc_id].base_failed]
+    labels = [
+        row
+        for row in spark.read.parquet(f"{sample_dir}/labels.parquet").collect()
+        if not verdicts[row.doc_id].base_failed
+    ]
     assert sum(verdicts[row.doc_id].kept == bool(row.quality) for row in labels) >= 0.99 * len(labels)

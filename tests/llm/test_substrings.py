@@ -12,9 +12,13 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple]:
     results, earlier = [], set()
     for doc_id, words in enumerate(map(words_of, texts)):
         windows = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
-        removed = {start + offset for start, window in enumerate(windows) if window in earlier for offset in range(size)}
+        removed = {
+            start + offset for start, window in enumerate(windows) if window in earlier for offset in range(size)
+        }
         earlier.update(windows)
-        results.append((doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]))
+        results.append(
+            (doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed])
+        )
     return results
 
 
@@ -28,7 +32,12 @@ def test_collages_of_shared_passages_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "echo " * 300, "echo " * 49, "tick tock " * 90, "echo " * 50, "tock tick " * 40]
     for number in range(80):
         cuts = [(draw.randrange(500), draw.choice([25, 49, 50, 51, 90])) for _ in range(3)]
-        texts.append("\n".join(" ".join(stock[start : start + length] + prose(100 + number, draw.randrange(3))) for start, length in cuts))
+        texts.append(
+            "\n".join(
+                " ".join(stock[start : start + length] + prose(100 + number, draw.randrange(3)))
+                for start, length in cuts
+            )
+        )
     texts += [" ".join(prose(5, 60_000)), " ".join(prose(5, 30_000) + prose(6, 10))]
     assert outcome(spark, texts, Winnowing()) == brute_force(texts, 50)
 
@@ -41,9 +50,14 @@ def test_a_tiny_vocabulary_equals_brute_force_when_every_key_is_spread(spark, as
 
 def test_layout_and_other_columns_survive(spark):
     passage = " ".join(prose(3, 50))
-    docs = documents(spark, {1: f" {passage}\n\n{passage} ", 2: f"Before\n\n{passage}\nafter\tall", 3: None, None: passage, 4: passage})
+    docs = documents(
+        spark,
+        {1: f" {passage}\n\n{passage} ", 2: f"Before\n\n{passage}\nafter\tall", 3: None, None: passage, 4: passage},
+    )
     cut = by_key(remove_repeated_passages(with_clashing_columns(docs.union(docs), "n_words")), "doc_id")
-    assert {doc_id: row.text for doc_id, row in cut.items()} == {1: f" {passage}\n\n{passage} ", 2: "Before\n\nafter\tall", 3: None, 4: ""}
+    assert {doc_id: row.text for doc_id, row in cut.items()} == {
+        1: f" {passage}\n\n{passage} ", 2: "Before\n\nafter\tall", 3: None, 4: ""
+    }
     assert (cut[2].n_words, [tuple(span) for span in cut[2].removed_spans], cut[2].spans) == (53, [(1, 51)], "mine")
 
 

@@ -24,7 +24,13 @@ TRICKY = [
 
 def random_texts(count: int) -> list[str]:
     draw = random.Random(3)
-    alphabets = ["ab", "etaoin shr", "éèß'sl.1 \n", "".join(map(chr, range(0x20, 0x500))), "".join(map(chr, range(0x1F300, 0x1F320)))]
+    alphabets = [
+        "ab",
+        "etaoin shr",
+        "éèß'sl.1 \n",
+        "".join(map(chr, range(0x20, 0x500))),
+        "".join(map(chr, range(0x1F300, 0x1F320))),
+    ]
     return ["".join(draw.choices(draw.choice(alphabets), k=draw.randrange(120))) for _ in range(count)]
 
 
@@ -62,7 +68,9 @@ def test_a_pair_is_a_cut_exactly_if_no_token_has_it(library):
 
 def test_decoding_skips_what_is_no_token(spark):
     given = small_table(spark, [(None,), ([],), ([320, None, -1, 10**6, 321],)], "token_ids array<int>")
-    assert [row.decoded_text for row in decode_tokens(given, queries.word_vocabulary()).collect()] == ["", "", "a</w> b</w>"]
+    assert [
+        row.decoded_text for row in decode_tokens(given, queries.word_vocabulary()).collect()
+    ] == ["", "", "a</w> b</w>"]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
@@ -75,10 +83,14 @@ def test_round_trip_query(spark, sample_dir, library):
     for doc in queries.read_table(spark, sample_dir, "documents").collect():
         ids = library.encode(doc.text or "", add_special_tokens=False).ids
         texts = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
-        assert tuple(result[doc.doc_id])[1:] == (len(ids), *[hashlib.sha256(text.encode()).hexdigest() for text in texts])
+        assert tuple(result[doc.doc_id])[1:] == (
+            len(ids), *[hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        )
 
 
-@pytest.mark.parametrize("rule", [token_counts.FIRST_CHARACTER, token_counts.LAST_CHARACTER, token_counts.LARGEST_OVERLAP])
+@pytest.mark.parametrize(
+    "rule", [token_counts.FIRST_CHARACTER, token_counts.LAST_CHARACTER, token_counts.LARGEST_OVERLAP]
+)
 def test_attribution_equals_brute_force_on_another_library_s_offsets(ranks_file, rule):
     other, draw = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")), random.Random(4)
     other.encode_special_tokens, other.post_processor = True, None
@@ -109,7 +121,9 @@ def test_fields_share_the_tokens_of_the_joined_text(spark, ranks_file):
 
 def test_odd_spans_are_clipped_or_skipped(spark, ranks_file):
     spans = [("late", 4, 99), ("early", -3, 7), None, ("unplaced", None, 2)]
-    rows = small_table(spark, [("one two three", spans), ("one", None)], "text string, spans array<struct<a:string,b:int,c:int>>")
+    rows = small_table(
+        spark, [("one two three", spans), ("one", None)], "text string, spans array<struct<a:string,b:int,c:int>>"
+    )
     first, second = count_by_spans(rows, TokenCounter(ranks_file), F.col("spans")).collect()
     assert [tuple(each)[:4] for each in first.sections] == [("early", 0, 7, 2), ("late", 7, 13, 1)]
     assert (second.n_tokens, second.n_unassigned, second.sections) == (1, 1, [])
@@ -117,13 +131,16 @@ def test_odd_spans_are_clipped_or_skipped(spark, ranks_file):
 
 def test_paragraphs_add_up_for_odd_and_repeated_rows(spark, ranks_file):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a\n\nb\n", " " * 1_500_000 + "x"]
-    counted = count_by_separator(with_clashing_columns(documents(spark, texts), "sections"), TokenCounter(ranks_file)).collect()
+    docs = with_clashing_columns(documents(spark, texts), "sections")
+    counted = count_by_separator(docs, TokenCounter(ranks_file)).collect()
     assert len(counted) == len(texts)
     assert all(row.n_unassigned == 0 and sum(each.n_tokens for each in row.sections) == row.n_tokens for row in counted)
 
 
 def test_paragraph_query_covers_every_document(spark, sample_dir):
-    totals = queries.paragraph_token_counts(spark, sample_dir).groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens").alias("n"))
+    totals = queries.paragraph_token_counts(spark, sample_dir).groupBy("doc_id", "doc_tokens").agg(
+        F.sum("n_tokens").alias("n")
+    )
     assert totals.where("n = doc_tokens").count() == queries.read_table(spark, sample_dir, "documents").count()
 
 

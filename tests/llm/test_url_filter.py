@@ -28,7 +28,9 @@ CASES = [
 
 def test_rules_decide_first_and_every_row_gets_a_verdict(spark):
     urls = small_table(spark, [(index, case[0]) for index, case in enumerate(CASES * 2)], "page_id int, url string")
-    judged = sorted(filter_urls(with_clashing_columns(urls, "host", "verdict", "features", "suffix"), queries.URL_RULES).collect())
+    judged = sorted(
+        filter_urls(with_clashing_columns(urls, "host", "verdict", "features", "suffix"), queries.URL_RULES).collect()
+    )
     assert [(row.url, row.host, row.path, row.rule, row.rule and row.verdict) for row in judged] == CASES * 2
     assert all(row.verdict in ("allow", "block") and row.features == "mine" for row in judged)
 
@@ -37,7 +39,8 @@ def test_held_out_accuracy_on_labelled_urls(spark):
     draw, rows = random.Random(7), []
     for index, name in enumerate(prose(1, 1_200)):
         tracker = f"http://{draw.getrandbits(40):x}.{name}.test/c?a={index}&b=2&c=3"
-        plain = f"https://{name}.{draw.choice(['test', 'example', 'invalid'])}/news/{index}{draw.choice(['', '?page=2', '.html'])}"
+        suffix, ending = draw.choice(["test", "example", "invalid"]), draw.choice(["", "?page=2", ".html"])
+        plain = f"https://{name}.{suffix}/news/{index}{ending}"
         rows.append((index, *((tracker, True) if index % 4 == 0 else (plain, ".invalid" in plain))))
     urls = small_table(spark, rows, "number int, url string, blocked boolean")
     scored = score_urls(urls.where("number >= 900"), fit_url_model(urls.where("number < 900"), max_training_urls=400))

@@ -15,11 +15,16 @@ def test_results_equal_brute_force_across_blocks_with_ties_and_odd_rows(spark):
     usable = {index: random.integers(-3, 4, 6).tolist() for index in range(200)}
     usable |= {index: [3, 3, 3, 0, 0, 0] for index in range(200, 300)} | {300: [], 310: [5], 320: [0] * 6 + [9]}
     rows = [*usable.items(), (0, usable[0]), (None, [9] * 6), (400, None), (410, [1, None]), (420, [2**62])]
-    vectors = with_clashing_columns(small_table(spark, rows, "vec_id bigint, embedding array<bigint>"), "score", "block")
+    vectors = with_clashing_columns(
+        small_table(spark, rows, "vec_id bigint, embedding array<bigint>"), "score", "block"
+    )
     found = top_k_by_inner_product(vectors.where("vec_id % 10 = 0"), vectors, 7, block_sizes=(8, 70))
     wanted = []
     for query_id in (index for index in usable if index % 10 == 0):
-        scores = [(-sum(map(math.prod, zip(usable[query_id], vector, strict=False))), index) for index, vector in usable.items()]
+        scores = [
+            (-sum(map(math.prod, zip(usable[query_id], vector, strict=False))), index)
+            for index, vector in usable.items()
+        ]
         best = [each for each in sorted(scores) if each[1] != query_id][:7]
         wanted += [(query_id, rank, index, -distance) for rank, (distance, index) in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == wanted
@@ -28,7 +33,9 @@ def test_results_equal_brute_force_across_blocks_with_ties_and_odd_rows(spark):
 def test_floats_and_fewer_vectors_than_asked_for(spark):
     rows = [(1, [0.5, 1.0]), (2, [2.0, -0.25]), (3, [math.nan, 1.0]), (4, [math.inf, 1.0])]
     vectors = small_table(spark, rows, "vec_id bigint, embedding array<float>")
-    assert sorted(map(tuple, top_k_by_inner_product(vectors, vectors, 5).collect())) == [(1, 1, 2, 0.75), (2, 1, 1, 0.75)]
+    assert sorted(
+        map(tuple, top_k_by_inner_product(vectors, vectors, 5).collect())
+    ) == [(1, 1, 2, 0.75), (2, 1, 1, 0.75)]
     assert top_k_by_inner_product(vectors, vectors.limit(0), 5).collect() == []
     assert top_k_by_inner_product(vectors.limit(0), vectors, 5).collect() == []
 
