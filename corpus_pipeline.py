@@ -34,7 +34,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, correct ``n_chars``, and drop documents that were nothing else."""
-    cut = remove_repeated_passages(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars")))
+    cut = remove_repeated_passages(
+        set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
+    )
     untouched = F.col("n_removed") == 0
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))

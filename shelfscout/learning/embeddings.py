@@ -47,9 +47,8 @@ class TextModel:
     def fit(cls, texts: DataFrame, dimensions: int = DIMENSIONS) -> Self:
         """Learn from ``words``, joined by spaces."""
         texts = texts.select(_features())
-        spread = texts.select(
-            F.explode(F.array_distinct("features")).alias("feature")
-        ).groupBy("feature").count().toArrow()
+        used = texts.select(F.explode(F.array_distinct("features")).alias("feature"))
+        spread = used.groupBy("feature").count().toArrow()
         rarity = np.zeros(FEATURES, np.float32)
         rarity[spread["feature"].to_numpy()] = np.log((texts.count() + 1) / spread["count"].to_numpy())
 

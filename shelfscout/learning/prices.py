@@ -59,10 +59,9 @@ def _features(staged: DataFrame) -> DataFrame:
 
 def _with_predictions(products: DataFrame) -> DataFrame:
     """Add the ``prediction`` of ``log_price``, learned from the products that aren't held out."""
-    hashed = HashingTF(
-        inputCol="terms", outputCol="has_term", numFeatures=TERM_FEATURES, binary=True
-    ).transform(products)
-    assembled = VectorAssembler(inputCols=["has_term", "stars", "log_ratings"], outputCol="features").transform(hashed)
+    hasher = HashingTF(inputCol="terms", outputCol="has_term", numFeatures=TERM_FEATURES, binary=True)
+    assembler = VectorAssembler(inputCols=["has_term", "stars", "log_ratings"], outputCol="features")
+    assembled = assembler.transform(hasher.transform(products))
     # Stored without the name of each feature, which would be sent along in every iteration.
     encoded = materialize(assembled.drop("terms", "has_term").withMetadata("features", {}), "price-vectors")
     training = encoded.where("NOT held_out")

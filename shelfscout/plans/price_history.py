@@ -40,10 +40,8 @@ def real_discounts(snapshots: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFram
     )
 
     opens = F.greatest(F.unix_micros("scraped_at"), F.unix_micros("now") - days * MICROS_PER_DAY)
-    held = F.greatest(F.unix_micros("next.scraped_at") - opens, F.lit(0))
-    past = join_lookup(
-        offers.drop("list_price"), current, ["product_id"]
-    ).withColumn("held", held.cast("decimal(19,0)"))
+    held = F.greatest(F.unix_micros("next.scraped_at") - opens, F.lit(0)).cast("decimal(19,0)")
+    past = join_lookup(offers.drop("list_price"), current, ["product_id"]).withColumn("held", held)
     totals = past.groupBy("product_id", "list_price", "current_price").agg(
         F.sum("held").cast("decimal(19,0)").alias("covered"),
         F.sum(F.col("held") * in_units("price").cast("decimal(14,0)")).alias("paid"),
@@ -125,11 +123,10 @@ def _price_levels(snapshots: DataFrame) -> DataFrame:
             "active AND before.active AND price = before.price"
             " AND scraped_at > before.scraped_at AND rating_count >= before.rating_count"
         )
+        days = micros_between("before.scraped_at", "scraped_at") / MICROS_PER_DAY
         return pairs.groupBy("product_id", "price").agg(
             F.count_if(is_interval).alias("intervals"),
-            F.sum(
-                F.when(is_interval, micros_between("before.scraped_at", "scraped_at") / MICROS_PER_DAY)
-            ).alias("duration"),
+            F.sum(F.when(is_interval, days)).alias("duration"),
             F.sum(F.when(is_interval, F.col("rating_count") - F.col("before.rating_count"))).alias("gain"),
             F.max(F.struct("scraped_at", "snapshot_id", "primary_category")).alias("last"),
         )
@@ -149,6 +146,5 @@ def _price_levels(snapshots: DataFrame) -> DataFrame:
     # If all gains came at one price, its gap must be exactly zero, or rounding would tip an almost flat slope.
     centre = F.when(F.col("gaining") == 1, F.col("best")).otherwise(F.col("mean")).alias("centre")
     informative = products.where("prices > 1 AND gaining > 0").select("product_id", "primary_category", centre)
-    return join_lookup(
-        levels.where("intervals > 0").drop("last"), informative, ["product_id"]
-    ).withColumn("gap", F.ln("price") - F.col("centre"))
+    watched = join_lookup(levels.where("intervals > 0").drop("last"), informative, ["product_id"])
+    return watched.withColumn("gap", F.ln("price") - F.col("centre"))

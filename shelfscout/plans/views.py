@@ -74,9 +74,8 @@ def count_matches(rows: DataFrame, selections: DataFrame) -> DataFrame:
     terms = selections.where("term <> ''").select(*_GROUP, "term").distinct()
     keys = ["block", *_GROUP, "term"]
     found = join_lookup(rows, terms, _GROUP).where(_has_term()).select(*keys)
-    return found.union(
-        rows.withColumn("term", F.lit("")).select(*keys)
-    ).groupBy(*keys).agg(F.count("*").alias("matches"))
+    unsearched = rows.withColumn("term", F.lit("")).select(*keys)
+    return found.union(unsearched).groupBy(*keys).agg(F.count("*").alias("matches"))
 
 
 def _in_blocks(queue: DataFrame) -> DataFrame:
