@@ -21,19 +21,33 @@ from shelfscout.llm.rows import restore, set_aside
 from shelfscout.llm.substrings import remove_repeated_passages
 from shelfscout.sources.scratch import materialize
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a size of its own.
+
+    A batch is held outside the JVM's heap and again in the worker, and Spark's default suits rows of numbers.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or the limits of their language and source."""
+    use_small_batches(spark)
     return keep_good_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, correct ``n_chars``, and drop documents that were nothing else."""
+    use_small_batches(spark)
     cut = remove_repeated_passages(
         set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
     )
@@ -51,6 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and a digest of what they decode to."""
+    use_small_batches(spark)
     coded = encode_and_decode(set_aside(docs, text=F.col("text")), word_vocabulary())
     added = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_text", 256)}
     return restore(coded, docs, token_ids="token_ids", **added).drop("text")
