@@ -33,9 +33,8 @@ class BpeVocabulary:
         description = Path(tokenizer_file).read_text(encoding="utf-8")
         spec, tokenizer = json.loads(description), Tokenizer.from_str(description)
         model, self.normalizer, self.pre_tokenizer = spec["model"], tokenizer.normalizer, tokenizer.pre_tokenizer
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or spec["decoder"] or len(
-            self._pieces("a \n b")
-        ) != 2:
+        marks_word_ends = model["type"] == "BPE" and model["end_of_word_suffix"] and not spec["decoder"]
+        if not marks_word_ends or len(self._pieces("a \n b")) != 2:
             raise ValueError(f"{tokenizer_file} isn't a BPE tokenizer that drops white space and marks word ends")
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}

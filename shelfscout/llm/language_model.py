@@ -119,9 +119,8 @@ def score_documents(
     log_count = F.log10(F.col("count") + 1)
     found = rare.select("doc_id", F.lit(0), F.lit(1), log_count, log_count)
     sums = ("n_tokens", "n_known", "log_counts", "score")
-    totals = partial.select("doc_id", *sums).union(found).groupBy("doc_id").agg(
-        *[F.sum(name).alias(name) for name in sums]
-    )
+    terms = partial.select("doc_id", *sums).union(found)
+    totals = terms.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums])
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
     return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
 
@@ -132,9 +131,8 @@ def _tokenize(texts: pa.BinaryArray) -> tuple[np.ndarray, ...]:
     last_bytes = pc.binary_slice(words.distinct, -2).to_numpy(zero_copy_only=False).astype("S2").view("<u2")
     endings = (scramble(last_bytes.astype(np.uint64)) % np.uint64(_ENDINGS)).astype(np.int32)
     hashes = np.append(words.distinct_hashes().view(np.int64), _END_WORD)
-    return hashes, np.append(endings, 0), np.insert(
-        words.codes, words.bounds[1:], len(endings)
-    ), bounds_of(words.lengths + 1)
+    codes = np.insert(words.codes, words.bounds[1:], len(endings))
+    return hashes, np.append(endings, 0), codes, bounds_of(words.lengths + 1)
 
 
 def _count_words(texts: pa.BinaryArray) -> tuple:
@@ -174,9 +172,8 @@ def _look_up(hashes: np.ndarray, endings: np.ndarray, lexicon: Lexicon) -> tuple
     """For each word: its symbol, whether it is frequent, and if so its count."""
     places = np.minimum(np.searchsorted(lexicon.words, hashes), len(lexicon.words) - 1)
     frequent = lexicon.words[places] == hashes
-    return np.where(
-        frequent, lexicon.symbols[places], lexicon.ending_symbols[endings]
-    ), frequent, lexicon.counts[places] * frequent
+    symbols = np.where(frequent, lexicon.symbols[places], lexicon.ending_symbols[endings])
+    return symbols, frequent, lexicon.counts[places] * frequent
 
 
 def _symbol_stream(texts: pa.BinaryArray, lexicon: Lexicon) -> np.ndarray:

@@ -188,9 +188,8 @@ def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
         labels = layout.share_in(np.array([text in lines for text in forest.texts])) > 0
     # Comments and notices look like any paragraph, so the trees must see that a mark alone can decide.
     demoted = labels & ~layout.is_text & (mark == UNMARKED) & (forest.depth > 0) & (random.random(len(mark)) < 0.25)
-    with_demoted, without_demoted = np.where(demoted, FURNITURE, mark), layout.share_in(
-        labels & ~forest.within(demoted)
-    ) > 0
+    with_demoted = np.where(demoted, FURNITURE, mark)
+    without_demoted = layout.share_in(labels & ~forest.within(demoted)) > 0
     # Furniture inside an article keeps its mark, as nothing else could tell it from the article.
     inner_furniture = (mark == FURNITURE) & forest.within(mark >= MAIN)
     views = [
@@ -203,9 +202,8 @@ def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     ]
     nodes = random.permutation(np.flatnonzero(layout.chars > 0))[:MAX_NODES_PER_VIEW]
     examples = [(_Layout(forest._replace(mark=marks)).features()[nodes], wanted[nodes]) for marks, wanted in views]
-    return [
-        *examples, _excerpt([forest.texts[node] for node in nodes if labels[node] and layout.is_text[node]], random)
-    ]
+    main_blocks = [forest.texts[node] for node in nodes if labels[node] and layout.is_text[node]]
+    return [*examples, _excerpt(main_blocks, random)]
 
 
 def _excerpt(blocks: list[str], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

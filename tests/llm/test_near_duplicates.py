@@ -56,9 +56,8 @@ def test_groups_equal_brute_force(spark):
 def test_groups_are_the_same_when_every_key_is_spread_and_nothing_is_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(rows, "ROWS_PER_SALT", 8)
     texts = hard_texts()
-    assert sorted(
-        map(tuple, find_near_duplicates(documents(spark, texts).repartition(3)).collect())
-    ) == brute_force(texts)
+    groups = find_near_duplicates(documents(spark, texts).repartition(3))
+    assert sorted(map(tuple, groups.collect())) == brute_force(texts)
 
 
 def test_signatures_estimate_similarity():
@@ -74,9 +73,8 @@ def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     given = with_clashing_columns(docs.union(docs), "component", "digest")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert sorted(
-        (row.doc_id, row.kept, row.component) for row in kept.collect()
-    ) == [(doc_id, "mine", "mine") for doc_id in (3, 7, 9)]
+    found = sorted((row.doc_id, row.kept, row.component) for row in kept.collect())
+    assert found == [(doc_id, "mine", "mine") for doc_id in (3, 7, 9)]
 
 
 def test_no_documents(spark):

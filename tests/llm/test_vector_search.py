@@ -33,9 +33,8 @@ def test_results_equal_brute_force_across_blocks_with_ties_and_odd_rows(spark):
 def test_floats_and_fewer_vectors_than_asked_for(spark):
     rows = [(1, [0.5, 1.0]), (2, [2.0, -0.25]), (3, [math.nan, 1.0]), (4, [math.inf, 1.0])]
     vectors = small_table(spark, rows, "vec_id bigint, embedding array<float>")
-    assert sorted(
-        map(tuple, top_k_by_inner_product(vectors, vectors, 5).collect())
-    ) == [(1, 1, 2, 0.75), (2, 1, 1, 0.75)]
+    found = top_k_by_inner_product(vectors, vectors, 5)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 0.75), (2, 1, 1, 0.75)]
     assert top_k_by_inner_product(vectors, vectors.limit(0), 5).collect() == []
     assert top_k_by_inner_product(vectors.limit(0), vectors, 5).collect() == []
 
