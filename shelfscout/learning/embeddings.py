@@ -104,8 +104,9 @@ def embed_descriptions(raw: DataFrame) -> DataFrame:
 def search_by_text(raw: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
     """For each (query_id, query_text), the ``count`` products that fit best, with no outside model.
 
-    A short vector captures a topic but not a brand or a model number. So the products closest in meaning compete
-    with those that have the query's rarest words, and are ranked by ``similarity`` plus a bonus for such words.
+    A short vector captures a topic but not a brand or a model number. So products are ranked by ``similarity`` plus
+    a bonus for each of the query's words that they have, larger for rarer words. Every product with such a word is
+    scored. Of the rest only the ``count`` closest in meaning can place, as no bonus is negative.
     """
     texts = product_texts(raw).withColumnRenamed("product_id", "id")
     model = TextModel.fit(texts)
@@ -117,19 +118,21 @@ def search_by_text(raw: DataFrame, queries: DataFrame, count: int = 10) -> DataF
     asked = queries.select(F.col("query_id").alias("id"), F.concat_ws(" ", prose_words("query_text")).alias("words"))
     products, questions = vectors(texts), vectors(asked)
     by_meaning = exact_neighbours(products, questions, count).select("query_id", "id", F.lit(0.0).alias("bonus"))
-    candidates = by_meaning.union(_by_rare_words(texts, asked, count)).groupBy("query_id", "id").max("bonus")
-    pairs = candidates.toDF("query_id", "id", "bonus").join(questions.toDF("query_id", "question"), "query_id")
+    candidates = by_meaning.union(_word_bonuses(texts, asked)).groupBy("query_id", "id").max("bonus")
+    # Products come first, so that a product's vector is shuffled once and not with each of its queries.
+    pairs = candidates.toDF("query_id", "id", "bonus").join(products, "id")
     cosine = F.expr("round(aggregate(zip_with(vector, question, (a, b) -> double(a) * b), 0D, (a, b) -> a + b), 6)")
-    scored = pairs.join(products, "id").withColumn("similarity", cosine)
+    scored = pairs.join(questions.toDF("query_id", "question"), "query_id").withColumn("similarity", cosine)
     found = keep_top(scored, ["query_id"], ["similarity + bonus DESC", "id"], count, "rank")
     return found.selectExpr("query_id", "rank AS result_rank", "id AS product_id", "product_name", "similarity")
 
 
-def _by_rare_words(texts: DataFrame, asked: DataFrame, count: int) -> DataFrame:
-    """(query_id, id, bonus) for the first ``count`` products that have each word of a query."""
+def _word_bonuses(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """(query_id, id, bonus) for every product that has any word of a query."""
     word = F.explode(F.array_distinct(_words())).alias("word")
     wanted = asked.select(F.col("id").alias("query_id"), word)
     having = materialize(join_lookup(texts.select("id", word), wanted.select("word").distinct(), ["word"]), "matches")
-    shares = having.groupBy("word").agg((WORD_BONUS / F.count("*")).alias("share"))
-    first = keep_top(having, ["word"], ["id"], count, "place").join(shares, "word").join(wanted, "word")
-    return first.groupBy("query_id", "id").agg(F.sum("share").alias("bonus"))
+    # Decimals add up alike in any order, so products with the same words tie.
+    shares = having.groupBy("word").agg((WORD_BONUS / F.count("*")).cast("decimal(18,17)").alias("share"))
+    matches = join_lookup(having, wanted.join(shares, "word"), ["word"])
+    return matches.groupBy("query_id", "id").agg(F.sum("share").cast("double").alias("bonus"))

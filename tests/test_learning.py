@@ -9,7 +9,7 @@ import pytest
 from shelfscout.learning.categories import predict_category
 from shelfscout.learning.churn import churn_propensity
 from shelfscout.learning.demand import forecast_demand
-from shelfscout.learning.embeddings import embed_descriptions, search_by_text
+from shelfscout.learning.embeddings import WORD_BONUS, TextModel, embed_descriptions, product_texts, search_by_text
 from shelfscout.learning.evaluation import area_under_roc
 from shelfscout.learning.prices import predict_fair_price
 from shelfscout.learning.segments import product_clusters
@@ -189,6 +189,30 @@ def test_text_search(spark):
     assert all(set(row.product_name.split()) & set(TOPICS["Audio"][1]) for row in found)
 
 
+def test_text_search_scores_every_product_that_has_a_common_word(spark):
+    rows = catalogue()[:120]
+    for word, having in (("acme", rows[:29]), ("zx9", rows[29:43])):
+        for row in having:
+            row["product_name"] += f" {word}"
+    # The only product with both the brand and the model has the last id of all.
+    raw = table(spark, "raw_listings", [*rows, listing("zz", product_name="acme zx9 rake lawn hose pen")])
+    asked = {1: "acme zx9", 2: "acme loud", 3: "zx9 pen soil"}
+    queries = table(spark, "vector_queries", [{"query_id": key, "query_text": text} for key, text in asked.items()])
+    found = search_by_text(raw, queries).orderBy("result_rank").collect()
+
+    texts = product_texts(raw)
+    model, words = TextModel.fit(texts), {row.product_id: set(row.words.split()) for row in texts.collect()}
+    products = by_key(model.embed(texts))
+    for query in model.embed(small_table(spark, [*asked.items()], "id long, words string")).collect():
+        scores = {key: np.dot(row.embedding, query.embedding) for key, row in products.items()}
+        for word in asked[query.id].split():
+            having = [key for key in words if word in words[key]]
+            scores |= {key: scores[key] + WORD_BONUS / len(having) for key in having}
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[row.product_id] for row in found if row.query_id == query.id] == pytest.approx(best, abs=1e-5)
+    assert (1, 1, "zz") in [row[:3] for row in found]
+
+
 def test_no_word_is_lost_in_a_large_vocabulary(spark):
     rows = [
         listing(f"p{number}", product_name=" ".join(f"w{number}x{part}" for part in range(20)))
