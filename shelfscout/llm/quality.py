@@ -56,8 +56,10 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.625, two_sided=True),
     Signal("symbols_per_word", "n_symbols", "n_words", 0.025),
     Signal("non_letter_share", "n_non_letters", "word_chars", 0.075),
-    Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_word_share", "n_repeat_words", "n_words", 0.125),
+    # Where repeats are rare, these give limits of 40% of lines and 35% of words: below the base rule, but above
+    # the third or so that a single repeated line makes of a short clean text.
+    Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.1),
+    Signal("repeated_word_share", "n_repeat_words", "n_words", 0.0875),
 )
 
 

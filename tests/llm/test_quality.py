@@ -66,6 +66,36 @@ def test_the_same_text_passes_or_fails_by_its_group(spark):
     }
 
 
+def test_each_signal_alone_rejects_a_document_while_clean_ones_stay(spark):
+    def repeating(seed: int, count: int) -> str:
+        """100 words, of which the first ``count`` come again at the end."""
+        words = prose(seed, 100 - count)
+        return " ".join(words + words[:count])
+
+    # Made up for the test: each text is spoiled in one way only.
+    words = prose(1_000, 100)
+    spoiled = {
+        "word_length": " ".join(word + "schaftlich" for word in words),
+        "symbols_per_word": " ".join([word + "#" for word in words[:20]] + words[20:]),
+        "non_letter_share": " ".join(map(str, range(10_000, 10_100))),
+        "repeated_line_share": "\n".join([" ".join(words), "more", "more", "more"]),
+        "repeated_word_share": repeating(1_000, 22),
+    }
+    footer = " ".join(words[:9])
+    clean = [" ".join(prose(seed, 100)) for seed in range(110)]
+    clean += [repeating(200, 3), "\n".join([footer, " ".join(prose(201, 42)), footer])]
+    docs = documents(spark, [*spoiled.values(), *clean]).union(
+        documents(spark, {seed: repeating(seed, 22) for seed in range(2_000, 2_110)}, source="songs")
+    )
+    measured = quality.measure(docs)
+    judged = quality.judge(measured, quality.fit_thresholds(measured)).collect()
+    assert [*spoiled] == [each.name for each in quality.SIGNALS]
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id: row.outliers for row in judged if not row.kept} == {
+        doc_id: [name] for doc_id, name in enumerate(spoiled)
+    }
+
+
 def test_no_documents_or_none_that_pass(spark):
     assert quality.keep_good_documents(documents(spark, [])).collect() == []
     assert quality.keep_good_documents(documents(spark, ODD_TEXTS)).collect() == []
