@@ -71,8 +71,11 @@ def join_spread(rows: DataFrame, other: DataFrame, sizes: DataFrame, key: str, h
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by the hash of ``key``, so that every run draws the same."""
-    total = rows.count()
+    """The ``max_rows`` distinct rows with the smallest hashes of ``key``, or all if there are fewer.
+
+    Every run draws the same, however often a row is repeated. Only the hashes and the drawn rows are shuffled.
+    """
     draw = F.xxhash64(F.lit(seed), key)
-    drawn = rows.where(F.pmod(draw, F.lit(max(total, 1))) < max_rows).distinct()
-    return drawn.orderBy(draw, *rows.columns).limit(max_rows)
+    smallest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(max_rows)
+    (last,) = smallest.agg(F.max("draw")).first()
+    return rows.where(draw <= F.lit(last)).distinct().orderBy(draw, *rows.columns).limit(max_rows)

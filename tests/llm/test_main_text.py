@@ -8,6 +8,7 @@ import pytest
 from shelfscout.llm import queries
 from shelfscout.llm.html_tree import parse_pages
 from shelfscout.llm.main_text import decode_tree, extract_main_text, fit_extractor
+from shelfscout.llm.rows import bounded_sample
 from shelfscout.sources.tables import small_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import by_key
@@ -103,6 +104,17 @@ def test_odd_repeated_and_very_long_pages(spark, model):
     assert [row.text == row.wanted for row in extracted] == [True] * len(rows)
 
 
+def test_pages_that_occur_very_often_still_train_the_model(spark):
+    pages = pages_table(spark, [page(seed, layout) for seed in range(2) for layout in LAYOUTS])
+    copies = pages.crossJoin(spark.range(3_000)).drop("id")
+    extracted = extract_main_text(pages, fit_extractor(copies)).collect()
+    assert [row.page_id for row in extracted if row.text != row.wanted] == []
+    for max_rows in (1, 5, 300):
+        sample = bounded_sample(copies, "html", max_rows).collect()
+        assert len(sample) == min(max_rows, len(extracted))
+        assert sample == bounded_sample(pages, "html", max_rows).collect()
+
+
 def test_no_pages(spark):
     pages = pages_table(spark, [])
     assert extract_main_text(pages, fit_extractor(pages)).collect() == []
