@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.llm import bpe, language_model, main_text, mixing, quality, substrings, token_counts, url_filter
+from shelfscout.llm.approximate_search import approximate_top_k
+from shelfscout.llm.fill_in_middle import fill_in_middle, original_text
+from shelfscout.llm.filter_audit import audit_filters, count_words_and_capitals, later_copies
 from shelfscout.llm.near_duplicates import find_near_duplicates
 from shelfscout.llm.rows import word_count
 from shelfscout.llm.url_filter import ALLOW, BLOCK, Rule
@@ -17,6 +20,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 URL_RULES = (
@@ -135,5 +139,41 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product that a hashing index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return approximate_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order: short, repetitive, shouting, symbols, copies."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    traits = {"n_chars": F.length("text"), "has_symbols": F.col("text").rlike("[#$%&*|]")}
+    measured = materialize(count_words_and_capitals(docs).withColumns(traits).drop("text"), "measures")
+    failures = {
+        "A": measured.where("n_words < 100"),
+        "B": measured.where("100 * n_distinct_words < 80 * n_words"),
+        "C": measured.where("10 * n_capitals > n_chars"),
+        "D": measured.where("has_symbols"),
+        "E": later_copies(docs),
+    }
+    labelled = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_filters(measured, failures, F.col("lang"), labelled)
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, and digests of the result and of its undoing."""
+    infilled = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return infilled.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("output")).alias("output_sha256"),
+        _sha256(original_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

@@ -45,9 +45,10 @@ def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in (*CLASHING, *more)})
 
 
-def expected_result(name: str, data_dir: str) -> pa.Table:
+def expected_result(name: str, data_dir: Path | str) -> pa.Table:
     """The result of the SQL statement that lies beside a query."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            if (path := Path(data_dir) / f"{table}.parquet").exists():
+                connection.read_parquet(str(path)).create_view(table)
         return pa.table(connection.sql(Path(llm.__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")))
