@@ -1,5 +1,6 @@
 """Natural product segments by rating, volume and price, as an alternative to fixed quadrants."""
 
+import logging
 import math
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscout.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ["stars", "volume", "price"]
 
 # The starting centres are the best of several k-means runs on a fixed sample of this many distinct points.
@@ -36,6 +39,8 @@ def product_clusters(staged: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
         (unsettled,) = assigned.agg(F.avg((F.col("cluster_id") != _nearest(centres)).cast("double"))).first()
         if (unsettled or 0) <= SETTLED_SHARE:
             break
+    else:
+        logger.warning("After %d passes, %.1f%% of the products have a nearer centre", MAX_PASSES, 100 * unsettled)
     distance = F.sqrt(_squared_distances(means)[F.col("cluster_id")])
     return assigned.select("product_id", "cluster_id", distance.alias("centre_distance"))
 
