@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.jobs import incremental
-from shelfscout.plans import backtest, changes, feed, price_history, sourcing
+from shelfscout.plans import backtest, changes, feed, lifetimes, price_history, sourcing
 from shelfscout.plans.dashboard import flag_counts
 from shelfscout.plans.marts import dollar_products
 from shelfscout.plans.report import product_quadrants
@@ -99,3 +99,9 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each category's new ratings respond when a product's own price changes."""
     return price_history.price_elasticity(inputs.snapshots(spark, data_dir))
+
+
+def snipe_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a snipe stays on offer in each category, allowing for those that are still running."""
+    spells = lifetimes.snipe_spells(inputs.snapshots(spark, data_dir), dollar_products(inputs.staged(spark, data_dir)))
+    return lifetimes.survival_by_category(spells)
