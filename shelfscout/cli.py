@@ -5,18 +5,23 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import functions as F
+
 from shelfscout.functions.text import MATCH_ALL
-from shelfscout.jobs import publish, refresh
-from shelfscout.jobs.relations import MODELS, RAW, REPORT
+from shelfscout.jobs import landing, publish, refresh
+from shelfscout.jobs.ingest import DamagedExportsError
+from shelfscout.jobs.relations import LANDED_FILES, LINEAGE, MODELS, RAW, REJECTED, REPORT
 from shelfscout.plans.dashboard import filter_products
+from shelfscout.plans.drift import CRITICAL_VALUE
 from shelfscout.plans.queue import PAGE_SIZE, format_queue, searched_page
 from shelfscout.queries.index import QUERIES
 from shelfscout.session import build_session
 from shelfscout.sources.csv_exports import SEPARATORS
+from shelfscout.sources.housekeeping import IDLE_HOURS
 from shelfscout.sources.warehouse import KEEP_VERSIONS, Warehouse
 from shelfscout.streaming.current_state import BestListings, FlagCounts, SnipeAlerts
 from shelfscout.streaming.daily import DailyCategoryPrices, QualityMonitor
-from shelfscout.streaming.exports import ExportIngestion
+from shelfscout.streaming.exports import DashboardFeed, ExportIngestion
 from shelfscout.streaming.price_drops import PriceDrops
 
 logger = logging.getLogger(__name__)
@@ -35,27 +40,31 @@ FEED_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is ``GATE_REFUSED`` if a quality gate refused the data."""
+    """Run one command. The exit status is ``GATE_REFUSED`` if the data fail a gate, are damaged or have drifted."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
     try:
-        args.command(args)
-    except refresh.QualityGateError as refusal:
+        return args.command(args) or 0
+    except (refresh.QualityGateError, DamagedExportsError, landing.StaleReportError) as refusal:
         logger.error("%s", refusal)
         return GATE_REFUSED
-    return 0
 
 
 def _open(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(args.master), args.warehouse, args.env, args.keep_versions)
 
 
+def _separators(args: argparse.Namespace) -> dict[str, str]:
+    """The given patterns, which are tried first, and then the usual ones."""
+    given = {pattern: separator.replace(r"\t", "\t") for pattern, separator in args.separator}
+    return given | {pattern: separator for pattern, separator in SEPARATORS.items() if pattern not in given}
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Load CSV exports and rebuild every model, with quality gates between the layers."""
-    separators = {pattern: separator.replace(r"\t", "\t") for pattern, separator in args.separator}
-    separators |= {pattern: separator for pattern, separator in SEPARATORS.items() if pattern not in separators}
-    options = {"separators": separators, "gated": not args.no_gates, "resume": args.resume}
+    options = {"separators": _separators(args), "skip_damaged": args.skip_damaged}
+    options |= {"gated": not args.no_gates, "resume": args.resume}
     refresh.require_passed(refresh.refresh_warehouse(_open(args), *args.sources, **options))
 
 
@@ -88,27 +97,55 @@ def _browse(args: argparse.Namespace) -> None:
     format_queue(page).orderBy("queue_position").show(args.page_size, truncate=False)
 
 
+def _files(args: argparse.Namespace) -> None:
+    """Show what became of each landed file, those that need attention first."""
+    audit = landing.account_for_files(_open(args)).drop("source_file")
+    audit.orderBy("status", "landed_name").show(args.show, truncate=False)
+
+
+def _trace(args: argparse.Namespace) -> None:
+    """Store which file and record gave each product of the report its values, and show that for some."""
+    lineage = landing.trace_lineage(_open(args))
+    chosen = lineage.where(F.col("product_id").isin(args.products)) if args.products else lineage
+    chosen.show(args.show, truncate=False)
+
+
+def _drift(args: argparse.Namespace) -> int:
+    """Compare new exports with earlier ones before loading them, and show the categories that shifted or vanished."""
+    spark = build_session(args.master)
+    drift = landing.compare_loads(spark, [args.earlier, args.later], _separators(args), args.critical_value)
+    alarming = drift.where("drifted OR value_count = 0 AND previous_count > 0").drop("load")
+    alarming.orderBy(F.desc_nulls_first("distance"), "primary_category", "measure").show(args.show, truncate=False)
+    return 0 if alarming.isEmpty() else GATE_REFUSED
+
+
 def _expired(args: argparse.Namespace) -> None:
-    """Print the folders of table versions from earlier runs that are no longer needed."""
-    for folder in _open(args).expired():
-        print(folder)
+    """Print the folders that earlier runs left and that nothing needs any more. Nothing is removed."""
+    leftovers = _open(args).expired(*args.output, idle_hours=args.idle_hours)
+    for leftover in leftovers:
+        print(*(leftover if args.long else [leftover.uri]), sep="\t")
+    logger.info("%d folders with %d bytes are no longer needed", len(leftovers), sum(each.size for each in leftovers))
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Run a statement in which {product_quadrants} and the like name the environment's tables."""
-    relations = {relation.name: relation for relation in (RAW, *MODELS) if f"{{{relation.name}}}" in args.statement}
+    known = (RAW, REJECTED, LANDED_FILES, *MODELS, LINEAGE)
+    relations = {relation.name: relation for relation in known if f"{{{relation.name}}}" in args.statement}
     _open(args).sql(args.statement, dict(args.bind), **relations).show(args.show, truncate=False)
 
 
 def _watch_exports(args: argparse.Namespace) -> None:
-    """Append CSV exports to the raw table as they land, each exactly once."""
-    ExportIngestion(_open(args)).start(args.landing, args.every).awaitTermination()
+    """Append CSV exports to the raw table as they land, each exactly once, and keep an extract current if asked."""
+    warehouse, separators = _open(args), _separators(args)
+    job = DashboardFeed(warehouse, args.extract, separators) if args.extract else ExportIngestion(warehouse, separators)
+    job.start(args.landing, args.every).awaitTermination()
+    job.result().drop("source_file").orderBy("status", "landed_name").show(args.show, truncate=False)
 
 
 def _watch_feed(args: argparse.Namespace) -> None:
     """Keep a job's tables current from Parquet files of snapshots as they land."""
     warehouse = _open(args)
-    folder = f"{warehouse.root}/streams/{warehouse.env}_{args.job}"
+    folder = warehouse.stream_folder(args.job)
     if FEED_JOBS[args.job] is SnipeAlerts:
         job = SnipeAlerts(warehouse.spark, folder, warehouse.table(REPORT))
     else:
@@ -142,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    warehouse, gates, published, filters, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, gates, published, filters, stream, dialect = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, metavar="FOLDER", help="the warehouse's root folder")
     warehouse.add_argument("--env", default="dev", help="the environment whose tables to use")
     warehouse.add_argument("--keep-versions", type=int, default=KEEP_VERSIONS, metavar="N", help="of each table")
@@ -152,13 +189,14 @@ def _parser() -> argparse.ArgumentParser:
     filters.add_argument("--flag", default=MATCH_ALL, metavar="PATTERN", help="action flag filter, as in LIKE")
     stream.add_argument("--landing", required=True, metavar="FOLDER")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, catch up and stop")
+    dialect.add_argument(
+        "--separator", nargs=2, action="append", default=[], metavar=("PATTERN", "CHARACTER"), help=r"as '*.tsv' '\t'"
+    )
 
-    subparser = add("refresh", _refresh, warehouse, gates)
+    subparser = add("refresh", _refresh, warehouse, gates, dialect)
     subparser.add_argument("sources", nargs="+", metavar="FOLDER", help="folders of CSV exports")
     subparser.add_argument("--resume", action="store_true", help="keep what a stopped run on these files finished")
-    subparser.add_argument(
-        "--separator", nargs=2, action="append", default=[], metavar=("PATTERN", "CHARACTER"), help=r"as '*.tsv' '\t'"
-    )
+    subparser.add_argument("--skip-damaged", action="store_true", help="load the intact files rather than none")
     add("rebuild", _rebuild, warehouse, gates).add_argument("model", choices=[model.name for model in MODELS])
     add("quarantine", _quarantine, warehouse)
     add("queue", _queue, warehouse, published, filters).add_argument("source", metavar="FOLDER", help="of CSV exports")
@@ -167,11 +205,21 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("--search", metavar="TERM", help="text to find in id, name, category or flag")
     subparser.add_argument("--page", type=int, default=1)
     subparser.add_argument("--page-size", type=int, default=PAGE_SIZE, metavar="ROWS")
-    add("expired", _expired, warehouse)
+    add("files", _files, warehouse)
+    add("trace", _trace, warehouse).add_argument("products", nargs="*", metavar="PRODUCT_ID")
+    subparser = add("drift", _drift, dialect)
+    subparser.add_argument("earlier", metavar="EARLIER_FOLDER")
+    subparser.add_argument("later", metavar="LATER_FOLDER")
+    subparser.add_argument("--critical-value", type=float, default=CRITICAL_VALUE, help="higher gives fewer warnings")
+    subparser = add("expired", _expired, warehouse)
+    subparser.add_argument("--output", action="append", default=[], metavar="FOLDER", help="also search this output")
+    subparser.add_argument("--idle-hours", type=float, default=IDLE_HOURS, help="after which a draft is abandoned")
+    subparser.add_argument("--long", action="store_true", help="add each folder's reason and bytes")
     subparser = add("sql", _sql, warehouse)
     subparser.add_argument("statement")
     subparser.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="set :NAME")
-    add("watch-exports", _watch_exports, warehouse, stream)
+    subparser = add("watch-exports", _watch_exports, warehouse, stream, dialect)
+    subparser.add_argument("--extract", metavar="FOLDER", help="refresh after each batch, and export the report here")
     add("watch-feed", _watch_feed, warehouse, stream).add_argument("job", choices=FEED_JOBS)
     subparser = add("run", _run)
     subparser.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name from 'shelfscout list'")

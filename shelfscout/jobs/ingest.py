@@ -1,21 +1,46 @@
-"""Load CSV exports into an environment's raw table, setting malformed records aside."""
+"""Load CSV exports into an environment's raw table, setting malformed records aside.
+
+Beside the records, the table ``landed_files`` says what became of every file. A full load replaces all three
+tables, and an incremental one adds the files that this ledger doesn't know, so the two can follow each other.
+"""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfscout.jobs.relations import RAW, REJECTED
+from shelfscout.jobs.relations import LANDED_FILES, RAW, REJECTED
+from shelfscout.operators.best_rows import keep_best
 from shelfscout.session import run_together
-from shelfscout.sources.csv_exports import RECORD_FIELDS, ExportFiles, file_name, list_exports
+from shelfscout.sources.csv_exports import (
+    CHANGED,
+    DAMAGED,
+    IGNORED,
+    LISTING_SCHEMA,
+    LOADED,
+    RECORD_FIELDS,
+    SEPARATORS,
+    ExportFiles,
+    file_name,
+    inspect_exports,
+    list_exports,
+    separator_by_name,
+)
+from shelfscout.sources.scratch import checkpoint
 from shelfscout.sources.table_folder import Draft
 from shelfscout.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-RAW_SCHEMA = f"file_id bigint, {RECORD_FIELDS}"
-REJECTED_SCHEMA = "file_id bigint, source_file string, rejected_record string"
+SCHEMAS = {
+    LANDED_FILES: f"{LISTING_SCHEMA}, batch bigint",
+    REJECTED: "file_id bigint, source_file string, record_number bigint, rejected_record string",
+    RAW: f"file_id bigint, {RECORD_FIELDS}",
+}
 
 
 @dataclass(frozen=True)
@@ -29,48 +54,126 @@ class LoadAudit:
     row_count: int
     rejected_count: int
     ignored_count: int
+    damaged_count: int
 
 
-def draft_records(warehouse: Warehouse, files: ExportFiles) -> tuple[Draft, Draft]:
-    """Drafts for the raw table and for the rejected records, from one reading of the files."""
-    if files.ignored_count:
-        examples = [row.path for row in files.listing.where("separator IS NULL").take(3)]
-        logger.warning("%d landed files are no exports and aren't loaded, such as %s", files.ignored_count, examples)
-    accepted, rejected = warehouse.folder(RAW).draft_split(files.records(), F.col("rejected_record").isNull())
-    return accepted.select(RAW_SCHEMA), rejected.select(REJECTED_SCHEMA)
+class DamagedExportsError(RuntimeError):
+    """Some exports can't be read, so the raw table was not replaced."""
 
 
-def load_exports(warehouse: Warehouse, *folders: str, files: ExportFiles | None = None) -> LoadAudit:
+def load_exports(
+    warehouse: Warehouse, *folders: str, files: ExportFiles | None = None, skip_damaged: bool = False
+) -> LoadAudit:
     """Replace the raw table with all records of the exports in ``folders``, every value as text.
 
-    ``files`` may pass on a listing of those folders that was already taken.
+    ``files`` may pass on a listing of those folders that was already taken. Missing a file would move every
+    benchmark, so a damaged one raises :class:`DamagedExportsError` before anything changes, unless ``skip_damaged``.
     """
     spark = warehouse.spark
     files = files or ExportFiles(list_exports(spark, folders))
-    accepted, rejected = draft_records(warehouse, files)
+    if files.counts[DAMAGED] and not skip_damaged:
+        raise DamagedExportsError(f"Nothing was loaded. {files.describe(DAMAGED)}")
+    draft_ledger = partial(warehouse.draft, LANDED_FILES, _ledger_rows(files, batch=None))
+    (accepted, rejected), ledger = run_together(spark, partial(_draft_records, warehouse, files), draft_ledger)
     row_count, rejected_count = run_together(spark, accepted.read().count, rejected.read().count)
+    warehouse.publish(LANDED_FILES, ledger, source=files.fingerprint)
     warehouse.publish(REJECTED, rejected, source=files.fingerprint, rows=rejected_count)
     version = warehouse.publish(RAW, accepted, source=files.fingerprint, rows=row_count)
     audit = LoadAudit(
         env=warehouse.env,
         table_name=warehouse.name(RAW),
         location=version.uri,
-        file_count=files.file_count,
+        file_count=files.counts[LOADED],
         row_count=row_count,
         rejected_count=rejected_count,
-        ignored_count=files.ignored_count,
+        ignored_count=files.counts[IGNORED],
+        damaged_count=files.counts[DAMAGED],
     )
     logger.info("Loaded %s", audit)
     return audit
 
 
-def file_audit(warehouse: Warehouse, files: ExportFiles) -> DataFrame:
-    """Every landed file as 'loaded' or 'ignored', with the records stored and rejected from it by the last load."""
-    audit = files.listing.select(F.col("path").alias("source_file"), F.col("separator").isNotNull().alias("loaded"))
+def append_new_exports(warehouse: Warehouse, entries: DataFrame, separators: Mapping[str, str] = SEPARATORS) -> None:
+    """Append the records of those ``entries`` of a landing folder that aren't loaded yet, each file exactly once.
+
+    A batch is first entered in the ledger and then read, so the next call finishes the very same batch after a stop.
+    A damaged file stops nothing and is tried again once it has been replaced, as is an ignored one once a pattern fits
+    it. A loaded file that changes is reported and not read again; only a full load can take back its old records.
+    """
+    _require_one_load(warehouse)
+    last = warehouse.last_batch(LANDED_FILES)
+    if warehouse.last_batch(RAW) < last:
+        unfinished = warehouse.table(LANDED_FILES).where(F.col("batch") == last).drop("batch")
+        _append_records(warehouse, ExportFiles(unfinished, separators=None), last)
+    files = ExportFiles(_news(entries, landed_files(warehouse), separators), separators=None)
+    if any(files.counts.values()):
+        warehouse.append(LANDED_FILES, _ledger_rows(files, last + 1), last + 1)
+        _append_records(warehouse, files, last + 1)
+
+
+def create_raw_tables(warehouse: Warehouse) -> None:
+    """Create those of the raw layer's tables that are missing, empty."""
+    for relation, schema in SCHEMAS.items():
+        warehouse.create_if_missing(relation, StructType.fromDDL(schema))
+
+
+def raw_source(warehouse: Warehouse) -> str:
+    """Identifies what the raw table holds: the files of its last full load, and the batches since."""
+    load, batch = warehouse.current(RAW).facts.get("source", ""), warehouse.last_batch(RAW)
+    return load if batch < 0 else f"{load}+{batch}"
+
+
+def landed_files(warehouse: Warehouse) -> DataFrame:
+    """The ledger's last word on each file."""
+    return keep_best(warehouse.table(LANDED_FILES), ["path"], ["batch DESC NULLS LAST"])
+
+
+def file_audit(warehouse: Warehouse) -> DataFrame:
+    """Every landed file's ``status``, the records stored and rejected from it if it was read, and any ``damage``."""
+    audit = landed_files(warehouse).withColumnRenamed("path", "source_file")
     for relation, name in ((RAW, "row_count"), (REJECTED, "rejected_count")):
         counts = warehouse.table(relation).groupBy("source_file").agg(F.count("*").alias(name))
         audit = audit.join(counts, "source_file", "left")
-        audit = audit.withColumn(name, F.when(F.col("loaded"), F.coalesce(name, F.lit(0))))
-    status = F.when(F.col("loaded"), "loaded").otherwise("ignored").alias("status")
+        audit = audit.withColumn(name, F.when(F.col("status").isin(LOADED, CHANGED), F.coalesce(name, F.lit(0))))
     landed_name = file_name("source_file").alias("landed_name")
-    return audit.select("source_file", landed_name, status, "row_count", "rejected_count")
+    return audit.select("source_file", landed_name, "status", "row_count", "rejected_count", "damage")
+
+
+def _require_one_load(warehouse: Warehouse) -> None:
+    """Refuse to add to a raw table that the ledger doesn't describe, which could store a file twice."""
+    create_raw_tables(warehouse)
+    loads = {warehouse.current(relation).facts.get("source") for relation in SCHEMAS}
+    if len(loads) > 1 or warehouse.last_batch(RAW) > warehouse.last_batch(LANDED_FILES):
+        raise RuntimeError(f"The last full load of {warehouse.name(RAW)} didn't finish; run it again first")
+
+
+def _news(entries: DataFrame, known: DataFrame, separators: Mapping[str, str]) -> DataFrame:
+    """What the ledger has yet to learn about a folder, as rows of :func:`inspect_exports`."""
+    before = known.select("path", F.struct("status", "length", "modified_at").alias("before"))
+    status = F.col("before.status")
+    differs = ~F.struct("length", "modified_at").eqNullSafe(F.struct("before.length", "before.modified_at"))
+    now_fits = (status == IGNORED) & separator_by_name(separators).isNotNull()
+    is_news = status.isNull() | now_fits | status.isin(DAMAGED, LOADED) & differs
+    news = checkpoint(entries.join(before, "path", "left").where(is_news))
+    changed = news.where(status == LOADED).drop("before").withColumn("status", F.lit(CHANGED))
+    unread = news.where(~status.eqNullSafe(LOADED)).drop("before")
+    return inspect_exports(unread, separators).unionByName(changed, allowMissingColumns=True)
+
+
+def _ledger_rows(files: ExportFiles, batch: int | None) -> DataFrame:
+    return files.listing.withColumn("batch", F.lit(batch).cast("bigint")).hint("rebalance")
+
+
+def _append_records(warehouse: Warehouse, files: ExportFiles, batch: int) -> None:
+    accepted, rejected = _draft_records(warehouse, files)
+    warehouse.append(REJECTED, rejected, batch)
+    warehouse.append(RAW, accepted, batch)
+
+
+def _draft_records(warehouse: Warehouse, files: ExportFiles) -> tuple[Draft, Draft]:
+    """Drafts for the raw table and for the rejected records, from one reading of the files."""
+    for status in (IGNORED, DAMAGED, CHANGED):
+        if files.counts[status]:
+            logger.warning("%s", files.describe(status))
+    accepted, rejected = warehouse.folder(RAW).draft_split(files.records(), F.col("rejected_record").isNull())
+    return accepted.select(SCHEMAS[RAW]), rejected.select(SCHEMAS[REJECTED])

@@ -1,29 +1,72 @@
-"""Refresh from a landing folder of mixed exports, and account for every file in it."""
+"""Account for landed files: what became of each, which gave a product its values, and how loads differ."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.jobs.ingest import file_audit
-from shelfscout.jobs.refresh import refresh_from_files
-from shelfscout.jobs.relations import RAW, REPORT
+from shelfscout.jobs.ingest import DamagedExportsError, file_audit, raw_source
+from shelfscout.jobs.refresh import refresh_warehouse
+from shelfscout.jobs.relations import LINEAGE, RAW, REPORT
+from shelfscout.plans.drift import CRITICAL_VALUE, load_drift
+from shelfscout.plans.lineage import report_lineage
 from shelfscout.plans.report import SNIPE
-from shelfscout.sources.csv_exports import SEPARATORS, ExportFiles, list_exports
+from shelfscout.sources.csv_exports import DAMAGED, SEPARATORS, ExportFiles, list_exports
 from shelfscout.sources.warehouse import Warehouse
 
 
+class StaleReportError(RuntimeError):
+    """The stored report was not built from what the raw table holds now."""
+
+
 def refresh_and_account(warehouse: Warehouse, source: str, separators: Mapping[str, str] = SEPARATORS) -> DataFrame:
-    """Run a gated refresh and return its :func:`file_audit`, with ``snipe_count``, the snipes that a file lists.
+    """Run a gated refresh from the intact exports in ``source``, and :func:`account_for_files`."""
+    refresh_warehouse(warehouse, source, separators=separators, skip_damaged=True)
+    return account_for_files(warehouse)
+
+
+def report_is_current(warehouse: Warehouse) -> bool:
+    """Whether the stored report covers everything loaded, which it doesn't after a failed gate."""
+    report = warehouse.current(REPORT)
+    return report is not None and report.facts.get("source") == raw_source(warehouse)
+
+
+def account_for_files(warehouse: Warehouse) -> DataFrame:
+    """The :func:`file_audit` with ``snipe_count``, the snipes that a file lists.
 
     That count shows which suppliers' exports are worth having. It is null if the gates let no report through.
     """
-    files = ExportFiles(list_exports(warehouse.spark, [source]), separators)
-    has_report = refresh_from_files(warehouse, files)[-1].status == "ok"
-    audit = file_audit(warehouse, files)
-    if not has_report:
+    audit = file_audit(warehouse)
+    if not report_is_current(warehouse):
         return audit.withColumn("snipe_count", F.lit(None).cast("bigint"))
     snipes = warehouse.table(REPORT).where(F.col("business_action_flag") == SNIPE).select("product_id")
     listed = warehouse.table(RAW).select("source_file", "product_id").distinct().join(snipes, "product_id", "left_semi")
     counted = audit.join(listed.groupBy("source_file").agg(F.count("*").alias("snipe_count")), "source_file", "left")
-    return counted.withColumn("snipe_count", F.when(F.col("status") == "loaded", F.coalesce("snipe_count", F.lit(0))))
+    return counted.withColumn("snipe_count", F.when(F.isnotnull("row_count"), F.coalesce("snipe_count", F.lit(0))))
+
+
+def trace_lineage(warehouse: Warehouse) -> DataFrame:
+    """Store the :func:`report_lineage` of the loaded exports beside the report, and read it back."""
+    if not report_is_current(warehouse):
+        raise StaleReportError(f"{warehouse.name(REPORT)} doesn't come from the loaded exports; refresh it first")
+    lineage = report_lineage(warehouse.table(RAW), warehouse.table(REPORT))
+    warehouse.replace(LINEAGE, lineage, source=raw_source(warehouse))
+    return warehouse.table(LINEAGE)
+
+
+def compare_loads(
+    spark: SparkSession,
+    folders: Sequence[str],
+    separators: Mapping[str, str] = SEPARATORS,
+    critical_value: float = CRITICAL_VALUE,
+) -> DataFrame:
+    """The :func:`load_drift` from each folder of exports to the next, numbered from 0 in ``load``. Nothing is loaded."""
+    parts = []
+    for number, folder in enumerate(folders):
+        files = ExportFiles(list_exports(spark, [folder]), separators)
+        if files.counts[DAMAGED]:
+            raise DamagedExportsError(f"Nothing was compared. {files.describe(DAMAGED)}")
+        parts.append(files.accepted_records().withColumn("load", F.lit(number).cast("bigint")))
+    loads = spark.range(len(folders)).toDF("load")
+    return load_drift(reduce(DataFrame.union, parts), loads, critical_value)

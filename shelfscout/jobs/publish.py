@@ -14,26 +14,27 @@ from shelfscout.plans import dashboard
 from shelfscout.plans.queue import sourcing_queue
 from shelfscout.session import map_together
 from shelfscout.sources.csv_exports import DIALECT
-from shelfscout.sources.extracts import CURRENT, replace_extract
+from shelfscout.sources.extracts import ExtractFolder
 from shelfscout.sources.warehouse import Warehouse
 
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def export_extract(df: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet extract in ``folder`` with all rows of ``df``, and read it back."""
-    path = replace_extract(df, folder, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+def export_extract(df: DataFrame, folder: str, origin: str = "") -> DataFrame:
+    """Replace the Parquet extract in ``folder`` with all rows of ``df``, which come from ``origin``, and read it back."""
+    path = ExtractFolder(df.sparkSession, folder).replace(df, origin, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The current extract in a folder."""
-    return spark.read.parquet(f"{folder}/{CURRENT}")
+    """The last good extract in a folder, even if its writer was stopped while replacing it."""
+    return spark.read.parquet(ExtractFolder(spark, folder).last_good())
 
 
 def export_csv(df: DataFrame, folder: str) -> str:
     """Replace the CSV files in ``folder``, each with a header, and say where the new ones lie."""
-    return replace_extract(df, folder, format="csv", maxRecordsPerFile=MAX_ROWS_PER_FILE, **DIALECT)
+    options = {"format": "csv", "maxRecordsPerFile": MAX_ROWS_PER_FILE, **DIALECT}
+    return ExtractFolder(df.sparkSession, folder).replace(df, **options)
 
 
 def publish_dashboard(

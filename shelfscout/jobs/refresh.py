@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.jobs.ingest import load_exports
+from shelfscout.jobs.ingest import load_exports, raw_source
 from shelfscout.jobs.relations import DIMENSION, FACT, MODELS, NEEDS, QUARANTINE, RAW, REPORT, STAGING, with_dependents
 from shelfscout.plans import marts
 from shelfscout.plans.quality import RULES, quality_report, with_broken_rules
@@ -83,30 +83,26 @@ def refresh_warehouse(
     models: Collection[Relation] = MODELS,
     gated: bool = True,
     resume: bool = False,
+    skip_damaged: bool = False,
 ) -> list[Outcome]:
     """Load the CSV exports in ``folders`` and build the models on them: one outcome for raw and for each model.
 
     ``separators`` maps file name patterns to field separators; names that end in ``.gz`` are decompressed.
-    With ``resume``, relations that an earlier run finished from the very same files are kept.
+    With ``resume``, relations that an earlier run finished from the very same files are kept. A damaged file
+    refuses the whole load, unless ``skip_damaged``; see :func:`load_exports`.
     """
     files = ExportFiles(list_exports(warehouse.spark, folders), separators)
-    return refresh_from_files(warehouse, files, models, gated, resume)
-
-
-def refresh_from_files(
-    warehouse: Warehouse,
-    files: ExportFiles,
-    models: Collection[Relation] = MODELS,
-    gated: bool = True,
-    resume: bool = False,
-) -> list[Outcome]:
-    """:func:`refresh_warehouse` for a listing that was already taken."""
     build = _Build(warehouse, gated, source=files.fingerprint, resume=resume)
     if not build.reuse(RAW):
-        build.record(Outcome(RAW, "ok", load_exports(warehouse, files=files).row_count))
+        build.record(Outcome(RAW, "ok", load_exports(warehouse, files=files, skip_damaged=skip_damaged).row_count))
     return build.run(models)
 
 
+def update_models(warehouse: Warehouse) -> list[Outcome]:
+    """Bring the models up to the exports loaded so far, with gates, keeping those that were finished from them."""
+    return _Build(warehouse, gated=True, source=raw_source(warehouse), resume=True).run(MODELS)
+
+
 def build_models(warehouse: Warehouse, models: Collection[Relation] = MODELS, gated: bool = True) -> list[Outcome]:
     """Build some models from what is stored, leaving the others alone. Without gates nothing is checked or counted."""
     return _Build(warehouse, gated).run(models)

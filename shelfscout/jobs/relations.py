@@ -4,11 +4,13 @@ from shelfscout.sources.warehouse import Relation
 
 RAW = Relation("raw", "raw_listings")
 REJECTED = Relation("raw", "rejected_records")
+LANDED_FILES = Relation("raw", "landed_files")
 STAGING = Relation("staging", "stg_products")
 QUARANTINE = Relation("staging", "quarantined_products")
 DIMENSION = Relation("marts", "dim_products")
 FACT = Relation("marts", "fct_product_metrics")
 REPORT = Relation("marts", "product_quadrants")
+LINEAGE = Relation("marts", "report_lineage")
 HISTORY = Relation("marts", "product_history")
 WEEKLY_REPORT = Relation("marts", "weekly_product_quadrants")
 

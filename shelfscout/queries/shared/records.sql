@@ -13,11 +13,12 @@ lines AS (
     WHERE line <> chr(13)
 ),
 bodies AS (
-    SELECT env, file_id, body.fields, head.fields AS header
+    SELECT env, file_id, body.fields, head.fields AS header,
+        row_number() OVER (PARTITION BY file_id ORDER BY body.place) AS record_number
     FROM lines AS body JOIN lines AS head USING (env, file_id) WHERE head.place = 1 AND body.place > 1
 ),
 records AS (
-    SELECT env, file_id,
+    SELECT env, file_id, record_number,
         fields[list_position(header, 'product_id')] AS product_id,
         fields[list_position(header, 'product_name')] AS product_name,
         fields[list_position(header, 'category')] AS category,

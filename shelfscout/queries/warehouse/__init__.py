@@ -10,14 +10,18 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout.functions.times import utc_week
 from shelfscout.jobs import publish, refresh
 from shelfscout.jobs.ingest import LoadAudit, load_exports
+from shelfscout.jobs.landing import trace_lineage
 from shelfscout.jobs.relations import DIMENSION, FACT, QUARANTINE, RAW, REPORT, STAGING
+from shelfscout.operators.joins import Lookup
 from shelfscout.plans import changes, marts
+from shelfscout.plans.drift import load_drift
 from shelfscout.plans.queue import QUEUE_SCHEMA
 from shelfscout.queries import inputs
 from shelfscout.session import map_together
-from shelfscout.sources.csv_exports import land_exports
+from shelfscout.sources.csv_exports import ExportFiles, land_exports, list_exports
 from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.tables import LISTING_COLUMNS, read_table, small_table
 from shelfscout.sources.warehouse import Warehouse
@@ -160,6 +164,24 @@ def environment_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.report_diff(reports["dev"], reports["prod"])
 
 
+def trace_report_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every product of each environment's report back to the file and record that gave its values."""
+
+    def trace(warehouse: Warehouse, folder: str) -> DataFrame:
+        refresh.refresh_warehouse(warehouse, folder, gated=False)
+        return trace_lineage(warehouse).drop("source_file").select(F.lit(warehouse.env).alias("env"), "*")
+
+    return reduce(DataFrame.union, _in_each_environment(spark, data_dir, trace).values())
+
+
+def load_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's exports shift every category's prices, ratings and volumes from the load before."""
+    files = read_table(spark, data_dir, "listing_files")
+    weeks = Lookup(files.select("file_id", "env", utc_week("landed_at").alias("week_start")), ["file_id"])
+    exports = ExportFiles(list_exports(spark, list(inputs.landed_exports(spark, data_dir).values())))
+    return load_drift(weeks.join(exports.accepted_records()), weeks.table.drop("file_id"))
+
+
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best row of each product, typed, read through the staging view. The view stores no rows."""
     warehouse = inputs.warehouse_over_listings(spark, data_dir)

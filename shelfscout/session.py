@@ -47,6 +47,6 @@ def map_together(spark: SparkSession, step: Callable[[K], T], keys: Collection[K
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors needn't have the package installed.
 
-    The module must import nothing else from this package.
+    Whatever the module imports from this package must be sent along too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,26 +6,30 @@ line breaks inside quotes. Landed exports differ in column order and can be huge
 """
 
 import fnmatch
+import json
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscout.session import ship_with_tasks
 from shelfscout.sources import csv_pieces
-from shelfscout.sources.files import KEEP_OLD_FILES, Folder
+from shelfscout.sources.files import Folder
+from shelfscout.sources.landing_folder import ENTRY_SCHEMA, LandingFolder, list_folder
 from shelfscout.sources.scratch import checkpoint_measured
 from shelfscout.sources.tables import LISTING_COLUMNS, small_table
 
 ship_with_tasks(csv_pieces.__name__)
+ship_with_tasks(LandingFolder.__module__)
 
 # Header names that get a column of their own. Any others are kept in the map ``other_columns``.
 EXPORT_COLUMNS = (*LISTING_COLUMNS, "about_product", "img_link", "promo_badge")
-RECORD_FIELDS = f"source_file string, {' string, '.join(EXPORT_COLUMNS)} string, other_columns map<string,string>"
+RECORD_FIELDS = (
+    f"source_file string, record_number bigint, {' string, '.join(EXPORT_COLUMNS)} string,"
+    " other_columns map<string,string>"
+)
 # Which files are exports, and their field separator. Case is ignored, and the first pattern that fits counts.
 SEPARATORS = {"*.csv": ",", "*.csv.gz": ","}
 
@@ -35,7 +39,17 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 MIN_PIECE_BYTES = 2**20
 MAX_PIECE_BYTES = 64 * 2**20
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What becomes of a landed file, and how a message says it.
+LOADED, IGNORED, DAMAGED, CHANGED = "loaded", "ignored", "damaged", "changed"
+_STATUS_TEXTS = {
+    LOADED: "are loaded",
+    IGNORED: "are no exports and aren't loaded",
+    DAMAGED: "are damaged and aren't loaded",
+    CHANGED: "have changed since they were loaded and aren't read again",
+}
+LISTING_SCHEMA = f"{ENTRY_SCHEMA}, separator string, compressed boolean, damage string, status string"
+
+_NAMES_IN_A_MESSAGE = 20
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False, **options) -> DataFrame:
@@ -60,65 +74,81 @@ def land_exports(files: DataFrame, landing: str, environments: Sequence[str]) ->
 
 
 def list_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The path, modification time and size of everything in some folders; a subfolder has no size.
+    """The path, modification time and size of everything in some folders, whatever its name."""
+    entries = [entry for folder in folders for entry in list_folder(Folder(spark, folder).uri)]
+    return small_table(spark, entries, ENTRY_SCHEMA)
 
-    It is taken the way the files will be read, through Arrow. Spark's own listing would pass over names
-    that begin with an underscore, and could succeed where the reading tasks have no access.
-    """
-    rows = []
-    for folder in (Folder(spark, folder).uri for folder in folders):
-        try:
-            files, path = csv_pieces.locate(folder)
-            entries = files.get_file_info(arrow_fs.FileSelector(path))
-        except (OSError, pa.ArrowException) as error:
-            raise OSError(f"Can't list {folder}. Exports are read by Arrow, without Hadoop's settings") from error
-        rows += [(f"{folder}/{entry.base_name}", entry.mtime, entry.size) for entry in entries]
-    return small_table(spark, rows, "path string, modificationTime timestamp, length bigint")
-
-
-def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`list_exports` as a stream of the files that arrive."""
-    # Spark looks up a batch's files with one task each. A session of its own lets it use one per core.
+
+def watch_exports(spark: SparkSession, folder: str, separators: Mapping[str, str] = SEPARATORS) -> DataFrame:
+    """A stream with the folder's whole :func:`list_exports` as one batch, whenever it or ``separators`` change."""
+    # In a session of its own, the source's name doesn't show in the caller's.
     session = spark.newSession()
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**KEEP_OLD_FILES)
-    return reader.load(folder).drop("content")
+    session.dataSource.register(LandingFolder)
+    reader = session.readStream.format(LandingFolder.name())
+    return reader.load(folder=Folder(spark, folder).uri, rules=json.dumps(dict(separators)))
 
 
 def file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-class ExportFiles:
-    """A fixed set of landed files, given as rows of :func:`list_exports`.
+def separator_by_name(separators: Mapping[str, str]) -> Column:
+    """A listed file's separator.
 
-    ``listing`` adds each file's ``separator``, which is null for one that is ignored: a subfolder, a name that
-    begins with a dot, as unfinished uploads do, or a name that fits none of the ``separators``.
+    It is null for a subfolder, a name that begins with a dot, as unfinished uploads do, or one that fits no pattern.
     """
+    if any(len(separator.encode()) != 1 or separator in '"\r\n' for separator in separators.values()):
+        raise ValueError("A separator is one ASCII character other than a quote or a line end")
+    name = file_name("path")
+    separator = F.when(F.col("length").isNull() | name.startswith("."), F.lit(None).cast("string"))
+    for pattern, character in separators.items():
+        separator = separator.when(name.rlike(f"(?i)^{fnmatch.translate(pattern)}"), character)
+    return separator
+
 
-    def __init__(self, listing: DataFrame, separators: Mapping[str, str] = SEPARATORS):
-        if any(len(separator.encode()) != 1 or separator in '"\r\n' for separator in separators.values()):
-            raise ValueError("A separator is one ASCII character other than a quote or a line end")
-        self._cores = listing.sparkSession.sparkContext.defaultParallelism
-        name = file_name("path")
-        separator = F.when(F.col("length").isNull() | name.startswith("."), F.lit(None).cast("string"))
-        for pattern, character in separators.items():
-            separator = separator.when(name.rlike(f"(?i)^{fnmatch.translate(pattern)}"), character)
-        is_export = F.col("separator").isNotNull()
-        size = F.when(is_export, F.col("length"))
-        identity = F.bit_xor(F.when(is_export, F.xxhash64("path", "length", "modificationTime", "separator")))
-        measures = (F.sum(size), F.max(size), identity, F.count_if(is_export), F.count_if(~is_export))
-        self.listing, (total, largest, digest, self.file_count, self.ignored_count) = checkpoint_measured(
-            listing.coalesce(self._cores).withColumn("separator", separator), *measures
+def inspect_exports(entries: DataFrame, separators: Mapping[str, str]) -> DataFrame:
+    """Rows of :func:`list_exports` in ``LISTING_SCHEMA``. Its name makes a file an export, and its content damaged."""
+    named = entries.withColumn("separator", separator_by_name(separators))
+    schema = f"{ENTRY_SCHEMA}, separator string, compressed boolean, damage string"
+    dealt = named.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+    status = F.when(F.isnull("separator"), IGNORED).when(F.isnotnull("damage"), DAMAGED).otherwise(LOADED)
+    return dealt.mapInArrow(csv_pieces.inspect_files, schema).withColumn("status", status)
+
+
+class ExportFiles:
+    """A fixed set of landed files: their ``listing`` by :func:`inspect_exports`, and ``counts`` by status."""
+
+    def __init__(self, entries: DataFrame, separators: Mapping[str, str] | None = SEPARATORS):
+        """``entries`` come from :func:`list_exports` or, without ``separators``, have been inspected already."""
+        self._cores = entries.sparkSession.sparkContext.defaultParallelism
+        listing = entries if separators is None else inspect_exports(entries, separators)
+        is_read = F.col("status") == LOADED
+        size = F.when(is_read, F.col("length"))
+        identity = F.bit_xor(F.when(is_read, F.xxhash64("path", "length", "modified_at", "separator")))
+        by_status = [F.count_if(F.col("status") == status) for status in _STATUS_TEXTS]
+        self.listing, (total, largest, digest, *counts) = checkpoint_measured(
+            listing, F.sum(size), F.max(size), identity, *by_status
         )
-        self._files = self.listing.where(is_export)
+        self.counts = dict(zip(_STATUS_TEXTS, counts, strict=True))
+        self._files = self.listing.where(is_read)
         self._total_bytes, self._largest_bytes = total or 0, largest or 0
         self.fingerprint = f"{self._total_bytes}:{digest}"
 
+    def describe(self, status: str) -> str:
+        """A sentence that counts the files of a status and names the first of them."""
+        files = self.listing.where(F.col("status") == status).orderBy("path").take(_NAMES_IN_A_MESSAGE)
+        names = [f"{file.path} ({file.damage})" if file.damage else file.path for file in files]
+        more = ["..."] if self.counts[status] > len(names) else []
+        return f"{self.counts[status]} landed files {_STATUS_TEXTS[status]}: {', '.join(names + more)}"
+
+    def accepted_records(self) -> DataFrame:
+        return self.records().where(F.col("rejected_record").isNull()).drop("rejected_record")
+
     def records(self, piece_bytes: int | None = None) -> DataFrame:
-        """One row per record: ``source_file``, ``file_id``, the export columns and ``other_columns``.
+        """One row per record of the intact exports: where it stands, the export columns and ``other_columns``.
 
-        A record with more or fewer fields than its header has only its text, in ``rejected_record``.
+        A record with more or fewer fields than its header has only its text, in ``rejected_record``. All records
+        of a ``source_file`` have a ``record_number`` from 1, however the file is divided among tasks.
         ``file_id`` is the number before the file's extensions, if there is one.
         """
         # Keep every core busy, unless that makes the pieces tiny or larger than a task should hold.
@@ -132,13 +162,13 @@ class ExportFiles:
         return records.select(F.nullif(file_id, F.lit("")).try_cast("bigint").alias("file_id"), "*")
 
     def _pieces(self, piece_bytes: int, tasks: int) -> DataFrame:
-        """Byte ranges, each marked with whether its first line starts inside a quoted field.
+        """Byte ranges, each with whether its first line starts inside a quoted field and how many records precede it.
 
         A compressed file can only be read from its beginning, so it is one piece, which its task streams.
         """
-        is_divided = (F.col("length") > piece_bytes) & ~F.lower("path").endswith(csv_pieces.COMPRESSED_ENDING)
+        is_divided = (F.col("length") > piece_bytes) & ~F.col("compressed")
         whole = self._files.where(~is_divided).selectExpr(
-            "path", "separator", "0L AS start", "bigint(NULL) AS end", "false AS starts_in_quotes"
+            "path", "separator", "0L AS start", "bigint(NULL) AS end", "false AS starts_in_quotes", "0L AS records_before"
         )
         if self._largest_bytes <= piece_bytes:
             return whole
@@ -146,6 +176,7 @@ class ExportFiles:
         ranges = self._files.where(is_divided).withColumn("start", starts)
         ranges = ranges.select("path", "separator", "start", (F.col("start") + piece_bytes).alias("end"))
         schema = f"{ranges.schema.toDDL()}, from_outside boolean, from_inside boolean"
+        schema += ", records_from_outside bigint, records_from_inside bigint"
         traced = ranges.repartition(tasks).mapInArrow(csv_pieces.trace_quotes, schema)
 
         # A range either settles the state whatever it was, or else keeps or flips it. The state at a range's
@@ -155,4 +186,6 @@ class ExportFiles:
         settled = F.when(F.col("from_outside") == F.col("from_inside"), F.col("from_outside") != F.col("flipped"))
         inside = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False)) != F.col("flipped")
         placed = traced.withColumn("flipped", flipped).withColumn("starts_in_quotes", inside)
-        return whole.unionByName(placed.select(whole.columns))
+        begun = F.expr("if(starts_in_quotes, records_from_inside, records_from_outside)")
+        but_for_header = F.greatest(F.sum(begun).over(earlier) - 1, F.lit(0))
+        return whole.unionByName(placed.withColumn("records_before", but_for_header).select(whole.columns))

@@ -7,8 +7,10 @@ import io
 import math
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import product
 from typing import BinaryIO
 
 import numpy as np
@@ -17,7 +19,9 @@ import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 import pyarrow.fs as arrow_fs
 
-COMPRESSED_ENDING = ".gz"
+_COMPRESSED_ENDING, _COMPRESSED_START = ".gz", b"\x1f\x8b"
+# Faults of the file itself. Any other error may pass, so it fails the task and Spark tries again.
+_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, csv.Error, FileNotFoundError, PermissionError)
 
 _BLOCK_BYTES = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
@@ -43,22 +47,58 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
+def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add, for each file that has a separator, whether it is ``compressed`` and what ``damage`` it has, if any."""
+    for batch in batches:
+        findings = [_inspect(file["path"], file["separator"]) for file in batch.to_pylist()]
+        batch = batch.append_column("compressed", pa.array([each[0] for each in findings], pa.bool_()))
+        yield batch.append_column("damage", pa.array([each[1] for each in findings], pa.string()))
+
+
+def _inspect(uri: str, separator: str | None) -> tuple[bool | None, str | None]:
+    """A compressed file is read to its checksum, so none of its records is stored unless all of them can be."""
+    if separator is None:
+        return None, None
+    try:
+        with _open(uri) as file:
+            if "\0" in "".join(_read_header(file, separator)):
+                return None, "The header is not UTF-8 text"
+            compressed = isinstance(file, gzip.GzipFile)
+            while compressed and file.read(_BATCH_BYTES):
+                pass
+            return compressed, None
+    except _DAMAGE as error:
+        return None, str(error)
+
+
 def ends_in_quotes(lines: bytes, separator: str, starts_in_quotes: bool = False) -> bool:
     """Whether a quoted field is open after some whole lines.
 
     This is the parser's own rule: a quote opens a field only as its first character, and is data elsewhere.
     """
     lines = b'"' + lines if starts_in_quotes else lines
-    within_field = b"[^%s\\n]" % re.escape(separator.encode())
-    closed = rb'(?:[^"]++|(?<=%s)"|"(?:[^"]++|"")*+")*+' % within_field
+    closed = rb'(?:[^"]++|(?<=%s)"|"(?:[^"]++|"")*+")*+' % _within_field(separator)
     return re.match(closed, lines).end() < len(lines)
 
 
+def count_records(lines: bytes, separator: str, starts_in_quotes: bool = False) -> int:
+    """How many records begin in some whole lines. A blank line is none."""
+    quoted_field = rb'"(?<!%s")(?:[^"]++|"")*+"?' % _within_field(separator)
+    unbroken = re.sub(quoted_field, b'""', b'"' + lines if starts_in_quotes else lines)
+    return sum(map(bool, unbroken.replace(b"\r\n", b"\n").split(b"\n"))) - starts_in_quotes
+
+
+def _within_field(separator: str) -> bytes:
+    return b"[^%s\\n]" % re.escape(separator.encode())
+
+
 def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add, for each piece, whether its lines end inside quotes if they start outside, and if they start inside.
+    """Add, for each piece, whether its lines end inside quotes and how many records begin in them.
 
-    A piece has the lines whose preceding line end lies between its ``start`` and ``end``.
+    Both are given for a piece that starts outside quotes and for one that starts inside. A piece has the lines
+    whose preceding line end lies between its ``start`` and ``end``.
     """
+    names = ("from_outside", "from_inside", "records_from_outside", "records_from_inside")
     for batch in batches:
         outcomes = []
         for piece in batch.to_pylist():
@@ -67,21 +107,29 @@ def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     file.seek(piece["start"])
                     file.readline()
                 lines = file.read(piece["end"] - file.tell()) + file.readline() if file.tell() <= piece["end"] else b""
-            outcomes.append([ends_in_quotes(lines, piece["separator"], inside) for inside in (False, True)])
-        for name, column in zip(("from_outside", "from_inside"), zip(*outcomes, strict=True), strict=True):
+            cases = product((ends_in_quotes, count_records), (False, True))
+            outcomes.append([trace(lines, piece["separator"], inside) for trace, inside in cases])
+        for name, column in zip(names, zip(*outcomes, strict=True), strict=True):
             batch = batch.append_column(name, pa.array(column))
         yield batch
 
 
 @contextmanager
 def _open(uri: str) -> Iterator[BinaryIO]:
-    """A file's content, decompressed if need be, from just past its byte-order mark."""
+    """A file's content, decompressed if it begins as gzip data does, from just past its byte-order mark."""
     files, path = locate(uri)
-    with io.BufferedReader(files.open_input_file(path)) as stored:
-        file = gzip.GzipFile(fileobj=stored) if uri.lower().endswith(COMPRESSED_ENDING) else stored
-        if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-            file.seek(0)
-        yield file
+    try:
+        with io.BufferedReader(files.open_input_file(path)) as stored:
+            compressed = stored.peek(len(_COMPRESSED_START)).startswith(_COMPRESSED_START)
+            if uri.lower().endswith(_COMPRESSED_ENDING) and not compressed:
+                raise gzip.BadGzipFile("The file doesn't begin as gzip data")
+            file = gzip.GzipFile(fileobj=stored) if compressed else stored
+            if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+                file.seek(0)
+            yield file
+    except Exception as error:
+        error.add_note(f"While reading {uri}")
+        raise
 
 
 def _rest_of_record(file: BinaryIO, separator: str, in_quotes: bool) -> Iterator[bytes]:
@@ -115,12 +163,12 @@ def _blocks(file: BinaryIO, piece: dict) -> Iterator[bytes]:
         yield block
 
 
-def _parse(body: bytes, width: int, separator: str) -> tuple[list[pa.Array], list[str]]:
-    """The text columns of the records that have ``width`` fields, and the text of the other records."""
-    rejected = []
+def _parse(body: bytes, width: int, separator: str) -> tuple[list[pa.Array], dict[int, str]]:
+    """The text columns of the records that have ``width`` fields, and the other records' text by their number."""
+    rejected = {}
 
     def set_aside(row: arrow_csv.InvalidRow) -> str:
-        rejected.append(row.text)
+        rejected[row.number] = row.text
         return "skip"
 
     # Arrow would end a line at a lone carriage return, so a marker takes its place while parsing.
@@ -138,7 +186,7 @@ def _parse(body: bytes, width: int, separator: str) -> tuple[list[pa.Array], lis
     columns = [column.combine_chunks() for column in table.columns]
     if markers:
         columns = [pc.replace_substring(column, marker, "\r") for column in columns]
-    return columns, [text.replace(marker, "\r") for text in rejected]
+    return columns, {number: text.replace(marker, "\r") for number, text in rejected.items()}
 
 
 def _as_map(columns: dict[str, pa.Array], rows: int) -> pa.Array:
@@ -152,29 +200,33 @@ def _as_map(columns: dict[str, pa.Array], rows: int) -> pa.Array:
 def _read_piece(piece: dict, known: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The records that start in a piece of a file. A piece without an ``end`` is the whole file."""
 
-    def batch(rows: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-        columns["source_file"] = pa.repeat(piece["path"], rows)
+    def batch(numbers: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        rows = len(numbers)
+        columns |= {"source_file": pa.repeat(piece["path"], rows), "record_number": pa.array(before + numbers)}
         arrays = [columns[field.name] if field.name in columns else pa.nulls(rows, field.type) for field in schema]
         return pa.record_batch(arrays, schema=schema)
 
     with _open(piece["path"]) as file:
-        header = _read_header(file, piece["separator"])
+        header, before = _read_header(file, piece["separator"]), piece["records_before"]
         for block in _blocks(file, piece):
             columns, rejected = _parse(block, len(header), piece["separator"])
-            if rows := len(columns[0]):
+            accepted = np.setdiff1d(np.arange(len(columns[0]) + len(rejected)) + 1, list(rejected), assume_unique=True)
+            if rows := len(accepted):
                 by_name: dict[str, pa.Array] = {}
                 for index, (name, column) in enumerate(zip(header, columns, strict=True)):
                     by_name[f"{name}_{index}" if name in by_name else name] = column
                 others = {name: by_name.pop(name) for name in list(by_name) if name not in known}
-                yield batch(rows, by_name | ({"other_columns": _as_map(others, rows)} if others else {}))
+                yield batch(accepted, by_name | ({"other_columns": _as_map(others, rows)} if others else {}))
             if rejected:
-                yield batch(len(rejected), {"rejected_record": pa.array(rejected)})
+                yield batch(np.array(list(rejected)), {"rejected_record": pa.array(list(rejected.values()))})
+            before += rows + len(rejected)
 
 
 def read_pieces(batches: Iterator[pa.RecordBatch], known: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The records of every piece, with those of small files gathered into larger batches."""
-    texts = [(name, pa.string()) for name in ("source_file", *known)]
-    schema = pa.schema([*texts, ("other_columns", pa.map_(pa.string(), pa.string())), ("rejected_record", pa.string())])
+    fields = [("source_file", pa.string()), ("record_number", pa.int64()), *[(name, pa.string()) for name in known]]
+    fields += [("other_columns", pa.map_(pa.string(), pa.string())), ("rejected_record", pa.string())]
+    schema = pa.schema(fields)
     pending, pending_bytes = [], 0
     for batch in batches:
         for piece in batch.to_pylist():

@@ -1,8 +1,14 @@
-"""Results for readers outside this library, who always find the newest one in the subfolder ``current``."""
+"""Results for readers outside this library, who find the newest one in the subfolder ``current``.
 
+No file system swaps two folders in one step, so a replacement takes two renames: the old extract steps back into
+``_earlier``, and the new one takes its place. Extracts are numbered, so whenever the writer stops, storage alone
+says which is the last good one.
+"""
+
+import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.sources.files import Folder, OwnFolder
 from shelfscout.sources.table_folder import TableFolder
@@ -11,31 +17,83 @@ CURRENT = "current"
 # Spark, Hive and Arrow all pass over folders whose name begins with an underscore.
 EARLIER = "_earlier"
 
-# The extracts that this process wrote, by location, each with the name that it was marked with.
-_own_extracts: dict[str, tuple[OwnFolder, str]] = {}
-
-
-def replace_extract(df: DataFrame, folder: str, **options) -> str:
-    """Write ``df`` out of sight, swap it in as ``{folder}/current`` and return that path.
-
-    Readers never see part of a write or two extracts at once, though the path is missing for the instant between
-    two renames. The extract that is replaced is removed if this process wrote it. One from an earlier run is
-    kept below ``_earlier``, where it doesn't show. A ``current`` that this library didn't write is refused.
-    """
-    spark = df.sparkSession
-    current = Folder(spark, f"{folder}/{CURRENT}")
-    marks = [name for name in current.names() if name.startswith("_extract-")]
-    if current.exists() and not marks:
-        raise FileExistsError(f"{current.uri} is no extract, so it can't be replaced; choose another folder")
-    new, mark = TableFolder(spark, folder).draft(df, **options).folder, f"_extract-{uuid.uuid4().hex}"
-    new.write_text(mark, "")
-
-    own, own_mark = _own_extracts.pop(current.uri, (None, None))
-    replaced = own if own_mark in marks else current
-    if marks:
-        replaced.rename(f"{folder}/{EARLIER}/{marks[0]}")
-    new.rename(current.uri)
-    _own_extracts[current.uri] = (new, mark)
-    if replaced is own:
-        own.remove()
-    return current.uri
+_MARK = re.compile(r"_extract-(?:(\d+)-)?[0-9a-f]{32}")
+
+# The extracts that this process wrote, by the unique name of the file that marks each.
+_own_extracts: dict[str, OwnFolder] = {}
+
+
+class ExtractFolder:
+    """An output folder. It has one writer at a time, and any number of readers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._uri = spark, Folder(spark, path).uri
+        self._current = Folder(spark, f"{self._uri}/{CURRENT}")
+
+    def last_good(self) -> str:
+        """Where the newest whole extract lies: ``current``, unless a replacement is between its two renames."""
+        if stand_in := self._stand_in():
+            return stand_in.uri
+        if not self._current.exists():
+            raise FileNotFoundError(f"Nothing has been exported to {self._uri}")
+        return self._current.uri
+
+    def origin(self) -> str | None:
+        """What the writer of the current extract said it was a copy of."""
+        mark = _mark_of(self._current)
+        return mark and self._current.read_text(mark)
+
+    def recover(self) -> None:
+        """Put the last good extract back if a stopped replacement left no ``current``. This is for the writer only."""
+        if stand_in := self._stand_in():
+            self._handle(stand_in).rename(self._current.uri)
+
+    def replace(self, df: DataFrame, origin: str = "", **options) -> str:
+        """Write ``df`` out of sight, swap it in as ``current`` and return that path.
+
+        Readers never see part of a write or two extracts at once. The extract that is replaced is removed if this
+        process wrote it, and else stays in ``_earlier``. A ``current`` that this library didn't write is refused.
+        """
+        self.recover()
+        old_mark = _mark_of(self._current)
+        if self._current.exists() and not old_mark:
+            raise FileExistsError(f"{self._current.uri} is no extract, so it can't be replaced; choose another folder")
+        mark = f"_extract-{_number(old_mark) + 1 if old_mark else 1:06d}-{uuid.uuid4().hex}"
+        new = TableFolder(self._spark, self._uri).draft(df, **options).folder
+        new.write_text(mark, origin)
+        try:
+            if old_mark:
+                self._handle(self._current).rename(f"{self._uri}/{EARLIER}/{old_mark}")
+            new.rename(self._current.uri)
+        finally:
+            self.recover()
+        _own_extracts[mark] = new
+        if replaced := _own_extracts.pop(old_mark, None):
+            replaced.remove()
+        return self._current.uri
+
+    def superseded(self) -> list[Folder]:
+        """The earlier extracts that no reader needs any more."""
+        earlier = self._earlier()
+        return earlier if self._current.exists() else earlier[:-1]
+
+    def _earlier(self) -> list[Folder]:
+        marks = filter(_MARK.fullmatch, Folder(self._spark, f"{self._uri}/{EARLIER}").names())
+        return [Folder(self._spark, f"{self._uri}/{EARLIER}/{mark}") for mark in sorted(marks, key=_number)]
+
+    def _stand_in(self) -> Folder | None:
+        earlier = [] if self._current.exists() else self._earlier()
+        return earlier[-1] if earlier and not self._current.exists() else None
+
+    @staticmethod
+    def _handle(extract: Folder) -> Folder:
+        """An extract of this process is moved through the object that made it, which so knows where it lies."""
+        return _own_extracts.get(_mark_of(extract), extract)
+
+
+def _mark_of(extract: Folder) -> str | None:
+    return next(filter(_MARK.fullmatch, extract.names()), None)
+
+
+def _number(mark: str) -> int:
+    return int(_MARK.fullmatch(mark)[1] or 0)

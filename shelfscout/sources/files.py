@@ -31,6 +31,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders among its direct children."""
+        children = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in children if status.isDirectory())
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def last_change(self) -> float:
+        """When the folder or any file below it was last written, in seconds since 1970."""
+        latest, files = self._fs.getFileStatus(self._path).getModificationTime(), self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            latest = max(latest, files.next().getModificationTime())
+        return latest / 1000
+
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

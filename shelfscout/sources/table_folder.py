@@ -8,6 +8,7 @@ renames, as Structured Streaming's checkpoints do, and one writer per table at a
 
 import json
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -18,7 +19,13 @@ from pyspark.sql.types import StructType
 
 from shelfscout.sources.files import Folder, OwnFolder
 
+VERSION_NAME = r"v\d{6,}"
+DRAFTS, DRAFT_NAME = "_drafts", r"draft-[0-9a-f]{32}"
+# Every version records the run that wrote it.
+THIS_RUN = uuid.uuid4().hex
+
 _RECORD = "_version.json"
+_EXPIRY_MARK = "_expired"
 
 # The versions that this process wrote, by location. No others are ever removed.
 _own_versions: dict[str, OwnFolder] = {}
@@ -50,6 +57,7 @@ class Version:
     uri: str
     schema: StructType
     facts: dict[str, Any]
+    run: str | None
 
 
 class TableFolder:
@@ -60,17 +68,27 @@ class TableFolder:
         self._folder = Folder(spark, path)
         self.uri = self._folder.uri
         self._seen: dict[int, Version] = {}
+        self._recorded: set[int] = set()
+        self._expired: set[int] = set()
 
     def numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name))
+        """The stored versions. A folder that merely has such a name, but no record, is none."""
+        named = self._named_numbers()
+        self._recorded |= {number for number in set(named) - self._recorded if self._holds(number, _RECORD)}
+        return [number for number in named if number in self._recorded]
 
     def version(self, number: int) -> Version:
         if number not in self._seen:
             uri = self._uri_of(number)
             record = json.loads(Folder(self.spark, uri).read_text(_RECORD))
-            self._seen[number] = Version(number, uri, StructType.fromJson(record["schema"]), record["facts"])
+            schema = StructType.fromJson(record["schema"])
+            self._seen[number] = Version(number, uri, schema, record["facts"], record.get("run"))
         return self._seen[number]
 
+    def expired(self) -> list[Version]:
+        """The versions that a writer has let go, but could not remove because another run had written them."""
+        return [self.version(number) for number in self.numbers() if self._holds(number, _EXPIRY_MARK)]
+
     def versions(self) -> list[Version]:
         return [self.version(number) for number in self.numbers()]
 
@@ -121,13 +139,13 @@ class TableFolder:
 
         If ``number`` is published already, that version stands: a repeated batch is stored once.
         """
-        numbers = self.numbers()
-        if number in numbers:
+        if number in self.numbers():
             draft.folder.remove()
             return self.version(number)
-        number = max(numbers, default=0) + 1 if number is None else number
-        version = Version(number, self._uri_of(number), draft.schema, draft.facts | facts)
-        draft.folder.write_text(_RECORD, json.dumps({"schema": draft.schema.jsonValue(), "facts": version.facts}))
+        number = max(self._named_numbers(), default=0) + 1 if number is None else number
+        version = Version(number, self._uri_of(number), draft.schema, draft.facts | facts, THIS_RUN)
+        record = {"schema": draft.schema.jsonValue(), "facts": version.facts, "run": THIS_RUN}
+        draft.folder.write_text(_RECORD, json.dumps(record))
         draft.folder.rename(version.uri)
         _own_versions[version.uri] = draft.folder
         self._seen[number] = version
@@ -141,14 +159,33 @@ class TableFolder:
         self.discard([older for older in self.numbers() if older < number])
 
     def discard(self, numbers: Iterable[int]) -> None:
-        """Remove those of the versions that this process wrote. Those of earlier runs are left to their owner."""
-        for number in numbers:
-            if folder := _own_versions.pop(self._uri_of(number), None):
-                self._seen.pop(number, None)
-                folder.remove()
+        """Let versions go. Those that this run wrote are removed; the others are only marked as :meth:`expired`."""
+        for number in set(numbers) - self._expired:
+            self._seen.pop(number, None)
+            own = _own_versions.pop(self._uri_of(number), None)
+            if own and self._is_all_from_this_run(number):
+                own.remove()
+            else:
+                if not self._holds(number, _EXPIRY_MARK):
+                    Folder(self.spark, self._uri_of(number)).write_text(_EXPIRY_MARK, "")
+                self._expired.add(number)
+            self._seen.pop(number, None)
+
+    def _is_all_from_this_run(self, number: int) -> bool:
+        """Whether, by the stored records, this run wrote a version and whatever has been appended inside it."""
+        uri = self._uri_of(number)
+        inner = [TableFolder(self.spark, f"{uri}/{name}") for name in Folder(self.spark, uri).subfolders()]
+        versions = [self.version(number), *(version for table in inner for version in table.versions())]
+        return all(version.run == THIS_RUN for version in versions)
+
+    def _named_numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self._folder.names() if re.fullmatch(VERSION_NAME, name))
+
+    def _holds(self, number: int, name: str) -> bool:
+        return self._folder.has(f"v{number:06d}/{name}")
 
     def _new_draft(self, schema: StructType, **facts) -> Draft:
-        return Draft(self.spark, OwnFolder(self.spark, f"{self.uri}/_drafts", "draft"), schema.toNullable(), facts)
+        return Draft(self.spark, OwnFolder(self.spark, f"{self.uri}/{DRAFTS}", "draft"), schema.toNullable(), facts)
 
     def _uri_of(self, number: int) -> str:
         return f"{self.uri}/v{number:06d}"

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfscout.sources.catalog import Catalog
 from shelfscout.sources.files import Folder
+from shelfscout.sources.housekeeping import IDLE_HOURS, Leftover, find_leftovers
 from shelfscout.sources.scratch import scratch_folder
 from shelfscout.sources.table_folder import Draft, TableFolder, Version
 
@@ -23,6 +24,11 @@ LAYERS = ("raw", "staging", "marts")
 
 KEEP_VERSIONS = 2
 
+# A table is rewritten once it has this many appended folders and they outnumber the files that its size calls for.
+# So it never lists many more folders than files, and rewriting costs an append no more than one file's worth.
+MAX_APPENDED_FOLDERS = 64
+_FILE_BYTES = 128 * 2**20
+
 _MAX_BUCKETS = 2**16
 
 
@@ -40,7 +46,7 @@ class Warehouse:
         """Open the warehouse under ``root``: create missing namespaces and list what is stored in them.
 
         Each table retains its last ``keep_versions``; the second lets running readers finish. Older versions
-        are removed if this process wrote them, and are otherwise listed by :meth:`expired`.
+        are removed if this run wrote them, and are otherwise marked in storage and listed by :meth:`expired`.
         """
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
@@ -67,6 +73,10 @@ class Warehouse:
         """Where a relation's versions lie."""
         return TableFolder(self.spark, f"{self.root}/{self.name(relation).replace('.', '/')}")
 
+    def stream_folder(self, name: str) -> str:
+        """Where a stream keeps its checkpoint and state, so that they can't be separated from the tables."""
+        return f"{self.root}/streams/{self.env}_{name}"
+
     def current(self, relation: Relation) -> Version | None:
         """The relation's published version, if it has one."""
         return self.folder(relation).latest()
@@ -115,25 +125,38 @@ class Warehouse:
         folder.discard(self._unneeded(folder))
         return version
 
-    def expired(self) -> list[str]:
-        """The folders of versions beyond those retained. Earlier runs wrote them, so they weren't removed."""
-        folders = [self.folder(relation) for relation in self._stored()]
-        return [folder.version(number).uri for folder in folders for number in self._unneeded(folder)]
+    def expired(self, *outputs: str, idle_hours: float = IDLE_HOURS) -> list[Leftover]:
+        """What earlier runs left in this environment's tables and streams, and in ``outputs``, that nothing needs."""
+        streams = Folder(self.spark, f"{self.root}/streams")
+        folders = [f"{self.root}/{self.env}_{layer}" for layer in LAYERS]
+        folders += [f"{streams.uri}/{name}" for name in streams.names() if name.rpartition("_")[0] == self.env]
+        return find_leftovers(self.spark, *folders, *outputs, idle_hours=idle_hours)
 
     def create_if_missing(self, relation: Relation, schema: StructType) -> Version:
         """The table's current version, which is a new, empty one if there was none."""
         return self.current(relation) or self.publish(relation, self.folder(relation).empty_draft(schema))
 
     def append(self, relation: Relation, rows: DataFrame | Draft, batch: int | None = None) -> None:
-        """Add rows to a table, creating it if need be. Rows under a known ``batch`` number are ignored."""
+        """Add rows to a table, creating it if need be. Batches come in order, and one that is repeated is ignored."""
         current = self.create_if_missing(relation, rows.schema)
         if current.facts.keys() & {"select", "linked", "partitions", "buckets"}:
             raise ValueError(f"{self.name(relation)} is not a plain table, so it can't be appended to")
         draft = rows if isinstance(rows, Draft) else self.draft(relation, rows)
-        # Numbered batches lie apart, so that other additions never use up one of their numbers.
-        additions = TableFolder(self.spark, f"{current.uri}/{'added' if batch is None else 'batches'}")
-        additions.publish(draft, batch)
+        if batch is not None and batch <= current.facts.get("last_batch", -1):
+            draft.folder.remove()
+            return
+        added, batches = self._additions(current)
+        (added if batch is None else batches).publish(draft, batch)
         self.spark.catalog.refreshTable(self.name(relation))
+        folders = len(added.numbers()) + len(batches.numbers())
+        if folders >= MAX_APPENDED_FOLDERS and folders * _FILE_BYTES >= self.size(relation):
+            facts = current.facts | {"last_batch": self.last_batch(relation)}
+            self.replace(relation, self.table(relation).hint("rebalance"), **facts)
+
+    def last_batch(self, relation: Relation) -> int:
+        """The highest batch number appended to a table since it was last replaced; -1 if there is none."""
+        current = self.current(relation)
+        return max(self._additions(current)[1].numbers(), default=current.facts.get("last_batch", -1))
 
     def replace_partitions(
         self, relation: Relation, df: DataFrame, column: str, emptied: Collection[str] = ()
@@ -160,6 +183,10 @@ class Warehouse:
         """Publish a ``SELECT`` statement under a name. No rows are stored."""
         return self.publish(relation, self.folder(relation).empty_draft(StructType()), select=select, **facts)
 
+    def _additions(self, version: Version) -> tuple[TableFolder, TableFolder]:
+        """Numbered batches lie apart, so that other additions never use up one of their numbers."""
+        return TableFolder(self.spark, f"{version.uri}/added"), TableFolder(self.spark, f"{version.uri}/batches")
+
     def _attach(self) -> None:
         """Make the catalog show this warehouse. Views come after the tables they read, and go before them."""
         for layer in reversed(LAYERS):

@@ -1,31 +1,65 @@
-"""Append CSV exports to the raw table as they land."""
+"""Take in CSV exports as they land: into the raw table, or all the way to the dashboard's extract."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from shelfscout.jobs.ingest import RAW_SCHEMA, REJECTED_SCHEMA, draft_records
-from shelfscout.jobs.relations import RAW, REJECTED
-from shelfscout.sources.csv_exports import ExportFiles, watch_exports
+from shelfscout.jobs.ingest import append_new_exports, create_raw_tables, file_audit
+from shelfscout.jobs.landing import account_for_files, report_is_current
+from shelfscout.jobs.publish import export_extract
+from shelfscout.jobs.refresh import update_models
+from shelfscout.jobs.relations import REPORT
+from shelfscout.sources.csv_exports import SEPARATORS, watch_exports
+from shelfscout.sources.extracts import ExtractFolder
 from shelfscout.sources.warehouse import Warehouse
 from shelfscout.streaming.base import StreamJob
 
 
 class ExportIngestion(StreamJob):
-    """Stores each landed file's records exactly once, each file read by its own header.
+    """Stores the rows that a full load of the folder's intact files would, each file exactly once.
 
-    The checkpoint lies in the warehouse, so that it can't be separated from the tables it describes.
+    ``separators`` maps file name patterns to field separators. See :func:`append_new_exports` for damaged files.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, f"{warehouse.root}/streams/{warehouse.env}_exports")
-        self._warehouse = warehouse
-        for relation, schema in ((RAW, RAW_SCHEMA), (REJECTED, REJECTED_SCHEMA)):
-            warehouse.create_if_missing(relation, StructType.fromDDL(schema))
+    name = "exports"
+
+    def __init__(self, warehouse: Warehouse, separators: Mapping[str, str] = SEPARATORS):
+        super().__init__(warehouse.spark, warehouse.stream_folder(self.name))
+        self._warehouse, self._separators = warehouse, separators
+        create_raw_tables(warehouse)
 
     def source(self, landing: str) -> DataFrame:
-        return watch_exports(self.spark, landing)
+        return watch_exports(self.spark, landing, self._separators)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        append_new_exports(self._warehouse, batch, self._separators)
+
+    def result(self) -> DataFrame:
+        """What has become of every file so far."""
+        return file_audit(self._warehouse)
+
+
+class DashboardFeed(ExportIngestion):
+    """After each batch, refreshes the models with their gates and exports the report if it passed.
+
+    A failed gate stops nothing: the last good report and its extract stay, and the next batch is tried as usual.
+    """
+
+    name = "dashboard"
+
+    def __init__(self, warehouse: Warehouse, extract_folder: str, separators: Mapping[str, str] = SEPARATORS):
+        super().__init__(warehouse, separators)
+        self._extract_folder = extract_folder
+        ExtractFolder(self.spark, extract_folder).recover()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        accepted, rejected = draft_records(self._warehouse, ExportFiles(batch))
-        self._warehouse.append(REJECTED, rejected, number)
-        self._warehouse.append(RAW, accepted, number)
+        super().apply(batch, number)
+        if not report_is_current(self._warehouse):
+            update_models(self._warehouse)
+        # A report may have passed just before a stop, and so be due even if this batch fails its gate.
+        report = self._warehouse.current(REPORT)
+        if report and ExtractFolder(self.spark, self._extract_folder).origin() != report.uri:
+            export_extract(self._warehouse.table(REPORT), self._extract_folder, origin=report.uri)
+
+    def result(self) -> DataFrame:
+        return account_for_files(self._warehouse)

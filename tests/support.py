@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfscout.jobs import refresh
 from shelfscout.operators import joins
+from shelfscout.sources.files import Folder
 from shelfscout.sources.tables import SCHEMAS, small_table
 
 START = datetime.datetime(2025, 1, 6, tzinfo=datetime.UTC)
@@ -107,5 +108,20 @@ def limits_shrunk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def killed_between_renames() -> Iterator[None]:
+    """Let nothing become ``current``, as if the writer had died once the old extract had stepped back."""
+    rename = Folder.rename
+
+    def rename_or_die(folder: Folder, target: str) -> None:
+        if target.endswith("/current"):
+            raise InterruptedError("made-up kill")
+        rename(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "rename", rename_or_die)
+        yield
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

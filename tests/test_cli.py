@@ -46,3 +46,31 @@ def test_ready_made_queries(spark, shelfscout, awkward_dir, tmp_path, capsys):
     assert "actionable_sourcing_queue" in capsys.readouterr().out
     assert shelfscout("run", "parse_failure_report", awkward_dir, "--output", tmp_path) == 0
     assert read_extract(spark, str(tmp_path)).count() == 5
+
+
+def test_watching_a_folder_and_asking_about_its_files(spark, shelfscout, tmp_path, capsys, caplog):
+    warehouse, landing = ("--warehouse", tmp_path / "warehouse", "--env", "watched"), tmp_path / "landing"
+    example.land(landing, "_7.txt")
+    # The truncated upload is made up for the test.
+    (landing / "8.csv.gz").write_bytes(b"\x1f\x8b\x08")
+    dialect = ("--separator", "*.txt", ",")
+    assert shelfscout("refresh", landing, *warehouse, *dialect) == cli.GATE_REFUSED
+    assert "8.csv.gz" in caplog.text
+
+    assert shelfscout("watch-exports", "--landing", landing, "--extract", tmp_path / "out", *warehouse, *dialect) == 0
+    assert read_extract(spark, str(tmp_path / "out")).count() == 9
+    for command, shown in ((["files"], "|8.csv.gz   |damaged|"), (["trace", "a3"], "|7      |4            |")):
+        capsys.readouterr()
+        assert shelfscout(*command, *warehouse) == 0
+        assert shown in capsys.readouterr().out
+
+    TableFolder(spark, str(tmp_path / "out")).draft(spark.range(1))
+    assert shelfscout("expired", "--output", tmp_path / "out", "--idle-hours", "-1", "--long", *warehouse) == 0
+    assert capsys.readouterr().out.split("\t")[1:-1] == ["abandoned draft"]
+
+
+def test_drift_shows_a_lost_category(shelfscout, tmp_path, capsys):
+    earlier, later = example.land(tmp_path / "earlier", category="Toys"), example.land(tmp_path / "later")
+    assert shelfscout("drift", earlier, later) == cli.GATE_REFUSED
+    assert "Toys" in capsys.readouterr().out
+    assert shelfscout("drift", later, earlier) == 0

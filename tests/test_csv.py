@@ -41,6 +41,18 @@ def test_a_quote_inside_an_unquoted_field_is_data_wherever_the_file_is_cut(spark
     assert sorted(read.collect()) == sorted(wanted)
 
 
+@pytest.mark.parametrize("piece_bytes", [None, 5, 200])
+def test_records_are_numbered_in_file_order_wherever_the_file_is_cut(spark, tmp_path, piece_bytes):
+    draw, lines = random.Random(7), ["\ufeff\n\r\n", 'product_id,"two\nlines"\n']
+    endings = [",plain", ',10" wide', ',"a\n\n""b"",\r\n"', ",lone\rreturn", ",", "", ',"too\n",many']
+    for number in range(1, 151):
+        lines += [f"{number}{draw.choice(endings)}", draw.choice(["\n", "\r\n", "\n\n", "\r\n\r\n\n"])]
+    (tmp_path / "1.csv").write_bytes("".join(lines[:-1]).encode())
+    rows = records(spark, tmp_path, piece_bytes).collect()
+    numbered = [(row.record_number, int((row.product_id or row.rejected_record).split(",")[0])) for row in rows]
+    assert sorted(numbered) == [(number, number) for number in range(1, 151)]
+
+
 def test_every_landed_file_is_loaded_or_reported(warehouse, tmp_path, caplog):
     for name in ("ok.csv", "UP.CSV", "_under.csv", ".uploading.csv", "notes.txt"):
         (tmp_path / name).write_text("product_id,rating\na,1\n")
@@ -50,7 +62,7 @@ def test_every_landed_file_is_loaded_or_reported(warehouse, tmp_path, caplog):
     audit = load_exports(warehouse, files=files)
     assert (audit.file_count, audit.row_count, audit.rejected_count, audit.ignored_count) == (4, 4, 1, 3)
     assert "3 landed files are no exports" in caplog.text
-    assert {row[1]: row[2:] for row in file_audit(warehouse, files).collect()} == {
+    assert {row[1]: row[2:5] for row in file_audit(warehouse).collect()} == {
         **dict.fromkeys(["ok.csv", "UP.CSV", "_under.csv"], ("loaded", 1, 0)),
         **dict.fromkeys([".uploading.csv", "notes.txt", "folder.csv"], ("ignored", None, None)),
         "z.tsv.gz": ("loaded", 1, 1),

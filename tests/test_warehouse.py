@@ -94,7 +94,7 @@ def test_old_versions_are_freed_or_listed(spark, warehouse, monkeypatch):
     for rows in (7, 1):
         later_run.replace(NUMBERS, spark.range(rows))
     assert later_run.folder(NUMBERS).numbers() == [4, 5, 7]
-    assert [folder[-7:] for folder in later_run.expired()] == ["v000004", "v000005"]
+    assert [folder.uri[-7:] for folder in later_run.expired()] == ["v000004", "v000005"]
     assert values(spark.table("trial_marts.numbers")) == [0]
 
 
