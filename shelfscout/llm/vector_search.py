@@ -1,77 +1,108 @@
-"""Exact top-k search by inner product, with vector-approximation files (Weber, Schek and Blott, VLDB 1998).
+"""Exact top-k search by inner product, with a vector-approximation file (Weber, Schek and Blott, VLDB 1998).
 
-A vector is approximated by the cell that each of its components lies in. The cells alone bound its distance from
-a query, here the negated inner product, from both sides. Exact vectors are read in order of the lower bound, and
-only until no unread vector can displace the k-th result.
+The file holds, for every vector, the cell that each of its components lies in: one byte each, and no exact value.
+A search has two phases. The first scans the cells, which bound every score from both sides, and keeps the vectors
+that could be among a query's best. The second reads their exact vectors, most promising bound first, and only until
+no unread one can displace the k-th result. Read as distances, negated scores, that is the order of the lower bound.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfscout.llm.batches import arrow_schema, to_batch, values_of
-from shelfscout.llm.rows import one_row_per_id
-from shelfscout.sources.scratch import checkpoint_measured
-
-CELLS = 32
-VECTORS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 1_024
-
-_QUERIES_PER_SCAN = 128
+from shelfscout.llm.batches import flat_map, per_row
+from shelfscout.llm.vectors import (
+    Leaders,
+    Queries,
+    as_matrix,
+    best_per_query,
+    scan_in_lots,
+    stored_array,
+    usable_vectors,
+)
+from shelfscout.operators.best_rows import row_number_sql
+from shelfscout.operators.joins import join_salted
+from shelfscout.sources.scratch import materialize
+
+CELLS = 256
+# A block of the file has about this many components: 8,192 vectors of 64.
+BLOCK_COMPONENTS = 2**19
+
+_BOUNDS_PER_STEP = 2**19
+_HELD_CANDIDATES = 2**20
 # Widens the bounds by more than floating-point sums can be off.
 _ROUNDING_SLACK = 1e-9
 
 
-class ApproximationFile(NamedTuple):
-    """One block of vectors. ``lows`` and ``highs`` hold the extent of each cell of each dimension."""
+class CellBlock(NamedTuple):
+    """One row of the file. ``lows`` and ``highs`` hold the extent of each cell of each dimension.
+
+    ``copies_before`` counts the block's equal vectors with a smaller id, all of which would win a tie.
+    """
 
     ids: np.ndarray
+    copies_before: np.ndarray
     cells: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
-    exact: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, exact: np.ndarray) -> "ApproximationFile":
+    def build(cls, ids: np.ndarray, exact: np.ndarray) -> Self:
         """Cells hold about equally many vectors and are shrunk to what they hold."""
+        ids, exact = np.sort(ids), exact[np.argsort(ids)]
         cells = np.empty(exact.shape, np.uint8)
         lows, highs = np.full((exact.shape[1], CELLS), np.inf), np.full((exact.shape[1], CELLS), -np.inf)
         for dimension, values in enumerate(exact.T.astype(np.float64)):
-            cells[:, dimension] = np.searchsorted(np.quantile(values, np.arange(1, CELLS) / CELLS), values)
+            cells[:, dimension] = np.searchsorted(np.sort(values)[np.arange(1, CELLS) * len(ids) // CELLS], values)
             np.minimum.at(lows[dimension], cells[:, dimension], values)
             np.maximum.at(highs[dimension], cells[:, dimension], values)
-        return cls(ids, cells, lows, highs, exact)
+        kinds = pd.Series([vector.tobytes() for vector in exact])
+        return cls(ids, kinds.groupby(kinds, sort=False).cumcount().to_numpy(np.int32), cells, lows, highs)
 
-    def distance_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, a lower and an upper bound on its distance from every vector, from the cells alone."""
+    @classmethod
+    def read(cls, row: pa.StructScalar) -> Self:
+        ids, copies_before = stored_array(row, "ids", np.int64), stored_array(row, "copies_before", np.int32)
+        extents = [stored_array(row, name, np.float64).reshape(-1, CELLS) for name in ("lows", "highs")]
+        return cls(ids, copies_before, stored_array(row, "cells", np.uint8).reshape(len(ids), -1), *extents)
+
+    def without_copies_beyond(self, count: int) -> Self:
+        needed = self.copies_before < count
+        return self._replace(ids=self.ids[needed], copies_before=self.copies_before[needed], cells=self.cells[needed])
+
+    def score_bounds(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For a few queries at a time: the place of the first, and the least and most that each vector can score."""
         dimensions = np.arange(self.cells.shape[1])
-        lows, highs = self.lows[dimensions, self.cells], self.highs[dimensions, self.cells]
-        centres = (lows + highs) / 2
-        radii = (highs - lows) / 2 + _ROUNDING_SLACK * (np.abs(lows) + np.abs(highs))
-        for start in range(0, len(queries), _QUERIES_PER_SCAN):
-            some = queries[start : start + _QUERIES_PER_SCAN].astype(np.float64)
-            for middle, doubt in zip(-some @ centres.T, np.abs(some) @ radii.T, strict=True):
-                yield middle - doubt, middle + doubt
-
-    def nearest(
-        self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The places and distances of the ``k`` nearest vectors, and how many exact vectors it took to be sure."""
-        last = min(k, len(upper)) - 1
-        candidates = np.flatnonzero(lower <= np.partition(upper, last)[last])
-        candidates = candidates[np.argsort(lower[candidates])]
-        places, distances, read = candidates[:0], np.empty(0, self.exact.dtype), 0
-        while read < len(candidates) and (len(places) < k or lower[candidates[read]] <= distances[-1]):
-            more = candidates[read : read + max(k, read // 2)]
-            places, distances = np.append(places, more), np.append(distances, -(self.exact[more] * query).sum(axis=1))
-            best = np.lexsort((self.ids[places], distances))[:k]
-            places, distances, read = places[best], distances[best], read + len(more)
-        return places, distances, read
+        lows, highs = self.lows[dimensions, self.cells] / 2, self.highs[dimensions, self.cells] / 2
+        centres, radii = lows + highs, highs - lows + _ROUNDING_SLACK * (np.abs(lows) + np.abs(highs))
+        step = max(_BOUNDS_PER_STEP // len(self.ids), 1)
+        for first in range(0, len(queries), step):
+            middle, doubt = queries[first : first + step] @ centres.T, np.abs(queries[first : first + step]) @ radii.T
+            overflown = ~np.isfinite(middle)
+            middle[overflown], doubt[overflown] = 0, np.inf
+            yield first, middle - doubt, middle + doubt
+
+
+def build_approximation_file(
+    vectors: DataFrame,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    block_components: int = BLOCK_COMPONENTS,
+) -> DataFrame:
+    """The cells of all usable vectors, to be stored and searched any number of times. No vector is shuffled."""
+
+    def kernel(exact: pa.ListArray, ids: pa.Array) -> list:
+        return [[array.tobytes()] for array in CellBlock.build(ids.to_numpy(), as_matrix(exact))]
+
+    rows = usable_vectors(vectors, id_column, vector_column, _number_type(vector_column, vectors))
+    ddl = ", ".join(f"{name} binary" for name in CellBlock._fields)
+    return flat_map(rows.select("vector", "id"), kernel, ddl, block_components)
 
 
 def top_k_by_inner_product(
@@ -81,78 +112,98 @@ def top_k_by_inner_product(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     skip_own_id: bool = True,
-    block_sizes: tuple[int, int] = (QUERIES_PER_BLOCK, VECTORS_PER_BLOCK),
+    approximations: DataFrame | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest inner products, or all if there are fewer.
 
-    Both tables have an integer id and an array. Scores are exact integers if both arrays are of integers, else
-    doubles. Ties go to the smaller id. Both sides are dealt into blocks by the hash of the id and every block of
-    queries meets every block of vectors, so nothing is broadcast and equal vectors don't gather in one task.
+    Both tables have an integer id and an array; ``approximations`` may pass the stored file of ``vectors``. Scores
+    are exact integers if both arrays are of integers, else doubles. Ties go to the smaller id. If a score that is
+    needed doesn't fit its type, the search fails rather than leaving the vector out.
 
-    A vector takes no part if it is null, holds a null or non-finite component, or is so long that its scores could
-    overflow. A shorter vector is padded with zeros. Rows without an id are left out, rows that share an id count
-    once (see :func:`one_row_per_id`), and other columns are ignored. If either table is empty, so is the result.
+    A vector takes no part if it is null or holds a null or non-finite component. Vectors may have any number of
+    components; a shorter one is padded with zeros. Rows without an id are left out, rows that share an id count once
+    (see :func:`one_row_per_id`), and other columns are ignored. If either table is empty, so is the result.
     """
-    integers = all(
-        isinstance(side.select(vector_column).schema[0].dataType.elementType, IntegralType)
-        for side in (queries, vectors)
-    )
-    number = "bigint" if integers else "double"
-    asked, query_blocks = _in_blocks(queries, id_column, vector_column, number, block_sizes[0])
-    stored, vector_blocks = _in_blocks(vectors, id_column, vector_column, number, block_sizes[1])
-    ddl = f"query_id long, vec_id long, score {number}"
-    schema = arrow_schema(ddl)
-
-    def search(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_block(query_rows, vector_rows, k, skip_own_id, schema), schema)
-
-    def meeting(side: DataFrame, own: str, other: str, other_blocks: int):
-        copied = side.withColumnRenamed("block", own).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        )
-        return copied.groupBy("query_block", "vector_block")
-
-    by_queries = meeting(asked, "query_block", "vector_block", vector_blocks)
-    found = by_queries.cogroup(meeting(stored, "vector_block", "query_block", query_blocks)).applyInArrow(search, ddl)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _in_blocks(
-    table: DataFrame, id_column: str, vector_column: str, number: str, block_size: int
-) -> tuple[DataFrame, int]:
-    """The usable rows as (id, vector, block), stored, and the number of blocks."""
-    named = table.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(f"array<{number}>").alias("vector")
-    )
-    # Null, NaN and infinity all carry through the sum and fail the comparison.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = named.where(squared_length < (2.0**62 if number == "bigint" else 1e300))
-    rows, (count,) = checkpoint_measured(one_row_per_id(usable, "id"), F.count("*"))
-    blocks = max(-(-count // block_size), 1)
-    return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, padded with zeros or cut to ``width``."""
-    lists = vectors.combine_chunks()
-    lengths, values = lists.value_lengths().to_numpy(), values_of(lists.flatten())
-    matrix = np.zeros((len(lists), max(lengths.max(), width or 0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :width]
-
-
-def _search_block(
-    query_rows: pa.Table, vector_rows: pa.Table, k: int, skip_own_id: bool, schema: pa.Schema
-) -> list[pa.RecordBatch]:
-    if not len(query_rows) or not len(vector_rows) or k < 1:
-        return []
-    file = ApproximationFile.build(vector_rows["id"].to_numpy(), _matrix(vector_rows["vector"]))
-    queries, results = _matrix(query_rows["vector"], file.exact.shape[1]), []
-    for query_id, query, bounds in zip(
-        query_rows["id"].to_numpy(), queries, file.distance_bounds(queries), strict=True
-    ):
-        places, distances, _ = file.nearest(query, *bounds, k + skip_own_id)
-        other = (file.ids[places] != query_id) | (not skip_own_id)
-        results.append((np.full(other.sum(), query_id), file.ids[places[other]], -distances[other]))
-    return [to_batch([np.concatenate(column) for column in zip(*results, strict=True)], schema)]
+    number = _number_type(vector_column, queries, vectors)
+    asking, exact = (usable_vectors(table, id_column, vector_column, number) for table in (queries, vectors))
+    asking = materialize(asking, "queries")
+    if approximations is None:
+        approximations = materialize(build_approximation_file(vectors, id_column, vector_column), "cells")
+    scan = partial(_scan_cells, k=k, skip_own_id=skip_own_id, whole_scores=number == "bigint")
+    found = scan_in_lots(approximations, asking, k, scan, "query_id long, vec_id long, at_most double, at_least double")
+
+    assured = best_per_query(found.withColumnRenamed("at_least", "score"), k)
+    turn = F.expr(row_number_sql(["query_id"], ["at_most DESC", "vec_id"]))
+    unread, last_turn, best = materialize(_contenders(found, assured, k).withColumn("turn", turn), "unread"), k, None
+    while best is None or not unread.isEmpty():
+        scored = _read_exact(unread.where(F.col("turn") <= last_turn), asking, exact, number)
+        best = materialize(best_per_query(scored if best is None else scored.union(best.drop("rank")), k), "best")
+        unread = materialize(_contenders(unread.where(F.col("turn") > last_turn), best, k), "unread")
+        last_turn *= 2
+    return best
+
+
+def _number_type(vector_column: str, *tables: DataFrame) -> str:
+    elements = [table.select(vector_column).schema[0].dataType.elementType for table in tables]
+    return "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
+
+
+def _scan_cells(
+    lot: Queries, rows: Iterator[pa.StructScalar], k: int, skip_own_id: bool, whole_scores: bool
+) -> Iterator[tuple]:
+    """The vectors of a task's blocks that could beat the ``k`` best scores which its cells assure, with their bounds."""
+    assured, held, held_count = Leaders(len(lot.ids), k), [], 0
+
+    def release() -> Iterator[tuple]:
+        while held:
+            places, ids, most, least = held.pop()
+            still = assured.could_lead(places, ids, most)
+            yield lot.ids[places[still]], ids[still], most[still], least[still]
+
+    # One more than k, as the query itself may be among them.
+    for block in (CellBlock.read(row).without_copies_beyond(k + 1) for row in rows):
+        for first, least, most in block.score_bounds(lot.at_width(block.cells.shape[1])):
+            bars = assured.scores[first : first + len(least), -1]
+            if len(block.ids) > k and np.isinf(bars).any():
+                bars = np.partition(least, -k - 1, axis=1)[:, -k - 1]
+            asked, near = np.nonzero(most >= bars[:, None])
+            if skip_own_id:
+                asked, near = np.compress(block.ids[near] != lot.ids[first + asked], [asked, near], axis=1)
+            least, most = least[asked, near], most[asked, near]
+            if whole_scores:
+                least, most = np.ceil(least), np.floor(most)
+            assured.offer(first + asked, block.ids[near], least)
+            held.append((first + asked, block.ids[near], most, least))
+            if (held_count := held_count + len(near)) > _HELD_CANDIDATES:
+                yield from release()
+                held_count = 0
+    yield from release()
+
+
+def _contenders(candidates: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The candidates whose ``at_most`` is as good as their query's k-th result in ``best``, if it has so many."""
+    last = best.where(F.col("rank") == k).selectExpr("query_id", "score AS last_score", "vec_id AS last_id")
+    could_lead = "last_id IS NULL OR at_most > last_score OR at_most = last_score AND vec_id <= last_id"
+    return candidates.join(last, "query_id", "left").where(could_lead).select(candidates.columns)
+
+
+def _read_exact(pairs: DataFrame, queries: DataFrame, vectors: DataFrame, number: str) -> DataFrame:
+    """(query_id, vec_id, score). One long vector may be due for every query, so its pairs are spread."""
+    fetched = join_salted(pairs.select("query_id", "vec_id"), vectors.toDF("vec_id", "vector"), ["vec_id"])
+    both = fetched.join(queries.toDF("query_id", "query"), "query_id")
+    score = per_row(_inner_products, f"score {number}", F.col("vector"), F.col("query"))["score"]
+    return both.select("query_id", "vec_id", score.alias("score"))
+
+
+def _inner_products(*sides: pa.ListArray) -> tuple:
+    matrices = [as_matrix(side) for side in sides]
+    first, second = (matrix[:, : min(each.shape[1] for each in matrices)] for matrix in matrices)
+    # Summed in order, so that padding never changes a last digit.
+    scores = np.cumsum(first * second, axis=1)[:, -1]
+    fits = np.isfinite(scores)
+    if scores.dtype == np.int64:
+        large = np.abs(first.astype(np.float64) * second).sum(axis=1) >= 2.0**62
+        fits[large] = (first[large].astype(object) * second[large].astype(object)).sum(axis=1) == scores[large]
+    if not fits.all():
+        raise OverflowError(f"An inner product doesn't fit {scores.dtype}; scale the vectors down")
+    return (scores,)

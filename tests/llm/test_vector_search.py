@@ -2,23 +2,29 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from shelfscout.llm import queries
-from shelfscout.llm.vector_search import ApproximationFile, top_k_by_inner_product
+from shelfscout.llm import queries, vector_search
+from shelfscout.llm import vectors as shared
+from shelfscout.llm.vector_search import CellBlock, build_approximation_file, top_k_by_inner_product
+from shelfscout.sources.scratch import materialize
 from shelfscout.sources.tables import small_table
 from tests.llm.support import expected_result, with_clashing_columns
 from tests.support import assert_same_rows
 
 
-def test_results_equal_brute_force_across_blocks_with_ties_and_odd_rows(spark):
+def test_results_equal_brute_force_across_blocks_with_ties_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(shared, "LOT_BYTES", 2_500)
     random = np.random.default_rng(0)
     usable = {index: random.integers(-3, 4, 6).tolist() for index in range(200)}
     usable |= {index: [3, 3, 3, 0, 0, 0] for index in range(200, 300)} | {300: [], 310: [5], 320: [0] * 6 + [9]}
-    rows = [*usable.items(), (0, usable[0]), (None, [9] * 6), (400, None), (410, [1, None]), (420, [2**62])]
+    usable |= {421: [2**60], 422: [2**60, 1], 423: [2**60 + 1]}
+    rows = [*usable.items(), (0, usable[0]), (None, [9] * 6), (400, None), (410, [1, None])]
     vectors = with_clashing_columns(
         small_table(spark, rows, "vec_id bigint, embedding array<bigint>"), "score", "block"
     )
-    found = top_k_by_inner_product(vectors.where("vec_id % 10 = 0"), vectors, 7, block_sizes=(8, 70))
+    cells = materialize(build_approximation_file(vectors, block_components=150).repartition(2))
+    found = top_k_by_inner_product(vectors.where("vec_id % 10 = 0"), vectors, 7, approximations=cells)
     wanted = []
     for query_id in (index for index in usable if index % 10 == 0):
         scores = [
@@ -39,16 +45,40 @@ def test_floats_and_fewer_vectors_than_asked_for(spark):
     assert top_k_by_inner_product(vectors.limit(0), vectors, 5).collect() == []
 
 
-def test_the_bounds_hold_and_spare_most_exact_reads():
+def test_a_very_long_vector_ranks_first_and_only_a_real_overflow_fails(spark, tmp_path):
+    rows = [(0, [1.0, 0.5]), (1, [4e7, 0.0]), (2, [1.0, 1.0])]
+    small_table(spark, rows, queries.SCHEMAS["embeddings"]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert sorted(queries.nearest_vectors(spark, str(tmp_path)).collect()) == [(0, 1, 1, 163_840_000_000), (0, 2, 2, 6_144)]
+
+    rows = [(0, [2**40, 2**40]), (1, [2**40 + 1, -(2**40)]), (2, [2**40, 0])]
+    huge = small_table(spark, rows, "vec_id bigint, embedding array<bigint>")
+    assert top_k_by_inner_product(huge.where("vec_id = 0"), huge.where("vec_id < 2"), 1).collect() == [(0, 1, 1, 2**40)]
+    with pytest.raises(PySparkException, match="doesn't fit"):
+        top_k_by_inner_product(huge.where("vec_id = 0"), huge, 1)
+
+
+def test_the_bounds_hold():
     random = np.random.default_rng(1)
-    exact, asked = random.normal(size=(10_000, 32)), random.normal(size=(5, 32))
-    file = ApproximationFile.build(np.arange(len(exact)), exact)
-    for query, (lower, upper) in zip(asked, file.distance_bounds(asked), strict=True):
-        distances = -exact @ query
-        assert np.all((lower <= distances) & (distances <= upper))
-        _, found, read = file.nearest(query, lower, upper, 10)
-        assert found == pytest.approx(np.sort(distances)[:10])
-        assert read < len(exact) / 10
+    exact, asked = random.standard_cauchy(size=(10_000, 32)), random.normal(size=(5, 32))
+    ((_, least, most),) = CellBlock.build(np.arange(len(exact)), exact).score_bounds(asked)
+    assert np.all((least <= asked @ exact.T) & (asked @ exact.T <= most))
+
+
+def test_few_exact_vectors_are_read_even_if_a_third_are_copies(spark, monkeypatch):
+    exact, reads, read_exact = np.random.default_rng(2).normal(size=(6_000, 16)), [], vector_search._read_exact
+    exact[::3] = 2 * exact[0]
+
+    def counting(pairs, *tables):
+        reads.append(pairs.count())
+        return read_exact(pairs, *tables)
+
+    monkeypatch.setattr(vector_search, "_read_exact", counting)
+    vectors = small_table(spark, enumerate(exact.tolist()), "vec_id bigint, embedding array<double>")
+    vectors = materialize(vectors.coalesce(2))
+    found = top_k_by_inner_product(vectors.where("vec_id < 30"), vectors, 10, skip_own_id=False)
+    wanted = [np.argsort(-(exact * query).sum(axis=1), kind="stable")[:10] for query in exact[:30]]
+    assert [row.vec_id for row in sorted(found.collect())] == np.concatenate(wanted).tolist()
+    assert reads[0] == 300 and sum(reads) < 900
 
 
 def test_query_equals_its_sql(spark, sample_dir):
