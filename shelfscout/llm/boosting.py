@@ -6,6 +6,8 @@ import numpy as np
 
 _BINS = 64
 _RIDGE = 1.0
+# Splits are sought among this many of the worst-fitted rows, and as many that stand for the rest (Ke et al., 2017).
+_ROWS_PER_SEARCH = 6_000
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,16 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int
         return model
     columns = np.ascontiguousarray(rows.T, np.float32)
     edges = np.array([_bin_edges(column) for column in columns])
-    binned = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, columns, strict=True)])
+    binned = np.array(list(map(np.searchsorted, edges, columns)), np.uint8)
     margins, every_row = np.full(len(labels), model.prior), np.arange(len(labels))
     for tree in range(count):
         probability = 1 / (1 + np.exp(-margins))
         gradient, curvature = labels - probability, probability * (1 - probability)
         node = np.zeros(len(labels), np.int64)
+        chosen, weight = _telling_rows(gradient, tree)
+        bins, gradients, curvatures = binned.take(chosen, axis=1), gradient[chosen] * weight, curvature[chosen] * weight
         for level in range(depth):
-            feature, last_bin = _best_splits(binned, node, 2**level, gradient, curvature)
+            feature, last_bin = _best_splits(bins, node[chosen], 2**level, gradients, curvatures)
             nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
             model.features[tree, nodes], model.thresholds[tree, nodes] = feature, edges[feature, last_bin]
             node = 2 * node + (binned[feature[node], every_row] > last_bin[node])
@@ -60,6 +64,15 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int
     return model
 
 
+def _telling_rows(gradient: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows on which to seek a tree's splits, and how many rows each stands for."""
+    order = np.argsort(-np.abs(gradient), kind="stable")
+    worst, others = order[:_ROWS_PER_SEARCH], order[_ROWS_PER_SEARCH:]
+    stride = len(others) // _ROWS_PER_SEARCH + 1
+    standing_in = others[turn % stride :: stride]
+    return np.append(worst, standing_in), np.repeat([1, stride], [len(worst), len(standing_in)])
+
+
 def _bin_edges(column: np.ndarray) -> np.ndarray:
     """The upper end of each bin: midway between neighbouring values, at about equal shares of the rows."""
     values = np.unique(column)

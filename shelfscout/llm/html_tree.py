@@ -10,8 +10,6 @@ import numpy as np
 
 # Kinds of node.
 TEXT, TITLE, HEADING, PARAGRAPH, ITEM, LIST, CONTAINER = range(7)
-# What a tag or its attributes say about an element: nothing, page furniture, the page's main area, an article.
-UNMARKED, FURNITURE, MAIN, ARTICLE = range(4)
 
 
 def _each(value: int, names: str) -> dict[str, int]:
@@ -28,19 +26,9 @@ _KINDS = {
     **_each(CONTAINER, "div section article main header footer nav aside form fieldset figure blockquote"),
     **_each(CONTAINER, "details dialog center hgroup search"),
 }
-_TAG_MARKS = {**_each(FURNITURE, "nav aside footer header form menu dialog search"), "main": MAIN, "article": ARTICLE}
-# Words in class, id and role attributes that name a part of a page.
-_WORD_MARKS = {
-    **_each(MAIN, "main content maincontent"),
-    **_each(ARTICLE, "article articlebody post entry story"),
-    **_each(FURNITURE, "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar"),
-    **_each(FURNITURE, "header masthead banner footer contentinfo copyright legal sidebar side aside complementary"),
-    **_each(FURNITURE, "widget related recommended teaser ad ads advert adverts advertisement advertising promo"),
-    **_each(FURNITURE, "sponsor sponsored cookie cookies consent gdpr notice alert popup modal dialog newsletter"),
-    **_each(FURNITURE, "subscribe signup login share sharing social comment comments reply replies disqus discussion"),
-}
-# In a class such as "has-sidebar" or "tag-social", what follows doesn't name the element itself.
-_QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
+# The attributes by which an author names an element, and the elements that a reader operates.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_CONTROLS = frozenset("input button select textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content isn't markup, and others whose content isn't text of the page.
 _RAW = {
@@ -62,22 +50,26 @@ _TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"
 _COMMENT, _DECLARATION = r"!--(?:-?>|.*?(?:-->|\Z))", r"[!?/][^>]*+>?"
 _MARKUP = re.compile(f"<(?:{_TAG}|{_COMMENT}|{_DECLARATION})", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Forest(NamedTuple):
-    """The nodes of several pages in document order. A node's subtree is the range from itself to its ``end``."""
+    """The nodes of several pages in document order. A node's subtree is the range from itself to its ``end``.
+
+    Its ``names`` are its tag and then its attributes' values, as in ``("div", "class=post", "id=main")``. A run of
+    text has those of the named inline element that it lies in as a whole, if there is one.
+    """
 
     parent: np.ndarray
     end: np.ndarray
     depth: np.ndarray
     kind: np.ndarray
-    mark: np.ndarray
+    controls: np.ndarray
     link_chars: np.ndarray
     page: np.ndarray
     texts: list[str]
+    names: list[tuple[str, ...]]
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         totals = np.concatenate([[0], np.cumsum(values)])
@@ -93,27 +85,40 @@ class Forest(NamedTuple):
         return np.flatnonzero(self.depth == 0)[self.page]
 
 
+_END_FIELD, _CONTROLS_FIELD = map(Forest._fields.index, ("end", "controls"))
+
+
 def parse_pages(pages: Iterable[str]) -> Forest:
-    """One tree per page. Scripts, styles, comments, controls and hidden elements leave no trace."""
+    """One tree per page. Scripts, styles, comments and hidden elements leave no trace, and controls only a count."""
     nodes: list[list[int]] = []
     texts: list[str] = []
+    names: list[tuple[str, ...]] = []
     for number, page in enumerate(pages):
-        _PageReader(nodes, texts, number).read(page)
-    return Forest(*np.array(nodes, np.int64).reshape(-1, 7).T, texts)
+        _PageReader(nodes, texts, names, number).read(page)
+    return Forest(*np.array(nodes, np.int64).reshape(-1, 7).T, texts, names)
+
+
+class _Element(NamedTuple):
+    """An open element. ``block`` is the innermost block's tag, and ``inline_names`` are what its text would be given."""
+
+    tag: str
+    has_node: bool
+    hidden: bool
+    block: str
+    inline_names: tuple[str, ...]
 
 
 class _PageReader:
-    """Appends one page's nodes. It keeps a stack rather than recursing, so nesting may be of any depth."""
+    """Appends one page's nodes, in time linear in its length. It doesn't recurse, so nesting may be of any depth."""
 
-    def __init__(self, nodes: list[list[int]], texts: list[str], page: int):
-        self.nodes, self.texts, self.page = nodes, texts, page
-        # The open elements as (tag, node, hides its content); an inline element has no node.
-        self.open: list[tuple[str, int | None, bool]] = []
+    def __init__(self, nodes: list[list[int]], texts: list[str], names: list[tuple[str, ...]], page: int):
+        self.nodes, self.texts, self.names, self.page = nodes, texts, names, page
+        self.open = [_Element("", True, False, "", ())]
         self.open_tags: Counter = Counter()
         self.blocks: list[int] = []
         self.pending: list[str] = []
-        self.link_chars = self.hidden = 0
-        self.in_link = False
+        self.pending_names: tuple[str, ...] = ()
+        self.link_chars, self.in_link = 0, False
 
     def read(self, html: str) -> None:
         self.blocks.append(self._add_node(CONTAINER))
@@ -126,7 +131,10 @@ class _PageReader:
             tag = tag and tag.lower()
             if closing:
                 self._end(tag)
-            elif tag in _RAW:
+                continue
+            if tag in _CONTROLS and "hidden" not in attributes:
+                self.nodes[self.blocks[-1]][_CONTROLS_FIELD] += 1
+            if tag in _RAW and not attributes.endswith("/") and not self.open_tags["svg"]:
                 end = _RAW[tag].search(html, position)
                 position = end.end() if end else len(html)
             elif tag:
@@ -134,19 +142,21 @@ class _PageReader:
         self._add_text(html[position:])
         while self.open:
             self._pop()
-        self._end_block()
 
-    def _add_node(self, kind: int, mark: int = UNMARKED, text: str = "", link_chars: int = 0) -> int:
+    def _add_node(self, kind: int, names: tuple[str, ...] = (), text: str = "", link_chars: int = 0) -> int:
         index = len(self.nodes)
-        self.nodes.append(
-            [self.blocks[-1] if self.blocks else index, index + 1, len(self.blocks), kind, mark, link_chars, self.page]
-        )
+        parent = self.blocks[-1] if self.blocks else index
+        self.nodes.append([parent, index + 1, len(self.blocks), kind, 0, link_chars, self.page])
         self.texts.append(text)
+        self.names.append(names)
         return index
 
     def _add_text(self, text: str) -> None:
-        if self.hidden or not (self.pending or text.strip()):
+        innermost, visible = self.open[-1], text.strip()
+        if innermost.hidden or not (self.pending or visible):
             return
+        if visible and self.pending_names != innermost.inline_names:
+            self.pending_names = () if self.pending else innermost.inline_names
         # Python refuses to read a number of thousands of digits; eight already name no character.
         self.pending.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
         if self.in_link:
@@ -155,80 +165,67 @@ class _PageReader:
     def _flush(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
-                self._add_node(TEXT, text=text, link_chars=min(self.link_chars, len(text)))
+                self._add_node(TEXT, self.pending_names, text, min(self.link_chars, len(text)))
             self.pending, self.link_chars = [], 0
 
     def _end_block(self) -> None:
         self._flush()
-        self.nodes[self.blocks.pop()][1] = len(self.nodes)
+        self.nodes[self.blocks.pop()][_END_FIELD] = len(self.nodes)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
-            if tag in ("br", "hr") and not self.hidden:
+            if tag in ("br", "hr") and not self.open[-1].hidden:
                 self._flush()
             return
-        if tag not in _KINDS and attributes.endswith("/") and tag != "a":
-            return
-        kind = _KINDS.get(tag)
-        if kind is not None:
+        is_block = tag in _KINDS
+        if is_block:
             self._end_implied(tag)
-        mark, hides = _read_attributes(attributes) if attributes else (UNMARKED, False)
-        tag_mark = _TAG_MARKS.get(tag, UNMARKED)
-        mark = FURNITURE if FURNITURE in (mark, tag_mark) else max(mark, tag_mark)
-        if mark == FURNITURE and self._is_article_heading(tag, attributes):
-            mark = UNMARKED
-        if kind is None and mark == FURNITURE and not self.pending and self.nodes[self.blocks[-1]][3] >= LIST:
-            kind = CONTAINER
-        hides |= tag in _UNSHOWN
-        node = None
-        if kind is not None and not (self.hidden or hides):
-            self._flush()
-            self.blocks.append(node := self._add_node(kind, mark))
-        self.open.append((tag, node, hides))
+        elif attributes.endswith("/") and tag != "a":
+            return
+        names, hides = _read_attributes(attributes) if attributes else ((), False)
+        outer = self.open[-1]
+        hidden = outer.hidden or hides or tag in _UNSHOWN
+        if not is_block:
+            inline_names = outer.inline_names or (names and (tag, *names))
+            self.open.append(_Element(tag, False, hidden, outer.block, inline_names))
+        else:
+            self.open.append(_Element(tag, not hidden, hidden, tag, ()))
+            if not hidden:
+                self._flush()
+                self.blocks.append(self._add_node(_KINDS[tag], (tag, *(names or outer.inline_names[1:]))))
         self.open_tags[tag] += 1
-        self.hidden += hides
-        self.in_link |= tag == "a"
-
-    def _is_article_heading(self, tag: str, attributes: str) -> bool:
-        """A header inside an article holds the article's title, not the site's."""
-        is_header = tag == "header" or "header" in attributes
-        return is_header and self.open_tags["article"] > 0
+        self.in_link |= tag == "a" and "href" in attributes.lower()
 
     def _end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new item or cell the one before it."""
         if self.open_tags["p"]:
             self._end("p")
-        while len(self.blocks) > 1 and tag in _ENDS:
-            innermost = next(name for name, node, _ in reversed(self.open) if name in _KINDS or node is not None)
-            if innermost not in _ENDS[tag]:
-                break
-            self._end(innermost)
+        while self.open[-1].block in _ENDS.get(tag, ()):
+            self._end(self.open[-1].block)
 
     def _end(self, tag: str) -> None:
         if not self.open_tags[tag]:
-            if tag in ("p", "br") and not self.hidden:
+            if tag in ("p", "br") and not self.open[-1].hidden:
                 self._flush()
             return
         while self._pop() != tag:
             pass
 
     def _pop(self) -> str:
-        tag, node, hides = self.open.pop()
-        self.open_tags[tag] -= 1
-        self.hidden -= hides
-        self.in_link &= tag != "a"
-        if node is not None:
+        element = self.open.pop()
+        self.open_tags[element.tag] -= 1
+        self.in_link &= element.tag != "a"
+        if element.has_node:
             self._end_block()
-        return tag
+        return element.tag
 
 
-def _read_attributes(source: str) -> tuple[int, bool]:
-    """The mark that an element's attributes give it, and whether they hide it."""
-    marks, hides = {UNMARKED}, False
+def _read_attributes(source: str) -> tuple[tuple[str, ...], bool]:
+    """The names that an element's attributes give it, and whether they hide it."""
+    names, hides = [], False
     for name, *values in _ATTRIBUTE.findall(source):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role", "itemprop"):
-            names = " ".join(each for each in value.split() if not each.startswith(_QUALIFIERS))
-            marks.update(_WORD_MARKS.get(word.lower(), UNMARKED) for word in _ATTRIBUTE_WORD.findall(names))
+        if name in _NAMING_ATTRIBUTES:
+            names += [f"{name}={each}" for each in value.split()]
         hides |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
-    return FURNITURE if FURNITURE in marks else max(marks), hides
+    return tuple(names), hides

@@ -1,16 +1,19 @@
 """The main text of web pages, by gradient-boosted trees over DOM nodes and hierarchical decoding.
 
-The trees give every node the log-odds that it holds main text. Taken one by one, those could keep a paragraph
-inside a dropped sidebar, so decoding picks the best choice among those in which a kept node's ancestors are kept.
+The trees give every node the log-odds that it holds main text if its parent does. Taken one by one, those could
+keep a paragraph inside a dropped sidebar, or a wrapper but nothing in it. Decoding picks, of the choices without such
+a contradiction, the one that goes against the trees the least.
 
-Nobody has to label pages. Many say what their parts are (``<article>``, ``<nav>``, ``class="sidebar"``), and the
-model learns from those, seeing each also with such marks hidden, so that it can judge pages that have none.
+Labels come from pages whose main text is known, and from no rule: the caller's, if there are any, and those that
+:mod:`shelfscout.llm.page_layouts` composes from the corpus's own words.
 """
 
-from functools import cached_property, partial
-from html import escape
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,196 +21,150 @@ from xxhash import xxh3_64_intdigest
 
 from shelfscout.llm.batches import as_text, flat_map, list_array, per_row, values_of
 from shelfscout.llm.boosting import BoostedTrees, fit_trees
-from shelfscout.llm.html_tree import (
-    ARTICLE,
-    CONTAINER,
-    FURNITURE,
-    LIST,
-    MAIN,
-    TEXT,
-    TITLE,
-    UNMARKED,
-    Forest,
-    parse_pages,
-)
+from shelfscout.llm.html_tree import TEXT, Forest, parse_pages
+from shelfscout.llm.node_features import node_features, text_below, tokens_of
+from shelfscout.llm.page_layouts import compose_page
 from shelfscout.llm.rows import append_fields, bounded_sample
+from shelfscout.llm.words import scramble
+from shelfscout.sources.scratch import checkpoint, checkpoint_measured
 
-# The trees are fitted on at most this many pages, and on at most so many nodes of each view of a page.
-MAX_TRAINING_PAGES = 300
-MAX_NODES_PER_VIEW = 120
-
-# A page's core is its smallest container with this share of the text outside links and furniture.
-_CORE_SHARE = 0.7
-_LINK_LIST_DENSITY = 0.6
-
-
-class _Layout:
-    """Where the text of some pages lies, in relation to their marks and their densest parts."""
-
-    def __init__(self, forest: Forest):
-        self.forest, self.roots, self.is_text = forest, forest.roots(), forest.kind == TEXT
-        self.own_chars = np.fromiter(map(len, forest.texts), np.int64, len(forest.texts))
-        self.chars = forest.subtree_sums(self.own_chars)
-        self.link_density = forest.subtree_sums(forest.link_chars) / np.maximum(self.chars, 1)
-
-    def share_in(self, chosen: np.ndarray) -> np.ndarray:
-        """How much of each node's text lies in the chosen nodes."""
-        return self.forest.subtree_sums(self.own_chars * chosen) / np.maximum(self.chars, 1)
-
-    def on_page(self, chosen: np.ndarray) -> np.ndarray:
-        return self.forest.subtree_sums(chosen)[self.roots] > 0
-
-    @cached_property
-    def in_furniture(self) -> np.ndarray:
-        """A wrapper around the page's title and most of its text isn't furniture, whatever it is called."""
-        forest = self.forest
-        has_heart = forest.subtree_sums((forest.kind == TITLE) | (forest.mark == MAIN)) > 0
-        has_body = forest.subtree_sums(forest.mark >= MAIN) > 0
-        wraps = has_heart & has_body & (2 * self.chars > self.chars[self.roots])
-        return forest.within((forest.mark == FURNITURE) & ~wraps)
-
-    @cached_property
-    def prose(self) -> np.ndarray:
-        """Characters below each node that are outside links and furniture."""
-        return self.forest.subtree_sums((self.own_chars - self.forest.link_chars) * ~self.in_furniture)
-
-    @cached_property
-    def in_core(self) -> np.ndarray:
-        forest = self.forest
-        holds_most = (self.prose >= _CORE_SHARE * self.prose[self.roots]) & (self.prose > 0) & (forest.kind >= LIST)
-        holds_most &= (forest.kind == CONTAINER) | (forest.subtree_sums(forest.kind == TITLE) > 0)
-        is_link_list = (forest.kind >= LIST) & (self.link_density > _LINK_LIST_DENSITY) & ~holds_most
-        core = holds_most & (forest.subtree_sums(holds_most) == 1)
-        return self._with_titles(core) & ~forest.within(is_link_list) & ~self.in_furniture
-
-    @cached_property
-    def in_marked(self) -> np.ndarray:
-        """Inside the page's larger articles or, if it has none, its main area; and outside furniture."""
-        chosen = np.zeros(len(self.chars), bool)
-        for mark in (ARTICLE, MAIN):
-            size = np.where((self.forest.mark == mark) & ~self.in_furniture, self.chars, 0)
-            largest = np.zeros(len(size), np.int64)
-            np.maximum.at(largest, self.roots, size)
-            chosen |= (size > 0) & (4 * size >= largest[self.roots]) & ~self.on_page(chosen)
-        return self._with_titles(chosen) & ~self.in_furniture
-
-    def _with_titles(self, chosen: np.ndarray) -> np.ndarray:
-        """The chosen subtrees and, where they have no title, one that stands right beside them."""
-        forest, is_title = self.forest, self.forest.kind == TITLE
-        inside = forest.within(chosen)
-        beside = np.isin(forest.parent, forest.parent[chosen]) & ~self.on_page(inside & is_title)
-        return inside | forest.within(is_title & beside)
-
-    def weak_labels(self) -> np.ndarray:
-        """Whether each node holds main text, going by the page's marks or else by its core."""
-        return self.share_in(np.where(self.on_page(self.in_marked), self.in_marked, self.in_core)) > 0
-
-    def features(self) -> np.ndarray:
-        forest, parent, nodes = self.forest, self.forest.parent, np.arange(len(self.chars))
-        page_chars, blocks = np.maximum(self.chars[self.roots], 1), forest.subtree_sums(self.is_text)
-        stops = np.fromiter((text.count(".") + text.count(",") for text in forest.texts), np.int64, len(nodes))
-        marked, core = self.share_in(self.in_marked), self.share_in(self.in_core)
-        has_marked = self.on_page(self.in_marked)
-        markup = [np.where(has_marked, marked, core), has_marked, self.share_in(self.in_furniture), forest.mark]
-        density = [self.chars, self.chars / page_chars, self.chars / np.maximum(blocks, 1), self.link_density]
-        density += [self.chars / (forest.end - nodes), forest.subtree_sums(stops) / np.maximum(self.chars, 1)]
-        before = np.cumsum(self.own_chars) - self.own_chars
-        place = [forest.depth, forest.kind, forest.kind[parent], (before - before[self.roots]) / page_chars]
-
-        following = np.minimum(forest.end, len(nodes) - 1)
-        has_next = (forest.end < forest.end[parent]) & (forest.depth > 0)
-        previous_chars = np.zeros(len(nodes))
-        previous_chars[following[has_next]] = self.chars[has_next]
-        siblings = [np.bincount(parent, minlength=len(nodes))[parent], self.chars / np.maximum(self.chars[parent], 1)]
-        siblings += [self.link_density[parent], previous_chars, self.chars[following] * has_next]
-        return np.column_stack([*markup, *density, *place, *siblings]).astype(np.float32)
+MAX_SAMPLED_PAGES = 300
+COMPOSED_PAGES = 3_000
+MAX_NODES_PER_PAGE = 40
 
+_FOLDS = 5
 
-def decode_tree(forest: Forest, margins: np.ndarray) -> np.ndarray:
-    """The nodes to keep: the set with the greatest total margin that has the parent of each of its nodes."""
-    gains, parents = margins.tolist(), forest.parent.tolist()
-    for node in reversed(range(len(gains))):
-        if gains[node] > 0 and parents[node] != node:
-            gains[parents[node]] += gains[node]
-    return ~forest.within(np.array(gains) <= 0)
 
+@dataclass(frozen=True)
+class Extractor:
+    """How each hashed token leaned in training, and the trees."""
 
-def fit_extractor(
-    pages: DataFrame, html_column: str = "html", truth_column: str | None = None, max_pages: int = MAX_TRAINING_PAGES
-) -> BoostedTrees:
-    """Fit the node classifier on a fixed sample of at most ``max_pages`` pages.
+    leanings: dict[int, float]
+    trees: BoostedTrees
+
+    def main_texts(self, pages: pa.Array) -> tuple:
+        forest = parse_pages(values_of(pages))
+        margins, open_to_doubt = np.where(text_below(forest) > 0, np.inf, -np.inf), _open_to_doubt(forest)
+        margins[open_to_doubt] = self.trees.margins(node_features(forest, self.leanings)[open_to_doubt])
+        blocks: list[list[str]] = [[] for _ in range(len(pages))]
+        for node in np.flatnonzero(decode_tree(forest, margins) & (forest.kind == TEXT)).tolist():
+            blocks[forest.page[node]].append(forest.texts[node])
+        return (["\n".join(each) for each in blocks],)
 
-    A page is labelled by its own markup, unless ``truth_column`` gives its main text, one block per line.
-    A model fitted on no text at all keeps nothing.
+
+def fit_extractor(
+    pages: DataFrame,
+    html_column: str = "html",
+    truth_column: str | None = None,
+    max_pages: int = MAX_SAMPLED_PAGES,
+    composed_pages: int = COMPOSED_PAGES,
+    max_nodes_per_page: int = MAX_NODES_PER_PAGE,
+) -> Extractor:
+    """Fit the node classifier, on at most ``max_nodes_per_page`` nodes of each training page.
+
+    A fixed sample of at most ``max_pages`` distinct pages lends its words to about ``composed_pages`` layouts. Sampled
+    pages for which ``truth_column`` gives the main text, one block per line, are also learned from as they are, which
+    teaches the model a site's own names. The trees see each page's tokens as the pages of other folds know them.
     """
     truth = F.col(truth_column) if truth_column else F.lit(None).cast("string")
-    labelled = pages.where(F.col(html_column).isNotNull()).select(
-        as_text(html_column).alias("html"), truth.alias("truth")
-    )
-    sample = bounded_sample(labelled, "html", max_pages)
-    examples = flat_map(sample, _examples, "features array<float>, label boolean").toArrow()
+    given = pages.select(as_text(html_column).alias("html"), truth.alias("truth"))
+    sample, (sampled,) = checkpoint_measured(bounded_sample(given, "html", max_pages), F.count("*"))
+    sample = sample.repartition(pages.sparkSession.sparkContext.defaultParallelism, "html")
+    compose = partial(_compose, -(-composed_pages // max(sampled, 1)))
+    composed = flat_map(sample.select("html"), compose, "html string, truth string")
+    known = checkpoint(composed.union(sample.where("truth IS NOT NULL")) if truth_column else composed)
+
+    sightings = flat_map(known, partial(_token_sightings, max_nodes_per_page), "token long, fold int, is_main boolean")
+    counts = sightings.groupBy("token", "fold", "is_main").count().toArrow().to_pandas()
+    by_fold = [_leanings(counts[counts["fold"] != fold]) for fold in range(_FOLDS)]
+    describe = partial(_examples, max_nodes_per_page, by_fold)
+    examples = flat_map(known, describe, "draw long, features array<float>, is_main boolean").toArrow().sort_by("draw")
     features = np.array(examples["features"].to_numpy().tolist())
-    return fit_trees(features, examples["label"].to_numpy(), trees=24, depth=5, rate=0.4)
+    return Extractor(_leanings(counts), fit_trees(features, examples["is_main"].to_numpy(), trees=50, depth=6, rate=0.35))
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees, html_column: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor, html_column: str = "html") -> DataFrame:
     """``pages`` with ``text``, replacing a column of that name: the main blocks in page order, one per line.
 
     Character references are decoded and white space within a block becomes one space; ``<br>`` ends a block.
     A null or empty page, or one without main text, gives ``''``. Broken markup and any length or depth are
     read to the end. Rows are independent: repeats repeat, and no rows give no rows.
     """
-    return append_fields(pages, per_row(partial(_extract, model), "text string", as_text(html_column)))
-
+    return append_fields(pages, per_row(model.main_texts, "text string", as_text(html_column)))
 
-def _extract(model: BoostedTrees, pages: pa.Array) -> tuple:
-    forest = parse_pages(values_of(pages))
-    layout = _Layout(forest)
-    blocks: list[list[str]] = [[] for _ in range(len(pages))]
-    for node in np.flatnonzero(decode_tree(forest, model.margins(layout.features())) & layout.is_text).tolist():
-        blocks[forest.page[node]].append(forest.texts[node])
-    return (["\n".join(each) for each in blocks],)
 
+def decode_tree(forest: Forest, margins: np.ndarray) -> np.ndarray:
+    """The nodes to keep, such that each has its parent and, unless it is text, one of its children.
 
-def _examples(pages: pa.Array, truths: pa.Array) -> tuple:
-    views = [
-        view for page, truth in zip(values_of(pages), values_of(truths), strict=True) for view in _views(page, truth)
-    ]
-    features, labels = map(np.concatenate, zip(*views, strict=True))
-    return list_array(features.ravel(), np.arange(len(labels) + 1) * features.shape[1]), labels
-
-
-def _views(page: str, truth: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Labelled nodes of a page as it is, with some or all marks hidden, and with parts or all of it as furniture."""
-    forest, random = parse_pages([page]), np.random.default_rng(xxh3_64_intdigest(page.encode()))
-    layout, mark = _Layout(forest), forest.mark
-    if truth is None:
-        labels = layout.weak_labels()
-    else:
-        lines = set(truth.split("\n"))
-        labels = layout.share_in(np.array([text in lines for text in forest.texts])) > 0
-    # Comments and notices look like any paragraph, so the trees must see that a mark alone can decide.
-    demoted = labels & ~layout.is_text & (mark == UNMARKED) & (forest.depth > 0) & (random.random(len(mark)) < 0.25)
-    with_demoted = np.where(demoted, FURNITURE, mark)
-    without_demoted = layout.share_in(labels & ~forest.within(demoted)) > 0
-    # Furniture inside an article keeps its mark, as nothing else could tell it from the article.
-    inner_furniture = (mark == FURNITURE) & forest.within(mark >= MAIN)
-    views = [
-        (mark, labels),
-        (with_demoted, without_demoted),
-        (np.where(with_demoted == FURNITURE, FURNITURE, UNMARKED), without_demoted),
-        (np.where((mark == FURNITURE) & ~inner_furniture, UNMARKED, mark), labels),
-        (np.where(inner_furniture, FURNITURE, UNMARKED), labels),
-        (np.where(layout.is_text, UNMARKED, FURNITURE), np.zeros_like(labels)),
+    Deciding a root or a kept node's child against its margin costs that margin, and the total cost is the least
+    possible. A tie drops the node; of equally cheap children, the first is the one that must stay.
+    """
+    bounded, parents = np.clip(margins, -1e6, 1e6), forest.parent.tolist()
+    to_keep, to_drop = np.maximum(-bounded, 0).tolist(), np.maximum(bounded, 0).tolist()
+    # For each node, the child that is cheapest to keep, and what that costs more than dropping it.
+    heirs, surcharges = list(range(len(parents))), np.where(forest.kind == TEXT, 0, np.inf).tolist()
+    for node in reversed(range(len(parents))):
+        keep, drop, parent = to_keep[node] + max(surcharges[node], 0), to_drop[node], parents[node]
+        to_keep[node] = keep
+        if parent != node:
+            to_keep[parent] += min(keep, drop)
+            if keep - drop <= surcharges[parent]:
+                heirs[parent], surcharges[parent] = node, keep - drop
+    is_heir = (np.array(heirs)[forest.parent] == np.arange(len(parents))) & (forest.depth > 0)
+    return ~forest.within((np.array(to_keep) >= to_drop) & ~is_heir)
+
+
+def _open_to_doubt(forest: Forest) -> np.ndarray:
+    """The nodes that the trees are asked about: those with a part of their parent's text, or all of the page's."""
+    chars = text_below(forest)
+    return (chars > 0) & ((chars < chars[forest.parent]) | (chars == chars[forest.roots()]))
+
+
+def _compose(layouts_per_page: int, pages: pa.Array) -> Iterator[tuple]:
+    composed = []
+    for page in values_of(pages):
+        words, seed = " ".join(parse_pages([page]).texts).split() or ["text"], xxh3_64_intdigest(page.encode())
+        composed += [compose_page(words, seed + number) for number in range(layouts_per_page)]
+    return ([each[column] for each in composed] for column in range(2))
+
+
+def _labelled_nodes(limit: int, pages: pa.Array, truths: pa.Array) -> Iterator[tuple]:
+    """By fold: its pages' forest, the nodes drawn for training, their draws, and whether each holds main text."""
+    pages, truths = values_of(pages), values_of(truths)
+    hashes = np.array([xxh3_64_intdigest(page.encode()) for page in pages], np.uint64)
+    for fold in np.unique(hashes % _FOLDS).tolist():
+        in_fold = hashes % _FOLDS == fold
+        forest, lines = parse_pages(pages[in_fold]), [set(truth.split("\n")) - {""} for truth in truths[in_fold]]
+        in_truth = [text in lines[page] for text, page in zip(forest.texts, forest.page, strict=True)]
+        is_main = forest.subtree_sums(in_truth) > 0
+        nodes = np.flatnonzero(_open_to_doubt(forest) & (is_main | (forest.depth == 0))[forest.parent])
+        draws = scramble(hashes[in_fold][forest.page[nodes]] + (nodes - forest.roots()[nodes]).astype(np.uint64))
+        drawn = pd.Series(draws).groupby(forest.page[nodes]).rank().to_numpy() <= limit
+        yield fold, forest, nodes[drawn], draws[drawn].view(np.int64), is_main[nodes[drawn]]
+
+
+def _token_sightings(limit: int, pages: pa.Array, truths: pa.Array) -> Iterator[list]:
+    sightings = [
+        (token, fold, label)
+        for fold, forest, nodes, _, labels in _labelled_nodes(limit, pages, truths)
+        for node, label in zip(nodes.tolist(), labels.tolist(), strict=True)
+        for family in tokens_of(forest.names[node])
+        for token in family
     ]
-    nodes = random.permutation(np.flatnonzero(layout.chars > 0))[:MAX_NODES_PER_VIEW]
-    examples = [(_Layout(forest._replace(mark=marks)).features()[nodes], wanted[nodes]) for marks, wanted in views]
-    main_blocks = [forest.texts[node] for node in nodes if labels[node] and layout.is_text[node]]
-    return [*examples, _excerpt(main_blocks, random)]
+    return ([each[column] for each in sightings] for column in range(3))
 
 
-def _excerpt(blocks: list[str], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """A few main blocks as a page of their own, which shows that a page needn't have any furniture."""
-    opening, separator = random.choice(["", "<p>", "<h1>", "<div><p>"]), random.choice(["<br>", "</h1><p>"])
-    layout = _Layout(parse_pages([opening + separator.join(map(escape, blocks[: random.integers(1, 4)]))]))
-    return layout.features(), layout.chars > 0
+def _leanings(counts: pd.DataFrame) -> dict[int, float]:
+    """Main sightings less the others, over all of them and two more, which keeps a rare token near 0."""
+    signed = counts["count"].where(counts["is_main"], -counts["count"])
+    totals = pd.DataFrame({"signed": signed, "all": counts["count"]}).groupby(counts["token"]).sum().query("all > 1")
+    return (totals["signed"] / (totals["all"] + 2)).to_dict()
+
+
+def _examples(limit: int, leanings_by_fold: list[dict[int, float]], pages: pa.Array, truths: pa.Array) -> tuple:
+    parts = [
+        (draws, node_features(forest, leanings_by_fold[fold])[nodes], labels)
+        for fold, forest, nodes, draws, labels in _labelled_nodes(limit, pages, truths)
+    ]
+    draws, features, labels = map(np.concatenate, zip(*parts, strict=True))
+    return draws, list_array(features.ravel(), np.arange(len(labels) + 1) * features.shape[1]), labels

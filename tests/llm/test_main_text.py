@@ -1,20 +1,23 @@
 import html
 import itertools
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscout.llm import queries
-from shelfscout.llm.html_tree import parse_pages
-from shelfscout.llm.main_text import decode_tree, extract_main_text, fit_extractor
+from shelfscout.llm.html_tree import TEXT, parse_pages
+from shelfscout.llm.main_text import Extractor, decode_tree, extract_main_text, fit_extractor
+from shelfscout.llm.page_layouts import compose_page
 from shelfscout.llm.rows import bounded_sample
 from shelfscout.sources.tables import small_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import by_key
 
 LINKS = "<ul><li><a href='/a?x>1'>Home</a><li><a href=/b>News and weather</a><li><a href=/c>About</a></ul>"
-# Page layouts; {body} is the article and {noise} is prose that isn't part of it.
+# Hand-written layouts; {body}, or {title}{opening}{rest}, is the article and {noise} is prose that isn't part of it.
 LAYOUTS = [
     "<header><h1>Site</h1>{links}</header><main><article>{body}</article>"
     "<aside><p>{noise}</aside></main><footer>{noise}",
@@ -28,6 +31,27 @@ LAYOUTS = [
     "<div role=complementary><p>{noise}</div></div>",
     "<div>{links}</div><div>{body}</div><div>All rights reserved</div>",
     "<table><tr><td class=menu>{links}<td><div>{body}</div><tr><td class=footer>{noise}</table>",
+    "<nav>{links}</nav><article class='post comments-open'>{body}</article><footer>{noise}</footer>",
+    "<nav>{links}</nav><div class=layout-sidebar-left>{body}</div><footer>{noise}</footer>",
+    "<form id=aspnetForm><input type=hidden name=state><div class=menu>{links}</div><div>{body}</div></form>",
+    "<form action=/>{body}</form>",
+    "<nav>{links}</nav><article>{title}{opening}<section id=discussion>{rest}</section></article>",
+    "<article>{title}{opening}<section id=legal-history>{rest}</section></article><div class=legal>{noise}</div>",
+    "<article>{title}{opening}<h2 id=social-impact>{rest_of_heading}<div class=social>{links}</div></article>",
+    "<article>{title}<svg><title/></svg>{opening}<svg><title>Icon</svg>{rest}</article><aside>{noise}</aside>",
+    "<header>{links}</header><main><header>{title}</header>{opening}{rest}</main><footer>{noise}</footer>",
+    "<div id=page class='hfeed site'><header id=masthead role=banner><h1 class=site-title><a href=/>Site</a></h1></header>"
+    "<div id=primary class=content-area><article class='post-7 type-post hentry category-ads tag-cookies'>"
+    "<header class=entry-header>{title}</header><div class=entry-content>{opening}{rest}"
+    "<div class=sharedaddy-share>{links}</div></div><footer class=entry-meta>{links}</footer></article>"
+    "<div id=comments class=comments-area><h2>Replies</h2><ol><li><p>{noise}<li><p>{noise}<p>{noise}</ol></div></div>"
+    "<div id=secondary class=widget-area><p>{noise}</div></div>",
+    "<div class=css-1x9f><div class=css-77ab>{links}</div><div class=css-q3>{body}</div><div class=css-0z>{links}</div>",
+    "<div class=kopf>{links}</div><div class=inhalt><article>{body}</article><div class=werbung>{noise}</div></div>",
+    "<main><div class=breadcrumbs>{links}</div>{title}<div class=storyBody>{opening}<span class=advert>{noise}</span>"
+    "{rest}</div><section class=related-posts><article><h3><a href=/>More</a></h3><p>{noise}</article></section></main>",
+    "<div class=cookieBanner><p>{noise}<button>OK</button></div>{body}<div id=footer>{noise}</div>",
+    "<article>{body}</article><div class=comments>" + "<div class=comment><p>{noise}</div>" * 30 + "</div>",
 ]
 
 
@@ -35,10 +59,11 @@ def page(seed: int, layout: str) -> tuple[str, str]:
     blocks = [
         " ".join(prose(seed * 10 + part, size)) + "." for part, size in enumerate([5, 40 + seed % 50, 2, 70, 4, 4, 30])
     ]
-    body = "<h1>{}</h1><p>{}<h2>{}</h2><p><b>{}</b></p><ul><li>{}<li>{}</ul><blockquote><p>{}</blockquote>".format(
-        *blocks
-    )
-    return layout.format(body=body, links=LINKS, noise=" ".join(prose(-seed - 1, 35)) + "."), "\n".join(blocks)
+    title, opening = f"<h1>{blocks[0]}</h1>", f"<p>{blocks[1]}</p>"
+    rest = "{}</h2><p><b>{}</b></p><ul><li>{}<li>{}</ul><blockquote><p>{}</blockquote>".format(*blocks[2:])
+    parts = {"title": title, "opening": opening, "rest": f"<h2>{rest}", "rest_of_heading": rest}
+    noise = " ".join(prose(1_000 + seed, 35)) + "."
+    return layout.format(**parts, body=f"{title}{opening}<h2>{rest}", links=LINKS, noise=noise), "\n".join(blocks)
 
 
 def pages_table(spark, rows):
@@ -62,21 +87,37 @@ def model(spark, sample_dir):
             ["ac", "e"],
         ),
         ("<p>a<script>never closed", ["a"]),
+        ("<script src='x'/><p>a<svg><title/></svg>b<svg><title>c</svg><p>d", ["ab", "d"]),
         ("&#" + "9" * 5_000 + ";", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "<li><b>" * 20_000, ["deep"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_of_sloppy_markup(source, blocks):
     assert [text for text in parse_pages([source]).texts if text] == blocks
 
 
+def test_parsing_time_is_linear_in_unclosed_tags():
+    def seconds(count: int) -> float:
+        start = time.process_time()
+        parse_pages(["<ul>" + "<b>" * count + "<li>item</li>" * count])
+        return time.process_time() - start
+
+    assert seconds(80_000) < 30 * seconds(8_000)
+
+
 def test_decoding_finds_the_best_consistent_choice():
-    forest, random = parse_pages(["<div><p>a<p>b</div><div><div>c</div>d</div>"]), np.random.default_rng(3)
-    choices = [np.array(each) for each in itertools.product([False, True], repeat=len(forest.parent))]
-    consistent = np.array([each for each in choices if np.all(each[forest.parent] >= each)])
-    for margins in random.normal(size=(30, len(forest.parent))):
-        assert decode_tree(forest, margins).tolist() == consistent[np.argmax(consistent @ margins)].tolist()
+    forest, random = parse_pages(["<div><p>a<p>b</div><div><div>c</div>d<p></div>"]), np.random.default_rng(3)
+
+    def is_consistent(kept: np.ndarray) -> bool:
+        has_child = np.bincount(forest.parent[1:], kept[1:], len(kept)) > 0
+        return np.all((kept[forest.parent] & (has_child | (forest.kind == TEXT)))[kept])
+
+    choices = np.array([*filter(is_consistent, map(np.array, itertools.product([False, True], repeat=len(forest.end))))])
+    for margins in random.normal(size=(200, len(forest.end))):
+        considered = choices[:, forest.parent] | (forest.depth == 0)
+        costs = (considered & (choices != (margins > 0))) @ np.abs(margins)
+        assert decode_tree(forest, margins).tolist() == choices[np.argmin(costs)].tolist()
 
 
 def test_layouts_that_the_model_never_saw(spark, model):
@@ -84,6 +125,24 @@ def test_layouts_that_the_model_never_saw(spark, model):
     assert [row.page_id for row in extract_main_text(pages, model).collect() if row.text != row.wanted] == []
 
 
+def test_composed_pages_that_were_held_out(model):
+    pages, truths = zip(*[compose_page(prose(seed, 500), seed) for seed in range(400)], strict=True)
+
+    def share_exactly_right(extractor: Extractor) -> float:
+        return np.mean(np.array(extractor.main_texts(pa.array(pages))[0]) == truths)
+
+    assert share_exactly_right(model) >= 0.93
+    assert share_exactly_right(Extractor({}, model.trees)) < 0.6
+
+
+def test_a_site_s_own_names_are_learned_from_its_labelled_pages(spark, model):
+    layout = "<article>{title}<div class=kasten>{opening}</div><div class=anzeige><p>{noise}</div>{rest}</article>"
+    pages = pages_table(spark, [page(seed, layout) for seed in range(60)])
+    fitted = fit_extractor(pages.where("page_id < 40"), truth_column="wanted", composed_pages=200)
+    unseen = pages.where("page_id >= 40")
+    assert [extract_main_text(unseen, each).where("text = wanted").count() for each in (model, fitted)] == [0, 20]
+
+
 @pytest.mark.parametrize("truth_column", [None, "wanted"])
 def test_held_out_pages_of_mixed_layouts(spark, truth_column):
     pages = pages_table(spark, [page(seed, layout) for seed in range(12) for layout in LAYOUTS])
