@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 What is ordinary differs between groups: some languages have long words, some sources many symbols. So each
-signal's limits are fences around the group's own quartiles. Unlike a cut at a fixed percentile, a fence rejects
-nothing in a group that is all clean.
+signal's limits are fences beyond two of the group's own quantiles, and no limit is set by hand. Unlike a cut at a
+fixed percentile, a fence rejects nothing in a group that is all clean.
 """
 
 import string
@@ -30,7 +30,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 FENCE_SPREADS = 4.0
-MIN_GROUP_DOCUMENTS = 100
+# A group of n documents has the weight n / (n + PRIOR_DOCUMENTS) against the wider group that it is part of.
+PRIOR_DOCUMENTS = 100
+# A count must be beyond its limit by more than this many times its square root, which chance could explain.
+CHANCE_ERRORS = 2.0
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACE_AND_CONTINUATION_BYTES = string.whitespace.encode() + bytes(range(0x80, 0xC0))
@@ -39,27 +42,26 @@ _REPEAT_WINDOW = 3
 
 
 class Signal(NamedTuple):
-    """A ratio of two measures. ``least_spread`` stands in for the interquartile range where that is smaller,
-    as it is for a signal that is zero in most documents."""
+    """A ratio of two measures, and the two quantiles whose distance is its spread."""
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
+    quantiles: tuple[float, float] = (0.25, 0.75)
     two_sided: bool = False
 
     def value(self) -> Column:
         return F.try_divide(self.numerator, self.denominator)
 
 
+# A signal that is zero in most documents has no spread between its quartiles, so it is measured out to its tail.
+# Symbols stop short of it, as junk that is full of them may well be a tenth of a crawl.
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.625, two_sided=True),
-    Signal("symbols_per_word", "n_symbols", "n_words", 0.025),
-    Signal("non_letter_share", "n_non_letters", "word_chars", 0.075),
-    # Where repeats are rare, these give limits of 40% of lines and 35% of words: below the base rule, but above
-    # the third or so that a single repeated line makes of a short clean text.
-    Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.1),
-    Signal("repeated_word_share", "n_repeat_words", "n_words", 0.0875),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols_per_word", "n_symbols", "n_words", (0.5, 0.85)),
+    Signal("non_letter_share", "n_non_letters", "word_chars"),
+    Signal("repeated_line_share", "n_dup_lines", "n_lines", (0.5, 0.97)),
+    Signal("repeated_word_share", "n_repeat_words", "n_words", (0.5, 0.97)),
 )
 
 
@@ -73,45 +75,45 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def fit_thresholds(
-    measured: DataFrame, groups: Sequence[str] = GROUPS, min_documents: int = MIN_GROUP_DOCUMENTS
+    measured: DataFrame, groups: Sequence[str] = GROUPS, prior_documents: float = PRIOR_DOCUMENTS
 ) -> DataFrame:
-    """One row per group with ``<signal>_low`` and ``<signal>_high``, from all documents that pass the base rules.
+    """One row per group with ``<signal>_low``, ``_median`` and ``_high``, from all that pass the base rules.
 
-    A group of fewer than ``min_documents`` takes the merged sketch of the next wider group (the language, then
-    the corpus). Null is a group like any other. Repeated rows each count.
+    A group's fences are blended with those from the merged sketch of its language, and these with the corpus's, by
+    one formula at every size. Null is a group like any other. Repeated rows each count.
     """
     keys = _keys(groups)
-    values = F.array(*[F.struct(F.lit(each.name).alias("signal"), each.value().alias("value")) for each in SIGNALS])
+    sketched = {each.name: each.value() for each in SIGNALS}
+    sketched |= {each.denominator: F.col(each.denominator).cast("double") for each in SIGNALS}
+    values = [F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in sketched.items()]
     stacked = measured.where(~_fails_base()).select(
-        *[F.col(name).alias(key) for name, key in zip(groups, keys, strict=True)], F.inline(values)
+        *[F.col(name).alias(key) for name, key in zip(groups, keys, strict=True)], F.inline(F.array(*values))
     )
     sketches = checkpoint(build_sketches(stacked, [*keys, "signal"], F.col("value")))
 
-    fences = _fences(sketches, keys).withColumnRenamed("fences", "own")
-    for width in reversed(range(len(keys))):
-        wider = _fences(merge_sketches(sketches, [*keys[:width], "signal"]), keys[:width])
-        fences = join_lookup(fences, wider.select(*keys[:width], "corpus", "fences.*"), [*keys[:width], "corpus"])
-        wider_fences = F.struct(*wider.schema["fences"].dataType.names)
-        chosen = F.when(F.col("own.n") >= min_documents, F.col("own")).otherwise(wider_fences)
-        fences = fences.select(*keys, "corpus", chosen.alias("own"))
-    return fences.select(*[F.col(key).alias(name) for name, key in zip(groups, keys, strict=True)], "own.*").drop("n")
+    fences = None
+    for width in range(len(keys) + 1):
+        own = _fences(merge_sketches(sketches, [*keys[:width], "signal"]), keys[:width])
+        fences = own if fences is None else _blend(own, fences, keys[:width], prior_documents)
+    limits = [
+        F.max(F.when(F.col("signal") == each.name, F.col(side))).alias(f"{each.name}_{side}")
+        for each in SIGNALS
+        for side in ("low", "median", "high")
+    ]
+    return fences.groupBy(*[F.col(key).alias(name) for name, key in zip(groups, keys, strict=True)]).agg(*limits)
 
 
 def judge(measured: DataFrame, thresholds: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     """``measured`` with ``base_failed``, ``outliers`` (the signals beyond their fences) and ``kept``.
 
-    These replace columns of the same name. A value on a fence is inside, and a group without thresholds is
-    held to the base rules alone.
+    These replace columns of the same name. A count that is on its limit, with the allowance for chance, is inside,
+    and a group without thresholds is held to the base rules alone.
     """
     keys = _keys(groups)
     working = {key: F.col(name) for name, key in zip(groups, keys, strict=True)}
     rows = set_aside(measured, **working, **{name: F.col(name) for name in MEASURES})
     rows = join_lookup(rows, thresholds.withColumnsRenamed(dict(zip(groups, keys, strict=True))), keys, "left")
-    beyond = [
-        F.when(~each.value().between(F.col(f"{each.name}_low"), F.col(f"{each.name}_high")), each.name)
-        for each in SIGNALS
-    ]
-    outliers = F.array_compact(F.array(*beyond))
+    outliers = F.array_compact(F.array(*[F.when(_is_beyond(each), each.name) for each in SIGNALS]))
     return restore(
         rows, measured, base_failed=_fails_base(), outliers=outliers, kept=~_fails_base() & (F.size(outliers) == 0)
     )
@@ -120,7 +122,8 @@ def judge(measured: DataFrame, thresholds: DataFrame, groups: Sequence[str] = GR
 def keep_good_documents(docs: DataFrame, groups: Sequence[str] = GROUPS, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, unchanged. Null and empty texts fail, and no rows give no rows.
 
-    Texts are measured twice, once for the thresholds and once to be judged, which costs less than shuffling them.
+    Texts of any length are measured whole, and twice: once for the thresholds and once to be judged, which costs
+    less than shuffling them. Repeated rows share their verdict, and further columns may have any name.
     """
     keys = _keys(groups)
     rows = measure(
@@ -137,16 +140,50 @@ def _fails_base() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def _is_beyond(signal: Signal) -> Column:
+    count, chance = F.col(signal.numerator), CHANCE_ERRORS * F.sqrt(signal.numerator)
+    fewest, most = (F.col(f"{signal.name}_{side}") * F.col(signal.denominator) for side in ("low", "high"))
+    return (count + chance < fewest) | (count - chance > most)
+
+
 def _fences(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys..., corpus, fences); ``corpus`` is a constant that gives the widest group a key to be joined on."""
-    quartiles = sketch_quantiles(sketches, [*keys, "signal"], {"q1": 0.25, "q3": 0.75})
-    limits = [F.max("n").alias("n")]
-    for each in SIGNALS:
-        margin = FENCE_SPREADS * F.greatest(F.col("q3") - F.col("q1"), F.lit(each.least_spread))
-        low = F.col("q1") - margin if each.two_sided else F.lit(0.0)
-        for side, limit in (("low", low), ("high", F.col("q3") + margin)):
-            limits.append(F.max(F.when(F.col("signal") == each.name, limit)).alias(f"{each.name}_{side}"))
-    return quartiles.groupBy(*keys, F.lit(True).alias("corpus")).agg(F.struct(*limits).alias("fences"))
+    """(keys..., n, signal, low, median, high) by each group's sketches alone.
+
+    A ratio of counts can't be told apart more finely than one count in a document of the group's median size, so
+    each fence lies that much further out. This also keeps a limit above zero where the whole tail is zero.
+    """
+    levels = {0.5, *(level for each in SIGNALS for level in each.quantiles)}
+    names = {level: f"quantile_{index}" for index, level in enumerate(sorted(levels))}
+    quantiles = sketch_quantiles(sketches, [*keys, "signal"], {name: level for level, name in names.items()})
+
+    def quantile(of: str, level: float) -> Column:
+        return F.max(F.when(F.col("signal") == of, F.col(names[level])))
+
+    def fence(each: Signal) -> Column:
+        lower, upper = (quantile(each.name, level) for level in each.quantiles)
+        margin = FENCE_SPREADS * (upper - lower) + 1 / quantile(each.denominator, 0.5)
+        low = lower - margin if each.two_sided else F.lit(0.0)
+        fields = {"signal": F.lit(each.name), "low": low, "median": quantile(each.name, 0.5), "high": upper + margin}
+        return F.struct(*[column.alias(name) for name, column in fields.items()])
+
+    groups = quantiles.groupBy(*keys).agg(F.max("n").alias("n"), F.array(*map(fence, SIGNALS)).alias("fences"))
+    return groups.select(*keys, "n", F.inline("fences"))
+
+
+def _blend(own: DataFrame, wider: DataFrame, keys: Sequence[str], prior_documents: float) -> DataFrame:
+    """Shrink each group's fences towards those of the wider group.
+
+    Where the two medians disagree, the blend is the less certain, and that widens the fence on the group's own
+    side. So a uniform source with an unusual norm is not rejected whole for lying beyond a compromise.
+    """
+    shared = [*keys[:-1], "signal"]
+    sides = ("low", "median", "high")
+    both = join_lookup(own, wider.select(*shared, *[F.col(side).alias(f"wider_{side}") for side in sides]), shared)
+    weight = F.col("n") / (F.col("n") + prior_documents)
+    low, median, high = (weight * F.col(side) + (1 - weight) * F.col(f"wider_{side}") for side in sides)
+    doubt = FENCE_SPREADS * weight * (1 - weight) * (F.col("median") - F.col("wider_median"))
+    blended = {"low": low + F.least(doubt, F.lit(0)), "median": median, "high": high + F.greatest(doubt, F.lit(0))}
+    return both.select(*keys, "signal", *[column.alias(side) for side, column in blended.items()])
 
 
 def _measure(texts: pa.BinaryArray) -> tuple:

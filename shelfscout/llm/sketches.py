@@ -1,7 +1,7 @@
 """A mergeable quantile sketch with a relative error bound (Masson, Rim and Lee, "DDSketch", VLDB 2019).
 
 A sketch is a set of (bucket, n) rows, the buckets growing geometrically. Sketches merge by adding counts, so
-neither the partitioning nor the order of merging changes a result, and a group of any size stays a few rows.
+neither the partitioning nor the order of merging changes a result, and a group of any size stays small.
 """
 
 import math
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RELATIVE_ERROR = 0.01
+RELATIVE_ERROR = 0.005
 # Values below this, zero among them, share one bucket and are reported as zero.
 SMALLEST_VALUE = 1e-6
 

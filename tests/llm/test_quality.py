@@ -2,6 +2,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscout.llm import quality, queries
@@ -21,6 +24,29 @@ def brute_force(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def exact_limits(group: pd.DataFrame, signal: quality.Signal, wider: np.ndarray | None) -> np.ndarray:
+    """Low, median and high from exact quantiles."""
+    values = group[signal.numerator] / group[signal.denominator]
+    lower, upper, median = np.quantile(values, [*signal.quantiles, 0.5], method="inverted_cdf")
+    margin = 4 * (upper - lower) + 1 / np.quantile(group[signal.denominator], 0.5, method="inverted_cdf")
+    own = np.array([(lower - margin) * signal.two_sided, median, upper + margin])
+    if wider is None:
+        return own
+    weight = len(group) / (len(group) + 100)
+    doubt = 4 * weight * (1 - weight) * (median - wider[1])
+    return weight * own + (1 - weight) * wider + [min(doubt, 0), 0, max(doubt, 0)]
+
+
+def measures(spark, sizes_and_factors: dict[str, tuple[int, int]]):
+    """Measured documents of 1,000 words, by source, whose counts vary around a multiple of the usual."""
+    draw, rows = random.Random(8), []
+    for source, (size, factor) in sizes_and_factors.items():
+        for _ in range(size):
+            counts = [round(factor * usual * draw.uniform(0.9, 1.1)) for usual in (4_000, 20, 10, 40, 200)]
+            rows.append(("en", source, 1_000, *counts[:4], 100, factor * counts[4]))
+    return small_table(spark, rows, f"lang string, source string, {' long, '.join(quality.MEASURES)} long")
+
+
 def test_measures_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", "x\n \n \nx\nx \nx\r\n<#>", " ".join(prose(1, 80_000, 60))]
     measured = by_key(quality.measure(with_clashing_columns(documents(spark, texts), "n_words")), "doc_id")
@@ -78,14 +104,16 @@ def test_each_signal_alone_rejects_a_document_while_clean_ones_stay(spark):
         "word_length": " ".join(word + "schaftlich" for word in words),
         "symbols_per_word": " ".join([word + "#" for word in words[:20]] + words[20:]),
         "non_letter_share": " ".join(map(str, range(10_000, 10_100))),
-        "repeated_line_share": "\n".join([" ".join(words), "more", "more", "more"]),
+        "repeated_line_share": "\n".join(line for word in words[:40] for line in (word, "more")),
         "repeated_word_share": repeating(1_000, 22),
     }
     footer = " ".join(words[:9])
-    clean = [" ".join(prose(seed, 100)) for seed in range(110)]
+    # Like real texts, the clean ones have some punctuation, and a few of them repeat a phrase.
+    clean = ["\n".join(prose(seed, 150)).replace("\n", ".\n", seed % 20) for seed in range(900)]
+    clean += [" ".join(prose(seed, 147) + prose(seed, 3)) for seed in range(900, 940)]
     clean += [repeating(200, 3), "\n".join([footer, " ".join(prose(201, 42)), footer])]
     docs = documents(spark, [*spoiled.values(), *clean]).union(
-        documents(spark, {seed: repeating(seed, 22) for seed in range(2_000, 2_110)}, source="songs")
+        documents(spark, {seed: repeating(seed, 22) for seed in range(2_000, 2_110)}, "fr", "songs")
     )
     measured = quality.measure(docs)
     judged = quality.judge(measured, quality.fit_thresholds(measured)).collect()
@@ -96,6 +124,52 @@ def test_each_signal_alone_rejects_a_document_while_clean_ones_stay(spark):
     }
 
 
+def test_every_limit_follows_its_group_s_own_norm(spark):
+    limits = by_key(quality.fit_thresholds(measures(spark, {"plain": (2_000, 1), "heavy": (2_000, 3)})), "source")
+    for signal in quality.SIGNALS:
+        assert limits["heavy"][f"{signal.name}_high"] > 2 * limits["plain"][f"{signal.name}_high"], signal.name
+
+
+def test_limits_barely_move_with_one_more_document(spark):
+    sizes = (9, 10, 99, 100)
+    measured = measures(spark, {"plain": (9_000, 1)} | {str(size): (size, 3) for size in sizes})
+    thresholds = quality.fit_thresholds(measured)
+    limits = {row.source: row.symbols_per_word_high for row in thresholds.collect()}
+    assert limits["plain"] < limits["10"] < limits["100"]
+    assert (limits["9"], limits["99"]) == pytest.approx((limits["10"], limits["100"]), rel=0.08)
+    assert quality.judge(measured, thresholds).where("source IN ('99', '100') AND kept").count() == 199
+
+
+def test_a_count_on_its_limit_is_inside(spark):
+    rows = [("en", "web", 64, 320, symbols, 0, 0, 1, 0) for symbols in (16, 17)]
+    measured = small_table(spark, rows, f"lang string, source string, {' long, '.join(quality.MEASURES)} long")
+    # Of 16 symbols, chance explains 2 * 4, and the other 8 are an eighth of the words.
+    thresholds = quality.fit_thresholds(measured).withColumn("symbols_per_word_high", F.lit(0.125))
+    assert sorted(quality.judge(measured, thresholds).select("n_symbols", "kept").collect()) == [(16, True), (17, False)]
+
+
+def test_verdicts_follow_exact_quantiles_and_the_held_out_labels(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    verdicts = queries.quality_verdicts(spark, data_dir).where("NOT base_failed").select("doc_id", "kept")
+    docs = quality.measure(queries.read_table(spark, data_dir, "documents")).drop("text").join(verdicts, "doc_id")
+    docs = docs.join(queries.read_table(spark, data_dir, "labels"), "doc_id", "left").toPandas()
+    excess = pd.DataFrame(0.0, docs.index, [signal.name for signal in quality.SIGNALS])
+    for signal in quality.SIGNALS:
+        for (lang, _), group in docs.groupby(["lang", "source"]):
+            of_language = exact_limits(docs[docs.lang == lang], signal, exact_limits(docs, signal, None))
+            low, _, high = np.outer(exact_limits(group, signal, of_language), group[signal.denominator])
+            count, chance = group[signal.numerator], 2 * np.sqrt(group[signal.numerator])
+            excess.loc[group.index, signal.name] = np.fmax((count - chance) / high, low / (count + chance))
+    worst = excess.max(axis=1)
+    # A fence adds up nine quantiles, each off by the sketch's error at most.
+    clear = abs(worst - 1) > 10 * RELATIVE_ERROR
+    assert (docs.kept == (worst <= 1))[clear].all() and (docs.kept == (worst <= 1)).mean() > 0.998
+
+    # The signals' quantiles were chosen on the documents with even ids.
+    held_out = docs[docs.doc_id % 2 == 1].groupby("quality").kept.mean()
+    assert held_out[0] <= 0.01 and held_out[1] >= 0.99
+
+
 def test_no_documents_or_none_that_pass(spark):
     assert quality.keep_good_documents(documents(spark, [])).collect() == []
     assert quality.keep_good_documents(documents(spark, ODD_TEXTS)).collect() == []
