@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.llm.batches import as_bytes, per_row
 from shelfscout.llm.minhash import CirculantMinHash
-from shelfscout.llm.prefix_filter import hub_pairs, prefix_postings, remaining_pairs
+from shelfscout.llm.prefix_filter import hub_pairs, pairs_in_rounds, prefix_postings
 from shelfscout.llm.rows import join_spread, one_row_per_id, restore, set_aside
 from shelfscout.operators.components import connected_components
 from shelfscout.operators.joins import Lookup, join_lookup
@@ -21,11 +21,12 @@ def find_near_duplicates(
 
     1. Documents with equal shingle sets are represented by the first of them.
     2. Each representative is compared with the earliest document that shares one of its band buckets.
-    3. Buckets whose members are still not all connected go to an exact prefix filter, so no bucket is capped
-       and none is expanded into all its pairs.
+    3. Buckets whose members are still not all connected go to an exact prefix filter. Its pairs are verified in
+       rounds that merge as they go, so no bucket is capped and none is expanded into all its pairs.
 
-    A null or wordless text has no shingles and stays alone. Rows without an id are left out, and rows that
-    share an id count once (see :func:`one_row_per_id`). Other columns are ignored. No rows give no rows.
+    A null or wordless text has no shingles and stays alone, and a text of any length is compared by all its
+    shingles. A pair exactly at the threshold is linked. Rows without an id are left out, and rows that share an id
+    count once (see :func:`one_row_per_id`). Other columns are ignored. No rows give no rows.
     """
     named = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return _group(one_row_per_id(named, "doc_id"), minhash)
@@ -104,7 +105,8 @@ class _Groups:
 
     def _merge(self, links: DataFrame) -> None:
         edges = links if self._components is None else links.union(self._components.table)
-        named = checkpoint(connected_components(edges.toDF("a", "b")).toDF("doc_id", "name"))
+        # A checkpoint would pass its estimated size on, and that multiplies with every join of every merge.
+        named = materialize(connected_components(edges.toDF("a", "b")).toDF("doc_id", "name"), "components")
         smallest = named.groupBy("name").agg(F.min("doc_id").alias("component"))
         self._components = Lookup(join_lookup(named, smallest, ["name"]).select("doc_id", "component"), ["doc_id"])
 
@@ -123,4 +125,5 @@ def _settle_mixed_buckets(groups: _Groups, members: DataFrame) -> None:
     )
     postings = materialize(prefix_postings(materialize(shingles, "shingles"), groups.minhash.percent), "prefixes")
     groups.link(hub_pairs(groups.label(postings)))
-    groups.link(remaining_pairs(groups.label(postings)))
+    for pairs in pairs_in_rounds(postings, groups.label):
+        groups.link(pairs)

@@ -5,12 +5,17 @@ both (Xiao et al., "Efficient similarity joins for near duplicate detection", WW
 documents quote is common, so it comes last and pairs nobody.
 """
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.llm.rows import join_spread
 from shelfscout.sources.scratch import materialize
 
+# A round proposes about this many pairs for each posting that is still contested.
+PAIRS_PER_POSTING = 2
+
 
 def prefix_postings(shingles: DataFrame, percent: int) -> DataFrame:
     """From stored (doc_id, size, shingle) rows, those that can be the first shingle shared with a similar set.
@@ -53,17 +58,46 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     return rows.where(_may_link("hub")).select("doc_id", F.col("hub.doc_id").alias("partner")).distinct()
 
 
-def remaining_pairs(postings: DataFrame) -> DataFrame:
-    """(doc_id, partner): every pair that could be similar and is still apart.
+def pairs_in_rounds(postings: DataFrame, label: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Every (doc_id, partner) that could be similar and is still apart, a few per set at a time.
 
-    Sets within the hub's component, as a rule nearly all, are never paired with each other.
+    The caller verifies and merges each round's pairs before taking the next, and ``label`` adds the components as
+    they then stand. Sets are dealt to cells by their hash and paired within their cell. From round to round cells
+    are united, until one is left, so each pair comes up once at most. Sets within the hub's component are never
+    paired with each other, and so a family that has grown together costs nothing more.
     """
-    rows, sizes = contested(postings)
-    rows = materialize(rows.withColumn("outside", F.col("component") != F.col("hub.component")).drop("hub"), "postings")
-    outsiders = rows.where("outside").select("shingle", F.struct("doc_id", "size", "reach", "component").alias("other"))
+    cells = None
+    while cells != 1:
+        rows, sizes = contested(label(postings))
+        rows = rows.withColumn("outside", F.col("component") != F.col("hub.component")).drop("hub")
+        rows = materialize(rows, "postings")
+        earlier, cells = cells, _cells_needed(rows)
+        cells = min(cells, max(earlier // 4, 1)) if earlier else cells
+        yield _pairs_within_cells(rows, sizes, cells, earlier)
+        postings = rows.drop("component", "outside")
+
+
+def _cells_needed(rows: DataFrame) -> int:
+    """The power of two that divides all open pairs into lots of ``PAIRS_PER_POSTING``."""
+    lists = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("outside").cast("double").alias("outsiders"))
+    (per_posting,) = lists.agg(F.sum(F.col("n") * F.col("outsiders")) / F.sum("n")).first()
+    return 2 ** int((per_posting or 0) / PAIRS_PER_POSTING).bit_length()
+
+
+def _pairs_within_cells(rows: DataFrame, sizes: DataFrame, cells: int, earlier_cells: int | None) -> DataFrame:
+    def cell(doc_id: str, among: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit("cell"), doc_id), F.lit(among))
+
+    rows = rows.withColumn("cell", cell("doc_id", cells))
+    other = F.struct("doc_id", "size", "reach", "component").alias("other")
+    outsiders = rows.where("outside").select("shingle", "cell", other)
+    cell_sizes = sizes.select("shingle", (F.col("n") / cells).alias("n"))
+    pairs = join_spread(rows, outsiders, cell_sizes, "shingle", also_on=["cell"])
     once = ~F.col("outside") | (F.col("doc_id") > F.col("other.doc_id"))
-    pairs = join_spread(rows, outsiders, sizes, "shingle").where(_may_link("other") & once)
-    return pairs.select("doc_id", F.col("other.doc_id").alias("partner")).distinct()
+    if earlier_cells:
+        once &= cell("doc_id", earlier_cells) != cell("other.doc_id", earlier_cells)
+    ends = F.greatest("doc_id", "other.doc_id").alias("doc_id"), F.least("doc_id", "other.doc_id").alias("partner")
+    return pairs.where(_may_link("other") & once).select(*ends).distinct()
 
 
 def _may_link(other: str) -> Column:

@@ -1,5 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ def one_row_per_id(given: DataFrame, id_column: str) -> DataFrame:
     return restore(repeated.join(rows, "left_anti").unionByName(chosen.select("row.*")), given)
 
 
-def join_spread(rows: DataFrame, other: DataFrame, sizes: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, other: DataFrame, sizes: DataFrame, key: str, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
     """A shuffle join on ``key`` that deals a large group of ``rows`` over many tasks by their ``doc_id``.
 
     ``sizes`` is a stored table of (key, n), the number of rows of each key. Only its ``MAX_HOT_KEYS`` largest
@@ -67,7 +71,7 @@ def join_spread(rows: DataFrame, other: DataFrame, sizes: DataFrame, key: str, h
 
     spread = salted(rows, F.pmod(F.xxhash64("doc_id"), salts))
     copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "salt"], how).drop("salt")
+    return spread.join(copied, [key, *also_on, "salt"], how).drop("salt")
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:

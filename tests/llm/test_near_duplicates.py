@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from shelfscout.llm import queries, rows
+from shelfscout.llm import near_duplicates, queries, rows
 from shelfscout.llm.minhash import CirculantMinHash
 from shelfscout.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, expected_result, prose, with_clashing_columns, words_of
@@ -60,6 +60,26 @@ def test_groups_are_the_same_when_every_key_is_spread_and_nothing_is_broadcast(s
     assert sorted(map(tuple, groups.collect())) == brute_force(texts)
 
 
+def test_twice_the_templated_pages_verify_about_twice_the_pairs(spark, monkeypatch):
+    template, link, verified = prose(9, 200), near_duplicates._Groups.link, []
+
+    def variant(seed: int) -> str:
+        """The template with either of two words in each of 16 places, so that a tenth of all pairs are similar."""
+        draw = random.Random(seed)
+        return " ".join(word + draw.choice("ab") * (place % 12 == 8) for place, word in enumerate(template))
+
+    def counting(groups, pairs):
+        verified[-1] += pairs.count()
+        link(groups, pairs)
+
+    monkeypatch.setattr(near_duplicates._Groups, "link", counting)
+    for count in (300, 600):
+        verified.append(0)
+        texts = [variant(seed) for seed in range(count)]
+        assert sorted(map(tuple, find_near_duplicates(documents(spark, texts)).collect())) == brute_force(texts)
+    assert verified[0] < 20 * 300 and verified[1] < 2.5 * verified[0], verified
+
+
 def test_signatures_estimate_similarity():
     minhash, words = CirculantMinHash(bands=250), prose(7, 604)
     sets = minhash.shingle_sets(pa.array([" ".join(words[:454]).encode(), " ".join(words[150:]).encode()]))
