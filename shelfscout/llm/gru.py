@@ -137,31 +137,29 @@ class Gru:
 class Trainer:
     """Truncated backpropagation through time, with Adam, over streams of symbols."""
 
-    def __init__(self, network: Gru, weights: np.ndarray, rate: float, window: int = 16, max_lanes: int = 256):
+    def __init__(self, network: Gru, weights: np.ndarray, rate: float, lanes: int, window: int = 16):
         self.network, self.weights, self.rate = network, weights.copy(), rate
-        self.window, self.max_lanes = window, max_lanes
+        self.lanes, self.window = lanes, window
         self._mean, self._square, self._updates = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def learn(self, symbols: np.ndarray) -> None:
         """One pass over documents laid end to end, cut into lanes that each carry their state along."""
-        lanes = int(np.clip(len(symbols) // (self.window * 256), 1, self.max_lanes))
-        shape = (lanes, -(-len(symbols) // lanes))
+        shape = (self.lanes, -(-len(symbols) // self.lanes))
         inputs, targets = (np.resize(stream, shape).T for stream in (np.roll(symbols, 1), symbols))
-        state = np.zeros((lanes, self.network.hidden), np.float32)
+        state = np.zeros((self.lanes, self.network.hidden), np.float32)
         for start in range(0, len(inputs), self.window):
             times = slice(start, start + self.window)
             gradient, state = self.network.gradient(self.weights, inputs[times], targets[times], state)
-            # A step from few lanes is noisier, and so is kept smaller.
-            self._update(gradient, self.rate * (lanes / self.max_lanes) ** 0.5)
+            self._update(gradient)
 
-    def _update(self, gradient: np.ndarray, rate: float) -> None:
+    def _update(self, gradient: np.ndarray) -> None:
         self._updates += 1
         gradient /= max(float(np.linalg.norm(gradient)), 1.0)
         # The small constant keeps the averages of unused weights from decaying into slow subnormal numbers.
         gradient += 1e-12
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
-        corrected = rate * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
+        corrected = self.rate * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
         self.weights -= corrected * self._mean / (np.sqrt(self._square) + 1e-6)
         # States lie between -1 and 1, so bounded output weights keep every exponential finite.
         weights = self.network.unpack(self.weights)

@@ -6,6 +6,7 @@ such a symbol a word has the probability ``(count + 1) / (tokens + words + 1)``,
 So no word is dropped, however large the vocabulary grows. Words are known by their 64-bit hashes.
 """
 
+import copy
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,18 +24,25 @@ from shelfscout.llm.batches import as_bytes, bounds_of, chunks, flat_map, list_a
 from shelfscout.llm.gru import END, Gru, Trainer
 from shelfscout.llm.rows import one_row_per_id
 from shelfscout.llm.words import scramble, split_words
-from shelfscout.sources.scratch import materialize
+from shelfscout.operators.joins import join_salted
+from shelfscout.sources.scratch import materialize, scratch_folder
 
 # A word is frequent if it has at least this share of all tokens, so there are at most 2**22 frequent words.
 FREQUENT_SHARE = 2.0**-22
-# Training is one pass in rounds, each on further sixteenths of the documents and with its own learning rate.
-ROUNDS = ((1, 0.02), (3, 0.015), (12, 0.008))
+# Training is one pass in rounds, each given as its tokens, lanes and learning rate. The last is repeated with ever
+# more tokens. Every corpus follows this one schedule, and ends somewhere along it.
+ROUNDS = ((2**15, 8, 0.005), (2**18, 32, 0.007), (2**20, 128, 0.008), (2**23, 256, 0.008))
+ROUND_GROWTH = 4
+# A round is dealt to shards of about this many tokens, each of which is one task.
+SHARD_TOKENS = 3 * 2**19
 DEFAULT_NETWORK = Gru()
 
 _ENDINGS = 256
 # The end token is counted as the empty word, which no text can hold.
 _END_WORD = int(np.uint64(xxh3_64_intdigest(b"")).astype(np.int64))
 _STREAM_BYTES = 16 * 2**20
+# Weights are averaged as multiples of one in this many, since sums of integers don't depend on their order.
+_FIXED_POINT = 2**40
 
 
 class Lexicon(NamedTuple):
@@ -69,11 +77,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every word of ``docs`` and train the network on every document once.
 
-    In each round, all tasks start from the same weights and learn from their own documents; Spark averages
-    the results by tokens seen. The counts don't depend on the partitioning, but the weights do. A null text is
-    empty, repeated rows each count, and without rows all symbols are equally likely.
+    The hash of its id gives a document its round, its shard and its place in the shard. All shards of a round start
+    from the same weights, and Spark averages the results by tokens seen. So the model is the same however the input
+    is ordered or partitioned. Odd texts and ids are treated as in :func:`score_documents`, and without rows
+    all symbols are equally likely.
     """
-    texts = docs.select(as_bytes(text_column).alias("text"), F.pmod(F.xxhash64(id_column), F.lit(16)).alias("part"))
+    texts = _texts(docs, id_column, text_column)
     partial = flat_map(texts.select("text"), _count_words, "word long, ending int, count long", _STREAM_BYTES)
     counts = materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
     by_ending = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
@@ -82,10 +91,7 @@ def train_language_model(
     is_frequent = (F.col("count") >= tokens * frequent_share) | (F.col("word") == _END_WORD)
     lexicon, frequencies = _build_lexicon(counts.where(is_frequent).toArrow(), by_ending, network.symbols)
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
-    weights, first_part = network.initial_weights(frequencies), 0
-    for parts, rate in ROUNDS:
-        share = texts.where(F.col("part").between(first_part, first_part + parts - 1)).select("text")
-        weights, first_part = _train_round(share, shipped, network, weights, rate), first_part + parts
+    weights = _train(texts, tokens, shipped, network, network.initial_weights(frequencies))
     return LanguageModel(
         network, weights, shipped, counts.where(~is_frequent).select("word", "count"), tokens, distinct
     )
@@ -98,26 +104,25 @@ def score_documents(
 
     ``score`` is the network's. ``base_score`` is that of an add-one unigram model, for comparison, and ``n_known``
     counts the tokens seen in training. Frequent words are looked up in the task; only rare ones are joined to
-    their counts, so that no key of the join is hot.
+    their counts, once per document, and a word that was rare in training but is common here is salted.
 
-    A null text is empty and has one token. Rows without an id are left out, rows that share an id count once (see
-    :func:`one_row_per_id`), and other columns are ignored. No rows give no rows.
+    A null text is empty and has one token, and a text of any length is scored to its end. Rows without an id are
+    left out, rows that share an id count once (see :func:`one_row_per_id`), and other columns are ignored. No rows
+    give no rows.
     """
     network, weights, lexicon = model.network, model.weights, model.lexicon
 
     def kernel(texts: pa.BinaryArray) -> Sequence:
         return _score(texts, Lexicon(*lexicon.value), network, weights)
 
-    texts = one_row_per_id(docs.select(F.col(id_column).alias("doc_id"), as_bytes(text_column).alias("text")), "doc_id")
-    ddl = "n_tokens long, n_known long, log_counts double, score double, rare_words array<long>"
-    scored = texts.select("doc_id", per_row(kernel, ddl, F.col("text"), chunk_bytes=_STREAM_BYTES).alias("scored"))
-    partial = materialize(scored.select("doc_id", "scored.*"), "scores")
+    ddl = "n_tokens long, n_known long, log_counts double, score double, rare array<struct<word:bigint,times:int>>"
+    scored = per_row(kernel, ddl, F.col("text"), chunk_bytes=_STREAM_BYTES).alias("scored")
+    partial = _texts(docs, id_column, text_column).select("doc_id", scored).select("doc_id", "scored.*")
+    partial = materialize(partial, "scores")
 
-    # Seen from a document that wasn't trained on, an unknown word could be hot; AQE splits such a partition.
-    occurrences = partial.select("doc_id", F.explode("rare_words").alias("word"))
-    rare = occurrences.join(model.rare_counts.hint("shuffle_hash"), "word")
-    log_count = F.log10(F.col("count") + 1)
-    found = rare.select("doc_id", F.lit(0), F.lit(1), log_count, log_count)
+    rare = join_salted(partial.select("doc_id", F.inline("rare")), model.rare_counts, ["word"])
+    log_counts = F.col("times") * F.log10(F.col("count") + 1)
+    found = rare.select("doc_id", F.lit(0), "times", log_counts, log_counts)
     sums = ("n_tokens", "n_known", "log_counts", "score")
     terms = partial.select("doc_id", *sums).union(found)
     totals = terms.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums])
@@ -125,6 +130,10 @@ def score_documents(
     return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
 
 
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return one_row_per_id(docs.select(F.col(id_column).alias("doc_id"), as_bytes(text_column).alias("text")), "doc_id")
+
+
 def _tokenize(texts: pa.BinaryArray) -> tuple[np.ndarray, ...]:
     """The hash and the ending of each distinct token, the tokens as places among those, and the texts' bounds."""
     words = split_words(texts, lower=True)
@@ -176,27 +185,56 @@ def _look_up(hashes: np.ndarray, endings: np.ndarray, lexicon: Lexicon) -> tuple
     return symbols, frequent, lexicon.counts[places] * frequent
 
 
-def _symbol_stream(texts: pa.BinaryArray, lexicon: Lexicon) -> np.ndarray:
-    tokenized = (_tokenize(chunk) for (chunk,) in chunks([texts]))
-    return np.concatenate([_look_up(hashes, endings, lexicon)[0][codes] for hashes, endings, codes, _ in tokenized])
+def _schedule(tokens: int) -> Iterator[tuple[int, int, int, float]]:
+    """Each round's first token, the token after its last, its lanes and its learning rate."""
+    start, later = 0, list(ROUNDS)
+    while start < tokens:
+        size, lanes, rate = later.pop(0)
+        yield start, min(start + size, tokens), lanes, rate
+        start, later = start + size, later or [(size * ROUND_GROWTH, lanes, rate)]
+
 
+def _train(texts: DataFrame, tokens: int, lexicon: Broadcast, network: Gru, weights: np.ndarray) -> np.ndarray:
+    """Store every document's symbols once, by round, and go through the rounds."""
+    if not tokens:
+        return weights
 
-def _train_round(texts: DataFrame, lexicon: Broadcast, network: Gru, weights: np.ndarray, rate: float) -> np.ndarray:
+    def to_symbols(chunk: pa.BinaryArray) -> tuple:
+        hashes, endings, codes, bounds = _tokenize(chunk)
+        symbols = _look_up(hashes, endings, Lexicon(*lexicon.value))[0].astype(np.min_scalar_type(network.symbols))
+        return ([each.tobytes() for each in np.split(symbols[codes], bounds[1:-1])],)
+
+    rounds, folder = list(_schedule(tokens)), scratch_folder(texts.sparkSession, "symbols")
+    # A document's place is a point among the corpus's tokens, drawn evenly.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 12) / 2.0**52 * tokens
+    number = sum((place >= start).cast("int") for start, *_ in rounds)
+    symbols = per_row(to_symbols, "symbols binary", F.col("text"))["symbols"]
+    placed = texts.select("doc_id", place.alias("place"), symbols.alias("symbols"), number.alias("round"))
+    placed.write.parquet(folder, partitionBy="round")
+    stored = texts.sparkSession.read.schema(placed.schema).parquet(folder)
+    for number, (start, end, lanes, rate) in enumerate(rounds, 1):
+        shards = math.ceil((end - start) / SHARD_TOKENS)
+        shard = ((F.col("place") - start) / (end - start) * shards).cast("int")
+        dealt = stored.where(F.col("round") == number).repartitionById(shards, shard)
+        weights = _train_round(dealt, Trainer(network, weights, rate, lanes), end - start)
+    return weights
+
+
+def _train_round(shards: DataFrame, fresh_trainer: Trainer, expected_tokens: int) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = Trainer(network, weights, rate), 0
-        for batch in batches:
-            for (chunk,) in chunks(batch.columns, _STREAM_BYTES):
-                stream = _symbol_stream(chunk, Lexicon(*lexicon.value))
-                trainer.learn(stream)
-                seen += len(stream)
-        if seen:
-            # The tokens seen ride along as one more coordinate, to be summed like the others.
-            weighted = np.append(trainer.weights.astype(np.float64), 1) * seen
-            yield pa.record_batch({"place": np.arange(len(weighted)), "weighted": weighted})
-
-    sums = texts.mapInArrow(learn, "place long, weighted double").groupBy("place").agg(F.sum("weighted").alias("total"))
-    totals = sums.toArrow().sort_by("place")["total"].to_numpy()
-    return (totals[:-1] / totals[-1]).astype(np.float32) if len(totals) else weights
+        if shard := list(batches):
+            trainer = copy.deepcopy(fresh_trainer)
+            in_order = pa.Table.from_batches(shard).sort_by([("place", "ascending"), ("doc_id", "ascending")])
+            symbols = b"".join(in_order["symbols"].to_pylist())
+            stream = np.frombuffer(symbols, np.min_scalar_type(trainer.network.symbols)).astype(np.int32)
+            trainer.learn(stream)
+            # The shard's share of the tokens rides along as one more coordinate, to be summed like the others.
+            weighted = np.append(trainer.weights.astype(np.float64), 1) * (len(stream) / expected_tokens * _FIXED_POINT)
+            yield pa.record_batch({"coordinate": np.arange(len(weighted)), "weighted": weighted.astype(np.int64)})
+
+    sums = shards.mapInArrow(learn, "coordinate long, weighted long").groupBy("coordinate").sum("weighted")
+    totals = sums.toArrow().sort_by("coordinate")[1].to_numpy()
+    return (totals[:-1] / totals[-1]).astype(np.float32) if len(totals) else fresh_trainer.weights
 
 
 def _score(texts: pa.BinaryArray, lexicon: Lexicon, network: Gru, weights: np.ndarray) -> tuple:
@@ -208,11 +246,11 @@ def _score(texts: pa.BinaryArray, lexicon: Lexicon, network: Gru, weights: np.nd
         log_counts, totals = np.log10(counts + 1), lexicon.shared_totals[symbols]
         within_symbol = np.where(totals > 0, log_counts - np.log10(np.maximum(totals, 1)), 0)
         sums = [np.add.reduceat(values[codes], bounds[:-1]) for values in (log_counts, within_symbol)]
-        rare = ~frequent[codes]
-        known = run_sums((counts > 0)[codes], bounds)
-        parts.append((symbols[codes], np.diff(bounds), known, *sums, hashes[codes[rare]], run_sums(rare, bounds)))
-    stream, lengths, known, log_counts, within_symbol, rare_words, n_rare = map(
-        np.concatenate, zip(*parts, strict=True)
-    )
+        owners = np.repeat(np.arange(len(chunk)), np.diff(bounds))
+        pairs, times = np.unique((owners << 32 | codes)[~frequent[codes]], return_counts=True)
+        rare = hashes[pairs & 0xFFFFFFFF], times, np.bincount(pairs >> 32, minlength=len(chunk))
+        parts.append((symbols[codes], np.diff(bounds), run_sums((counts > 0)[codes], bounds), *sums, *rare))
+    stream, lengths, known, log_counts, within_symbol, *rare, n_rare = map(np.concatenate, zip(*parts, strict=True))
     scores = network.log_likelihoods(weights, stream, bounds_of(lengths)) / math.log(10) + within_symbol
-    return lengths, known, log_counts, scores, list_array(rare_words, bounds_of(n_rare))
+    rare_lists = list_array(pa.StructArray.from_arrays(rare, ["word", "times"]), bounds_of(n_rare))
+    return lengths, known, log_counts, scores, rare_lists

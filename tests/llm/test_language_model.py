@@ -3,12 +3,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfscout.llm import gru, queries
+from shelfscout.llm import gru, language_model, queries
 from shelfscout.llm.batches import bounds_of
 from shelfscout.llm.gru import END, Gru
-from shelfscout.llm.language_model import score_documents, train_language_model
+from shelfscout.llm.language_model import Lexicon, score_documents, train_language_model
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import by_key
 
@@ -19,14 +20,14 @@ def random_weights() -> np.ndarray:
     return np.random.default_rng(0).normal(0, 0.5, len(TINY.initial_weights(np.ones(TINY.symbols))))
 
 
-def step_by_step(flat: np.ndarray, symbols: list[int]) -> float:
+def step_by_step(flat: np.ndarray, symbols: list[int], network: Gru = TINY) -> float:
     """The textbook equations, one symbol at a time."""
-    weights, state, total = TINY.unpack(flat), np.zeros(TINY.hidden), 0.0
+    weights, state, total = network.unpack(flat), np.zeros(network.hidden), 0.0
     for before, symbol in zip([END, *symbols], symbols, strict=False):
         given = [weights.embedding[before] @ weights.from_input[gate] + weights.gate_bias[gate, 0] for gate in range(3)]
         update, reset = (1 / (1 + np.exp(-given[gate] - state @ weights.from_state[gate])) for gate in range(2))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * (state @ weights.from_state[2]))
-        group, member = divmod(symbol, TINY.members)
+        group, member = divmod(symbol, network.members)
         for matrix, chosen in ((weights.to_class, group), (weights.to_member[group], member)):
             odds = np.exp(np.append(state, 1) @ matrix)
             total += math.log(odds[chosen] / odds.sum())
@@ -87,6 +88,36 @@ def test_counts_are_exact_for_frequent_rare_and_unseen_words(spark):
     )
 
 
+def test_the_score_is_the_network_s_plus_each_word_s_share_of_its_symbol(spark):
+    training = [" ".join(prose(seed, 200, 4_000)) for seed in range(40)]
+    model = train_language_model(documents(spark, training), frequent_share=3e-4)
+    lexicon, counts = Lexicon(*model.lexicon.value), Counter(token for text in training for token in tokens_of(text))
+
+    def symbol_of(word: bytes) -> int:
+        hashes, endings, codes, _ = language_model._tokenize(pa.array([word]))
+        return language_model._look_up(hashes, endings, lexicon)[0][codes[0]]
+
+    shares = Counter(dict.fromkeys(lexicon.ending_symbols, 1))
+    for word, count in counts.items():
+        shares[symbol_of(word)] += count + 1
+    texts = [training[0], f"{training[1]} never seen {training[1]}", None]
+    for row in score_documents(documents(spark, texts), model).collect():
+        words = tokens_of(texts[row.doc_id])
+        of_symbols = step_by_step(model.weights, [*map(symbol_of, words)], model.network) / math.log(10)
+        within = sum(math.log10((counts[word] + 1) / shares[symbol_of(word)]) for word in words)
+        assert row.score == pytest.approx(of_symbols + within, rel=1e-6)
+
+
+def test_the_model_is_the_same_from_one_partition_and_from_32(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 10_000)
+    docs = documents(spark, [" ".join(prose(seed, 150, 500)) for seed in range(400)])
+    layouts = docs.orderBy("text").coalesce(1), docs.repartition(32)
+    models = [train_language_model(layout) for layout in layouts]
+    assert np.array_equal(models[0].weights, models[1].weights)
+    first, second = ([row.score for row in sorted(score_documents(*pair).collect())] for pair in zip(layouts, models))
+    assert first == pytest.approx(second, rel=1e-6)
+
+
 def test_word_order_is_learned(spark):
     cycle = prose(1, 30)
     model = train_language_model(documents(spark, [" ".join(cycle * 3)] * 400).coalesce(2))
