@@ -1,7 +1,11 @@
-"""Allowing or blocking URLs: explicit rules first, then gradient-boosted trees on what a URL looks like."""
+"""Allowing or blocking URLs: explicit rules first, then gradient-boosted trees on what a URL looks like.
 
+Rules are for the hosts that one knows, and the model for the others. So hosts are dealt to folds, and the suffix
+statistics that describe a URL always come from the other folds: no label, nor any of its host, is its own feature.
+"""
+
+import logging
 import math
-import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -17,18 +21,20 @@ from shelfscout.llm.batches import as_text, per_row, values_of
 from shelfscout.llm.boosting import BoostedTrees, fit_trees
 from shelfscout.llm.rows import append_fields, bounded_sample, restore, set_aside
 from shelfscout.operators.joins import Lookup
+from shelfscout.sources.scratch import materialize
+from shelfscout.sources.tables import small_table
+
+logger = logging.getLogger(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 MAX_TRAINING_URLS = 50_000
+FOLDS = 5
 
-_PARTS = re.compile(r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?")
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_MAX_HOST_LABELS = 127
-
-# What is counted over all labelled URLs: the host's last one and two labels, the file type, the first folder.
-_SUFFIX_KINDS = ("tld", "domain", "extension", "folder")
+_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # A suffix's block rate starts from even odds, as if from this many URLs. One seen fewer times counts as new.
 _PRIOR_URLS = 5
+# Ordered by these fields, the greatest of the rules that fit is the one that counts.
+_RANKED_RULE = "struct<length:int,host_length:int,verdict:string,rule:string>"
 
 
 class Rule(NamedTuple):
@@ -41,26 +47,34 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
+    """``held_out_accuracy`` is that on the hosts of one fold, of trees fitted without them; None if either is empty."""
+
     suffixes: Lookup
     trees: BoostedTrees
+    held_out_accuracy: float | None
 
 
 def match_rules(urls: DataFrame, rules: Iterable[Rule], url_column: str = "url") -> DataFrame:
     """``urls`` with ``host``, ``path``, the longest ``rule`` that fits and its ``rule_verdict``.
 
+    Rules are joined by host, once for each number of labels that their hosts have, so there may be very many.
     Of equally long rules the one with the longer host wins, and then ``block``. The host is lower-cased. A null
     URL, or one without ``://``, has an empty host and path. The new columns replace any of the same name.
     """
     by_host = defaultdict(list)
-    for rule in rules:
-        by_host[rule.host].append(rule)
-
-    def kernel(addresses: pa.Array) -> Iterable:
-        return zip(*[_apply_rules(address, by_host) for address in values_of(addresses)], strict=True)
+    for verdict, host, path in rules:
+        by_host[host].append((len(host + path), len(host), verdict, host + path))
+    listed = small_table(urls.sparkSession, by_host.items(), f"domain string, of_domain array<{_RANKED_RULE}>")
+    lookup = Lookup(listed.select("domain", F.to_json("of_domain").alias("of_domain")), ["domain"])
 
-    return append_fields(
-        urls, per_row(kernel, "host string, path string, rule string, rule_verdict string", as_text(url_column))
-    )
+    host, path, _ = _split(as_text(url_column))
+    rows = set_aside(urls, host=host, path=path, best=F.lit(None).cast(_RANKED_RULE))
+    for labels in sorted({name.count(".") + 1 for name in by_host}):
+        rows = lookup.join(rows.withColumn("domain", F.substring_index("host", ".", -labels)), "left")
+        of_domain = F.from_json("of_domain", f"array<{_RANKED_RULE}>")
+        fitting = F.filter(of_domain, lambda each: F.startswith("path", F.substr(each.rule, each.host_length + 1)))
+        rows = rows.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("domain", "of_domain")
+    return restore(rows, urls, host="host", path="path", rule="best.rule", rule_verdict="best.verdict")
 
 
 def fit_url_model(labelled: DataFrame, max_training_urls: int = MAX_TRAINING_URLS) -> UrlModel:
@@ -70,95 +84,115 @@ def fit_url_model(labelled: DataFrame, max_training_urls: int = MAX_TRAINING_URL
     Without any labelled row, the model allows everything.
     """
     known = labelled.where(F.col("blocked").isNotNull()).select(as_text("url").alias("url"), "blocked").distinct()
-    suffixes = known.select("blocked", F.explode(_lexical("url")["suffixes"]).alias("suffix"))
-    counts = suffixes.groupBy("suffix").agg(F.count("*").alias("seen"), F.count_if("blocked").alias("n_blocked"))
-    rate = (F.col("n_blocked") + _PRIOR_URLS / 2) / (F.col("seen") + _PRIOR_URLS)
-    statistics = Lookup(
-        counts.where(F.col("seen") >= _PRIOR_URLS).select("suffix", "seen", rate.alias("rate")), ["suffix"]
-    )
+    known = materialize(known, "labelled-urls")
+    statistics = Lookup(_suffix_statistics(known), ["suffix", "fold"])
     sample = _with_features(bounded_sample(known, "url", max_training_urls), statistics)
     rows = sample.toArrow().sort_by([("url", "ascending"), ("blocked", "ascending")])
-    features = np.array(rows["features"].to_pylist())
-    return UrlModel(statistics, fit_trees(features, rows["blocked"].to_numpy()))
+    features = _feature_matrix(*[rows[name].combine_chunks() for name in ("url", "host", "features")])
+    blocked, held_out = rows["blocked"].to_numpy(), rows["fold"].to_numpy() == 0
+
+    accuracy = None
+    if 0 < held_out.sum() < len(rows):
+        trial = fit_trees(features[~held_out], blocked[~held_out])
+        accuracy = float(np.mean((trial.margins(features[held_out]) > 0) == blocked[held_out]))
+        logger.info("The URL model is right on %.1f%% of %d URLs of held-out hosts", 100 * accuracy, held_out.sum())
+    return UrlModel(statistics, fit_trees(features, blocked), accuracy)
 
 
 def score_urls(urls: DataFrame, model: UrlModel, url_column: str = "url") -> DataFrame:
-    """``urls`` with ``block_probability``, replacing a column of that name. A null URL is scored as an empty one."""
+    """``urls`` with ``block_probability`` and ``familiar``, which replace columns of those names.
+
+    A URL is familiar if other hosts of its top-level domain were labelled. A null URL is scored as an empty one.
+    """
     trees = model.trees
 
-    def kernel(features: pa.ListArray) -> tuple:
-        margins = trees.margins(features.flatten().to_numpy().reshape(len(features), -1))
-        return (1 / (1 + np.exp(-margins)),)
+    def kernel(*columns: pa.Array) -> tuple:
+        return (1 / (1 + np.exp(-trees.margins(_feature_matrix(*columns)))),)
 
     rows = _with_features(set_aside(urls, url=as_text(url_column)), model.suffixes)
-    scored = per_row(kernel, "probability double", F.col("features"))
-    return restore(rows, urls, block_probability=scored["probability"])
+    scored = per_row(kernel, "probability double", F.col("url"), F.col("host"), F.col("features"))
+    return restore(rows, urls, block_probability=scored["probability"], familiar=F.isnotnull("tld_seen"))
 
 
 def filter_urls(
     urls: DataFrame, rules: Iterable[Rule], labelled: DataFrame | None = None, url_column: str = "url"
 ) -> DataFrame:
-    """Every row of ``urls`` with the columns of :func:`match_rules`, ``block_probability`` and a ``verdict``.
+    """Every row of ``urls`` with the columns of :func:`match_rules` and :func:`score_urls`, and a ``verdict``.
+
+    A rule's verdict stands. Another URL is blocked if the model finds that more likely than not, and has grounds to:
+    an unfamiliar one is allowed. The model learns from ``labelled`` (url, blocked) or, without that, from the URLs
+    that the rules decide, which extends the rules to addresses that nobody listed.
 
-    A rule's verdict stands. Other URLs are blocked if the model finds that more likely than not. It learns from
-    ``labelled`` (url, blocked) or, without that, from the URLs that the rules decide, which extends the rules to
-    addresses that nobody listed. Repeated rows get the same verdict, and no rows give no rows.
+    A URL of any length is read whole. Repeated rows get the same verdict, and no rows give no rows.
     """
     ruled = match_rules(urls, rules, url_column)
     if labelled is None:
         labelled = ruled.select(F.col(url_column).alias("url"), (F.col("rule_verdict") == BLOCK).alias("blocked"))
     scored = score_urls(ruled, fit_url_model(labelled), url_column)
-    learned = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
+    learned = F.when(F.col("familiar") & (F.col("block_probability") > 0.5), BLOCK).otherwise(ALLOW)
     return append_fields(scored, F.struct(F.coalesce("rule_verdict", learned).alias("verdict")))
 
 
-def _split(url: str) -> tuple[str, str, str]:
+def _split(url: Column) -> tuple[Column, Column, Column]:
     """Host, path and query."""
-    found = _PARTS.search(url)
-    return (found[1].translate(_ASCII_LOWER), found[2], found[3] or "") if found else ("", "", "")
+    host, path, query = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path, query
 
 
-def _apply_rules(url: str, by_host: dict[str, list[Rule]]) -> tuple:
-    host, path, _ = _split(url)
-    labels = host.rsplit(".", _MAX_HOST_LABELS)
-    domains = (".".join(labels[first:]) for first in range(len(labels)))
-    fitting = [rule for domain in domains for rule in by_host.get(domain, ()) if path.startswith(rule.path)]
-    best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-    return (host, path, best.host + best.path, best.verdict) if best else (host, path, None, None)
+def _with_parts(rows: DataFrame) -> DataFrame:
+    parted = rows.withColumns(dict(zip(("host", "path", "query"), _split(F.col("url")), strict=True)))
+    return parted.withColumn("fold", F.pmod(F.xxhash64("host"), F.lit(FOLDS)).cast("int"))
 
 
-def _entropy(text: str) -> float:
-    return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+def _suffixes() -> dict[str, Column]:
+    """What is counted over all labelled URLs: the host's last one and two labels, the file type, the first folder."""
+    values = {
+        "tld": F.substring_index("host", ".", -1),
+        "domain": F.substring_index("host", ".", -2),
+        "extension": F.regexp_extract("path", r"\.([^./]*+)\z", 1),
+        "folder": F.regexp_extract("path", "^/([^/]*+)/", 1),
+    }
+    return {kind: F.concat(F.lit(f"{kind}:"), value) for kind, value in values.items()}
 
 
-def _digit_ratio(text: str) -> float:
-    return sum(map(str.isdigit, text)) / max(len(text), 1)
+def _suffix_statistics(known: DataFrame) -> DataFrame:
+    """(suffix, fold, seen, rate): how often the hosts of all *other* folds have a suffix, and are blocked with it."""
+    rows = _with_parts(known).select("fold", "blocked", F.explode(F.array(*_suffixes().values())).alias("suffix"))
 
+    def without(fold: int) -> Column:
+        seen, blocked = F.count_if(F.col("fold") != fold), F.count_if((F.col("fold") != fold) & F.col("blocked"))
+        rate = (blocked + _PRIOR_URLS / 2) / (seen + _PRIOR_URLS)
+        return F.struct(F.lit(fold).alias("fold"), seen.alias("seen"), rate.alias("rate"))
 
-def _describe(url: str) -> tuple[list[float], list[str]]:
-    """A URL's own numbers, and its suffix of each kind."""
-    host, path, query = _split(url)
-    labels, steps = host.split("."), path.split("/")[1:] or [""]
-    lengths = [len(url), len(host), len(path), len(query), max(map(len, labels))]
-    counts = [len(labels), path.count("/"), query.count("&") + bool(query), host.count("-"), url.count("%")]
-    numbers = [*lengths, *counts, _digit_ratio(url), _digit_ratio(host), _entropy(url), _entropy(host)]
-    extension = steps[-1].rpartition(".")[2] if "." in steps[-1] else ""
-    suffixes = (labels[-1], ".".join(labels[-2:]), extension, steps[0] if len(steps) > 1 else "")
-    return numbers, [f"{kind}:{suffix}" for kind, suffix in zip(_SUFFIX_KINDS, suffixes, strict=True)]
+    by_fold = rows.groupBy("suffix").agg(F.array(*map(without, range(FOLDS))).alias("folds"))
+    return by_fold.select("suffix", F.inline("folds")).where(F.col("seen") >= _PRIOR_URLS)
 
 
-def _lexical(column: str) -> Column:
-    def kernel(addresses: pa.Array) -> Iterable:
-        return zip(*map(_describe, values_of(addresses)), strict=True)
+def _with_features(rows: DataFrame, statistics: Lookup) -> DataFrame:
+    """Add ``features``: the URL's lengths, counts and digit ratios, then each suffix's block rate and frequency."""
 
-    return per_row(kernel, "numbers array<double>, suffixes array<string>", F.col(column))
+    def count(part: str, pattern: str) -> Column:
+        return F.regexp_count(part, F.lit(pattern))
 
+    longest_label = F.array_max(F.transform(F.split("host", r"\."), lambda label: F.length(label)))
+    features = [*map(F.length, ("url", "host", "path", "query")), longest_label]
+    features += [count("host", r"\."), count("host", "-"), count("path", "/"), count("query", "[^&]+"), count("url", "%")]
+    features += [count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1)) for part in ("url", "host")]
+    rows = _with_parts(rows)
+    for kind, suffix in _suffixes().items():
+        rows = statistics.join(rows.withColumn("suffix", suffix), "left").drop("suffix")
+        rows = rows.withColumnsRenamed({"seen": f"{kind}_seen", "rate": f"{kind}_rate"})
+        # Only a frequency's order of magnitude is given, as its exact value would tell the trees the fold.
+        features += [F.coalesce(f"{kind}_rate", F.lit(0.5)), F.floor(F.log10(F.coalesce(f"{kind}_seen", F.lit(1))))]
+    return rows.withColumn("features", F.array(*[feature.cast("double") for feature in features]))
 
-def _with_features(rows: DataFrame, statistics: Lookup) -> DataFrame:
-    """Add ``features``: the URL's own numbers, then the block rate and the frequency of each suffix."""
-    rows = rows.withColumn("lexical", _lexical("url")).withColumn("features", F.col("lexical.numbers"))
-    known = F.array(F.coalesce("rate", F.lit(0.5)), F.log1p(F.coalesce("seen", F.lit(0))))
-    for index in range(len(_SUFFIX_KINDS)):
-        rows = statistics.join(rows.withColumn("suffix", F.col("lexical.suffixes")[index]), "left")
-        rows = rows.withColumn("features", F.concat("features", known)).drop("suffix", "seen", "rate")
-    return rows.drop("lexical")
+
+def _feature_matrix(urls: pa.Array, hosts: pa.Array, features: pa.ListArray) -> np.ndarray:
+    """The features with the entropy of URL and host, for which Spark has no function."""
+    entropies = [list(map(_entropy, values_of(texts))) for texts in (urls, hosts)]
+    numbers = features.flatten().to_numpy()
+    return np.column_stack([numbers.reshape(len(urls), len(numbers) // max(len(urls), 1)), *entropies])
+
+
+def _entropy(text: str) -> float:
+    return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())

@@ -1,13 +1,15 @@
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from shelfscout.llm import queries
 from shelfscout.llm.boosting import fit_trees
-from shelfscout.llm.url_filter import filter_urls, fit_url_model, score_urls
+from shelfscout.llm.url_filter import Rule, filter_urls, fit_url_model, match_rules, score_urls
 from shelfscout.sources.tables import small_table
 from tests.llm.support import prose, with_clashing_columns
+from tests.support import by_key, physical_plan
 
 # Each URL with its host, path, rule and, where a rule fits, verdict.
 CASES = [
@@ -35,6 +37,31 @@ def test_rules_decide_first_and_every_row_gets_a_verdict(spark):
     assert all(row.verdict in ("allow", "block") and row.features == "mine" for row in judged)
 
 
+def by_plain_reading(url: str | None) -> tuple:
+    rest = (url or "").partition("://")[2]
+    host = re.split("[/?#]", rest)[0]
+    host, path = host.encode().lower().decode(), re.split("[?#]", rest[len(host) :])[0]
+    fitting = [each for each in queries.URL_RULES if f".{host}".endswith(f".{each.host}") and path.startswith(each.path)]
+    best = max(fitting, key=lambda each: len(each.host + each.path), default=None)
+    return host, path, best and best.host + best.path, best and best.verdict
+
+
+def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
+    rules = [Rule("block", "test", "/ab"), Rule("allow", "x.test"), Rule("block", "y.test"), Rule("allow", "y.test")]
+    urls = small_table(spark, [(f"http://{name}.test/ab",) for name in "xyz"], "url string")
+    matched = match_rules(urls, rules).orderBy("url").select("rule", "rule_verdict")
+    assert matched.collect() == [("x.test/", "allow"), ("y.test/", "block"), ("test/ab", "block")]
+    assert "Python" not in physical_plan(matched)
+
+
+def test_a_host_s_own_labels_are_never_among_its_features(spark):
+    # Each domain is blocked by a coin flip, so only a model that sees its own labels could do well.
+    rows = [(f"http://site{n:04d}.test/{page}", random.Random(n).random() < 0.5) for n in range(600) for page in range(6)]
+    model = fit_url_model(small_table(spark, rows, "url string, blocked boolean"))
+    assert model.suffixes.table.where("suffix = 'domain:site0000.test'").count() == 4
+    assert 0.35 < model.held_out_accuracy < 0.65
+
+
 def test_held_out_accuracy_on_labelled_urls(spark):
     draw, rows = random.Random(7), []
     for index, name in enumerate(prose(1, 1_200)):
@@ -59,8 +86,14 @@ def test_without_labels_all_is_allowed_and_no_rows_give_no_rows(spark):
     assert filter_urls(urls.limit(0), queries.URL_RULES).collect() == []
 
 
-def test_query_judges_every_page(spark, sample_dir):
-    judged = queries.url_verdicts(spark, sample_dir).collect()
-    assert len(judged) == queries.read_table(spark, sample_dir, "pages").count()
-    ruled = [row for row in judged if row.rule]
+def test_query_equals_a_plain_reading_of_the_rules_and_extends_them_to_held_out_hosts(spark, data_root, caplog):
+    caplog.set_level("INFO", "shelfscout")
+    data_dir = str(data_root / "sf0.1")
+    judged = by_key(queries.url_verdicts(spark, data_dir), "page_id")
+    assert {page_id: (row.host, row.path, row.rule, row.rule and row.verdict) for page_id, row in judged.items()} == {
+        page_id: by_plain_reading(url) for page_id, url, _ in queries.read_table(spark, data_dir, "pages").collect()
+    }
+    ruled = [row for row in judged.values() if row.rule]
     assert sum((row.block_probability > 0.5) == (row.verdict == "block") for row in ruled) >= 0.95 * len(ruled)
+    assert float(re.search(r"right on ([\d.]+)%", caplog.text)[1]) >= 90
+    assert {row.verdict for row in judged.values() if row.host.endswith(".org")} == {"allow"}
