@@ -109,8 +109,9 @@ def remove_repeated_passages(
     maximal removed ranges of word positions; they replace columns of those names. Windows are judged on the
     input, and a repeat within one document doesn't count. A word goes with the white space after it.
 
-    A text that loses nothing, be it null, empty or short, stays exactly as it is. Rows without an id are left
-    out, and rows that share an id count once (see :func:`one_row_per_id`). No rows give no rows.
+    A text that loses nothing, be it null, empty or short, stays exactly as it is, and one of any length is searched
+    to its end. Rows without an id are left out, and rows that share an id count once (see :func:`one_row_per_id`).
+    No rows give no rows.
     """
     rows = set_aside(one_row_per_id(docs, id_column), doc_id=F.col(id_column), text=F.col(text_column))
     repeats = _merge_spans(find_repeats(rows.select("doc_id", "text"), winnowing))

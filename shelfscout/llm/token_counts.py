@@ -5,6 +5,7 @@ document is encoded once, and the character spans of its tokens are joined to th
 """
 
 import base64
+import heapq
 import re
 from collections.abc import Sequence
 from functools import cached_property
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 from shelfscout.llm.batches import as_text, bounds_of, list_array, per_row, run_sums, values_of
 from shelfscout.llm.rows import append_fields
 
-# How byte-level vocabularies split a text before merging. The regex engine overflows on a million spaces in a
-# row, so a run of white space is taken 65,536 characters at a time.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
+# How byte-level vocabularies split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The piece that this pattern makes of a long run of white space, on which the tokenizer's regex engine would
+# overflow. Unlike Unicode, Python counts four separator controls as white space.
+_SPACE, _LONG_RUN = r"[^\S\x1c-\x1f]", 10_000
+_LONG_SPACE_PIECE = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{_LONG_RUN},}}(?={_SPACE}|\Z)")
 
 # Who gets a token that lies in more than one section.
 FIRST_CHARACTER, LAST_CHARACTER, LARGEST_OVERLAP = "first_character", "last_character", "largest_overlap"
@@ -55,9 +59,39 @@ class TokenCounter:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
+    def encode(self, text: str) -> np.ndarray:
+        """The tokens of a whole text."""
+        parts, done = [], 0
+        may_overflow = len(text) >= _LONG_RUN and self.pattern == SPLIT_PATTERN
+        for piece in _LONG_SPACE_PIECE.finditer(text) if may_overflow else ():
+            parts.append(self._encoding.encode_to_numpy(text[done : piece.start()], disallowed_special=()))
+            parts.append(self._merge_pairs(piece[0].encode()))
+            done = piece.end()
+        return np.concatenate([*parts, self._encoding.encode_to_numpy(text[done:], disallowed_special=())])
+
+    def _merge_pairs(self, piece: bytes) -> np.ndarray:
+        """One piece's tokens: the adjacent pair of lowest rank is merged, leftmost first, until none is a token."""
+        size = len(piece)
+        # By the start of each part: its end, or 0 once it has been merged away, and the start of the part before.
+        ends, previous, pairs = list(range(1, size + 2)), list(range(-1, size)), []
+
+        def consider(start: int, end: int) -> None:
+            if start >= 0 and end <= size and piece[start:end] in self.ranks:
+                heapq.heappush(pairs, (self.ranks[piece[start:end]], start, end))
+
+        for start in range(size - 1):
+            consider(start, start + 2)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], previous[end] = end, 0, start
+                consider(previous[start], end)
+                consider(start, ends[end])
+        return np.array([self.ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end], np.uint32)
+
     def attribute(self, texts: Sequence[str], sections: Sequence[list[tuple]]) -> tuple:
         """The result columns for texts and their (name, start, end) sections, which are in order and disjoint."""
-        encoded = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+        encoded = [self.encode(text) for text in texts]
         tokens, token_bounds = np.concatenate(encoded), bounds_of([len(each) for each in encoded])
         # All texts lie end to end on one axis of characters, so that one sorted join serves them all.
         token_ends = np.cumsum(self.characters[tokens])
@@ -102,7 +136,8 @@ def count_by_spans(docs: DataFrame, counter: TokenCounter, spans: Column, text:
     section. Tokens that touch no section are unassigned, so the counts always add up to the document's.
 
     Spans are clipped to the text, an overlap belongs to the span that starts first, and spans with a null
-    position are skipped. A null text is empty. Rows are independent: repeats repeat, and no rows give no rows.
+    position are skipped. A null text is empty, and one of any length is encoded whole. Rows are independent:
+    repeats repeat, and no rows give no rows.
     """
 
     def kernel(texts: pa.Array, given: pa.ListArray) -> tuple:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -137,11 +138,27 @@ def test_paragraphs_add_up_for_odd_and_repeated_rows(spark, ranks_file):
     assert all(row.n_unassigned == 0 and sum(each.n_tokens for each in row.sections) == row.n_tokens for row in counted)
 
 
-def test_paragraph_query_covers_every_document(spark, sample_dir):
-    totals = queries.paragraph_token_counts(spark, sample_dir).groupBy("doc_id", "doc_tokens").agg(
-        F.sum("n_tokens").alias("n")
-    )
-    assert totals.where("n = doc_tokens").count() == queries.read_table(spark, sample_dir, "documents").count()
+@pytest.mark.parametrize("run", [" " + "\n" * 70_001, "\u00a0\u00a0 \n\n\n" * 3_000, "\n" * 10_000, "\n" * 10_001], ids=len)
+def test_long_white_space_gives_the_tokens_of_the_unchanged_pattern(ranks_file, run):
+    other, counter = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")), TokenCounter(ranks_file)
+    for text in (f"a{run}b", f"{run} b{run}\x1c{run}", f"it{run}'s"):
+        assert counter.encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
+def test_paragraph_query_equals_brute_force(spark, sample_dir):
+    other, wanted = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")), []
+    other.encode_special_tokens, other.post_processor = True, None
+    for doc in queries.read_table(spark, sample_dir, "documents").collect():
+        offsets = other.encode(doc.text, add_special_tokens=False).offsets
+        spans = [found.span() for found in re.finditer(r"[^\n]*\n+|[^\n]+", doc.text)]
+        paragraph_at = [number for number, (start, end) in enumerate(spans) for _ in range(start, end)]
+        tokens, crossing = [0] * len(spans), [0] * len(spans)
+        for touched in (paragraph_at[start:end] for start, end in offsets):
+            owner = max(touched, key=touched.count)
+            tokens[owner] += 1
+            crossing[owner] += touched[0] != touched[-1]
+        wanted += [(doc.doc_id, n, *span, tokens[n], crossing[n], len(offsets)) for n, span in enumerate(spans)]
+    assert sorted(map(tuple, queries.paragraph_token_counts(spark, sample_dir).collect())) == sorted(wanted)
 
 
 def test_no_documents(spark, ranks_file):
