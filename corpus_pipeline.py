@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on what the stage before it
 columns of ``documents``. A stage's result is written as Parquet to the shared folder and read from there, so
 losing an executor never costs more than part of one stage.
 
-Null and empty texts fail the first stage; later stages accept them too. The two deduplication stages leave out
+Null and empty texts fail the first stage; later stages accept them too, and all work on texts of any length as a
+whole. Of equal documents or passages, the one with the smallest id stays. The two deduplication stages leave out
 rows without an id and count rows that share one once. Further columns pass through unchanged, whatever they are
 called, but for the three that the last stage adds. No documents give no documents.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,30 +28,34 @@ from shelfscout.sources.scratch import materialize
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few megabytes at a time, unless the session has a size of its own.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For a while, hand texts to Python a few megabytes at a time, unless the session has a size of its own.
 
     A batch is held outside the JVM's heap and again in the worker, and Spark's default suits rows of numbers.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+    has_own_size = spark.conf.get(ARROW_BATCH_SETTING, None) is not None
+    if not has_own_size:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if not has_own_size:
+            spark.conf.unset(ARROW_BATCH_SETTING)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or the limits of their language and source."""
-    use_small_batches(spark)
     return keep_good_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, correct ``n_chars``, and drop documents that were nothing else."""
-    use_small_batches(spark)
     cut = remove_repeated_passages(
         set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
     )
@@ -65,7 +73,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and a digest of what they decode to."""
-    use_small_batches(spark)
     coded = encode_and_decode(set_aside(docs, text=F.col("text")), word_vocabulary())
     added = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_text", 256)}
     return restore(coded, docs, token_ids="token_ids", **added).drop("text")
@@ -83,6 +90,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

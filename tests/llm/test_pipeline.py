@@ -49,4 +49,5 @@ def test_every_stage_takes_nulls_and_empty_tables(spark):
 def test_run_mixes_what_the_filters_kept(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     taken = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).select("doc_id").collect()}
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
     assert taken and taken <= {row.doc_id for row in queries.quality_verdicts(spark, data_dir).where("kept").collect()}
