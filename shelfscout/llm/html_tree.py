@@ -99,7 +99,7 @@ def parse_pages(pages: Iterable[str]) -> Forest:
 
 
 class _Element(NamedTuple):
-    """An open element. ``block`` is the innermost block's tag, and ``inline_names`` are what its text would be given."""
+    """An open element. ``block`` is the innermost block's tag, and ``inline_names`` are those for its text."""
 
     tag: str
     has_node: bool

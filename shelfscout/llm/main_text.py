@@ -80,7 +80,8 @@ def fit_extractor(
     describe = partial(_examples, max_nodes_per_page, by_fold)
     examples = flat_map(known, describe, "draw long, features array<float>, is_main boolean").toArrow().sort_by("draw")
     features = np.array(examples["features"].to_numpy().tolist())
-    return Extractor(_leanings(counts), fit_trees(features, examples["is_main"].to_numpy(), trees=50, depth=6, rate=0.35))
+    trees = fit_trees(features, examples["is_main"].to_numpy(), trees=50, depth=6, rate=0.35)
+    return Extractor(_leanings(counts), trees)
 
 
 def extract_main_text(pages: DataFrame, model: Extractor, html_column: str = "html") -> DataFrame:

@@ -70,7 +70,8 @@ def _density(forest: Forest) -> list[np.ndarray]:
     amounts = [chars, chars - links, blocks, forest.subtree_sums(forest.controls)]
     amounts += [forest.subtree_sums(forest.kind == HEADING), chars / blocks, chars / (forest.end - nodes)]
     shares = [links / chars, (links / chars)[forest.parent], in_paragraphs / chars, chars / chars[roots]]
-    place = [forest.depth, forest.kind, forest.kind[forest.parent], first_child, (before - before[roots]) / chars[roots]]
+    share_before = (before - before[roots]) / chars[roots]
+    place = [forest.depth, forest.kind, forest.kind[forest.parent], first_child, share_before]
     return [*amounts, *shares, *place]
 
 

@@ -79,8 +79,8 @@ def pairs_in_rounds(postings: DataFrame, label: Callable[[DataFrame], DataFrame]
 
 def _cells_needed(rows: DataFrame) -> int:
     """The power of two that divides all open pairs into lots of ``PAIRS_PER_POSTING``."""
-    lists = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("outside").cast("double").alias("outsiders"))
-    (per_posting,) = lists.agg(F.sum(F.col("n") * F.col("outsiders")) / F.sum("n")).first()
+    lists = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("outside").alias("outsiders"))
+    (per_posting,) = lists.agg(F.sum(F.col("n").cast("double") * F.col("outsiders")) / F.sum("n")).first()
     return 2 ** int((per_posting or 0) / PAIRS_PER_POSTING).bit_length()
 
 

@@ -176,7 +176,8 @@ def _with_features(rows: DataFrame, statistics: Lookup) -> DataFrame:
 
     longest_label = F.array_max(F.transform(F.split("host", r"\."), lambda label: F.length(label)))
     features = [*map(F.length, ("url", "host", "path", "query")), longest_label]
-    features += [count("host", r"\."), count("host", "-"), count("path", "/"), count("query", "[^&]+"), count("url", "%")]
+    features += [count("host", r"\."), count("host", "-"), count("path", "/")]
+    features += [count("query", "[^&]+"), count("url", "%")]
     features += [count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1)) for part in ("url", "host")]
     rows = _with_parts(rows)
     for kind, suffix in _suffixes().items():

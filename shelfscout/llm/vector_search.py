@@ -151,7 +151,7 @@ def _number_type(vector_column: str, *tables: DataFrame) -> str:
 def _scan_cells(
     lot: Queries, rows: Iterator[pa.StructScalar], k: int, skip_own_id: bool, whole_scores: bool
 ) -> Iterator[tuple]:
-    """The vectors of a task's blocks that could beat the ``k`` best scores which its cells assure, with their bounds."""
+    """The vectors of a task's blocks that could beat the ``k`` best scores which its cells assure."""
     assured, held, held_count = Leaders(len(lot.ids), k), [], 0
 
     def release() -> Iterator[tuple]:

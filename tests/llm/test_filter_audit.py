@@ -89,7 +89,8 @@ def test_query_on_texts_at_each_filter_s_limit(spark, tmp_path):
     labels = small_table(spark, [(0, 1, 0), (1, 1, None), (3, None, 1), (99, 1, 1)], queries.SCHEMAS["labels"])
     for name, rows in (("documents", docs), ("labels", labels)):
         pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
-    assert_same_rows(queries.filter_interactions(spark, str(tmp_path)), expected_result("filter_interactions", tmp_path))
+    audit = queries.filter_interactions(spark, str(tmp_path))
+    assert_same_rows(audit, expected_result("filter_interactions", tmp_path))
 
 
 def test_query_equals_its_sql(spark, sample_dir):

@@ -40,16 +40,19 @@ LAYOUTS = [
     "<article>{title}{opening}<h2 id=social-impact>{rest_of_heading}<div class=social>{links}</div></article>",
     "<article>{title}<svg><title/></svg>{opening}<svg><title>Icon</svg>{rest}</article><aside>{noise}</aside>",
     "<header>{links}</header><main><header>{title}</header>{opening}{rest}</main><footer>{noise}</footer>",
-    "<div id=page class='hfeed site'><header id=masthead role=banner><h1 class=site-title><a href=/>Site</a></h1></header>"
+    "<div id=page class='hfeed site'><header id=masthead role=banner>"
+    "<h1 class=site-title><a href=/>Site</a></h1></header>"
     "<div id=primary class=content-area><article class='post-7 type-post hentry category-ads tag-cookies'>"
     "<header class=entry-header>{title}</header><div class=entry-content>{opening}{rest}"
     "<div class=sharedaddy-share>{links}</div></div><footer class=entry-meta>{links}</footer></article>"
     "<div id=comments class=comments-area><h2>Replies</h2><ol><li><p>{noise}<li><p>{noise}<p>{noise}</ol></div></div>"
     "<div id=secondary class=widget-area><p>{noise}</div></div>",
-    "<div class=css-1x9f><div class=css-77ab>{links}</div><div class=css-q3>{body}</div><div class=css-0z>{links}</div>",
+    "<div class=css-1x9f><div class=css-77ab>{links}</div><div class=css-q3>{body}</div>"
+    "<div class=css-0z>{links}</div>",
     "<div class=kopf>{links}</div><div class=inhalt><article>{body}</article><div class=werbung>{noise}</div></div>",
     "<main><div class=breadcrumbs>{links}</div>{title}<div class=storyBody>{opening}<span class=advert>{noise}</span>"
-    "{rest}</div><section class=related-posts><article><h3><a href=/>More</a></h3><p>{noise}</article></section></main>",
+    "{rest}</div><section class=related-posts>"
+    "<article><h3><a href=/>More</a></h3><p>{noise}</article></section></main>",
     "<div class=cookieBanner><p>{noise}<button>OK</button></div>{body}<div id=footer>{noise}</div>",
     "<article>{body}</article><div class=comments>" + "<div class=comment><p>{noise}</div>" * 30 + "</div>",
 ]
@@ -113,7 +116,8 @@ def test_decoding_finds_the_best_consistent_choice():
         has_child = np.bincount(forest.parent[1:], kept[1:], len(kept)) > 0
         return np.all((kept[forest.parent] & (has_child | (forest.kind == TEXT)))[kept])
 
-    choices = np.array([*filter(is_consistent, map(np.array, itertools.product([False, True], repeat=len(forest.end))))])
+    subsets = np.array(list(itertools.product([False, True], repeat=len(forest.end))))
+    choices = np.array(list(filter(is_consistent, subsets)))
     for margins in random.normal(size=(200, len(forest.end))):
         considered = choices[:, forest.parent] | (forest.depth == 0)
         costs = (considered & (choices != (margins > 0))) @ np.abs(margins)

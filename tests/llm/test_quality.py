@@ -145,7 +145,8 @@ def test_a_count_on_its_limit_is_inside(spark):
     measured = small_table(spark, rows, f"lang string, source string, {' long, '.join(quality.MEASURES)} long")
     # Of 16 symbols, chance explains 2 * 4, and the other 8 are an eighth of the words.
     thresholds = quality.fit_thresholds(measured).withColumn("symbols_per_word_high", F.lit(0.125))
-    assert sorted(quality.judge(measured, thresholds).select("n_symbols", "kept").collect()) == [(16, True), (17, False)]
+    judged = quality.judge(measured, thresholds)
+    assert sorted(judged.select("n_symbols", "kept").collect()) == [(16, True), (17, False)]
 
 
 def test_verdicts_follow_exact_quantiles_and_the_held_out_labels(spark, data_root):

@@ -138,7 +138,9 @@ def test_paragraphs_add_up_for_odd_and_repeated_rows(spark, ranks_file):
     assert all(row.n_unassigned == 0 and sum(each.n_tokens for each in row.sections) == row.n_tokens for row in counted)
 
 
-@pytest.mark.parametrize("run", [" " + "\n" * 70_001, "\u00a0\u00a0 \n\n\n" * 3_000, "\n" * 10_000, "\n" * 10_001], ids=len)
+@pytest.mark.parametrize(
+    "run", [" " + "\n" * 70_001, "\u00a0\u00a0 \n\n\n" * 3_000, "\n" * 10_000, "\n" * 10_001], ids=len
+)
 def test_long_white_space_gives_the_tokens_of_the_unchanged_pattern(ranks_file, run):
     other, counter = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")), TokenCounter(ranks_file)
     for text in (f"a{run}b", f"{run} b{run}\x1c{run}", f"it{run}'s"):

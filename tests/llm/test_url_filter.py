@@ -41,7 +41,8 @@ def by_plain_reading(url: str | None) -> tuple:
     rest = (url or "").partition("://")[2]
     host = re.split("[/?#]", rest)[0]
     host, path = host.encode().lower().decode(), re.split("[?#]", rest[len(host) :])[0]
-    fitting = [each for each in queries.URL_RULES if f".{host}".endswith(f".{each.host}") and path.startswith(each.path)]
+    of_host = [each for each in queries.URL_RULES if f".{host}".endswith(f".{each.host}")]
+    fitting = [each for each in of_host if path.startswith(each.path)]
     best = max(fitting, key=lambda each: len(each.host + each.path), default=None)
     return host, path, best and best.host + best.path, best and best.verdict
 
@@ -56,7 +57,8 @@ def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
 
 def test_a_host_s_own_labels_are_never_among_its_features(spark):
     # Each domain is blocked by a coin flip, so only a model that sees its own labels could do well.
-    rows = [(f"http://site{n:04d}.test/{page}", random.Random(n).random() < 0.5) for n in range(600) for page in range(6)]
+    sites = {f"site{number:04d}.test": random.Random(number).random() < 0.5 for number in range(600)}
+    rows = [(f"http://{site}/{page}", blocked) for site, blocked in sites.items() for page in range(6)]
     model = fit_url_model(small_table(spark, rows, "url string, blocked boolean"))
     assert model.suffixes.table.where("suffix = 'domain:site0000.test'").count() == 4
     assert 0.35 < model.held_out_accuracy < 0.65

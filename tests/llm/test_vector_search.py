@@ -48,7 +48,8 @@ def test_floats_and_fewer_vectors_than_asked_for(spark):
 def test_a_very_long_vector_ranks_first_and_only_a_real_overflow_fails(spark, tmp_path):
     rows = [(0, [1.0, 0.5]), (1, [4e7, 0.0]), (2, [1.0, 1.0])]
     small_table(spark, rows, queries.SCHEMAS["embeddings"]).write.parquet(str(tmp_path / "embeddings.parquet"))
-    assert sorted(queries.nearest_vectors(spark, str(tmp_path)).collect()) == [(0, 1, 1, 163_840_000_000), (0, 2, 2, 6_144)]
+    found = queries.nearest_vectors(spark, str(tmp_path))
+    assert sorted(found.collect()) == [(0, 1, 1, 163_840_000_000), (0, 2, 2, 6_144)]
 
     rows = [(0, [2**40, 2**40]), (1, [2**40 + 1, -(2**40)]), (2, [2**40, 0])]
     huge = small_table(spark, rows, "vec_id bigint, embedding array<bigint>")
