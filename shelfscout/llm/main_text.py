@@ -33,6 +33,7 @@ COMPOSED_PAGES = 3_000
 MAX_NODES_PER_PAGE = 40
 
 _FOLDS = 5
+_TREES = 90
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,8 @@ class Extractor:
         forest = parse_pages(values_of(pages))
         margins, open_to_doubt = np.where(text_below(forest) > 0, np.inf, -np.inf), _open_to_doubt(forest)
         margins[open_to_doubt] = self.trees.margins(node_features(forest, self.leanings)[open_to_doubt])
+        # A page is never emptied on its root's word alone, but only if all its parts go.
+        margins[forest.depth == 0] = np.maximum(margins[forest.depth == 0], 1e-3)
         blocks: list[list[str]] = [[] for _ in range(len(pages))]
         for node in np.flatnonzero(decode_tree(forest, margins) & (forest.kind == TEXT)).tolist():
             blocks[forest.page[node]].append(forest.texts[node])
@@ -80,7 +83,7 @@ def fit_extractor(
     describe = partial(_examples, max_nodes_per_page, by_fold)
     examples = flat_map(known, describe, "draw long, features array<float>, is_main boolean").toArrow().sort_by("draw")
     features = np.array(examples["features"].to_numpy().tolist())
-    trees = fit_trees(features, examples["is_main"].to_numpy(), trees=50, depth=6, rate=0.35)
+    trees = fit_trees(features, examples["is_main"].to_numpy(), trees=_TREES, depth=6, rate=0.3)
     return Extractor(_leanings(counts), trees)
 
 

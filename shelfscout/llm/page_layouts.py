@@ -47,6 +47,7 @@ class _Composer:
         self.main_blocks: list[str] = []
         self._is_main: dict[str, bool] = {}
         self._paragraph_words = self.pick([3, 15, 50, 50, 120])
+        self._paragraph_tag = self.pick(["p"] * 6 + ["div", "br"])
 
     def page(self) -> str:
         if self._chance(0.06):
@@ -66,19 +67,24 @@ class _Composer:
 
     def _article(self) -> tuple[str, bool]:
         """The article, and whether an element encloses it and so sets it apart from unmarked neighbours."""
-        tag, names = self.pick([("article", ()), ("article", _ARTICLES), ("main", ()), ("div", _ARTICLES + _AREAS)])
+        named_boxes = [(self.pick(["div", "div", "div", "section"]), _ARTICLES + _AREAS)] * 2
+        tag, names = self.pick([("article", ()), ("article", _ARTICLES), ("main", ()), *named_boxes])
         marked, title = self._chance(0.7), ""
         if self._chance(0.88):
-            title = self._element(self.pick(["h1"] * 7 + ["h2"]), self._main(9), self._passage())
+            title = self._element(self.pick(["h1"] * 4 + ["h2"]), self._main(9), self._passage())
         if title and marked and self._chance(0.3):
             name = f"{self.pick(_ARTICLES)}-header"
             header_tag, name = self.pick([("header", ""), ("header", ""), ("header", name), ("div", name)])
             title = self._element(header_tag, title + self._some(self._paragraph, 0, 1), name)
         body = self._some(lambda: self._body(sections=self._chance(0.3)), 1, self.pick([1, 1, 1, 3]))
-        content = title + body + self._some(lambda: self._furniture(_AFTER_ARTICLES, marked=True), 0, self.pick([0, 2]))
-        if marked:
-            return self._element(tag, content, f"{self._name(names) if names else ''} {self._misleading(0.3)}"), True
-        return (self._wrapper(content), True) if self._chance(0.7) else (content, False)
+        body += self._some(lambda: self._furniture(_AFTER_ARTICLES, marked=True), 0, self.pick([0, 2]))
+        if not marked:
+            return (self._wrapper(title + body), True) if self._chance(0.7) else (title + body, False)
+        name = f"{self._name(names) if names else ''} {self._misleading(0.3)}"
+        if title.startswith("<h1") and self._chance(0.15):
+            box = self._element(self.pick(["div", "section"]), title, self.pick([self._passage(), self._nonsense()]))
+            return self.pick([title, box]) + self._element(tag, body, name), False
+        return self._element(tag, title + body, name), True
 
     def _body(self, sections: bool) -> str:
         def section() -> str:
@@ -110,7 +116,8 @@ class _Composer:
 
     def _paragraph(self) -> str:
         text = self._main(self._paragraph_words)
-        return f"<br>{text}<br>" if self._chance(0.08) else self._element("p", text, self._passage())
+        tag = "br" if self._chance(0.05) else self._paragraph_tag
+        return f"<br>{text}<br>" if tag == "br" else self._element(tag, text, self._passage())
 
     def _heading(self) -> str:
         tag = self.pick(["h2", "h2", "h3", "h4"])
@@ -148,9 +155,14 @@ class _Composer:
             return self._some(lambda: f"<p>{self._other(words)}</p>", 1, 2) if self._chance(0.5) else self._other(words)
 
         def entry(names: Sequence[str], head: str) -> str:
-            tag, name = self.pick(["div", "div", "article"]), self.pick(["", self._name(names)])
+            tag, name = self.pick(["div", "div", "article", "li"]), self.pick(["", self._name(names)])
             return self._element(tag, head * self._chance(0.6) + prose(self.pick([15, 70])), name)
 
+        def thread() -> str:
+            entries = self._some(lambda: entry(["comment"], heading("h4")), 1, 6)
+            boxed = self._element(self.pick(["ol", "ul", "div"]), entries)
+            return heading("h2") + self.pick([entries, boxed])
+
         choices = {
             "menu": [links, links, links, lambda: self._other(5)],
             "masthead": [lambda: heading("h1") + links(), lambda: f"<h1>{self._other(3)}</h1>", lambda: prose(8)],
@@ -159,7 +171,7 @@ class _Composer:
             "related": [lambda: heading() + links(8), lambda: self._some(lambda: entry(_BOXES, links(5)), 1, 3)],
             "form": [lambda: heading() + prose(40) + self._some(lambda: "<input name=q>", 0, 3)],
             "share": [links, lambda: self._other(6)],
-            "comments": [prose, lambda: heading("h2") + self._some(lambda: entry(["comment"], heading("h4")), 1, 6)],
+            "comments": [prose, thread, thread],
         }
         return self.pick(choices.get(part, [prose]))()
 
@@ -209,7 +221,7 @@ class _Composer:
         return self.pick([self._name(_PASSAGES, _ARTICLES), self._name(_BOXES), self._nonsense()]) * self._chance(0.25)
 
     def _furniture_word(self) -> str:
-        return self.pick(self.pick(list(_FURNITURE.values()))[1].split())
+        return self.pick(self.pick([words for part, (_, words) in _FURNITURE.items() if part != "comments"]).split())
 
     def _nonsense(self) -> str:
         return "".join(self.random.choices("bcdfghjklmnpqrstvwxz", k=6))
