@@ -80,7 +80,8 @@ def _quarantine(args: argparse.Namespace) -> None:
 
 def _queue(args: argparse.Namespace) -> None:
     """Refresh from CSV exports and write the sourcing queue."""
-    queue = publish.files_to_sourcing_queue(_open(args), args.source, args.output, args.category, args.flag)
+    choice = {"category": args.category, "flag": args.flag, "separators": _separators(args)}
+    queue = publish.files_to_sourcing_queue(_open(args), args.source, args.output, **choice)
     queue.orderBy("queue_position").show(args.show)
 
 
@@ -136,8 +137,8 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _watch_exports(args: argparse.Namespace) -> None:
     """Append CSV exports to the raw table as they land, each exactly once, and keep an extract current if asked."""
-    warehouse, separators = _open(args), _separators(args)
-    job = DashboardFeed(warehouse, args.extract, separators) if args.extract else ExportIngestion(warehouse, separators)
+    warehouse, reading = _open(args), (_separators(args), args.settle)
+    job = DashboardFeed(warehouse, args.extract, *reading) if args.extract else ExportIngestion(warehouse, *reading)
     job.start(args.landing, args.every).awaitTermination()
     job.result().drop("source_file").orderBy("status", "landed_name").show(args.show, truncate=False)
 
@@ -199,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("--skip-damaged", action="store_true", help="load the intact files rather than none")
     add("rebuild", _rebuild, warehouse, gates).add_argument("model", choices=[model.name for model in MODELS])
     add("quarantine", _quarantine, warehouse)
-    add("queue", _queue, warehouse, published, filters).add_argument("source", metavar="FOLDER", help="of CSV exports")
+    subparser = add("queue", _queue, warehouse, published, filters, dialect)
+    subparser.add_argument("source", metavar="FOLDER", help="of CSV exports")
     add("dashboard", _dashboard, warehouse, published, filters)
     subparser = add("browse", _browse, warehouse, filters)
     subparser.add_argument("--search", metavar="TERM", help="text to find in id, name, category or flag")
@@ -220,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="set :NAME")
     subparser = add("watch-exports", _watch_exports, warehouse, stream, dialect)
     subparser.add_argument("--extract", metavar="FOLDER", help="refresh after each batch, and export the report here")
+    subparser.add_argument("--settle", type=float, default=0, metavar="SECONDS", help="to wait after a last write")
     add("watch-feed", _watch_feed, warehouse, stream).add_argument("job", choices=FEED_JOBS)
     subparser = add("run", _run)
     subparser.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name from 'shelfscout list'")

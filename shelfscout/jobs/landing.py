@@ -61,7 +61,7 @@ def compare_loads(
     separators: Mapping[str, str] = SEPARATORS,
     critical_value: float = CRITICAL_VALUE,
 ) -> DataFrame:
-    """The :func:`load_drift` from each folder of exports to the next, numbered from 0 in ``load``. Nothing is loaded."""
+    """The :func:`load_drift` from each folder of exports to the next, numbered from 0 in ``load``."""
     parts = []
     for number, folder in enumerate(folders):
         files = ExportFiles(list_exports(spark, [folder]), separators)

@@ -3,7 +3,7 @@
 Each output folder holds its newest result in ``current``; see :mod:`shelfscout.sources.extracts`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from shelfscout.jobs.relations import REPORT
 from shelfscout.plans import dashboard
 from shelfscout.plans.queue import sourcing_queue
 from shelfscout.session import map_together
-from shelfscout.sources.csv_exports import DIALECT
+from shelfscout.sources.csv_exports import DIALECT, SEPARATORS
 from shelfscout.sources.extracts import ExtractFolder
 from shelfscout.sources.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 
 def export_extract(df: DataFrame, folder: str, origin: str = "") -> DataFrame:
-    """Replace the Parquet extract in ``folder`` with all rows of ``df``, which come from ``origin``, and read it back."""
+    """Replace the Parquet extract in ``folder`` with all rows of ``df``, a copy of ``origin``, and read it back."""
     path = ExtractFolder(df.sparkSession, folder).replace(df, origin, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -64,12 +64,17 @@ def publish_dashboard(
 
 
 def files_to_sourcing_queue(
-    warehouse: Warehouse, source: str, output: str, category: str | None = MATCH_ALL, flag: str | None = MATCH_ALL
+    warehouse: Warehouse,
+    source: str,
+    output: str,
+    category: str | None = MATCH_ALL,
+    flag: str | None = MATCH_ALL,
+    separators: Mapping[str, str] = SEPARATORS,
 ) -> DataFrame:
     """Refresh the warehouse from the CSV exports in ``source`` and write the filtered queue to ``output``.
 
     If a gate fails, no queue is written and :class:`~shelfscout.jobs.refresh.QualityGateError` names the rules.
     """
-    require_passed(refresh_warehouse(warehouse, source))
+    require_passed(refresh_warehouse(warehouse, source, separators=separators))
     chosen = dashboard.filter_products(warehouse.table(REPORT), category, flag)
     return export_extract(sourcing_queue(chosen), output)

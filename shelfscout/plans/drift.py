@@ -35,7 +35,8 @@ def load_drift(records: DataFrame, loads: DataFrame, critical_value: float = CRI
     n, m = F.col("value_count"), F.col("previous_count")
     # The gap between the two shares, times n * m, changes by this whole number at each value.
     step = F.col("newer") * m.cast("decimal(18,0)") - F.col("older") * n.cast("decimal(18,0)")
-    gaps = with_running_total(join_lookup(counts, sizes, keys), keys, ["value"], F.shiftright("value", _BLOCK_BITS), step)
+    sized = join_lookup(counts, sizes, keys)
+    gaps = with_running_total(sized, keys, ["value"], F.shiftright("value", _BLOCK_BITS), step)
     widest = gaps.groupBy(*keys, n, m).agg(F.max(F.abs("total_before")).alias("gap"))
     distance = F.try_divide(F.col("gap").cast("double"), n.cast("double") * m)
     limit = critical_value * F.sqrt(F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), m))

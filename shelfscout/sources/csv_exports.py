@@ -79,12 +79,14 @@ def list_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return small_table(spark, entries, ENTRY_SCHEMA)
 
 
-def watch_exports(spark: SparkSession, folder: str, separators: Mapping[str, str] = SEPARATORS) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, separators: Mapping[str, str] = SEPARATORS, settle_seconds: float = 0
+) -> DataFrame:
     """A stream with the folder's whole :func:`list_exports` as one batch, whenever it or ``separators`` change."""
     # In a session of its own, the source's name doesn't show in the caller's.
     session = spark.newSession()
     session.dataSource.register(LandingFolder)
-    reader = session.readStream.format(LandingFolder.name())
+    reader = session.readStream.format(LandingFolder.name()).option("settle_seconds", settle_seconds)
     return reader.load(folder=Folder(spark, folder).uri, rules=json.dumps(dict(separators)))
 
 
@@ -168,8 +170,9 @@ class ExportFiles:
         """
         is_divided = (F.col("length") > piece_bytes) & ~F.col("compressed")
         whole = self._files.where(~is_divided).selectExpr(
-            "path", "separator", "0L AS start", "bigint(NULL) AS end", "false AS starts_in_quotes", "0L AS records_before"
+            "path", "separator", "0L AS start", "bigint(NULL) AS end", "false AS starts_in_quotes"
         )
+        whole = whole.withColumn("records_before", F.lit(0).cast("bigint"))
         if self._largest_bytes <= piece_bytes:
             return whole
         starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(piece_bytes)))

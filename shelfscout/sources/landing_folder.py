@@ -5,6 +5,7 @@ miss both ``_4.csv`` and the second upload of a damaged file. This listing is Ar
 """
 
 import hashlib
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +28,10 @@ def list_folder(uri: str) -> list[tuple]:
 
 
 class LandingFolder(DataSource):
-    """Gives one batch whenever the folder or the option ``rules`` has changed: its whole listing at that moment."""
+    """Gives one batch whenever the ``folder`` or the option ``rules`` has changed: its whole listing at that moment.
+
+    A file that was written to in the last ``settle_seconds`` is taken to be still arriving, and is not listed yet.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -37,21 +41,30 @@ class LandingFolder(DataSource):
         return ENTRY_SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Watcher(self.options["folder"], self.options.get("rules", ""))
+        settle_seconds = float(self.options.get("settle_seconds", 0))
+        return _Watcher(self.options["folder"], self.options.get("rules", ""), settle_seconds)
 
 
 class _Watcher(DataSourceStreamReader):
-    def __init__(self, uri: str, rules: str):
-        self._uri, self._rules = uri, rules
+    def __init__(self, uri: str, rules: str, settle_seconds: float):
+        self._uri, self._rules, self._settle_seconds = uri, rules, settle_seconds
 
     def initialOffset(self) -> dict:
         return {"listing": ""}
 
     def latestOffset(self) -> dict:
-        return {"listing": hashlib.sha256(repr((self._rules, list_folder(self._uri))).encode()).hexdigest()}
+        # The offset carries the newest file's time, so that the task which lists the batch needn't trust its clock.
+        settled = self._entries_until(time.time() - self._settle_seconds if self._settle_seconds else None)
+        newest = max((modified.timestamp() for _, modified, _ in settled if modified), default=0)
+        digest = hashlib.sha256(repr((self._rules, settled)).encode()).hexdigest()
+        return {"listing": digest, "until": newest if self._settle_seconds else None}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self._uri)]
+        return [InputPartition(end["until"])]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        yield from list_folder(partition.value)
+        yield from self._entries_until(partition.value)
+
+    def _entries_until(self, instant: float | None) -> list[tuple]:
+        entries = list_folder(self._uri)
+        return [entry for entry in entries if instant is None or not entry[1] or entry[1].timestamp() <= instant]

@@ -18,18 +18,19 @@ from shelfscout.streaming.base import StreamJob
 class ExportIngestion(StreamJob):
     """Stores the rows that a full load of the folder's intact files would, each file exactly once.
 
-    ``separators`` maps file name patterns to field separators. See :func:`append_new_exports` for damaged files.
+    ``separators`` maps file name patterns to field separators. Where uploads don't appear whole, ``settle_seconds``
+    holds a file back until it has not been written to for that long. See :func:`append_new_exports` for damaged files.
     """
 
     name = "exports"
 
-    def __init__(self, warehouse: Warehouse, separators: Mapping[str, str] = SEPARATORS):
+    def __init__(self, warehouse: Warehouse, separators: Mapping[str, str] = SEPARATORS, settle_seconds: float = 0):
         super().__init__(warehouse.spark, warehouse.stream_folder(self.name))
-        self._warehouse, self._separators = warehouse, separators
+        self._warehouse, self._separators, self._settle_seconds = warehouse, separators, settle_seconds
         create_raw_tables(warehouse)
 
     def source(self, landing: str) -> DataFrame:
-        return watch_exports(self.spark, landing, self._separators)
+        return watch_exports(self.spark, landing, self._separators, self._settle_seconds)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         append_new_exports(self._warehouse, batch, self._separators)
@@ -47,8 +48,14 @@ class DashboardFeed(ExportIngestion):
 
     name = "dashboard"
 
-    def __init__(self, warehouse: Warehouse, extract_folder: str, separators: Mapping[str, str] = SEPARATORS):
-        super().__init__(warehouse, separators)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        extract_folder: str,
+        separators: Mapping[str, str] = SEPARATORS,
+        settle_seconds: float = 0,
+    ):
+        super().__init__(warehouse, separators, settle_seconds)
         self._extract_folder = extract_folder
         ExtractFolder(self.spark, extract_folder).recover()
 

@@ -1,6 +1,7 @@
 """No landed file is lost, in a full load or a stream. The damaged files here are made up for the tests."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -73,7 +74,8 @@ def test_the_stream_stores_what_a_full_load_does(spark, warehouse, tmp_path):
     for delivery in (files[::2], files[1::2]):
         ExportIngestion(warehouse, SEPARATORS).catch_up(land(tmp_path, dict(delivery)))
     at_once = Warehouse.scratch(spark, "at_once")
-    audit = load_exports(at_once, files=ExportFiles(list_exports(spark, [str(tmp_path)]), SEPARATORS), skip_damaged=True)
+    listed = ExportFiles(list_exports(spark, [str(tmp_path)]), SEPARATORS)
+    audit = load_exports(at_once, files=listed, skip_damaged=True)
 
     assert (audit.file_count, audit.damaged_count, audit.ignored_count) == (5, 6, 1)
     assert stored_ids(warehouse) == ["a", "b", "c,d", "e", "f"]
@@ -87,16 +89,20 @@ def test_the_stream_stores_what_a_full_load_does(spark, warehouse, tmp_path):
     }
 
 
-def test_a_running_stream_sees_a_lone_file_whose_name_begins_with_an_underscore(warehouse, tmp_path):
-    stream = ExportIngestion(warehouse).start(str(tmp_path), every="200 milliseconds")
+def test_a_running_stream_waits_for_an_upload_to_settle_whatever_its_name(warehouse, tmp_path):
+    land(tmp_path, {"_4.CSV": b"product_id\na\n"})
+    stream = ExportIngestion(warehouse, settle_seconds=3_600).start(str(tmp_path), every="200 milliseconds")
     try:
         stream.processAllAvailable()
-        land(tmp_path, {"_4.CSV": INTACT["_4.CSV"]})
+        assert statuses(warehouse) == {}
+        land(tmp_path, {"_4.CSV": b"product_id\na\nb\n"})
+        os.utime(tmp_path / "_4.CSV", (1_000, 1_000))
+        # The first call may return on a look at the folder that began before the change.
         for _ in range(2):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert stored_ids(warehouse) == ["b"]
+    assert stored_ids(warehouse) == ["a", "b"]
 
 
 def test_files_get_a_second_look_when_they_or_the_patterns_change(warehouse, tmp_path, caplog):
@@ -113,7 +119,7 @@ def test_files_get_a_second_look_when_they_or_the_patterns_change(warehouse, tmp
 
 
 @pytest.mark.parametrize("stopped_at", [LANDED_FILES, REJECTED, RAW], ids=lambda relation: relation.name)
-def test_a_stop_at_any_write_loses_and_doubles_nothing_although_more_lands(warehouse, tmp_path, monkeypatch, stopped_at):
+def test_a_stop_at_any_write_loses_and_doubles_nothing_as_more_lands(warehouse, tmp_path, monkeypatch, stopped_at):
     append_rows = Warehouse.append
 
     def stop(self, relation, *arguments):
@@ -149,8 +155,8 @@ def test_each_file_s_snipes_are_counted_unless_the_report_is_skipped(warehouse,
         return {row[0]: row[1:] for row in audit.drop("source_file", "damage").collect()}
 
     # The snipes are a1, which the first two records list, a6 and u1.
-    files = {"1.csv": export(*RECORDS[:3], "short"), "2.csv.gz": gzip.compress(export(*RECORDS[1:])), "_3.CSV": export()}
-    assert account(files | {"4.csv.gz": b"", "notes.txt": b""}) == {
+    files = {"1.csv": export(*RECORDS[:3], "short"), "2.csv.gz": gzip.compress(export(*RECORDS[1:]))}
+    assert account(files | {"_3.CSV": export(), "4.csv.gz": b"", "notes.txt": b""}) == {
         "1.csv": ("loaded", 3, 1, 1),
         "2.csv.gz": ("loaded", 9, 0, 3),
         "_3.CSV": ("loaded", 0, 0, 0),
