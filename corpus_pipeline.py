@@ -10,8 +10,7 @@ rows without an id and count rows that share one once. Further columns pass thro
 called, but for the three that the last stage adds. No documents give no documents.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,41 +22,45 @@ from shelfscout.llm.quality import keep_good_documents
 from shelfscout.llm.queries import read_table, sizes_and_mix_plan, word_vocabulary
 from shelfscout.llm.rows import restore, set_aside
 from shelfscout.llm.substrings import remove_repeated_passages
-from shelfscout.sources.scratch import materialize
+from shelfscout.sources.scratch import scratch_folder
 
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """For a while, hand texts to Python a few megabytes at a time, unless the session has a size of its own.
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a session that hands texts to Python a few megabytes at a time, unless theirs has a size.
 
-    A batch is held outside the JVM's heap and again in the worker, and Spark's default suits rows of numbers.
+    A batch is held outside the JVM's heap and again in the worker, and Spark's default suits rows of numbers. A
+    stage's result is computed only when it is written, so the setting goes with it, in a copy of the caller's session.
     """
-    has_own_size = spark.conf.get(ARROW_BATCH_SETTING, None) is not None
-    if not has_own_size:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    given = docs.sparkSession
+    if given.conf.get(ARROW_BATCH_SETTING, None) is not None:
+        return docs
+    own, view = given.newSession(), f"stage_input_{uuid.uuid4().hex}"
+    for name, value in given.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    docs.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        if not has_own_size:
-            spark.conf.unset(ARROW_BATCH_SETTING)
+        given.catalog.dropGlobalTempView(view)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or the limits of their language and source."""
-    return keep_good_documents(docs)
+    return keep_good_documents(in_small_batches(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, correct ``n_chars``, and drop documents that were nothing else."""
     cut = remove_repeated_passages(
-        set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
+        set_aside(in_small_batches(docs), doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
     )
     untouched = F.col("n_removed") == 0
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
@@ -73,7 +76,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and a digest of what they decode to."""
-    coded = encode_and_decode(set_aside(docs, text=F.col("text")), word_vocabulary())
+    coded = encode_and_decode(set_aside(in_small_batches(docs), text=F.col("text")), word_vocabulary())
     added = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_text", 256)}
     return restore(coded, docs, token_ids="token_ids", **added).drop("text")
 
@@ -90,7 +93,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
-    with small_batches(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
+    for name, stage in STAGES:
+        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs

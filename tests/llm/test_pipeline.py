@@ -46,6 +46,13 @@ def test_every_stage_takes_nulls_and_empty_tables(spark):
     assert through_stages(spark, documents(spark, [])) == [[]] * 5
 
 
+def test_small_batches_go_with_the_rows_and_leave_the_caller_s_session_alone(spark, as_if_large):
+    settings = spark.conf.getAll
+    moved = corpus_pipeline.in_small_batches(documents(spark, ["a", "b"]))
+    assert moved.sparkSession.conf.getAll == settings | {corpus_pipeline.ARROW_BATCH_SETTING: str(8 * 2**20)}
+    assert (spark.conf.getAll, moved.count()) == (settings, 2)
+
+
 def test_run_mixes_what_the_filters_kept(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     taken = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).select("doc_id").collect()}
