@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscout.llm.rows import join_spread
 from shelfscout.sources.scratch import materialize
 
-# A round proposes about this many pairs for each posting that is still contested.
+# A round proposes about this many pairs for each posting, so it costs about as much as making the postings did.
 PAIRS_PER_POSTING = 2
 
 
@@ -66,22 +66,22 @@ def pairs_in_rounds(postings: DataFrame, label: Callable[[DataFrame], DataFrame]
     are united, until one is left, so each pair comes up once at most. Sets within the hub's component are never
     paired with each other, and so a family that has grown together costs nothing more.
     """
-    cells = None
+    cells, pairs_per_round = None, PAIRS_PER_POSTING * max(postings.count(), 1)
     while cells != 1:
         rows, sizes = contested(label(postings))
         rows = rows.withColumn("outside", F.col("component") != F.col("hub.component")).drop("hub")
         rows = materialize(rows, "postings")
-        earlier, cells = cells, _cells_needed(rows)
+        earlier, cells = cells, _cells_needed(rows, pairs_per_round)
         cells = min(cells, max(earlier // 4, 1)) if earlier else cells
         yield _pairs_within_cells(rows, sizes, cells, earlier)
         postings = rows.drop("component", "outside")
 
 
-def _cells_needed(rows: DataFrame) -> int:
-    """The power of two that divides all open pairs into lots of ``PAIRS_PER_POSTING``."""
+def _cells_needed(rows: DataFrame, pairs_per_round: int) -> int:
+    """The power of two that leaves no more than so many of the open pairs within a cell."""
     lists = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("outside").alias("outsiders"))
-    (per_posting,) = lists.agg(F.sum(F.col("n").cast("double") * F.col("outsiders")) / F.sum("n")).first()
-    return 2 ** int((per_posting or 0) / PAIRS_PER_POSTING).bit_length()
+    (open_pairs,) = lists.agg(F.sum(F.col("n").cast("double") * F.col("outsiders"))).first()
+    return 2 ** int((open_pairs or 0) / pairs_per_round).bit_length()
 
 
 def _pairs_within_cells(rows: DataFrame, sizes: DataFrame, cells: int, earlier_cells: int | None) -> DataFrame:
