@@ -1,2 +1,2 @@
 WITH {{records}}
-SELECT * FROM records
+SELECT * EXCLUDE (record_number) FROM records
