@@ -55,11 +55,12 @@ class Signal(NamedTuple):
 
 
 # A signal that is zero in most documents has no spread between its quartiles, so it is measured out to its tail.
-# Symbols stop short of it, as junk that is full of them may well be a tenth of a crawl.
+# So are non-letters, of which one phone number or address gives a clean text many. They and symbols stop short of
+# the far tail, as junk that is full of both may well be a tenth of a crawl and more of one source.
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", two_sided=True),
-    Signal("symbols_per_word", "n_symbols", "n_words", (0.5, 0.85)),
-    Signal("non_letter_share", "n_non_letters", "word_chars"),
+    Signal("symbols_per_word", "n_symbols", "n_words", (0.5, 0.8)),
+    Signal("non_letter_share", "n_non_letters", "word_chars", (0.15, 0.85)),
     Signal("repeated_line_share", "n_dup_lines", "n_lines", (0.5, 0.97)),
     Signal("repeated_word_share", "n_repeat_words", "n_words", (0.5, 0.97)),
 )

@@ -166,7 +166,7 @@ def test_verdicts_follow_exact_quantiles_and_the_held_out_labels(spark, data_roo
     clear = abs(worst - 1) > 10 * RELATIVE_ERROR
     assert (docs.kept == (worst <= 1))[clear].all() and (docs.kept == (worst <= 1)).mean() > 0.998
 
-    # The signals' quantiles were chosen on the documents with even ids.
+    # The signals' quantiles were chosen without looking at this table's documents with odd ids.
     held_out = docs[docs.doc_id % 2 == 1].groupby("quality").kept.mean()
     assert held_out[0] <= 0.01 and held_out[1] >= 0.99
 
