@@ -167,11 +167,15 @@ def decode_tokens(docs: DataFrame, vocabulary: BpeVocabulary, ids_column: str =
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary, text_column: str = "text") -> DataFrame:
-    """:func:`encode_texts` and :func:`decode_tokens` in one Python worker, where chaining them would take two."""
+    """:func:`encode_texts` and :func:`decode_tokens` in one Python worker, where chaining them would take two.
+
+    Equal texts that lie close together, as the repetitions of a mix do, are encoded and decoded once.
+    """
 
     def kernel(texts: pa.BinaryArray) -> tuple:
-        (id_lists,) = vocabulary.encode(texts)
-        return id_lists, vocabulary.decode(id_lists)
+        distinct = texts.dictionary_encode()
+        (id_lists,) = vocabulary.encode(distinct.dictionary)
+        return id_lists.take(distinct.indices), vocabulary.decode(id_lists).take(distinct.indices)
 
     ddl = "token_ids array<int>, decoded_text string"
     return append_fields(docs, per_row(kernel, ddl, as_bytes(text_column), chunk_bytes=_CHUNK_BYTES))

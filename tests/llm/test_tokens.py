@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfscout.llm import queries, token_counts
-from shelfscout.llm.bpe import BpeVocabulary, decode_tokens, encode_texts
+from shelfscout.llm.bpe import BpeVocabulary, decode_tokens, encode_and_decode, encode_texts
 from shelfscout.llm.token_counts import TokenCounter, count_by_fields, count_by_separator, count_by_spans
 from shelfscout.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
@@ -55,6 +55,15 @@ def test_encoding_and_decoding_equal_the_tokenizers_library(spark, library):
         assert coded[doc_id].decoded_text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_repeated_texts_each_get_their_own_tokens(spark, library):
+    texts = random.Random(4).choices([*ODD_TEXTS, *TRICKY[:4], *random_texts(10)], k=100)
+    coded = by_key(encode_and_decode(documents(spark, texts).coalesce(1), queries.word_vocabulary()), "doc_id")
+    for doc_id, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert coded[doc_id].token_ids == ids, repr(text)
+        assert coded[doc_id].decoded_text == library.decode(ids, skip_special_tokens=False)
+
+
 @pytest.mark.parametrize("texts", [[""], ["<|endoftext|>"], [" ", "\u00a0"]])
 def test_batches_without_an_ordinary_word(library, texts):
     (ids,) = queries.word_vocabulary().encode(pa.array([text.encode() for text in texts]))
