@@ -13,6 +13,7 @@ from shelfscout.jobs.ingest import DamagedExportsError
 from shelfscout.jobs.relations import LANDED_FILES, LINEAGE, MODELS, RAW, REJECTED, REPORT
 from shelfscout.plans.dashboard import filter_products
 from shelfscout.plans.drift import CRITICAL_VALUE
+from shelfscout.plans.overlap import overlap_of_files
 from shelfscout.plans.queue import PAGE_SIZE, format_queue, searched_page
 from shelfscout.queries.index import QUERIES
 from shelfscout.session import build_session
@@ -104,6 +105,11 @@ def _files(args: argparse.Namespace) -> None:
     audit.orderBy("status", "landed_name").show(args.show, truncate=False)
 
 
+def _overlap(args: argparse.Namespace) -> None:
+    """Show what each loaded export added to those before it, those that added least first."""
+    overlap_of_files(_open(args).table(RAW)).orderBy("new_count", "source_file").show(args.show, truncate=False)
+
+
 def _trace(args: argparse.Namespace) -> None:
     """Store which file and record gave each product of the report its values, and show that for some."""
     lineage = landing.trace_lineage(_open(args))
@@ -208,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("--page", type=int, default=1)
     subparser.add_argument("--page-size", type=int, default=PAGE_SIZE, metavar="ROWS")
     add("files", _files, warehouse)
+    add("overlap", _overlap, warehouse)
     add("trace", _trace, warehouse).add_argument("products", nargs="*", metavar="PRODUCT_ID")
     subparser = add("drift", _drift, dialect)
     subparser.add_argument("earlier", metavar="EARLIER_FOLDER")

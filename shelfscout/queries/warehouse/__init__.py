@@ -18,6 +18,7 @@ from shelfscout.jobs.relations import DIMENSION, FACT, QUARANTINE, RAW, REPORT,
 from shelfscout.operators.joins import Lookup
 from shelfscout.plans import changes, marts
 from shelfscout.plans.drift import load_drift
+from shelfscout.plans.overlap import overlap_of_files
 from shelfscout.plans.queue import QUEUE_SCHEMA
 from shelfscout.queries import inputs
 from shelfscout.session import map_together
@@ -174,6 +175,16 @@ def trace_report_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, _in_each_environment(spark, data_dir, trace).values())
 
 
+def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each loaded export was the first or the only one to bring, and which exports came twice."""
+
+    def compare(warehouse: Warehouse, folder: str) -> DataFrame:
+        load_exports(warehouse, folder)
+        return overlap_of_files(warehouse.table(RAW)).drop("source_file").select(F.lit(warehouse.env).alias("env"), "*")
+
+    return reduce(DataFrame.union, _in_each_environment(spark, data_dir, compare).values())
+
+
 def load_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's exports shift every category's prices, ratings and volumes from the load before."""
     files = read_table(spark, data_dir, "listing_files")

@@ -35,6 +35,9 @@ def test_a_day_s_work(spark, shelfscout, tmp_path, capsys, caplog):
     shown = capsys.readouterr().out
     assert [product for product in example.QUEUE_ORDER if f"|{product} " in shown] == [example.QUEUE_ORDER[1]]
 
+    assert shelfscout("overlap", *warehouse) == 0
+    assert f"{bad}/" in capsys.readouterr().out
+
     offer = snapshot(1, "bargain", at(), discounted_price="₹100")
     TableFolder(spark, str(tmp_path / "feed")).append(table(spark, "listing_snapshots", [offer]))
     assert shelfscout("watch-feed", "snipe-alerts", "--landing", tmp_path / "feed", *warehouse) == 0
