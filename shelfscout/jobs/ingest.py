@@ -26,6 +26,7 @@ from shelfscout.sources.csv_exports import (
     SEPARATORS,
     ExportFiles,
     file_name,
+    inspect_contents,
     inspect_exports,
     list_exports,
     separator_by_name,
@@ -103,8 +104,7 @@ def append_new_exports(warehouse: Warehouse, entries: DataFrame, separators: Map
     _require_one_load(warehouse)
     last = warehouse.last_batch(LANDED_FILES)
     if warehouse.last_batch(RAW) < last:
-        unfinished = warehouse.table(LANDED_FILES).where(F.col("batch") == last).drop("batch")
-        _append_records(warehouse, ExportFiles(unfinished, separators=None), last)
+        _finish_batch(warehouse, last)
     files = ExportFiles(_news(entries, landed_files(warehouse), separators), separators=None)
     if any(files.counts.values()):
         warehouse.append(LANDED_FILES, _ledger_rows(files, last + 1), last + 1)
@@ -124,8 +124,8 @@ def raw_source(warehouse: Warehouse) -> str:
 
 
 def landed_files(warehouse: Warehouse) -> DataFrame:
-    """The ledger's last word on each file."""
-    return keep_best(warehouse.table(LANDED_FILES), ["path"], ["batch DESC NULLS LAST"])
+    """The ledger's last word on each file. Within a batch, that is any damage found on finishing it."""
+    return keep_best(warehouse.table(LANDED_FILES), ["path"], ["batch DESC NULLS LAST", "damage DESC NULLS LAST"])
 
 
 def file_audit(warehouse: Warehouse) -> DataFrame:
@@ -147,6 +147,29 @@ def _require_one_load(warehouse: Warehouse) -> None:
         raise RuntimeError(f"The last full load of {warehouse.name(RAW)} didn't finish; run it again first")
 
 
+def _finish_batch(warehouse: Warehouse, batch: int) -> None:
+    """Store the records of a batch that was entered in the ledger before a stop.
+
+    A file that has vanished or been spoilt since is entered again as damaged, and whatever was stored of it is taken
+    back. Its entry has no time, so it is loaded if it returns, even unchanged. Each step may be stopped and repeated.
+    """
+
+    def entered() -> DataFrame:
+        return landed_files(warehouse).where(F.col("batch") == batch).drop("batch")
+
+    inspected = inspect_contents(entered().where(F.col("status") == LOADED))
+    untimed = inspected.withColumn("modified_at", F.lit(None).cast("timestamp"))
+    lost = ExportFiles(untimed.where(F.col("status") == DAMAGED), separators=None)
+    if lost.counts[DAMAGED]:
+        warehouse.append(LANDED_FILES, _ledger_rows(lost, batch))
+    files = ExportFiles(entered(), separators=None)
+    if files.counts[DAMAGED] and warehouse.last_batch(REJECTED) == batch:
+        damaged = files.listing.where(F.col("status") == DAMAGED).select(F.col("path").alias("source_file"))
+        stored, facts = warehouse.table(REJECTED), warehouse.current(REJECTED).facts | {"last_batch": batch}
+        warehouse.replace(REJECTED, stored.join(damaged, "source_file", "left_anti").select(stored.columns), **facts)
+    _append_records(warehouse, files, batch)
+
+
 def _news(entries: DataFrame, known: DataFrame, separators: Mapping[str, str]) -> DataFrame:
     """What the ledger has yet to learn about a folder, as rows of :func:`inspect_exports`."""
     before = known.select("path", F.struct("status", "length", "modified_at").alias("before"))

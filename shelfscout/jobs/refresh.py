@@ -87,7 +87,7 @@ def refresh_warehouse(
 ) -> list[Outcome]:
     """Load the CSV exports in ``folders`` and build the models on them: one outcome for raw and for each model.
 
-    ``separators`` maps file name patterns to field separators; names that end in ``.gz`` are decompressed.
+    ``separators`` maps file name patterns to field separators; compressed files are recognised by content.
     With ``resume``, relations that an earlier run finished from the very same files are kept. A damaged file
     refuses the whole load, unless ``skip_damaged``; see :func:`load_exports`.
     """

@@ -31,7 +31,7 @@ RECORD_FIELDS = (
     " other_columns map<string,string>"
 )
 # Which files are exports, and their field separator. Case is ignored, and the first pattern that fits counts.
-SEPARATORS = {"*.csv": ",", "*.csv.gz": ","}
+SEPARATORS = {"*.csv": ",", "*.csv.gz": ",", "*.csv.zst": ",", "*.csv.bz2": ","}
 
 # Options for reading and writing: standard quoting, with values kept exactly as they are.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -110,9 +110,14 @@ def separator_by_name(separators: Mapping[str, str]) -> Column:
 
 def inspect_exports(entries: DataFrame, separators: Mapping[str, str]) -> DataFrame:
     """Rows of :func:`list_exports` in ``LISTING_SCHEMA``. Its name makes a file an export, and its content damaged."""
-    named = entries.withColumn("separator", separator_by_name(separators))
+    return inspect_contents(entries.withColumn("separator", separator_by_name(separators)))
+
+
+def inspect_contents(files: DataFrame) -> DataFrame:
+    """:func:`inspect_exports` for listed files whose ``separator`` is settled. Earlier findings are replaced."""
+    named = files.select("path", "modified_at", "length", "separator")
     schema = f"{ENTRY_SCHEMA}, separator string, compressed boolean, damage string"
-    dealt = named.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+    dealt = named.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
     status = F.when(F.isnull("separator"), IGNORED).when(F.isnotnull("damage"), DAMAGED).otherwise(LOADED)
     return dealt.mapInArrow(csv_pieces.inspect_files, schema).withColumn("status", status)
 
@@ -149,8 +154,8 @@ class ExportFiles:
     def records(self, piece_bytes: int | None = None) -> DataFrame:
         """One row per record of the intact exports: where it stands, the export columns and ``other_columns``.
 
-        A record with more or fewer fields than its header has only its text, in ``rejected_record``. All records
-        of a ``source_file`` have a ``record_number`` from 1, however the file is divided among tasks.
+        A record with more or fewer fields than its header, or with a quote that never closes, has only its text, in
+        ``rejected_record``. All records of a ``source_file`` have a ``record_number`` from 1, however it is divided.
         ``file_id`` is the number before the file's extensions, if there is one.
         """
         # Keep every core busy, unless that makes the pieces tiny or larger than a task should hold.

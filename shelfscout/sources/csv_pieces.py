@@ -19,15 +19,28 @@ import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 import pyarrow.fs as arrow_fs
 
-_COMPRESSED_ENDING, _COMPRESSED_START = ".gz", b"\x1f\x8b"
-# Faults of the file itself. Any other error may pass, so it fails the task and Spark tries again.
-_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, csv.Error, FileNotFoundError, PermissionError)
+# Each compression format's usual file ending, and the bytes with which its data begin.
+CODECS = {
+    "gzip": (".gz", rb"\x1f\x8b"),
+    "zstd": (".zst", rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
+    "bz2": (".bz2", rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)"),
+}
+# Arrow raises the same kind of error for bad data as for a failing disk. Only the message tells them apart.
+_BAD_DATA_MESSAGE = re.compile("Truncated compressed stream|decompress failed")
 
 _BLOCK_BYTES = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
 
+class CompressionError(Exception):
+    """A file isn't the whole, intact compressed data that its name or its first bytes promise."""
+
+
+# Faults of the file itself. Any other error may pass, so it fails the task and Spark tries again.
+_DAMAGE = (CompressionError, EOFError, gzip.BadGzipFile, zlib.error, csv.Error, FileNotFoundError, PermissionError)
+
+
 def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for one of Spark's URIs."""
     if uri.startswith("file:"):
@@ -63,7 +76,7 @@ def _inspect(uri: str, separator: str | None) -> tuple[bool | None, str | None]:
         with _open(uri) as file:
             if "\0" in "".join(_read_header(file, separator)):
                 return None, "The header is not UTF-8 text"
-            compressed = isinstance(file, gzip.GzipFile)
+            compressed = isinstance(file, gzip.GzipFile) or not file.seekable()
             while compressed and file.read(_BATCH_BYTES):
                 pass
             return compressed, None
@@ -81,6 +94,15 @@ def ends_in_quotes(lines: bytes, separator: str, starts_in_quotes: bool = False)
     return re.match(closed, lines).end() < len(lines)
 
 
+def _split_off_unclosed(records: bytes, separator: str) -> tuple[bytes, bytes]:
+    """The whole records, and the last one apart from them if it has a quoted field that never closes."""
+    if not ends_in_quotes(records, separator):
+        return records, b""
+    whole = rb'(?:(?:[^"\n]++|(?<=%s)"|"(?:[^"]++|"")*+")*+\n)*+' % _within_field(separator)
+    end = re.match(whole, records).end()
+    return records[:end], records[end:]
+
+
 def count_records(lines: bytes, separator: str, starts_in_quotes: bool = False) -> int:
     """How many records begin in some whole lines. A blank line is none."""
     quoted_field = rb'"(?<!%s")(?:[^"]++|"")*+"?' % _within_field(separator)
@@ -114,18 +136,49 @@ def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+class _Decompressed(io.RawIOBase):
+    """The content of a file in one of Arrow's compression formats. It knows its position, but can't seek."""
+
+    def __init__(self, stored: BinaryIO, codec: str):
+        self._stream, self._position = pa.CompressedInputStream(stored, codec), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            size = self._stream.readinto(buffer)
+        except OSError as error:
+            if _BAD_DATA_MESSAGE.search(str(error)):
+                raise CompressionError(str(error)) from error
+            raise
+        self._position += size
+        return size
+
+
+def _content(stored: io.BufferedReader, name: str) -> BinaryIO:
+    """A file's first bytes decide how it is decompressed. Its name only says that it must be."""
+    for codec, (_, start) in CODECS.items():
+        if re.match(start, stored.peek()):
+            return gzip.GzipFile(fileobj=stored) if codec == "gzip" else io.BufferedReader(_Decompressed(stored, codec))
+    for codec, (ending, _) in CODECS.items():
+        if name.lower().endswith(ending):
+            raise CompressionError(f"The file doesn't begin as {codec} data")
+    return stored
+
+
 @contextmanager
 def _open(uri: str) -> Iterator[BinaryIO]:
-    """A file's content, decompressed if it begins as gzip data does, from just past its byte-order mark."""
+    """A file's content, decompressed if need be, from just past its byte-order mark."""
     files, path = locate(uri)
     try:
         with io.BufferedReader(files.open_input_file(path)) as stored:
-            compressed = stored.peek(len(_COMPRESSED_START)).startswith(_COMPRESSED_START)
-            if uri.lower().endswith(_COMPRESSED_ENDING) and not compressed:
-                raise gzip.BadGzipFile("The file doesn't begin as gzip data")
-            file = gzip.GzipFile(fileobj=stored) if compressed else stored
-            if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-                file.seek(0)
+            file = _content(stored, uri)
+            if file.peek(len(codecs.BOM_UTF8)).startswith(codecs.BOM_UTF8):
+                file.read(len(codecs.BOM_UTF8))
             yield file
     except Exception as error:
         error.add_note(f"While reading {uri}")
@@ -151,7 +204,7 @@ def _read_header(file: BinaryIO, separator: str) -> list[str]:
 def _blocks(file: BinaryIO, piece: dict) -> Iterator[bytes]:
     """The whole records that start in a piece, a bounded amount at a time. ``file`` stands just past the header."""
     separator, end = piece["separator"], math.inf if piece["end"] is None else piece["end"]
-    if piece["start"] >= file.tell():
+    if piece["start"] and piece["start"] >= file.tell():
         file.seek(piece["start"])
         file.readline()
         for _ in _rest_of_record(file, separator, True) if piece["starts_in_quotes"] else ():
@@ -209,7 +262,10 @@ def _read_piece(piece: dict, known: Sequence[str], schema: pa.Schema) -> Iterato
     with _open(piece["path"]) as file:
         header, before = _read_header(file, piece["separator"]), piece["records_before"]
         for block in _blocks(file, piece):
-            columns, rejected = _parse(block, len(header), piece["separator"])
+            whole, unclosed = (block, b"") if file.peek(1) else _split_off_unclosed(block, piece["separator"])
+            columns, rejected = _parse(whole, len(header), piece["separator"])
+            if unclosed:
+                rejected[len(columns[0]) + len(rejected) + 1] = unclosed.decode(errors="replace")
             accepted = np.setdiff1d(np.arange(len(columns[0]) + len(rejected)) + 1, list(rejected), assume_unique=True)
             if rows := len(accepted):
                 by_name: dict[str, pa.Array] = {}

@@ -53,6 +53,22 @@ def test_records_are_numbered_in_file_order_wherever_the_file_is_cut(spark, tmp_
     assert sorted(numbered) == [(number, number) for number in range(1, 151)]
 
 
+@pytest.mark.parametrize("piece_bytes", [None, 6])
+def test_a_record_whose_quote_never_closes_is_rejected_with_all_that_it_swallows(spark, tmp_path, piece_bytes):
+    (tmp_path / "1.csv").write_text('product_id,rating_count\na,"3,\n792"\nshort\nb,"12,3')
+    (tmp_path / "2.csv").write_text('product_id,rating_count\nc,"7\nd,8\ne,""9\n')
+    (tmp_path / "3.csv").write_text('product_id,rating_count\nf,10"\ng,"1"""')
+    read = records(spark, tmp_path, piece_bytes).select("file_id", "record_number", "rating_count", "rejected_record")
+    assert sorted(read.collect()) == [
+        (1, 1, "3,\n792", None),
+        (1, 2, None, "short"),
+        (1, 3, None, 'b,"12,3'),
+        (2, 1, None, 'c,"7\nd,8\ne,""9\n'),
+        (3, 1, '10"', None),
+        (3, 2, '1"', None),
+    ]
+
+
 def test_every_landed_file_is_loaded_or_reported(warehouse, tmp_path, caplog):
     for name in ("ok.csv", "UP.CSV", "_under.csv", ".uploading.csv", "notes.txt"):
         (tmp_path / name).write_text("product_id,rating\na,1\n")

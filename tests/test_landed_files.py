@@ -1,9 +1,13 @@
 """No landed file is lost, in a full load or a stream. The damaged files here are made up for the tests."""
 
+import bz2
 import gzip
 import os
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +15,7 @@ from shelfscout.jobs.ingest import DamagedExportsError, append_new_exports, file
 from shelfscout.jobs.landing import refresh_and_account
 from shelfscout.jobs.publish import read_extract
 from shelfscout.jobs.relations import LANDED_FILES, RAW, REJECTED, REPORT
+from shelfscout.plans.overlap import overlap_of_files
 from shelfscout.sources import warehouse as warehouse_module
 from shelfscout.sources.csv_exports import ExportFiles, list_exports
 from shelfscout.sources.warehouse import Warehouse
@@ -61,6 +66,56 @@ def append(warehouse, folder: Path, files: dict[str, bytes], separators=SEPARATO
     append_new_exports(warehouse, list_exports(warehouse.spark, [land(folder, files)]), separators)
 
 
+@contextmanager
+def stopped_before_appending_to(stopped_at):
+    append_rows = Warehouse.append
+
+    def stop(self, relation, *arguments):
+        if relation == stopped_at:
+            raise InterruptedError
+        append_rows(self, relation, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Warehouse, "append", stop)
+        yield
+
+
+@pytest.mark.parametrize(
+    ("ending", "compress"), [("zst", partial(pa.compress, codec="zstd", asbytes=True)), ("bz2", bz2.compress)]
+)
+def test_other_compression_formats_are_loaded_whole_or_not_at_all(warehouse, tmp_path, ending, compress):
+    packed = compress(gzip.decompress(PACKED))
+    intact = {"whole": packed, "parts": compress(b'\xef\xbb\xbf"product_id"\n"a\n') + compress(b'b"\n')}
+    damaged = {"half": packed[: len(packed) // 2], "end": packed[:-2], "tail": packed + b"junk" * 9, "text": b"a\n1\n"}
+    files = {f"{name}.csv.{ending}": content for name, content in (intact | damaged).items()}
+    files |= {"misnamed.csv": compress(b"product_id\nc\n"), "lookalike.csv": b"BZh9,product_id\n1,d\n"}
+    load_exports(warehouse, land(tmp_path, files | {f"empty.csv.{ending}": compress(b"")}), skip_damaged=True)
+    assert {name.partition(".")[0]: status for name, status in statuses(warehouse).items()} == {
+        "whole": ("loaded", 5_000),
+        "empty": ("loaded", 0),
+        **dict.fromkeys(["parts", "misnamed", "lookalike"], ("loaded", 1)),
+        **dict.fromkeys(damaged, ("damaged", None)),
+    }
+    assert stored_ids(warehouse) == ["a\nb", "c", "d", *sorted(f"p{number}" for number in range(5_000))]
+
+
+def test_a_delivery_is_a_copy_by_its_listings_however_they_are_written(warehouse, tmp_path):
+    files = {
+        "2.csv": b"product_id,rating\na,1\nb,2\na,1\n",
+        "10.tsv.gz": gzip.compress(b'rating\tproduct_id\n2\t"b"\n1\ta\n'),
+        "11.csv": b"product_id,rating\nb,2\nb,3\nc,\nshort\n",
+        "12.csv": b"product_id,rating\nb,3\n,c\n",
+        "13.csv": b"product_id,rating\n",
+    }
+    append(warehouse, tmp_path, files)
+    assert sorted(overlap_of_files(warehouse.table(RAW)).drop("source_file").collect()) == [
+        (2, 3, 2, 2, 0, None),
+        (10, 2, 2, 0, 0, "2.csv"),
+        (11, 3, 3, 2, 1, None),
+        (12, 2, 2, 1, 1, None),
+    ]
+
+
 def test_a_damaged_file_refuses_a_full_load_by_name_and_changes_nothing(warehouse, tmp_path):
     load_exports(warehouse, land(tmp_path, {"1.csv": INTACT["1.csv"]}))
     with pytest.raises(DamagedExportsError, match="6 landed files are damaged") as refusal:
@@ -119,21 +174,31 @@ def test_files_get_a_second_look_when_they_or_the_patterns_change(warehouse, tmp
 
 
 @pytest.mark.parametrize("stopped_at", [LANDED_FILES, REJECTED, RAW], ids=lambda relation: relation.name)
-def test_a_stop_at_any_write_loses_and_doubles_nothing_as_more_lands(warehouse, tmp_path, monkeypatch, stopped_at):
-    append_rows = Warehouse.append
-
-    def stop(self, relation, *arguments):
-        if relation == stopped_at:
-            raise InterruptedError
-        append_rows(self, relation, *arguments)
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Warehouse, "append", stop)
+def test_a_stop_at_any_write_loses_and_doubles_nothing_as_more_lands(warehouse, tmp_path, stopped_at):
+    with stopped_before_appending_to(stopped_at):
         append(warehouse, tmp_path, {"1.csv": INTACT["1.csv"]})
     append(warehouse, tmp_path, {"_4.CSV": INTACT["_4.CSV"]})
     assert (stored_ids(warehouse), warehouse.table(REJECTED).count()) == (["a", "b"], 1)
 
 
+@pytest.mark.parametrize("stopped_at", [REJECTED, RAW], ids=lambda relation: relation.name)
+def test_a_file_that_vanishes_during_a_stop_blocks_nothing_and_may_return(warehouse, tmp_path, stopped_at):
+    with stopped_before_appending_to(stopped_at):
+        append(warehouse, tmp_path, {"1.csv": INTACT["1.csv"], "2.csv": b"product_id,rating\nb,2\nbrief\n"})
+    written = (tmp_path / "1.csv").stat().st_mtime_ns
+    (tmp_path / "1.csv").unlink()
+    with stopped_before_appending_to(RAW):
+        append(warehouse, tmp_path, {})
+    append(warehouse, tmp_path, {})
+    assert statuses(warehouse) == {"1.csv": ("damaged", None), "2.csv": ("loaded", 1)}
+    assert [row.rejected_record for row in warehouse.table(REJECTED).collect()] == ["brief"]
+
+    land(tmp_path, {"1.csv": INTACT["1.csv"]})
+    os.utime(tmp_path / "1.csv", ns=(written, written))
+    append(warehouse, tmp_path, {})
+    assert (stored_ids(warehouse), warehouse.table(REJECTED).count()) == (["a", "b"], 2)
+
+
 def test_nothing_is_appended_to_a_full_load_that_did_not_finish(warehouse, tmp_path):
     load_exports(warehouse, land(tmp_path, {"1.csv": INTACT["1.csv"]}))
     warehouse.replace(LANDED_FILES, warehouse.table(LANDED_FILES).limit(0), source="of a later, stopped load")
