@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.text import MATCH_ALL
 from shelfscout.jobs import landing, publish, refresh
-from shelfscout.jobs.ingest import DamagedExportsError
+from shelfscout.jobs.ingest import DamagedExportsError, UnknownExportError, exports_named, withdraw_exports
 from shelfscout.jobs.relations import LANDED_FILES, LINEAGE, MODELS, RAW, REJECTED, REPORT
+from shelfscout.plans.blame import blame_exports
 from shelfscout.plans.dashboard import filter_products
 from shelfscout.plans.drift import CRITICAL_VALUE
 from shelfscout.plans.overlap import overlap_of_files
@@ -42,7 +43,8 @@ FEED_JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is ``GATE_REFUSED`` if the data fail a gate, are damaged or have drifted."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
     try:
@@ -50,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (refresh.QualityGateError, DamagedExportsError, landing.StaleReportError) as refusal:
         logger.error("%s", refusal)
         return GATE_REFUSED
+    except UnknownExportError as mistake:
+        parser.error(str(mistake))
 
 
 def _open(args: argparse.Namespace) -> Warehouse:
@@ -64,7 +68,7 @@ def _separators(args: argparse.Namespace) -> dict[str, str]:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Load CSV exports and rebuild every model, with quality gates between the layers."""
-    options = {"separators": _separators(args), "skip_damaged": args.skip_damaged}
+    options = {"separators": _separators(args), "skip_damaged": args.skip_damaged, "nested": args.nested}
     options |= {"gated": not args.no_gates, "resume": args.resume}
     refresh.require_passed(refresh.refresh_warehouse(_open(args), *args.sources, **options))
 
@@ -110,6 +114,22 @@ def _overlap(args: argparse.Namespace) -> None:
     overlap_of_files(_open(args).table(RAW)).orderBy("new_count", "source_file").show(args.show, truncate=False)
 
 
+def _blame(args: argparse.Namespace) -> None:
+    """Show which exports gave the rows that fail the gate, worst first, and what withdrawing each would change."""
+    blamed = blame_exports(_open(args).table(RAW)).drop("file_id")
+    blamed.orderBy(F.desc("broken_count"), "source_file").show(args.show, truncate=False)
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take back the records of some loaded exports, and rebuild the models, with gates, from the rest."""
+    warehouse = _open(args)
+    if args.file:
+        withdraw_exports(warehouse, exports_named(warehouse, args.file))
+    else:
+        landing.withdraw_unreliable(warehouse, args.max_error_percent)
+    refresh.require_passed(landing.bring_up_to_date(warehouse, args.extract))
+
+
 def _trace(args: argparse.Namespace) -> None:
     """Store which file and record gave each product of the report its values, and show that for some."""
     lineage = landing.trace_lineage(_open(args))
@@ -119,8 +139,8 @@ def _trace(args: argparse.Namespace) -> None:
 
 def _drift(args: argparse.Namespace) -> int:
     """Compare new exports with earlier ones before loading them, and show the categories that shifted or vanished."""
-    spark = build_session(args.master)
-    drift = landing.compare_loads(spark, [args.earlier, args.later], _separators(args), args.critical_value)
+    spark, folders = build_session(args.master), [args.earlier, args.later]
+    drift = landing.compare_loads(spark, folders, _separators(args), args.critical_value, args.nested)
     alarming = drift.where("drifted OR value_count = 0 AND previous_count > 0").drop("load")
     alarming.orderBy(F.desc_nulls_first("distance"), "primary_category", "measure").show(args.show, truncate=False)
     return 0 if alarming.isEmpty() else GATE_REFUSED
@@ -143,7 +163,7 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _watch_exports(args: argparse.Namespace) -> None:
     """Append CSV exports to the raw table as they land, each exactly once, and keep an extract current if asked."""
-    warehouse, reading = _open(args), (_separators(args), args.settle)
+    warehouse, reading = _open(args), (_separators(args), args.settle, args.nested, args.reload_changed)
     job = DashboardFeed(warehouse, args.extract, *reading) if args.extract else ExportIngestion(warehouse, *reading)
     job.start(args.landing, args.every).awaitTermination()
     job.result().drop("source_file").orderBy("status", "landed_name").show(args.show, truncate=False)
@@ -199,8 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     dialect.add_argument(
         "--separator", nargs=2, action="append", default=[], metavar=("PATTERN", "CHARACTER"), help=r"as '*.tsv' '\t'"
     )
+    tree = argparse.ArgumentParser(add_help=False)
+    tree.add_argument("--nested", action="store_true", help="also take the exports in subfolders, at any depth")
 
-    subparser = add("refresh", _refresh, warehouse, gates, dialect)
+    subparser = add("refresh", _refresh, warehouse, gates, dialect, tree)
     subparser.add_argument("sources", nargs="+", metavar="FOLDER", help="folders of CSV exports")
     subparser.add_argument("--resume", action="store_true", help="keep what a stopped run on these files finished")
     subparser.add_argument("--skip-damaged", action="store_true", help="load the intact files rather than none")
@@ -215,8 +237,14 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("--page-size", type=int, default=PAGE_SIZE, metavar="ROWS")
     add("files", _files, warehouse)
     add("overlap", _overlap, warehouse)
+    add("blame", _blame, warehouse)
+    subparser = add("withdraw", _withdraw, warehouse)
+    which = subparser.add_mutually_exclusive_group(required=True)
+    which.add_argument("--file", action="append", metavar="NAME", help="the end of its path, such as acme/7.csv")
+    which.add_argument("--max-error-percent", type=float, metavar="N", help="withdraw every export with more errors")
+    subparser.add_argument("--extract", metavar="FOLDER", help="export the report here if it passes")
     add("trace", _trace, warehouse).add_argument("products", nargs="*", metavar="PRODUCT_ID")
-    subparser = add("drift", _drift, dialect)
+    subparser = add("drift", _drift, dialect, tree)
     subparser.add_argument("earlier", metavar="EARLIER_FOLDER")
     subparser.add_argument("later", metavar="LATER_FOLDER")
     subparser.add_argument("--critical-value", type=float, default=CRITICAL_VALUE, help="higher gives fewer warnings")
@@ -227,9 +255,10 @@ def _parser() -> argparse.ArgumentParser:
     subparser = add("sql", _sql, warehouse)
     subparser.add_argument("statement")
     subparser.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="set :NAME")
-    subparser = add("watch-exports", _watch_exports, warehouse, stream, dialect)
+    subparser = add("watch-exports", _watch_exports, warehouse, stream, dialect, tree)
     subparser.add_argument("--extract", metavar="FOLDER", help="refresh after each batch, and export the report here")
     subparser.add_argument("--settle", type=float, default=0, metavar="SECONDS", help="to wait after a last write")
+    subparser.add_argument("--reload-changed", action="store_true", help="let a changed file replace its old records")
     add("watch-feed", _watch_feed, warehouse, stream).add_argument("job", choices=FEED_JOBS)
     subparser = add("run", _run)
     subparser.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name from 'shelfscout list'")

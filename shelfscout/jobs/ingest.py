@@ -2,10 +2,11 @@
 
 Beside the records, the table ``landed_files`` says what became of every file. A full load replaces all three
 tables, and an incremental one adds the files that this ledger doesn't know, so the two can follow each other.
+A file's records can be taken back again, when it is withdrawn or a correction takes its place.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfscout.jobs.relations import LANDED_FILES, RAW, REJECTED
 from shelfscout.operators.best_rows import keep_best
+from shelfscout.operators.joins import Lookup
 from shelfscout.session import run_together
 from shelfscout.sources.csv_exports import (
     CHANGED,
@@ -24,16 +26,19 @@ from shelfscout.sources.csv_exports import (
     LOADED,
     RECORD_FIELDS,
     SEPARATORS,
+    WITHDRAWN,
     ExportFiles,
     file_name,
     inspect_contents,
     inspect_exports,
     list_exports,
+    path_end,
     separator_by_name,
 )
 from shelfscout.sources.scratch import checkpoint
 from shelfscout.sources.table_folder import Draft
-from shelfscout.sources.warehouse import Warehouse
+from shelfscout.sources.tables import small_table
+from shelfscout.sources.warehouse import Relation, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +48,9 @@ SCHEMAS = {
     RAW: f"file_id bigint, {RECORD_FIELDS}",
 }
 
+# The statuses of the files whose records the raw layer holds.
+_STORED = (LOADED, CHANGED)
+
 
 @dataclass(frozen=True)
 class LoadAudit:
@@ -62,6 +70,10 @@ class DamagedExportsError(RuntimeError):
     """Some exports can't be read, so the raw table was not replaced."""
 
 
+class UnknownExportError(ValueError):
+    """A name fits no landed file, or several."""
+
+
 def load_exports(
     warehouse: Warehouse, *folders: str, files: ExportFiles | None = None, skip_damaged: bool = False
 ) -> LoadAudit:
@@ -94,21 +106,56 @@ def load_exports(
     return audit
 
 
-def append_new_exports(warehouse: Warehouse, entries: DataFrame, separators: Mapping[str, str] = SEPARATORS) -> None:
+def append_new_exports(
+    warehouse: Warehouse, entries: DataFrame, separators: Mapping[str, str] = SEPARATORS, reload_changed: bool = False
+) -> None:
     """Append the records of those ``entries`` of a landing folder that aren't loaded yet, each file exactly once.
 
     A batch is first entered in the ledger and then read, so the next call finishes the very same batch after a stop.
     A damaged file stops nothing and is tried again once it has been replaced, as is an ignored one once a pattern fits
-    it. A loaded file that changes is reported and not read again; only a full load can take back its old records.
+    it. A loaded file that changes is only reported. With ``reload_changed`` it is a correction instead: its old records
+    go, and it is read like a new file. All corrections of a batch share one rewrite of the raw table.
     """
-    _require_one_load(warehouse)
-    last = warehouse.last_batch(LANDED_FILES)
-    if warehouse.last_batch(RAW) < last:
-        _finish_batch(warehouse, last)
-    files = ExportFiles(_news(entries, landed_files(warehouse), separators), separators=None)
+    batch = _next_batch(warehouse)
+    files = ExportFiles(_news(entries, landed_files(warehouse), separators, reload_changed), separators=None)
     if any(files.counts.values()):
-        warehouse.append(LANDED_FILES, _ledger_rows(files, last + 1), last + 1)
-        _append_records(warehouse, files, last + 1)
+        warehouse.append(LANDED_FILES, _ledger_rows(files, batch), batch)
+        if reload_changed:
+            _take_back_superseded(warehouse, batch)
+        _append_records(warehouse, files, batch)
+
+
+def withdraw_exports(warehouse: Warehouse, chosen: DataFrame) -> int:
+    """Take back all records, stored or rejected, of the files in the column ``source_file``, and count those files.
+
+    No export is read again, and files that aren't loaded are passed over. The files stay where they landed: streams
+    leave them alone until they are replaced, and a full load takes them anew. A withdrawal is a batch like any other,
+    so after a stop the next call here or to :func:`append_new_exports` finishes it.
+    """
+    paths = checkpoint(chosen.select(F.col("source_file").alias("path")))
+    batch = _next_batch(warehouse)
+    stored = landed_files(warehouse).where(F.col("status").isin(*_STORED)).join(paths, "path", "left_semi")
+    files = ExportFiles(stored.drop("batch").withColumn("status", F.lit(WITHDRAWN)), separators=None)
+    if files.counts[WITHDRAWN]:
+        warehouse.append(LANDED_FILES, _ledger_rows(files, batch), batch)
+        _take_back_superseded(warehouse, batch)
+        _append_records(warehouse, files, batch)
+    return files.counts[WITHDRAWN]
+
+
+def exports_named(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
+    """The ``source_file`` for each name, which is the end of a path, such as ``7.csv`` or ``acme/7.csv``.
+
+    Raises :class:`UnknownExportError` unless each name fits exactly one file of the ledger.
+    """
+    known = warehouse.table(LANDED_FILES).select(F.col("path").alias("source_file")).distinct()
+    found = []
+    for name in names:
+        fitting = known.where(path_end("source_file", name) == name).take(2)
+        if len(fitting) != 1:
+            raise UnknownExportError(f"{name!r} fits {'several landed files' if fitting else 'no landed file'}")
+        found.append(tuple(fitting[0]))
+    return small_table(warehouse.spark, found, "source_file string")
 
 
 def create_raw_tables(warehouse: Warehouse) -> None:
@@ -123,9 +170,12 @@ def raw_source(warehouse: Warehouse) -> str:
     return load if batch < 0 else f"{load}+{batch}"
 
 
-def landed_files(warehouse: Warehouse) -> DataFrame:
-    """The ledger's last word on each file. Within a batch, that is any damage found on finishing it."""
-    return keep_best(warehouse.table(LANDED_FILES), ["path"], ["batch DESC NULLS LAST", "damage DESC NULLS LAST"])
+def landed_files(warehouse: Warehouse, before: int | None = None) -> DataFrame:
+    """The ledger's last word on each file, now or ``before`` a batch. Within a batch, any damage has the last word."""
+    ledger = warehouse.table(LANDED_FILES)
+    if before is not None:
+        ledger = ledger.where(F.isnull("batch") | (F.col("batch") < before))
+    return keep_best(ledger, ["path"], ["batch DESC NULLS LAST", "damage DESC NULLS LAST"])
 
 
 def file_audit(warehouse: Warehouse) -> DataFrame:
@@ -134,7 +184,7 @@ def file_audit(warehouse: Warehouse) -> DataFrame:
     for relation, name in ((RAW, "row_count"), (REJECTED, "rejected_count")):
         counts = warehouse.table(relation).groupBy("source_file").agg(F.count("*").alias(name))
         audit = audit.join(counts, "source_file", "left")
-        audit = audit.withColumn(name, F.when(F.col("status").isin(LOADED, CHANGED), F.coalesce(name, F.lit(0))))
+        audit = audit.withColumn(name, F.when(F.col("status").isin(*_STORED), F.coalesce(name, F.lit(0))))
     landed_name = file_name("source_file").alias("landed_name")
     return audit.select("source_file", landed_name, "status", "row_count", "rejected_count", "damage")
 
@@ -147,6 +197,15 @@ def _require_one_load(warehouse: Warehouse) -> None:
         raise RuntimeError(f"The last full load of {warehouse.name(RAW)} didn't finish; run it again first")
 
 
+def _next_batch(warehouse: Warehouse) -> int:
+    """The number for a new batch, once any that was stopped is finished."""
+    _require_one_load(warehouse)
+    last = warehouse.last_batch(LANDED_FILES)
+    if warehouse.last_batch(RAW) < last:
+        _finish_batch(warehouse, last)
+    return last + 1
+
+
 def _finish_batch(warehouse: Warehouse, batch: int) -> None:
     """Store the records of a batch that was entered in the ledger before a stop.
 
@@ -164,22 +223,41 @@ def _finish_batch(warehouse: Warehouse, batch: int) -> None:
         warehouse.append(LANDED_FILES, _ledger_rows(lost, batch))
     files = ExportFiles(entered(), separators=None)
     if files.counts[DAMAGED] and warehouse.last_batch(REJECTED) == batch:
-        damaged = files.listing.where(F.col("status") == DAMAGED).select(F.col("path").alias("source_file"))
-        stored, facts = warehouse.table(REJECTED), warehouse.current(REJECTED).facts | {"last_batch": batch}
-        warehouse.replace(REJECTED, stored.join(damaged, "source_file", "left_anti").select(stored.columns), **facts)
+        _remove_records(warehouse, [REJECTED], files.listing.where(F.col("status") == DAMAGED))
+    _take_back_superseded(warehouse, batch)
     _append_records(warehouse, files, batch)
 
 
-def _news(entries: DataFrame, known: DataFrame, separators: Mapping[str, str]) -> DataFrame:
+def _take_back_superseded(warehouse: Warehouse, batch: int) -> None:
+    """Remove what earlier loads stored of a batch's files, from those tables that don't have the batch itself yet."""
+    entered = warehouse.table(LANDED_FILES).where(F.col("batch") == batch).select("path")
+    stored = landed_files(warehouse, before=batch).where(F.col("status").isin(*_STORED))
+    behind = [relation for relation in (REJECTED, RAW) if warehouse.last_batch(relation) < batch]
+    _remove_records(warehouse, behind, stored.join(entered, "path", "left_semi"))
+
+
+def _remove_records(warehouse: Warehouse, relations: Collection[Relation], files: DataFrame) -> None:
+    """Publish tables anew without the records of some listed files. Their load and last batch stay the same."""
+    paths = Lookup(files.select(F.col("path").alias("source_file")), ["source_file"])
+    if paths.table.isEmpty():
+        return
+    for relation in relations:
+        facts = warehouse.current(relation).facts | {"rows": None, "last_batch": warehouse.last_batch(relation)}
+        warehouse.replace(relation, paths.join(warehouse.table(relation), "left_anti"), **facts)
+
+
+def _news(entries: DataFrame, known: DataFrame, separators: Mapping[str, str], reload_changed: bool) -> DataFrame:
     """What the ledger has yet to learn about a folder, as rows of :func:`inspect_exports`."""
     before = known.select("path", F.struct("status", "length", "modified_at").alias("before"))
     status = F.col("before.status")
     differs = ~F.struct("length", "modified_at").eqNullSafe(F.struct("before.length", "before.modified_at"))
     now_fits = (status == IGNORED) & separator_by_name(separators).isNotNull()
-    is_news = status.isNull() | now_fits | status.isin(DAMAGED, LOADED) & differs
-    news = checkpoint(entries.join(before, "path", "left").where(is_news))
-    changed = news.where(status == LOADED).drop("before").withColumn("status", F.lit(CHANGED))
-    unread = news.where(~status.eqNullSafe(LOADED)).drop("before")
+    compared, is_news = entries.join(before, "path", "left"), status.isNull() | now_fits | (status != IGNORED) & differs
+    if reload_changed:
+        return inspect_exports(compared.where(is_news | (status == CHANGED)), separators)
+    news = checkpoint(compared.where(is_news))
+    changed = news.where(status.isin(*_STORED)).drop("before").withColumn("status", F.lit(CHANGED))
+    unread = news.where(status.isNull() | ~status.isin(*_STORED))
     return inspect_exports(unread, separators).unionByName(changed, allowMissingColumns=True)
 
 
@@ -195,8 +273,11 @@ def _append_records(warehouse: Warehouse, files: ExportFiles, batch: int) -> Non
 
 def _draft_records(warehouse: Warehouse, files: ExportFiles) -> tuple[Draft, Draft]:
     """Drafts for the raw table and for the rejected records, from one reading of the files."""
-    for status in (IGNORED, DAMAGED, CHANGED):
+    for status in (IGNORED, DAMAGED, CHANGED, WITHDRAWN):
         if files.counts[status]:
             logger.warning("%s", files.describe(status))
-    accepted, rejected = warehouse.folder(RAW).draft_split(files.records(), F.col("rejected_record").isNull())
+    folder = warehouse.folder(RAW)
+    if not files.counts[LOADED]:
+        return tuple(folder.empty_draft(StructType.fromDDL(SCHEMAS[relation])) for relation in (RAW, REJECTED))
+    accepted, rejected = folder.draft_split(files.records(), F.col("rejected_record").isNull())
     return accepted.select(SCHEMAS[RAW]), rejected.select(SCHEMAS[REJECTED])

@@ -6,15 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.jobs.ingest import DamagedExportsError, file_audit, raw_source
-from shelfscout.jobs.refresh import refresh_warehouse
-from shelfscout.jobs.relations import LINEAGE, RAW, REPORT
+from shelfscout.jobs.ingest import DamagedExportsError, file_audit, raw_source, withdraw_exports
+from shelfscout.jobs.publish import export_extract
+from shelfscout.jobs.refresh import Outcome, refresh_warehouse, update_models
+from shelfscout.jobs.relations import LINEAGE, RAW, REJECTED, REPORT
+from shelfscout.plans.blame import error_counts
 from shelfscout.plans.drift import CRITICAL_VALUE, load_drift
 from shelfscout.plans.lineage import report_lineage
 from shelfscout.plans.report import SNIPE
 from shelfscout.sources.csv_exports import DAMAGED, SEPARATORS, ExportFiles, list_exports
+from shelfscout.sources.extracts import ExtractFolder
 from shelfscout.sources.warehouse import Warehouse
 
+MAX_ERROR_PERCENT = 10
+
 
 class StaleReportError(RuntimeError):
     """The stored report was not built from what the raw table holds now."""
@@ -32,6 +37,26 @@ def report_is_current(warehouse: Warehouse) -> bool:
     return report is not None and report.facts.get("source") == raw_source(warehouse)
 
 
+def bring_up_to_date(warehouse: Warehouse, extract_folder: str | None = None) -> list[Outcome]:
+    """Rebuild the models, with gates, if the raw table has moved on, and export the last good report if it is due."""
+    outcomes = [] if report_is_current(warehouse) else update_models(warehouse)
+    # A report may have passed just before a stop, and so be due even if this one has failed its gate.
+    report = warehouse.current(REPORT)
+    if extract_folder and report and ExtractFolder(warehouse.spark, extract_folder).origin() != report.uri:
+        export_extract(warehouse.table(REPORT), extract_folder, origin=report.uri)
+    return outcomes
+
+
+def withdraw_unreliable(warehouse: Warehouse, max_error_percent: float = MAX_ERROR_PERCENT) -> int:
+    """Withdraw every file of whose records more than a share are in error, and count them; see :func:`error_counts`.
+
+    Where much of a delivery is visibly wrong, its other values can't be trusted either, although they break no rule.
+    """
+    files = error_counts(warehouse.table(RAW), warehouse.table(REJECTED))
+    too_many = 100 * F.col("error_count") > max_error_percent * F.col("record_count")
+    return withdraw_exports(warehouse, files.where(too_many))
+
+
 def account_for_files(warehouse: Warehouse) -> DataFrame:
     """The :func:`file_audit` with ``snipe_count``, the snipes that a file lists.
 
@@ -60,11 +85,12 @@ def compare_loads(
     folders: Sequence[str],
     separators: Mapping[str, str] = SEPARATORS,
     critical_value: float = CRITICAL_VALUE,
+    nested: bool = False,
 ) -> DataFrame:
     """The :func:`load_drift` from each folder of exports to the next, numbered from 0 in ``load``."""
     parts = []
     for number, folder in enumerate(folders):
-        files = ExportFiles(list_exports(spark, [folder]), separators)
+        files = ExportFiles(list_exports(spark, [folder], nested), separators)
         if files.counts[DAMAGED]:
             raise DamagedExportsError(f"Nothing was compared. {files.describe(DAMAGED)}")
         parts.append(files.accepted_records().withColumn("load", F.lit(number).cast("bigint")))

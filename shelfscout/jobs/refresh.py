@@ -84,14 +84,15 @@ def refresh_warehouse(
     gated: bool = True,
     resume: bool = False,
     skip_damaged: bool = False,
+    nested: bool = False,
 ) -> list[Outcome]:
     """Load the CSV exports in ``folders`` and build the models on them: one outcome for raw and for each model.
 
     ``separators`` maps file name patterns to field separators; compressed files are recognised by content.
     With ``resume``, relations that an earlier run finished from the very same files are kept. A damaged file
-    refuses the whole load, unless ``skip_damaged``; see :func:`load_exports`.
+    refuses the whole load, unless ``skip_damaged``; see :func:`load_exports`. ``nested`` takes in subfolders.
     """
-    files = ExportFiles(list_exports(warehouse.spark, folders), separators)
+    files = ExportFiles(list_exports(warehouse.spark, folders, nested), separators)
     build = _Build(warehouse, gated, source=files.fingerprint, resume=resume)
     if not build.reuse(RAW):
         build.record(Outcome(RAW, "ok", load_exports(warehouse, files=files, skip_damaged=skip_damaged).row_count))
@@ -167,6 +168,8 @@ class _Build:
         version = self._warehouse.current(relation) if self._resume else None
         if version is None or version.facts.get("source") != self._source:
             return False
+        if relation == RAW and raw_source(self._warehouse) != self._source:
+            return False
         results = tuple(RuleResult(*result) for result in version.facts.get("rule_results", ()))
         unchecked = self._gated and version.facts["rows"] is None
         rebuilt_inputs = any(not outcome.reused for outcome in self._input_outcomes(relation))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from shelfscout.functions.times import utc_week
 from shelfscout.jobs import publish, refresh
 from shelfscout.jobs.ingest import LoadAudit, load_exports
-from shelfscout.jobs.landing import trace_lineage
+from shelfscout.jobs.landing import trace_lineage, withdraw_unreliable
 from shelfscout.jobs.relations import DIMENSION, FACT, QUARANTINE, RAW, REPORT, STAGING
 from shelfscout.operators.joins import Lookup
-from shelfscout.plans import changes, marts
+from shelfscout.plans import blame, changes, marts
 from shelfscout.plans.drift import load_drift
 from shelfscout.plans.overlap import overlap_of_files
 from shelfscout.plans.queue import QUEUE_SCHEMA
@@ -185,6 +185,30 @@ def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, _in_each_environment(spark, data_dir, compare).values())
 
 
+def blame_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exports gave the rows that fail the quality gate, and what withdrawing each would lose or mend."""
+
+    def judge(warehouse: Warehouse, folder: str) -> DataFrame:
+        load_exports(warehouse, folder)
+        blamed = blame.blame_exports(warehouse.table(RAW)).drop("source_file")
+        return blamed.select(F.lit(warehouse.env).alias("env"), "*")
+
+    return reduce(DataFrame.union, _in_each_environment(spark, data_dir, judge).values())
+
+
+def withdraw_unreliable_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the loaded exports in which over a tenth of the records are in error, and flag products on the rest."""
+
+    def withdraw(warehouse: Warehouse, folder: str) -> DataFrame:
+        load_exports(warehouse, folder)
+        withdraw_unreliable(warehouse)
+        refresh.build_models(warehouse, gated=False)
+        columns = ("product_id", "primary_category", "discounted_price", "business_action_flag")
+        return warehouse.table(REPORT).select(F.lit(warehouse.env).alias("env"), *columns)
+
+    return reduce(DataFrame.union, _in_each_environment(spark, data_dir, withdraw).values())
+
+
 def load_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's exports shift every category's prices, ratings and volumes from the load before."""
     files = read_table(spark, data_dir, "listing_files")

@@ -9,7 +9,7 @@ import fnmatch
 import json
 import math
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfscout.session import ship_with_tasks
 from shelfscout.sources import csv_pieces
 from shelfscout.sources.files import Folder
-from shelfscout.sources.landing_folder import ENTRY_SCHEMA, LandingFolder, list_folder
+from shelfscout.sources.landing_folder import ENTRY_SCHEMA, LandingFolder, list_folder, list_folders
 from shelfscout.sources.scratch import checkpoint_measured
 from shelfscout.sources.tables import LISTING_COLUMNS, small_table
 
@@ -40,12 +40,13 @@ MIN_PIECE_BYTES = 2**20
 MAX_PIECE_BYTES = 64 * 2**20
 
 # What becomes of a landed file, and how a message says it.
-LOADED, IGNORED, DAMAGED, CHANGED = "loaded", "ignored", "damaged", "changed"
+LOADED, IGNORED, DAMAGED, CHANGED, WITHDRAWN = "loaded", "ignored", "damaged", "changed", "withdrawn"
 _STATUS_TEXTS = {
     LOADED: "are loaded",
     IGNORED: "are no exports and aren't loaded",
     DAMAGED: "are damaged and aren't loaded",
     CHANGED: "have changed since they were loaded and aren't read again",
+    WITHDRAWN: "are withdrawn, with all their records",
 }
 LISTING_SCHEMA = f"{ENTRY_SCHEMA}, separator string, compressed boolean, damage string, status string"
 
@@ -73,38 +74,60 @@ def land_exports(files: DataFrame, landing: str, environments: Sequence[str]) ->
     rows.mapInArrow(csv_pieces.write_files, "files bigint").write.format("noop").mode("append").save()
 
 
-def list_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The path, modification time and size of everything in some folders, whatever its name."""
-    entries = [entry for folder in folders for entry in list_folder(Folder(spark, folder).uri)]
-    return small_table(spark, entries, ENTRY_SCHEMA)
+def list_exports(spark: SparkSession, folders: Sequence[str], nested: bool = False) -> DataFrame:
+    """The path, modification time and size of everything in some folders, whatever its name, each path once.
+
+    With ``nested``, subfolders give way to their contents, unless they hold unfinished uploads. The executors then
+    list the tree a level at a time, so it may have any number of files.
+    """
+    uris = sorted({Folder(spark, folder).uri for folder in folders})
+    if not nested or not uris:
+        return small_table(spark, [entry for uri in uris for entry in list_folder(uri)], ENTRY_SCHEMA)
+    levels, unlisted, count = [], small_table(spark, [(uri,) for uri in uris], "path string"), len(uris)
+    while count:
+        dealt = unlisted.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
+        listed = dealt.mapInArrow(list_folders, f"{ENTRY_SCHEMA}, leads_on boolean")
+        level, (count,) = checkpoint_measured(listed, F.count_if("leads_on"))
+        levels.append(level.where("NOT leads_on").drop("leads_on"))
+        unlisted = level.where("leads_on").select("path")
+    return reduce(DataFrame.union, levels).dropDuplicates(["path"])
 
 
 def watch_exports(
-    spark: SparkSession, folder: str, separators: Mapping[str, str] = SEPARATORS, settle_seconds: float = 0
+    spark: SparkSession,
+    folder: str,
+    separators: Mapping[str, str] = SEPARATORS,
+    settle_seconds: float = 0,
+    nested: bool = False,
+    **other_rules,
 ) -> DataFrame:
-    """A stream with the folder's whole :func:`list_exports` as one batch, whenever it or ``separators`` change."""
+    """A stream with the folder's whole :func:`list_exports` as one batch, whenever it or a rule for reading changes."""
     # In a session of its own, the source's name doesn't show in the caller's.
     session = spark.newSession()
     session.dataSource.register(LandingFolder)
-    reader = session.readStream.format(LandingFolder.name()).option("settle_seconds", settle_seconds)
-    return reader.load(folder=Folder(spark, folder).uri, rules=json.dumps(dict(separators)))
+    reader = session.readStream.format(LandingFolder.name()).options(settle_seconds=settle_seconds, nested=nested)
+    return reader.load(folder=Folder(spark, folder).uri, rules=json.dumps([dict(separators), other_rules]))
 
 
 def file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def path_end(path: str, like: str) -> Column:
+    """The file's name, with as many of the folders above it as ``like`` has."""
+    return F.substring_index(path, "/", -1 - like.count("/"))
+
+
 def separator_by_name(separators: Mapping[str, str]) -> Column:
-    """A listed file's separator.
+    """A listed file's separator. A pattern such as ``acme/*.csv`` also names the folder that the file lies in.
 
     It is null for a subfolder, a name that begins with a dot, as unfinished uploads do, or one that fits no pattern.
     """
     if any(len(separator.encode()) != 1 or separator in '"\r\n' for separator in separators.values()):
         raise ValueError("A separator is one ASCII character other than a quote or a line end")
-    name = file_name("path")
-    separator = F.when(F.col("length").isNull() | name.startswith("."), F.lit(None).cast("string"))
+    separator = F.when(F.col("length").isNull() | file_name("path").startswith("."), F.lit(None).cast("string"))
     for pattern, character in separators.items():
-        separator = separator.when(name.rlike(f"(?i)^{fnmatch.translate(pattern)}"), character)
+        separator = separator.when(path_end("path", pattern).rlike(f"(?i)^{fnmatch.translate(pattern)}"), character)
     return separator
 
 

@@ -15,6 +15,13 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from shelfscout.sources.csv_pieces import locate
 
 ENTRY_SCHEMA = "path string, modified_at timestamp, length bigint"
+# Uploads, and the output of Hadoop jobs, lie in folders whose names begin like this until they are finished.
+UNFINISHED_PREFIXES = (".", "_temporary")
+
+_LISTED = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64(), "leads_on": pa.bool_()}
+)
+_MAX_LISTING_TASKS = 64
 
 
 def list_folder(uri: str) -> list[tuple]:
@@ -27,10 +34,24 @@ def list_folder(uri: str) -> list[tuple]:
     return sorted((f"{uri}/{entry.base_name}", entry.mtime, entry.size) for entry in entries)
 
 
+def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of each folder in the column ``path``, and whether they are subfolders to be listed in turn."""
+    for batch in batches:
+        for uri in batch["path"].to_pylist():
+            if rows := [(*entry, _leads_on(entry)) for entry in list_folder(uri)]:
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_LISTED)
+
+
+def _leads_on(entry: tuple) -> bool:
+    path, _, length = entry
+    return length is None and not path.rpartition("/")[2].startswith(UNFINISHED_PREFIXES)
+
+
 class LandingFolder(DataSource):
     """Gives one batch whenever the ``folder`` or the option ``rules`` has changed: its whole listing at that moment.
 
     A file that was written to in the last ``settle_seconds`` is taken to be still arriving, and is not listed yet.
+    With ``nested``, the listing takes in the subfolders, which are shared out among tasks.
     """
 
     @classmethod
@@ -41,30 +62,46 @@ class LandingFolder(DataSource):
         return ENTRY_SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        settle_seconds = float(self.options.get("settle_seconds", 0))
-        return _Watcher(self.options["folder"], self.options.get("rules", ""), settle_seconds)
+        settle_seconds, nested = float(self.options.get("settle_seconds", 0)), self.options.get("nested") == "true"
+        return _Watcher(self.options["folder"], self.options.get("rules", ""), settle_seconds, nested)
 
 
 class _Watcher(DataSourceStreamReader):
-    def __init__(self, uri: str, rules: str, settle_seconds: float):
-        self._uri, self._rules, self._settle_seconds = uri, rules, settle_seconds
+    def __init__(self, uri: str, rules: str, settle_seconds: float, nested: bool):
+        self._uri, self._rules, self._settle_seconds, self._nested = uri, rules, settle_seconds, nested
 
     def initialOffset(self) -> dict:
         return {"listing": ""}
 
     def latestOffset(self) -> dict:
         # The offset carries the newest file's time, so that the task which lists the batch needn't trust its clock.
-        settled = self._entries_until(time.time() - self._settle_seconds if self._settle_seconds else None)
-        newest = max((modified.timestamp() for _, modified, _ in settled if modified), default=0)
-        digest = hashlib.sha256(repr((self._rules, settled)).encode()).hexdigest()
-        return {"listing": digest, "until": newest if self._settle_seconds else None}
+        settled_by = time.time() - self._settle_seconds if self._settle_seconds else None
+        digest, newest = hashlib.sha256(self._rules.encode()), 0
+        for entry in _written_by(settled_by, self._walk(self._uri)):
+            digest.update(repr(entry).encode())
+            newest = max(newest, entry[1].timestamp() if entry[1] else 0)
+        return {"listing": digest.hexdigest(), "until": newest if self._settle_seconds else None}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end["until"])]
+        """One for the folder's own entries, and the others for a share of its subfolders each."""
+        subfolders = [entry[0] for entry in list_folder(self._uri) if _leads_on(entry)] if self._nested else []
+        shares = filter(None, (subfolders[first::_MAX_LISTING_TASKS] for first in range(_MAX_LISTING_TASKS)))
+        return [InputPartition((end["until"], share)) for share in (None, *shares)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        yield from self._entries_until(partition.value)
+        until, subfolders = partition.value
+        if subfolders is None:
+            return _written_by(until, (entry for entry in list_folder(self._uri) if not self._enters(entry)))
+        return _written_by(until, (entry for uri in subfolders for entry in self._walk(uri)))
+
+    def _enters(self, entry: tuple) -> bool:
+        return self._nested and _leads_on(entry)
+
+    def _walk(self, uri: str) -> Iterator[tuple]:
+        """A folder's entries in a fixed order, holding the names of only one folder per level at a time."""
+        for entry in list_folder(uri):
+            yield from self._walk(entry[0]) if self._enters(entry) else [entry]
+
 
-    def _entries_until(self, instant: float | None) -> list[tuple]:
-        entries = list_folder(self._uri)
-        return [entry for entry in entries if instant is None or not entry[1] or entry[1].timestamp() <= instant]
+def _written_by(instant: float | None, entries: Iterator[tuple]) -> Iterator[tuple]:
+    return (entry for entry in entries if instant is None or not entry[1] or entry[1].timestamp() <= instant)

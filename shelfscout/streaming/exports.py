@@ -5,10 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from shelfscout.jobs.ingest import append_new_exports, create_raw_tables, file_audit
-from shelfscout.jobs.landing import account_for_files, report_is_current
-from shelfscout.jobs.publish import export_extract
-from shelfscout.jobs.refresh import update_models
-from shelfscout.jobs.relations import REPORT
+from shelfscout.jobs.landing import account_for_files, bring_up_to_date
 from shelfscout.sources.csv_exports import SEPARATORS, watch_exports
 from shelfscout.sources.extracts import ExtractFolder
 from shelfscout.sources.warehouse import Warehouse
@@ -19,21 +16,31 @@ class ExportIngestion(StreamJob):
     """Stores the rows that a full load of the folder's intact files would, each file exactly once.
 
     ``separators`` maps file name patterns to field separators. Where uploads don't appear whole, ``settle_seconds``
-    holds a file back until it has not been written to for that long. See :func:`append_new_exports` for damaged files.
+    holds a file back until it has not been written to for that long. ``nested`` takes in subfolders. See
+    :func:`append_new_exports` for damaged files and ``reload_changed``.
     """
 
     name = "exports"
 
-    def __init__(self, warehouse: Warehouse, separators: Mapping[str, str] = SEPARATORS, settle_seconds: float = 0):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        separators: Mapping[str, str] = SEPARATORS,
+        settle_seconds: float = 0,
+        nested: bool = False,
+        reload_changed: bool = False,
+    ):
         super().__init__(warehouse.spark, warehouse.stream_folder(self.name))
         self._warehouse, self._separators, self._settle_seconds = warehouse, separators, settle_seconds
+        self._nested, self._reload_changed = nested, reload_changed
         create_raw_tables(warehouse)
 
     def source(self, landing: str) -> DataFrame:
-        return watch_exports(self.spark, landing, self._separators, self._settle_seconds)
+        listing = self._separators, self._settle_seconds, self._nested
+        return watch_exports(self.spark, landing, *listing, reload_changed=self._reload_changed)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        append_new_exports(self._warehouse, batch, self._separators)
+        append_new_exports(self._warehouse, batch, self._separators, self._reload_changed)
 
     def result(self) -> DataFrame:
         """What has become of every file so far."""
@@ -54,19 +61,16 @@ class DashboardFeed(ExportIngestion):
         extract_folder: str,
         separators: Mapping[str, str] = SEPARATORS,
         settle_seconds: float = 0,
+        nested: bool = False,
+        reload_changed: bool = False,
     ):
-        super().__init__(warehouse, separators, settle_seconds)
+        super().__init__(warehouse, separators, settle_seconds, nested, reload_changed)
         self._extract_folder = extract_folder
         ExtractFolder(self.spark, extract_folder).recover()
 
     def apply(self, batch: DataFrame, number: int) -> None:
         super().apply(batch, number)
-        if not report_is_current(self._warehouse):
-            update_models(self._warehouse)
-        # A report may have passed just before a stop, and so be due even if this batch fails its gate.
-        report = self._warehouse.current(REPORT)
-        if report and ExtractFolder(self.spark, self._extract_folder).origin() != report.uri:
-            export_extract(self._warehouse.table(REPORT), self._extract_folder, origin=report.uri)
+        bring_up_to_date(self._warehouse, self._extract_folder)
 
     def result(self) -> DataFrame:
         return account_for_files(self._warehouse)

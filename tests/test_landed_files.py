@@ -3,15 +3,13 @@
 import bz2
 import gzip
 import os
-from contextlib import contextmanager
 from functools import partial
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfscout.jobs.ingest import DamagedExportsError, append_new_exports, file_audit, load_exports
+from shelfscout.jobs.ingest import DamagedExportsError, file_audit, load_exports
 from shelfscout.jobs.landing import refresh_and_account
 from shelfscout.jobs.publish import read_extract
 from shelfscout.jobs.relations import LANDED_FILES, RAW, REJECTED, REPORT
@@ -20,11 +18,9 @@ from shelfscout.sources import warehouse as warehouse_module
 from shelfscout.sources.csv_exports import ExportFiles, list_exports
 from shelfscout.sources.warehouse import Warehouse
 from shelfscout.streaming.exports import DashboardFeed, ExportIngestion
-from tests import example
+from tests.landing import RECORDS, SEPARATORS, append, export, land, statuses, stopped_before_appending_to, stored_ids
 from tests.support import assert_same_rows, by_key, killed_between_renames
 
-SEPARATORS = {"*.semi.csv": ";", "*.tsv.gz": "\t", "*.csv": ",", "*.csv.gz": ","}
-HEADER, *RECORDS = example.CSV.splitlines()
 PACKED = gzip.compress("".join(["product_id,rating\n", *(f"p{number},4\n" for number in range(5_000))]).encode())
 INTACT = {
     "1.csv": b"product_id,rating\na,1\nshort\n",
@@ -43,43 +39,6 @@ DAMAGED = {
 }
 
 
-def land(folder: Path, files: dict[str, bytes]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
-def export(*records: str) -> bytes:
-    return "\n".join([HEADER, *records]).encode()
-
-
-def statuses(warehouse) -> dict:
-    return {row.landed_name: (row.status, row.row_count) for row in file_audit(warehouse).collect()}
-
-
-def stored_ids(warehouse) -> list[str]:
-    return sorted(row.product_id for row in warehouse.table(RAW).collect())
-
-
-def append(warehouse, folder: Path, files: dict[str, bytes], separators=SEPARATORS) -> None:
-    append_new_exports(warehouse, list_exports(warehouse.spark, [land(folder, files)]), separators)
-
-
-@contextmanager
-def stopped_before_appending_to(stopped_at):
-    append_rows = Warehouse.append
-
-    def stop(self, relation, *arguments):
-        if relation == stopped_at:
-            raise InterruptedError
-        append_rows(self, relation, *arguments)
-
-    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Warehouse, "append", stop)
-        yield
-
-
 @pytest.mark.parametrize(
     ("ending", "compress"), [("zst", partial(pa.compress, codec="zstd", asbytes=True)), ("bz2", bz2.compress)]
 )
