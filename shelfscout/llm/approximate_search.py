@@ -2,13 +2,16 @@
 
 Every vector is indexed; nothing is fitted or sampled. The index is a table with one row per segment, which holds a
 few thousand vectors of similar length and their sorted projections. See :mod:`shelfscout.llm.collision_counting`.
+
+Segments are searched in waves of growing size, the longest vectors first. What a query has found in earlier waves
+narrows its windows in later ones, so the share of the vectors that it verifies falls as the index grows.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -28,8 +31,11 @@ from shelfscout.sources.scratch import materialize
 
 DEFAULT_HASHING = CollisionHashing()
 SEGMENT_VECTORS = 8_192
-INDEX_SCHEMA = "element string, " + ", ".join(f"{name} binary" for name in Segment._fields)
+# The first wave has this many segments, and each later one makes the part searched this many times as large.
+WAVE_GROWTH = 8
+INDEX_SCHEMA = "wave int, element string, " + ", ".join(f"{name} binary" for name in Segment._fields)
 
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _SEGMENTS_PER_FILE = 8
 
 
@@ -47,19 +53,23 @@ def build_collision_index(
     """
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = _directed(vectors, id_column, vector_column).withColumn("octave", F.rint(F.log2(squared_length) / 2))
-    sizes = Lookup(rows.groupBy("octave").agg(F.ceil(F.count("*") / segment_vectors).alias("segments")), ["octave"])
+    octaves = rows.groupBy("octave").agg(F.ceil(F.count("*") / segment_vectors).alias("segments"))
+    # A double's range has about a thousand such octaves, so one task can put them in order.
+    longer = F.sum("segments").over(Window.orderBy(F.desc("octave"))) - F.col("segments")
+    sizes = Lookup(octaves.withColumn("longer", longer), ["octave"])
     total = sizes.table.agg(F.sum("segments")).first()[0] or 1
     files = max(total // _SEGMENTS_PER_FILE, min(4 * total, vectors.sparkSession.sparkContext.defaultParallelism))
-    dealt = sizes.join(rows).withColumn("segment", F.pmod(F.xxhash64("id"), "segments"))
+    number = F.col("longer") + F.pmod(F.xxhash64("id"), "segments")
+    dealt = sizes.join(rows).select("id", "vector", number.alias("segment"))
     schema = arrow_schema(INDEX_SCHEMA)
 
     def sort_segment(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         segment = hashing.sort_segment(members["id"].to_numpy(), as_matrix(members["vector"].combine_chunks()))
-        return pa.table([[segment.vectors.dtype.str], *[[array.tobytes()] for array in segment]], schema=schema)
+        wave = len(np.base_repr(members["segment"][0].as_py(), WAVE_GROWTH))
+        return pa.table([[wave], [segment.vectors.dtype.str], *[[array.tobytes()] for array in segment]], schema=schema)
 
-    key = ("octave", "segment")
-    return dealt.repartition(files, *key).groupBy(*key).applyInArrow(sort_segment, INDEX_SCHEMA)
+    return dealt.repartition(files, "segment").groupBy("segment").applyInArrow(sort_segment, INDEX_SCHEMA)
 
 
 def search_collision_index(
@@ -73,20 +83,30 @@ def search_collision_index(
 ) -> DataFrame:
     """:func:`approximate_top_k` over a stored index. Of ``hashing``, certainty and radii may differ from the index's.
 
-    Each segment is searched on its own, so the result is the same however segments and queries fall into tasks.
+    A segment's search depends only on finished waves, so the result is the same however the work falls into tasks.
     """
 
     def scan(lot: Queries, rows: Iterator[pa.StructScalar]) -> Iterator[tuple]:
         leaders = Leaders(len(lot.ids), k)
         for segment in map(_read_segment, rows):
             asked = lot.at_width(segment.vectors.shape[1])
-            found, _ = hashing.search(segment, asked, k, lot.ids if skip_own_id else None)
+            found, _ = hashing.search(segment, asked, k, lot.ids if skip_own_id else None, lot.floors)
             leaders.offer(*found.results())
         places, ids, scores = leaders.results()
-        yield lot.ids[places], ids, scores
-
-    asking = _directed(queries, id_column, vector_column)
-    return best_per_query(scan_in_lots(index, asking, k, scan, "query_id long, vec_id long, score double"), k)
+        useful = scores >= lot.floors[places]
+        yield lot.ids[places[useful]], ids[useful], scores[useful]
+
+    def search_wave(wave: int, floored: DataFrame) -> DataFrame:
+        return scan_in_lots(index.where(F.col("wave") == wave), floored, k, scan, _FOUND_SCHEMA)
+
+    asking, no_floor = _directed(queries, id_column, vector_column), float("-inf")
+    found = search_wave(1, asking.withColumn("floor", F.lit(no_floor)))
+    for wave in range(2, 1 + (index.agg(F.max("wave")).first()[0] or 1)):
+        best = materialize(best_per_query(found, k), "nearest-so-far")
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        floored = asking.join(floors, "id", "left").fillna(no_floor, ["floor"])
+        found = best.drop("rank").union(search_wave(wave, floored))
+    return best_per_query(found, k)
 
 
 def approximate_top_k(

@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from shelfscout.llm.vectors import Leaders
 
 # Half a window, in standard deviations of the projected distance of a vector at the current radius.
 _HALF_WINDOW = 1.4
+# A score may exceed the product of the two lengths by rounding, but never by this factor.
+_ROUNDING = 1 + 1e-9
 _TRIAL_OFFSETS = 4_096
 _QUERIES_PER_COUNT = 8
 _QUERIES_PER_STEP = 128
@@ -73,20 +76,29 @@ class CollisionHashing:
         page_starts = np.take_along_axis(projected, orders[:, _page_bounds(len(ids), self.pages)[:-1]], axis=1)
         return Segment(ids, vectors, directions, orders.astype(np.min_scalar_type(len(ids))), page_starts)
 
-    def search(self, segment: Segment, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[Leaders, int]:
+    def search(
+        self, segment: Segment, queries: np.ndarray, k: int, own_ids: np.ndarray | None, floors: ArrayLike = -np.inf
+    ) -> tuple[Leaders, int]:
         """The best vectors found for each query, but for its own id, and how many were verified in all.
 
         A query ends once its k-th result lies within the radius searched, or its windows hold the whole segment.
+        Its floor is the k-th score that it has from other segments. It then needs just the one radius that holds
+        all higher scores, and none at all if this segment's vectors are too short to reach the floor.
         """
-        windows, threshold = _Windows(segment), self.threshold(segment.directions)
         units, lengths = _unit_rows(queries)
-        centres = units @ segment.directions[:-1]
         highest_scores = np.maximum(lengths * _unit_rows(segment.vectors.astype(np.float64))[1].max(), 1e-300)
+        floors, leaders, verified = np.broadcast_to(floors, len(queries)), Leaders(len(queries), k), 0
+        hopeful = np.flatnonzero(floors <= highest_scores * _ROUNDING)
+        if not len(hopeful):
+            return leaders, verified
+
+        windows, threshold = _Windows(segment), self.threshold(segment.directions)
+        centres = units @ segment.directions[:-1]
         components = np.ascontiguousarray(queries.T), np.ascontiguousarray(segment.vectors.T, np.float64)
-        leaders, verified = Leaders(len(queries), k), 0
-        for first in range(0, len(queries), _QUERIES_PER_STEP):
-            active = np.arange(first, min(first + _QUERIES_PER_STEP, len(queries)))
-            radii, seen = np.full(len(active), self.first_radius), np.zeros((len(active), windows.words), np.uint64)
+        first_radii = np.maximum(np.where(floors > -np.inf, _radius(floors, highest_scores), 0), self.first_radius)
+        for first in range(0, len(hopeful), _QUERIES_PER_STEP):
+            active = hopeful[first : first + _QUERIES_PER_STEP]
+            radii, seen = first_radii[active], np.zeros((len(active), windows.words), np.uint64)
             while len(active):
                 frequent = windows.colliding(centres[active], radii * _HALF_WINDOW, threshold)
                 rows, found = _members(frequent & ~seen)
@@ -95,7 +107,7 @@ class CollisionHashing:
                 leaders.offer(active[rows], segment.ids[found], _inner_products(*components, active[rows], found))
                 verified += len(found)
 
-                needed = np.sqrt(2 - 2 * np.fmin(leaders.scores[active, -1] / highest_scores[active], 1))
+                needed = _radius(np.maximum(leaders.scores[active, -1], floors[active]), highest_scores[active])
                 goes_on = (needed > radii) & (np.bitwise_count(frequent).sum(axis=1) < len(segment.ids))
                 radii = np.minimum(radii * self.growth, needed)
                 active, radii, seen = active[goes_on], radii[goes_on], frequent[goes_on]
@@ -128,6 +140,11 @@ class _Windows:
         return np.concatenate(sets)
 
 
+def _radius(scores: np.ndarray, highest_scores: np.ndarray) -> np.ndarray:
+    """The distance on the sphere within which all vectors lie that reach the scores."""
+    return np.sqrt(2 - 2 * np.fmin(scores / highest_scores, 1))
+
+
 def _page_bounds(count: int, pages: int) -> np.ndarray:
     return np.unique(np.arange(pages + 1) * count // pages)
 

@@ -22,8 +22,11 @@ _NO_ID = np.iinfo(np.int64).max
 
 
 class Queries(NamedTuple):
+    """``floors``, where known, are scores that each query's k-th result is sure to reach."""
+
     ids: np.ndarray
     vectors: np.ndarray
+    floors: np.ndarray | None = None
 
     def at_width(self, width: int) -> np.ndarray:
         """The vectors as doubles, cut or padded to fit those that they are multiplied with."""
@@ -89,6 +92,7 @@ def scan_in_lots(index: DataFrame, queries: DataFrame, k: int, scan: Scan, ddl:
     """Pass all (id, vector) ``queries`` over a stored index, a lot of at most ``LOT_BYTES`` at a time.
 
     The index stays where it lies and is never shuffled. What each pass finds is stored before the next begins.
+    A column ``floor`` is passed on with the queries.
     """
     if k < 1:
         raise ValueError("Ask for at least one result per query")
@@ -100,7 +104,8 @@ def scan_in_lots(index: DataFrame, queries: DataFrame, k: int, scan: Scan, ddl:
     lot_size = max(LOT_BYTES // (8 * (width + 2 * k + 1)), 1)
     for first in range(1, count + 1, lot_size):
         rows = numbered.where(F.col("position").between(first, first + lot_size - 1)).toArrow()
-        lot = spark.sparkContext.broadcast((rows["id"].to_numpy(), as_matrix(rows["vector"].combine_chunks())))
+        floors = rows["floor"].to_numpy() if "floor" in rows.column_names else None
+        lot = spark.sparkContext.broadcast((rows["id"].to_numpy(), as_matrix(rows["vector"].combine_chunks()), floors))
         _scan(index, lot, scan, ddl).write.parquet(folder, mode="append")
         lot.destroy()
     return spark.read.schema(ddl).parquet(folder)

@@ -80,6 +80,38 @@ def test_recall_and_the_share_that_is_verified(name, most_verified):
     assert verified < most_verified * scores.size
 
 
+def test_a_floor_from_other_segments_spares_most_verifications():
+    points, hashing = cloud("even", 100_000), CollisionHashing()
+    asked, here, elsewhere = points[:200], points[200:8_200], points[8_200:]
+    segment, floors = hashing.sort_segment(np.arange(len(here)), here), np.partition(asked @ elsewhere.T, -20)[:, -20]
+    leaders, verified = hashing.search(segment, asked, 20, None, floors)
+    wanted = set(zip(*np.nonzero(asked @ here.T >= floors[:, None]), strict=True))
+    assert len(wanted & set(zip(*leaders.results()[:2], strict=True))) >= hashing.certainty * len(wanted)
+    assert verified < hashing.search(segment, asked, 20, None)[1] / 2
+    assert hashing.search(hashing.sort_segment(segment.ids, here / 4), asked, 20, None, floors)[1] == 0
+
+
+def test_a_vector_that_only_ties_the_floor_is_found():
+    points, hashing = cloud("even", 300), CollisionHashing()
+    floors = np.array([inner_product(point, point) for point in points])
+    leaders, _ = hashing.search(hashing.sort_segment(np.arange(300), points), points, 1, None, floors)
+    assert leaders.ids[:, 0].tolist() == list(range(300))
+
+
+def test_recall_holds_over_several_waves_that_begin_with_too_few_vectors(spark):
+    points = cloud("uneven", 3_000)
+    points[:10] *= 4.0 ** np.arange(1, 11)[:, None]
+    table = small_table(spark, list(enumerate(points.tolist())), SCHEMA)
+    index = materialize(build_collision_index(table, segment_vectors=30))
+    assert dict(index.where("wave < 3").groupBy("wave").count().collect()) == {1: 8, 2: 56} and index.count() > 100
+    found = search_collision_index(table.where("vec_id % 20 = 0"), index, 20).collect()
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(query, vec_id) for query in range(0, 3_000, 20) for vec_id in np.argsort(-scores[query])[:20]}
+    assert len(found) == len(exact)
+    assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
+
+
 def test_all_candidates_come_back_if_there_are_few_and_odd_rows_take_no_part(spark):
     usable = {1: [1.0, 0.5], 2: [-1.0, -0.5], 3: [4e7, 0.0], 4: [1e-30], 5: [0.0] * 999 + [2.0], 6: [1.0, 0.5]}
     odd = [(7, None), (8, []), (9, [0.0, -0.0]), (10, [1.0, None]), (11, [math.nan, 1.0]), (12, [1.0, -math.inf])]
