@@ -10,8 +10,6 @@ rows without an id and count rows that share one once. Further columns pass thro
 called, but for the three that the last stage adds. No documents give no documents.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,10 @@ from shelfscout.llm.quality import keep_good_documents
 from shelfscout.llm.queries import read_table, sizes_and_mix_plan, word_vocabulary
 from shelfscout.llm.rows import restore, set_aside
 from shelfscout.llm.substrings import remove_repeated_passages
+from shelfscout.session import ARROW_BATCH_SETTING, in_batches_of
 from shelfscout.sources.scratch import scratch_folder
 
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+ARROW_BATCH_BYTES = 8 * 2**20
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
@@ -33,18 +32,9 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     A batch is held outside the JVM's heap and again in the worker, and Spark's default suits rows of numbers. A
     stage's result is computed only when it is written, so the setting goes with it, in a copy of the caller's session.
     """
-    given = docs.sparkSession
-    if given.conf.get(ARROW_BATCH_SETTING, None) is not None:
+    if docs.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is not None:
         return docs
-    own, view = given.newSession(), f"stage_input_{uuid.uuid4().hex}"
-    for name, value in given.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    own.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    docs.createGlobalTempView(view)
-    try:
-        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        given.catalog.dropGlobalTempView(view)
+    return in_batches_of(docs, ARROW_BATCH_BYTES)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Creating a session and sharing it between concurrent steps and with executors."""
 
 import sys
+import uuid
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 K = TypeVar("K")
 T = TypeVar("T")
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,6 +35,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_batches_of(rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """The same rows in a copy of their session that ends a batch for Python once it has ``batch_bytes``.
+
+    The caller's session stays as it is, so that steps running beside this one keep their own batch size.
+    """
+    given = rows.sparkSession
+    own, view = given.newSession(), f"batched_{uuid.uuid4().hex}"
+    for name, value in given.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(ARROW_BATCH_SETTING, batch_bytes)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        given.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

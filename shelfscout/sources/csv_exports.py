@@ -8,13 +8,13 @@ line breaks inside quotes. Landed exports differ in column order and can be huge
 import fnmatch
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscout.session import ship_with_tasks
+from shelfscout.session import in_batches_of, ship_with_tasks
 from shelfscout.sources import csv_pieces
 from shelfscout.sources.files import Folder
 from shelfscout.sources.landing_folder import ENTRY_SCHEMA, LandingFolder, list_folder, list_folders
@@ -38,6 +38,7 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 
 MIN_PIECE_BYTES = 2**20
 MAX_PIECE_BYTES = 64 * 2**20
+LANDING_BATCH_BYTES = 2**20
 
 # What becomes of a landed file, and how a message says it.
 LOADED, IGNORED, DAMAGED, CHANGED, WITHDRAWN = "loaded", "ignored", "damaged", "changed", "withdrawn"
@@ -71,7 +72,17 @@ def land_exports(files: DataFrame, landing: str, environments: Sequence[str]) ->
         F.concat(F.lit("export_"), "file_id", F.lit(".csv")).alias("name"),
         "content",
     )
-    rows.mapInArrow(csv_pieces.write_files, "files bigint").write.format("noop").mode("append").save()
+    land_rows(rows, csv_pieces.write_files)
+
+
+def land_rows(rows: DataFrame, write: Callable) -> None:
+    """Hand rows that each hold a whole file to ``write`` on the executors, a small batch at a time.
+
+    A worker holds a batch several times over, and Spark's own batches take in thousands of files. These end with the
+    file that brings them to ``LANDING_BATCH_BYTES``, so memory follows the largest file and not the number of files.
+    """
+    written = in_batches_of(rows, LANDING_BATCH_BYTES).mapInArrow(write, "files bigint")
+    written.write.format("noop").mode("append").save()
 
 
 def list_exports(spark: SparkSession, folders: Sequence[str], nested: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Landing files for a test, and looking at what became of them."""
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -27,6 +28,18 @@ def export(*records: str) -> bytes:
     return "\n".join([HEADER, *records]).encode()
 
 
+def refusing_batches_over(most_bytes: int, write: Callable) -> Callable:
+    """The same writer of files, but its task fails if Spark hands it more at once."""
+
+    def guarded(batches, **options):
+        for batch in batches:
+            if batch.nbytes > most_bytes:
+                raise MemoryError(f"{batch.num_rows} files with {batch.nbytes} bytes came at once")
+            yield from write([batch], **options)
+
+    return guarded
+
+
 def statuses(warehouse) -> dict:
     return {row.landed_name: (row.status, row.row_count) for row in file_audit(warehouse).collect()}
 

@@ -8,8 +8,10 @@ import pytest
 
 from shelfscout.jobs.ingest import file_audit, load_exports
 from shelfscout.jobs.relations import RAW, REJECTED
-from shelfscout.sources.csv_exports import ExportFiles, list_exports, read_csv
+from shelfscout.sources import csv_pieces
+from shelfscout.sources.csv_exports import ExportFiles, land_exports, list_exports, read_csv
 from tests import example
+from tests.landing import refusing_batches_over
 
 
 def records(spark, folder, piece_bytes=None):
@@ -118,3 +120,16 @@ def test_files_that_share_a_header_load_as_text_or_with_inferred_types(spark, tm
     assert [row.asDict() for row in rows] == example.rows()
     (tmp_path / "stock.csv").write_text("item;units\nlamp;3\n")
     assert read_csv(spark, str(tmp_path / "stock.csv"), infer=True, sep=";").collect() == [("lamp", 3)]
+
+
+def test_landing_holds_a_few_files_at_a_time_however_many_a_task_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "write_files", refusing_batches_over(3 * 2**20, csv_pieces.write_files))
+    # Tiny files come first, so that their size is no guide to the others'. The last is larger than a batch should be.
+    lines = [1] * 200 + [25_000] * 100 + [400_000]
+    content = "repeat('₹\\n', CASE WHEN id < 200 THEN 1 WHEN id < 300 THEN 25000 ELSE 400000 END) AS content"
+    files = spark.range(len(lines), numPartitions=1).selectExpr("id AS file_id", "'prod' AS env", content)
+    settings = spark.conf.getAll
+    land_exports(files, str(tmp_path), ["prod"])
+    landed = {file.name: file.read_bytes() for file in (tmp_path / "prod").iterdir()}
+    assert landed == {f"export_{file_id}.csv": "₹\n".encode() * count for file_id, count in enumerate(lines)}
+    assert spark.conf.getAll == settings
