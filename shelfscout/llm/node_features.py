@@ -16,6 +16,9 @@ from shelfscout.llm.html_tree import HEADING, LIST, PARAGRAPH, TEXT, TITLE, Fore
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Subtrees and ancestors are summed up by where tokens lean at least this far.
 _CLEAR_LEAN = 0.4
+# A form may be a sign-up box or wrap the whole page, and a header may be the site's or the article's. Their leaning
+# averages the two uses and so can't be told from other tags', which is why the trees are given these tags outright.
+_TWO_SIDED_TAGS = ("form", "header")
 
 
 def tokens_of(names: tuple[str, ...]) -> list[list[int]]:
@@ -46,6 +49,7 @@ def node_features(forest: Forest, leanings: Mapping[int, float]) -> np.ndarray:
     landmarks.append(is_box & (highest > _CLEAR_LEAN) & (lowest > -_CLEAR_LEAN))
     columns = [*own, *own[:3, forest.parent], *_density(forest), *_siblings(forest), *_unblamed(forest, lowest)]
     columns += [column for chosen in landmarks for column in _relative_to(forest, chosen)]
+    columns += [(tags == tag)[codes] for tag in _TWO_SIDED_TAGS]
     return np.array(columns, np.float32).T
 
 
