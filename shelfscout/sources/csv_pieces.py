@@ -8,9 +8,8 @@ import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import product
 from typing import BinaryIO
 
 import numpy as np
@@ -28,7 +27,8 @@ CODECS = {
 # Arrow raises the same kind of error for bad data as for a failing disk. Only the message tells them apart.
 _BAD_DATA_MESSAGE = re.compile("Truncated compressed stream|decompress failed")
 
-_BLOCK_BYTES = 16 * 2**20
+# A block is held several times over while it is traced or parsed.
+_BLOCK_BYTES = 2**20
 _BATCH_BYTES = 4 * 2**20
 _LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
@@ -48,15 +48,20 @@ def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def write_file(folder: str, name: str, parts: Iterable[bytes]) -> None:
+    """Write a file a part at a time. It appears whole, even if a task runs twice."""
+    files, path = locate(folder)
+    hidden = f"{path}/.{uuid.uuid4().hex}"
+    with files.open_output_stream(hidden, compression=None) as stream:
+        stream.writelines(parts)
+    files.move(hidden, f"{path}/{name}")
+
+
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each (folder, name, content) row as a file that appears whole, even if a task runs twice."""
+    """:func:`write_file` for each (folder, name, content) row."""
     for batch in batches:
         for folder, name, content in zip(*batch.columns, strict=True):
-            files, path = locate(folder.as_py())
-            hidden = f"{path}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.move(hidden, f"{path}/{name.as_py()}")
+            write_file(folder.as_py(), name.as_py(), [content.as_buffer()])
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
@@ -122,20 +127,26 @@ def trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     names = ("from_outside", "from_inside", "records_from_outside", "records_from_inside")
     for batch in batches:
-        outcomes = []
-        for piece in batch.to_pylist():
-            with _open(piece["path"]) as file:
-                if piece["start"]:
-                    file.seek(piece["start"])
-                    file.readline()
-                lines = file.read(piece["end"] - file.tell()) + file.readline() if file.tell() <= piece["end"] else b""
-            cases = product((ends_in_quotes, count_records), (False, True))
-            outcomes.append([trace(lines, piece["separator"], inside) for trace, inside in cases])
+        outcomes = [_trace(piece) for piece in batch.to_pylist()]
         for name, column in zip(names, zip(*outcomes, strict=True), strict=True):
             batch = batch.append_column(name, pa.array(column))
         yield batch
 
 
+def _trace(piece: dict) -> tuple[bool, bool, int, int]:
+    """Follow both cases through a piece, each block starting as the one before it ended."""
+    in_quotes, records = [False, True], [0, 0]
+    with _open(piece["path"]) as file:
+        if piece["start"]:
+            file.seek(piece["start"])
+            file.readline()
+        for lines in _whole_lines(file, piece["end"]):
+            for case, inside in enumerate(in_quotes):
+                records[case] += count_records(lines, piece["separator"], inside)
+                in_quotes[case] = ends_in_quotes(lines, piece["separator"], inside)
+    return *in_quotes, *records
+
+
 class _Decompressed(io.RawIOBase):
     """The content of a file in one of Arrow's compression formats. It knows its position, but can't seek."""
 
@@ -185,6 +196,12 @@ def _open(uri: str) -> Iterator[BinaryIO]:
         raise
 
 
+def _whole_lines(file: BinaryIO, end: float) -> Iterator[bytes]:
+    """The next lines that start at or before ``end``, a block at a time."""
+    while file.tell() <= end and (lines := file.read(min(_BLOCK_BYTES, end - file.tell())) + file.readline()):
+        yield lines
+
+
 def _rest_of_record(file: BinaryIO, separator: str, in_quotes: bool) -> Iterator[bytes]:
     """The next lines, up to the first that ends outside quotes."""
     while line := file.readline():
@@ -210,7 +227,7 @@ def _blocks(file: BinaryIO, piece: dict) -> Iterator[bytes]:
         for _ in _rest_of_record(file, separator, True) if piece["starts_in_quotes"] else ():
             if file.tell() > end:
                 return
-    while file.tell() <= end and (block := file.read(min(_BLOCK_BYTES, end - file.tell())) + file.readline()):
+    for block in _whole_lines(file, end):
         if file.peek(1) and ends_in_quotes(block, separator):
             block += b"".join(_rest_of_record(file, separator, True))
         yield block

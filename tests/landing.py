@@ -1,6 +1,7 @@
 """Landing files for a test, and looking at what became of them."""
 
-from collections.abc import Callable
+import tracemalloc
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -40,6 +41,15 @@ def refusing_batches_over(most_bytes: int, write: Callable) -> Callable:
     return guarded
 
 
+def with_peak_bytes(batches: Iterator) -> tuple[list, int]:
+    """All that a step of a task yields, and the most memory that Python objects took up meanwhile."""
+    tracemalloc.start()
+    try:
+        return list(batches), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def statuses(warehouse) -> dict:
     return {row.landed_name: (row.status, row.row_count) for row in file_audit(warehouse).collect()}
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import random
 
+import pyarrow as pa
 import pytest
 
 from shelfscout.jobs.ingest import file_audit, load_exports
@@ -11,7 +12,7 @@ from shelfscout.jobs.relations import RAW, REJECTED
 from shelfscout.sources import csv_pieces
 from shelfscout.sources.csv_exports import ExportFiles, land_exports, list_exports, read_csv
 from tests import example
-from tests.landing import refusing_batches_over
+from tests.landing import refusing_batches_over, with_peak_bytes
 
 
 def records(spark, folder, piece_bytes=None):
@@ -133,3 +134,44 @@ def test_landing_holds_a_few_files_at_a_time_however_many_a_task_has(spark, tmp_
     landed = {file.name: file.read_bytes() for file in (tmp_path / "prod").iterdir()}
     assert landed == {f"export_{file_id}.csv": "₹\n".encode() * count for file_id, count in enumerate(lines)}
     assert spark.conf.getAll == settings
+
+
+def whole_piece(file) -> list[pa.RecordBatch]:
+    piece = {"path": file.as_uri(), "separator": ",", "start": 0, "end": file.stat().st_size}
+    return [pa.RecordBatch.from_pylist([piece | {"starts_in_quotes": False, "records_before": 0}])]
+
+
+@pytest.fixture
+def large_export(tmp_path):
+    """24 MB in 24,000 records, each with a line break inside quotes."""
+    (tmp_path / "1.csv").write_bytes(b"product_id,product_name\n" + f'a,"{"₹" * 330}\nlamp"\n'.encode() * 24_000)
+    return tmp_path / "1.csv"
+
+
+def test_tracing_quotes_holds_a_small_part_of_a_large_piece(large_export):
+    (traced,), peak = with_peak_bytes(csv_pieces.trace_quotes(whole_piece(large_export)))
+    assert traced.select(["from_outside", "records_from_outside"]).to_pylist() == [
+        {"from_outside": False, "records_from_outside": 24_001}
+    ]
+    assert peak < large_export.stat().st_size / 2
+
+
+def test_reading_holds_a_small_part_of_a_large_piece(large_export):
+    batches, peak = with_peak_bytes(csv_pieces.read_pieces(whole_piece(large_export), ["product_id", "product_name"]))
+    read = pa.Table.from_batches(batches)
+    assert read["record_number"].to_pylist() == list(range(1, 24_001))
+    assert read["product_name"].unique().to_pylist() == [f"{'₹' * 330}\nlamp"]
+    assert peak < large_export.stat().st_size / 2
+
+
+@pytest.mark.parametrize("block_bytes", [1, 9, 100])
+def test_a_piece_is_traced_the_same_in_blocks_of_any_size(tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_pieces, "_BLOCK_BYTES", block_bytes)
+    draw = random.Random(8)
+    for _ in range(200):
+        lines = "".join(draw.choices(["a", "₹", '"', '""', ",", "\n", "\r\n", "\r"], k=draw.randrange(150))).encode()
+        (tmp_path / "1.csv").write_bytes(lines)
+        (traced,) = next(csv_pieces.trace_quotes(whole_piece(tmp_path / "1.csv"))).to_pylist()
+        for side, inside in (("outside", False), ("inside", True)):
+            assert traced[f"from_{side}"] == csv_pieces.ends_in_quotes(lines, ",", inside)
+            assert traced[f"records_from_{side}"] == csv_pieces.count_records(lines, ",", inside)
